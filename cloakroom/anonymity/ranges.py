@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.joins import balanced_join, hot_keys_of_counts, union_all
+from cloakroom.operators.joins import HotKeys, balanced_join, hot_keys_of_counts, union_all
 from cloakroom.operators.numbering import add_running_totals
 from cloakroom.settings import GROUP_ROWS_PER_TASK
 from cloakroom.staging import RollingStage, stage
@@ -76,7 +76,7 @@ def _axis_value(axes: Sequence[str]) -> Column:
 
 
 def _cut_once(
-    points: DataFrame, group: Sequence[str], axes: Sequence[str], k: int, hot: Sequence[int]
+    points: DataFrame, group: Sequence[str], axes: Sequence[str], k: int, hot: HotKeys
 ) -> DataFrame:
     """Try each group's current axis, and record either the turn or the miss on its points."""
     values = points.groupBy(*group, "group_rows", _axis_value(axes).alias("median")).agg(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import ROW_ID, column
+from cloakroom.functions.names import column
 from cloakroom.operators.joins import union_all
 from cloakroom.plans.release import Release
 
@@ -17,22 +17,23 @@ def audit_release(release: Release, masked: Sequence[str]) -> DataFrame:
     ``repeated`` if it has several mapping rows, and ``code_differs`` if one of them disagrees with
     the output. Both tables meet in one aggregation, so even a much repeated row id is cheap.
     """
+    row_key = [column(name) for name in release.row_key]
     output_cells = [
         F.struct(F.lit(name).alias("column_name"), column(name).alias("released"))
         for name in masked
     ]
     in_output = release.output.select(
-        ROW_ID, F.inline(F.array(*output_cells)), F.lit(True).alias("in_output")
+        *row_key, F.inline(F.array(*output_cells)), F.lit(True).alias("in_output")
     )
     # Codes start at 1, so 0 can stand for any text that is not the plain digits of a code.
     text = F.col("de_id_value")
     number = text.try_cast("long")
     mapped = F.when(number.cast("string") == text, number).otherwise(0)
-    in_mapping = release.mapping.select(ROW_ID, "column_name", mapped.alias("mapped"))
+    in_mapping = release.mapping.select(*row_key, "column_name", mapped.alias("mapped"))
 
     cells = (
         union_all([in_output, in_mapping])
-        .groupBy(ROW_ID, "column_name")
+        .groupBy(*row_key, "column_name")
         .agg(
             (F.count("in_output") > 0).alias("in_output"),
             F.max("released").alias("released"),
@@ -49,5 +50,5 @@ def audit_release(release: Release, masked: Sequence[str]) -> DataFrame:
         F.when(entries > 1, "repeated"),
         F.when(exists & (entries > 0) & ~agrees, "code_differs"),
     )
-    listed = cells.select(ROW_ID, "column_name", F.explode(findings).alias("finding"))
+    listed = cells.select(*row_key, "column_name", F.explode(findings).alias("finding"))
     return listed.where(F.col("finding").isNotNull())

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cloakroom.functions.names import ROW_ID
 from cloakroom.functions.values import from_text
 from cloakroom.operators.joins import union_all
+from cloakroom.operators.masking import CELL_COLUMNS
 
 
 def code_entries(mapping: DataFrame) -> DataFrame:
     """Return ``column_name``, ``code`` and ``original_value`` for every cell of a mapping."""
+    if parts := set(mapping.columns) - {ROW_ID, *CELL_COLUMNS}:
+        raise ValueError(f"codes differ by {sorted(parts)}: pick one release and drop those columns")
     code = F.col("de_id_value").cast("long").alias("code")
     return mapping.select("column_name", code, "original_value")
 

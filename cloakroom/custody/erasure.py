@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import ROW_ID, column
+from cloakroom.functions.names import column
 from cloakroom.functions.values import to_text
-from cloakroom.operators.joins import balanced_join
+from cloakroom.operators.joins import balanced_join, null_safe_join
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release
 from cloakroom.staging import stage, staging_scope
@@ -29,9 +29,11 @@ def withdrawn_people(requests: DataFrame, person: str) -> DataFrame:
     )
 
 
-def without_rows(release: Release, row_ids: DataFrame) -> Release:
-    """Return an output and its mapping without the given rows."""
-    return Release(*(table.join(row_ids, ROW_ID, "left_anti") for table in release))
+def without_rows(release: Release, rows: DataFrame) -> Release:
+    """Return an output and its mapping without the ``rows`` that are given by their row key."""
+    return Release._make(
+        null_safe_join(table, rows, release.row_key, "left_anti") for table in release
+    )
 
 
 def erase_people(published: PublishedRelease, people: DataFrame, masked: Sequence[str]) -> int:
@@ -50,8 +52,8 @@ def erase_people(published: PublishedRelease, people: DataFrame, masked: Sequenc
         theirs = balanced_join(
             cells, stage(originals.dropna().distinct()), ["original_value"], "left_semi"
         )
-        row_ids = stage(theirs.select(ROW_ID))
-        erased = row_ids.count()
+        rows = stage(theirs.select(*map(column, release.row_key)))
+        erased = rows.count()
         if erased:
-            published.rewrite(without_rows(release, row_ids), published.issued(masked))
+            published.rewrite(without_rows(release, rows), published.issued(masked))
     return erased

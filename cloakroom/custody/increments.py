@@ -20,7 +20,7 @@ from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.operators.numbering import add_row_id
 from cloakroom.plans.published import PublishedRelease
-from cloakroom.plans.release import Release, release_of
+from cloakroom.plans.release import Release, apply_row_rules, release_of
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.tables import append_table
 from cloakroom.staging import stage, staging_scope
@@ -79,8 +79,8 @@ def append_rows(
         # Mapping rows beyond the output's last row are left from a call that was stopped.
         is_pending = F.col(ROW_ID) > issued.row_id
         known = code_entries(stored.mapping.where(~is_pending))
-        coded = attach_codes(new_rows, extend_dictionaries(new_rows, known, issued.codes))
-        addition = release_of(coded, spec, seed)
+        dictionaries = extend_dictionaries(new_rows, known, issued.codes)
+        addition = release_of(attach_codes(apply_row_rules(new_rows, spec, seed), dictionaries))
         cells = _still_to_write(addition.mapping, stored.mapping.where(is_pending))
         append_table(cells, published.mapping_name)
         append_table(addition.output, published.output_name)
@@ -123,7 +123,7 @@ def merge_changes(
         numbered = upserts.where(F.col(ROW_ID).isNotNull()).unionByName(
             inserts.withColumn(ROW_ID, F.col(ROW_ID) + issued.row_id)
         )
-        addition = release_of(CodedRows(numbered, coded.codes), spec, seed)
+        addition = release_of(CodedRows(apply_row_rules(numbered, spec, seed), coded.codes))
         merged = [
             kept.unionByName(added.select(*map(column, kept.columns)))
             for kept, added in zip(without_rows(stored, replaced), addition, strict=True)

@@ -12,23 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.learning.shrinkage import prior_rows
-from cloakroom.operators.joins import balanced_join, union_all
+from cloakroom.operators.joins import balanced_join
 from cloakroom.staging import stage
 
 _TRAIT = ["feature_no", "value"]
 
+# The least pull toward the prior. It keeps a label that a value never showed possible.
+_MIN_PRIOR_ROWS = 0.5
+
 
 @dataclass(frozen=True)
 class Classifier:
     """A fitted model.
 
     Attributes:
-        priors: Each ``label`` with the logarithm of its share of the rows, ``prior``.
-        evidence: The ``weight`` that a feature's value adds to a label seen together with it.
+        evidence: The ``weight`` that a feature's value adds to a ``label`` seen together with it,
+            and the label's ``prior``, the logarithm of its share of the rows.
     """
 
     features: Sequence[str]
-    priors: DataFrame
     evidence: DataFrame
 
     @classmethod
@@ -40,50 +42,47 @@ class Classifier:
             .groupBy(*_TRAIT, "label")
             .count()
         )
-        labels = counts.where("feature_no = 0").groupBy("label").agg(F.sum("count").alias("rows"))
-        rows, squares = labels.agg(F.sum("rows"), F.sum(F.pow("rows", 2))).first()
-        if not rows:
-            raise ValueError(f"there is no row with a {label} to learn from")
-        priors = labels.select("label", F.log(F.col("rows") / rows).alias("prior"))
-
-        pull = F.get(F.lit(_pulls(counts, len(features), rows, squares / rows)), "feature_no")
+        is_constant = F.col("feature_no") == len(features)
+        labels = counts.where(is_constant)
+        rows, squares, commonest = labels.agg(
+            F.coalesce(F.sum("count"), F.lit(1)),
+            F.coalesce(F.sum(F.pow("count", 2)), F.lit(0.0)),
+            F.min_by("label", _best_first("count")),
+        ).first()
+        priors = labels.select("label", F.log(F.col("count") / rows).alias("prior"))
+
+        pull = F.get(F.lit(_pulls(counts, len(features) + 1, rows, squares / rows)), "feature_no")
         weight = F.log1p(F.col("count") / (pull * F.exp("prior")))
-        evidence = balanced_join(counts.where(pull < math.inf), priors, ["label"])
-        return cls(features, priors, stage(evidence.withColumn("weight", weight).drop("count")))
+        # A label that was seen with none of a row's values scores its prior. Of those only the
+        # commonest label can win, so that is the one that the constant feature has to offer.
+        telling = counts.where((pull < math.inf) | (is_constant & (F.col("label") == commonest)))
+        evidence = balanced_join(telling, priors, ["label"]).withColumn("weight", weight)
+        return cls(features, stage(evidence.drop("count")))
 
     def scores(self, df: DataFrame) -> DataFrame:
-        """Return, per distinct combination of features, a log ``score`` for each likely ``label``.
-
-        A label that was never seen with any of the values scores its prior. Of those only the
-        commonest label can win, so the others need no row.
-        """
-        cases = stage(df.select(*self.features).distinct())
-        commonest = self.priors.agg(F.min_by(F.struct("label", "prior"), _worst_last("prior")))
-        fallback = cases.select("*", F.inline(F.array(commonest.scalar())))
-        supported = balanced_join(
-            cases.select("*", _traits(self.features)), self.evidence, _TRAIT, "inner"
-        )
-        score = F.max("prior") + F.coalesce(F.sum("weight"), F.lit(0.0))
+        """Return, per distinct combination of features, a log ``score`` for each likely ``label``."""
+        cases = df.select(*self.features).distinct().select("*", _traits(self.features))
         return (
-            union_all([supported, fallback])
+            balanced_join(cases, self.evidence, _TRAIT, "inner")
             .groupBy(*self.features, "label")
-            .agg(score.alias("score"))
+            .agg((F.max("prior") + F.sum("weight")).alias("score"))
         )
 
     def predict(self, df: DataFrame, into: str) -> DataFrame:
-        """Add the likeliest label, the smallest on a tie. Equal features get equal labels."""
+        """Add the likeliest label, the smallest on a tie; null if there was nothing to learn from."""
         best = self.scores(df).groupBy(*self.features).agg(
-            F.min_by("label", _worst_last("score")).alias(into)
+            F.min_by("label", _best_first("score")).alias(into)
         )
         return balanced_join(df, best, self.features)
 
 
 def _traits(features: Sequence[str]) -> Column:
-    values = F.array(*[F.col(name).cast("string") for name in features])
+    """List a row's features as text, followed by a constant one that all rows share."""
+    values = F.array(*[F.col(name).cast("string") for name in features], F.lit(""))
     return F.posexplode(values).alias(*_TRAIT)
 
 
-def _worst_last(score: str) -> Column:
+def _best_first(score: str) -> Column:
     return F.struct(-F.col(score), "label")
 
 
@@ -103,4 +102,4 @@ def _pulls(counts: DataFrame, feature_count: int, rows: int, chance_hits: float)
     pulls = [math.inf] * feature_count
     for feature_no, hits, values, squared_sizes in summaries:
         pulls[feature_no] = prior_rows(hits - chance_hits, rows - hits, values, rows, squared_sizes)
-    return pulls
+    return [max(pull, _MIN_PRIOR_ROWS) for pull in pulls]

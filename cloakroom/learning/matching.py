@@ -26,6 +26,9 @@ _PRIOR_MATCHES = 30
 
 _DIFFERENCES = [difference for difference in _PRIOR_SHARES if difference is not None]
 
+# Scales a 64-bit hash to far less than any weight, so that equal scores are decided repeatably.
+_TIE_BREAK = 2.0**-83
+
 
 @dataclass(frozen=True)
 class Matcher:
@@ -106,20 +109,24 @@ class Matcher:
         self, records: DataFrame, released: DataFrame, on: Sequence[str]
     ) -> DataFrame:
         keys = [*on, "period", *self.features]
-        pairs = balanced_join(self._probes(records, on), self._index(released, on), keys, "inner")
+        # Spark would estimate both sides from before their expansion, and might broadcast one.
+        probes, index = self._probes(records, on), self._index(released, on).hint("merge")
         details = [f"{name}_{part}" for name in self.features for part in ("known", "difference")]
-        ranking = F.struct(-self._score(), "days_apart", "found", *details)
+        tie_break = F.xxhash64("found", "day", *details) * _TIE_BREAK
         return (
-            pairs.withColumn("days_apart", F.abs(F.col("day") - F.col("record_day")))
+            balanced_join(probes, index, keys, "inner")
+            .withColumn("days_apart", F.abs(F.col("day") - F.col("record_day")))
             .where(F.col("days_apart") <= self.reach)
+            .withColumn("score", self._score() + tie_break)
             .groupBy(self.key)
-            .agg(F.min(ranking).alias("best"))
-            .select(self.key, "best.*")
+            .agg(*[F.max_by(name, "score").alias(name) for name in ("found", "days_apart", *details)])
         )
 
     def _score(self) -> Column:
+        """Sum the weights. Before they are learned, go by prior belief and then by nearness."""
         unlearned = [math.log(_PRIOR_SHARES[d] / _PRIOR_SHARES[None]) for d in _DIFFERENCES]
-        score = F.get(F.lit(self.day_weights), "days_apart") if self.day_weights else F.lit(0.0)
+        nearest_first = [-0.01 * days / (self.reach + 1) for days in range(self.reach + 1)]
+        score = F.get(F.lit(self.day_weights or nearest_first), "days_apart")
         for name in self.features:
             weights = F.lit(self.weights[name] if self.weights else unlearned)
             place = F.col(f"{name}_difference") - min(_DIFFERENCES)

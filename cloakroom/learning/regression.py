@@ -31,7 +31,7 @@ class GroupedRegression:
         """Fit by least squares in one scan of rows that hold neither null nor NaN.
 
         Slopes come from the variation within groups. Levels are then pulled toward zero, the more
-        so the fewer rows a group has.
+        so the fewer rows a group has. A model of no rows predicts 0.
         """
         terms = [term.cast("double") for term in (*features, F.col(target))]
         pairs = list(product(terms, repeat=2))
@@ -46,7 +46,8 @@ class GroupedRegression:
         pooled = moments.agg(*[F.sum(rows * F.get("covariances", n)) for n in range(len(pairs))])
         sums = pooled.first()
         if sums[0] is None:
-            raise ValueError(f"there is no row with a {target} to learn from")
+            no_levels = moments.select(group, F.lit(0.0).alias("level"))
+            return cls(group, features, [0.0] * len(features), 0.0, no_levels)
         scatter = np.array(sums).reshape(len(terms), len(terms))
         slopes = np.linalg.lstsq(scatter[:-1, :-1], scatter[:-1, -1])[0]
         within = float(scatter[-1, -1] - slopes @ scatter[:-1, -1])

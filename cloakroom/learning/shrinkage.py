@@ -2,9 +2,6 @@
 
 import math
 
-# The least pull. It keeps an outcome that a group never showed from looking impossible.
-_MIN_PRIOR_ROWS = 0.5
-
 
 def prior_rows(between: float, within: float, groups: int, rows: int, squared_sizes: float) -> float:
     """Return how many rows' worth of weight the overall estimate deserves in each group's.
@@ -18,4 +15,4 @@ def prior_rows(between: float, within: float, groups: int, rows: int, squared_si
     noise = max(within, 0.0) / (rows - groups)
     typical_size = (rows - squared_sizes / rows) / (groups - 1)
     signal = (between / (groups - 1) - noise) / typical_size
-    return max(noise / signal, _MIN_PRIOR_ROWS) if signal > 0 else math.inf
+    return noise / signal if signal > 0 else math.inf

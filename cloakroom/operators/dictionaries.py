@@ -5,7 +5,6 @@ range sort. Values are counted before they are sorted, so a frequent value weigh
 rare one.
 """
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,11 +18,12 @@ from cloakroom.functions.values import from_text, sort_keys, to_text
 from cloakroom.operators.cells import COLUMN_NO, USES, CellLayout
 from cloakroom.operators.joins import union_all
 from cloakroom.operators.numbering import (
+    Run,
     position_of,
     range_of,
-    restart_within,
     sort_into_ranges,
     stage_with_address,
+    whole_ranges,
 )
 from cloakroom.settings import BROADCAST_BYTES
 
@@ -38,8 +38,8 @@ _ENTRY_BYTES = 64
 class Dictionary:
     """The codes of one column.
 
-    ``entries`` has one row per distinct ``value``, with its ``code`` and number of ``uses``. If
-    codes restart in each group of the columns ``within``, it also has those, as ``group0``, ...
+    ``entries`` has one row per distinct ``value``, with its ``code`` and number of ``uses``. If each
+    group of the columns ``within`` has codes of its own, it also has those, as ``group0``, ...
     """
 
     entries: DataFrame
@@ -59,7 +59,7 @@ def build_dictionaries(
     """Give the D distinct values of each column the codes 1..D, null first.
 
     Codes ascend with the values or, given a ``secret``, with a keyed digest of each value, which
-    hides their order. With ``within``, each group of rows is coded as a table of its own.
+    hides their order. With ``within``, each group of rows gets its own block of consecutive codes.
     """
     if not columns:
         return {}
@@ -69,12 +69,8 @@ def build_dictionaries(
     order = layout.slots
     if secret is not None:
         counts, order = counts.withColumn("digest", _digest(layout, secret)), ["digest"]
-    return {
-        name: replace(
-            ranked, entries=restart_within(ranked.entries, CODE, groups), within=tuple(within)
-        )
-        for name, ranked in _rank(counts, layout, [*groups, *order], keep=groups).items()
-    }
+    ranks = _rank(counts, layout, [*groups, *order], keep=groups)
+    return {name: replace(ranked, within=tuple(within)) for name, ranked in ranks.items()}
 
 
 def extend_dictionaries(
@@ -157,18 +153,17 @@ def _rank(
     staged = stage_with_address(ordered.select(COLUMN_NO, *keep, *layout.slots, USES), "address")
     # Columns lie one after the other, so there is one piece per range and one more per column.
     pieces = (
-        staged.groupBy(range_of(F.col("address")).alias("range_no"), COLUMN_NO)
+        staged.groupBy(range_of(F.col("address")), COLUMN_NO)
         .agg(
+            F.min("address").alias("first_address"),
             F.count("*").alias("entries"),
             F.sum(_entry_bytes(staged.schema)).alias("size_bytes"),
             F.max(USES).alias("most_uses"),
         )
         .collect()
     )
-    range_sizes: Counter[int] = Counter()
-    for piece in pieces:
-        range_sizes[piece.range_no] += piece.entries
-    position = position_of(F.col("address"), range_sizes)
+    ranges = whole_ranges(Run(piece.first_address, piece.entries) for piece in pieces)
+    position = position_of(F.col("address"), ranges)
 
     dictionaries = {}
     earlier_entries = 0

@@ -5,7 +5,9 @@ rules out the common case of joining rows to an aggregate of themselves. So hot
 here. Which keys count as hot affects the balance alone, never the result.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,31 +16,37 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import column, unused_name, unused_names
 from cloakroom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
+# The hash of each hot key, with its number of rows.
+HotKeys = Mapping[int, float]
+
 # A key outside the 2,000 heaviest holds under 0.05% of the rows and is joined unsalted.
 _MAX_SALTED_KEYS = 2_000
 
 # How often a key that is just hot turns up among the rows that are looked at to find it.
 _SIGHTINGS = 100
 
+# Hot rows are cut into several pieces per shuffle partition, since pieces land at random.
+_PIECES_PER_PARTITION = 4
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], rows: Column) -> list[int]:
-    """Return the hashes of the hot keys, given one row per key with its number of ``rows``."""
+def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], rows: Column) -> HotKeys:
+    """Return the hot keys, given one row per key with its number of ``rows``."""
     heaviest = (
         counts.select(_key_hash(on).alias("key_hash"), rows.alias("key_rows"))
         .where(F.col("key_rows") >= HOT_KEY_ROWS.get(counts.sparkSession))
         .orderBy(F.desc("key_rows"))
         .limit(_MAX_SALTED_KEYS)
     )
-    return [row.key_hash for row in heaviest.collect()]
+    return dict(heaviest.collect())
 
 
-def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
-    """Return the hashes of the hot keys of ``df``, estimated without shuffling all of its keys."""
+def hot_keys(df: DataFrame, on: Sequence[str]) -> HotKeys:
+    """Return the hot keys of ``df``, estimated without shuffling all of its keys."""
     share = min(1.0, _SIGHTINGS / HOT_KEY_ROWS.get(df.sparkSession))
     seen = unused_name("seen", on)
     keys = [column(name) for name in on]
@@ -51,7 +59,7 @@ def balanced_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
@@ -92,17 +100,30 @@ def _key_hash(on: Sequence[str]) -> Column:
 
 
 def _salted(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: Sequence[int], salt: str
+    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of ``spread`` over many salts and copy their partners to each of them.
+    """Deal the hot rows of ``spread`` over several salts and copy their partners to each of them.
 
-    The salt is a row's input partition. That also splits identical rows and, unlike a random
-    salt, sends a row to the same place when its task is run again.
+    The salt comes from a row's input partition. That also splits identical rows and, unlike a
+    random salt, sends a row to the same place when its task is run again.
     """
-    salts = SHUFFLE_PARTITIONS.get(spread.sparkSession)
-    is_hot = _key_hash(on).isin(list(hot))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    salts = _salt_count(on, hot, _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spread.sparkSession))
     return (
-        spread.withColumn(salt, F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), last_salt))),
+        spread.withColumn(salt, F.spark_partition_id() % salts),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
+
+
+def _salt_count(on: Sequence[str], hot: HotKeys, pieces: int) -> Column:
+    """Share ``pieces`` salts among the hot keys by their rows, each rounded up to a power of two.
+
+    So under 2 * ``pieces`` copies are made in all, and a small lookup stays small.
+    """
+    hot_rows = sum(hot.values())
+    keys_by_count = defaultdict(list)
+    for key_hash, rows in hot.items():
+        keys_by_count[1 << (math.ceil(pieces * rows / hot_rows) - 1).bit_length()].append(key_hash)
+    count = F.lit(1)
+    for salts, key_hashes in sorted(keys_by_count.items()):
+        count = F.when(_key_hash(on).isin(key_hashes), salts).otherwise(count)
+    return count

@@ -15,6 +15,8 @@ from cloakroom.operators.joins import balanced_join, hot_keys_of_counts, union_a
 from cloakroom.operators.numbering import stage_with_address
 from cloakroom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
+CELL_COLUMNS = ("column_name", "original_value", "de_id_value")
+
 # With more shuffled dictionaries than this, moving whole rows for each costs more than joining
 # the masked columns on their own and putting the rows together once.
 _MAX_WHOLE_ROW_SHUFFLES = 2
@@ -35,8 +37,8 @@ class CodedRows:
         names = [name for name in self.rows.columns if name not in self.codes.values()]
         return self.rows.select([column(self.codes.get(name, name)).alias(name) for name in names])
 
-    def mapping(self, **extra: Column) -> DataFrame:
-        """Return one mapping row per masked cell, followed by any ``extra`` columns."""
+    def mapping(self, extra: Sequence[str] = ()) -> DataFrame:
+        """Return ``row_id``, the ``CELL_COLUMNS`` and any ``extra`` ones for each masked cell."""
         cells = [
             F.struct(
                 F.lit(name).alias("column_name"),
@@ -45,8 +47,7 @@ class CodedRows:
             )
             for name, code in self.codes.items()
         ]
-        extras = [value.alias(name) for name, value in extra.items()]
-        return self.rows.select(ROW_ID, F.inline(F.array(*cells)), *extras)
+        return self.rows.select(ROW_ID, F.inline(F.array(*cells)), *map(column, extra))
 
 
 def mask_columns(df: DataFrame, columns: Sequence[str], secret: Seed | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def _join_code(
     value = unused_name("value", df.columns)
     on = [*dictionary.within, value]
     entries = dictionary.entries.select(*dictionary.keys, CODE).toDF(*on, code)
-    hot = []
+    hot = {}
     if broadcast:
         entries = F.broadcast(entries)
     elif dictionary.most_uses >= HOT_KEY_ROWS.get(df.sparkSession):

@@ -1,12 +1,14 @@
 """Gap-free positions and running totals over a whole table, without a single-task window.
 
-Rows are sorted into ranges, and each row is staged with its *address*: its range and its place in
-it. One count per range then turns addresses into positions. Since the addresses are on disk, every
-later evaluation sees the same positions, whatever tasks are retried.
+Each row is staged with its *address*: its range, which is a partition, and its place in it. One
+count per range then turns addresses into positions. Since the addresses are on disk, every later
+evaluation sees the same positions, whatever tasks are retried.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import zip_longest
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,17 @@ from cloakroom.staging import stage
 
 # monotonically_increasing_id() holds the partition above a 33-bit place within it.
 _PLACE_BITS = 33
+_BEYOND_ALL_ADDRESSES = 2**63 - 1
+
+# Each further run of a range adds a branch to the expression for its positions.
+_MAX_RUNS_PER_RANGE = 16
+
+
+class Run(NamedTuple):
+    """Rows of one range at consecutive addresses."""
+
+    first_address: int
+    size: int
 
 
 def sort_into_ranges(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
@@ -40,40 +53,60 @@ def range_of(address: Column) -> Column:
     return F.shiftright(address, _PLACE_BITS).cast("int")
 
 
-def position_of(address: Column, range_sizes: Mapping[int, int]) -> Column:
-    """Return an address's position in the whole table, from 1."""
-    earlier_sizes = (range_sizes.get(number, 0) for number in range(max(range_sizes, default=0)))
-    starts = ",".join(map(str, accumulate(earlier_sizes, initial=1)))
-    start_by_range = F.split(F.lit(starts), ",").cast("array<long>")
-    return F.get(start_by_range, range_of(address)) + address.bitwiseAND((1 << _PLACE_BITS) - 1)
+def whole_ranges(runs: Iterable[Run]) -> list[Run]:
+    """Join up the runs of each range, and return the ranges in their own order."""
+    sizes: Counter[int] = Counter()
+    for first_address, size in runs:
+        sizes[first_address >> _PLACE_BITS] += size
+    return [Run(number << _PLACE_BITS, size) for number, size in sorted(sizes.items())]
 
 
-def restart_within(df: DataFrame, number: str, groups: Sequence[str]) -> DataFrame:
-    """Make ``number``, which runs on from group to group, start at 1 in each of them."""
-    if not groups:
-        return df
-    first = unused_name("first", df.columns)
-    starts = df.groupBy([column(name) for name in groups]).agg(F.min(column(number)).alias(first))
-    restarted = column(number) - column(first) + 1
-    return balanced_join(df, starts, groups).withColumn(number, restarted).drop(first)
+def position_of(address: Column, runs: Sequence[Run]) -> Column:
+    """Return an address's position, from 1, when the ``runs`` are laid end to end."""
+    last_range = max((run.first_address >> _PLACE_BITS for run in runs), default=0)
+    steps: list[list[tuple[int, int]]] = [[] for _ in range(last_range + 1)]
+    position = 1
+    for first_address, size in runs:
+        steps[first_address >> _PLACE_BITS].append((first_address, position - first_address))
+        position += size
 
+    def by_range(values: Iterable[int]) -> Column:
+        table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+        return F.get(table, range_of(address))
 
-def add_row_id(
-    df: DataFrame, order_by: Sequence[str] | None = None, within: Sequence[str] = ()
-) -> DataFrame:
+    shift = F.lit(0)
+    for layer in zip_longest(*map(sorted, steps), fillvalue=(_BEYOND_ALL_ADDRESSES, 0)):
+        first_addresses, shifts = zip(*layer, strict=True)
+        shift = F.when(address >= by_range(first_addresses), by_range(shifts)).otherwise(shift)
+    return address + shift
+
+
+def add_row_id(df: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
     """Put a ``row_id`` of 1..N, without gaps, in front of the columns of ``df``.
 
-    With ``order_by``, ids ascend by those columns (null first, NaN next, text by bytes), and runs
-    agree as long as only identical rows tie. Without it, any assignment is valid and nothing is
-    shuffled. With ``within``, the ids start at 1 in each group.
+    With ``order_by``, ids ascend by those columns (null first, NaN next, text by bytes), and calls
+    agree as long as only identical rows tie. Without it, nothing is shuffled, and ids follow the
+    order in which Spark reads the result, so that it can be written in order without a sort.
     """
     if ROW_ID in map(str.lower, df.columns):
         raise ValueError(f"the table already has a column {ROW_ID}")
-    keys = sort_keys(df.schema, [*within, *(order_by or ())])
-    staged = stage_with_address(sort_into_ranges(df, keys) if keys else df, ROW_ID)
-    range_sizes = dict(staged.groupBy(range_of(F.col(ROW_ID))).count().collect())
-    row_id = position_of(F.col(ROW_ID), range_sizes).alias(ROW_ID)
-    return restart_within(staged.select(row_id, *map(column, df.columns)), ROW_ID, within)
+    ordered = sort_into_ranges(df, sort_keys(df.schema, order_by)) if order_by else df
+    staged = stage_with_address(ordered, ROW_ID)
+    runs = _runs_as_read(staged, F.col(ROW_ID))
+    runs_per_range = Counter(run.first_address >> _PLACE_BITS for run in runs)
+    if order_by or max(runs_per_range.values(), default=0) > _MAX_RUNS_PER_RANGE:
+        runs = whole_ranges(runs)
+    return staged.select(position_of(F.col(ROW_ID), runs).alias(ROW_ID), *map(column, df.columns))
+
+
+def restart_within(df: DataFrame, numbers: Sequence[str], groups: Sequence[str]) -> DataFrame:
+    """Make the columns ``numbers``, which run on from group to group, start at 1 in each group."""
+    firsts = dict(zip(numbers, unused_names("first", len(numbers), df.columns), strict=True))
+    starts = df.groupBy([column(name) for name in groups]).agg(
+        *[F.min(column(name)).alias(first) for name, first in firsts.items()]
+    )
+    restarted = {name: column(name) - F.col(first) + 1 for name, first in firsts.items()}
+    return balanced_join(df, stage(starts), groups).withColumns(restarted).drop(*firsts.values())
 
 
 def add_running_totals(
@@ -112,3 +145,19 @@ def add_running_totals(
     # Only the first group of a range can continue an earlier one: at most one row per range.
     with_carries = null_safe_join(staged, F.broadcast(carried), [group, part])
     return with_carries.withColumns(sums).drop(group, address, part, *carries.values())
+
+
+def _runs_as_read(staged: DataFrame, address: Column) -> list[Run]:
+    """Return the runs of a staged table, one per split of a file, in the order of reading."""
+    runs = (
+        staged.select(
+            address.alias("address"),
+            F.input_file_name().alias("file"),
+            F.input_file_block_start().alias("split"),
+            F.monotonically_increasing_id().alias("turn"),
+        )
+        .groupBy("file", "split")
+        .agg(F.min("turn").alias("turn"), F.min("address"), F.count("*"))
+        .drop("file", "split")
+    )
+    return [Run(first_address, size) for _, first_address, size in sorted(runs.collect())]

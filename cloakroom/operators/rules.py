@@ -80,7 +80,8 @@ def bucket_columns(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
 def sample_people(df: DataFrame, person: str, share: float, seed: Seed) -> DataFrame:
     """Keep all rows of a secret, repeatable ``share`` of the people. Null ids are never drawn.
 
-    The draw depends on the id alone, so it holds across tables and as rows are added.
+    The draw depends on the id alone, so it holds across tables and as rows are added. Do not reuse
+    the seed of a shift by person: being drawn would then tell a person's offset.
     """
     return df.where(column(person).isNotNull() & (uniform(seed, _key_text(df, person)) < share))
 

@@ -48,9 +48,9 @@ def run_job(
     staged originals are removed whether the job succeeds or fails.
     """
     source = checked_input(spark, job)
-    published = PublishedRelease(spark, job.output_name, job.mapping_name)
+    published = PublishedRelease(spark, job.output_name, job.mapping_name, within)
     with staging_scope():
-        published.write(deidentify(source, job.spec, order_by, seed, within), partition_by=within)
+        published.write(deidentify(source, job.spec, order_by, seed, within))
     return published
 
 

@@ -35,11 +35,13 @@ class PublishedRelease:
 
     Two tables cannot be replaced in one step, and a new mapping beside an old output would lead to
     the wrong people. So both are stamped with the same release id, and ``read`` insists on it.
+    ``within`` names the columns, if any, that part the tables into one folder per release.
     """
 
     spark: SparkSession
     output_name: str
     mapping_name: str
+    within: Sequence[str] = ()
 
     def output(self) -> DataFrame:
         """Read the output alone, as its recipients do."""
@@ -55,16 +57,12 @@ class PublishedRelease:
             raise IncompleteReleaseError(f"{' and '.join(names)} come from different runs")
         return Release(self.output(), tables.read_table(self.spark, self.mapping_name))
 
-    def write(
-        self, release: Release, partition_by: Sequence[str] = (), issued: Issued | None = None
-    ) -> None:
+    def write(self, release: Release, issued: Issued | None = None) -> None:
         """Create or replace both tables. After a stop, writing again makes them whole."""
-        for name in self.write_steps(release, partition_by, issued):
+        for name in self.write_steps(release, issued):
             logger.info("wrote %s", name)
 
-    def write_steps(
-        self, release: Release, partition_by: Sequence[str] = (), issued: Issued | None = None
-    ) -> Iterator[str]:
+    def write_steps(self, release: Release, issued: Issued | None = None) -> Iterator[str]:
         """Write one table per step and yield its name.
 
         The mapping goes first, so that no code is published before it can be traced back.
@@ -73,12 +71,12 @@ class PublishedRelease:
         if issued:
             stamp[_ISSUED] = json.dumps(asdict(issued))
         if release.mapping is not None:
-            tables.write_mapping(release.mapping, self.mapping_name, partition_by)
+            tables.write_mapping(release.mapping, self.mapping_name, self.within)
             tables.set_table_properties(self.spark, self.mapping_name, stamp)
             yield self.mapping_name
         elif tables.table_exists(self.spark, self.mapping_name):
             logger.warning("nothing is masked; the older %s is left as it is", self.mapping_name)
-        tables.write_output(release.output, self.output_name, partition_by)
+        tables.write_output(release.output, self.output_name, self.within)
         tables.set_table_properties(self.spark, self.output_name, stamp)
         yield self.output_name
 
@@ -96,7 +94,7 @@ class PublishedRelease:
             copy.remove()
             raise
         try:
-            self.write(Release(output, mapping), issued=issued)
+            self.write(Release(output, mapping), issued)
         except BaseException as error:
             error.add_note(f"the new output and mapping are kept in {copy.path}")
             raise

@@ -2,16 +2,15 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column
+from cloakroom.functions.names import ROW_ID
 from cloakroom.operators.dictionaries import build_dictionaries
-from cloakroom.operators.masking import CodedRows, attach_codes
-from cloakroom.operators.numbering import add_row_id
+from cloakroom.operators.masking import CELL_COLUMNS, CodedRows, attach_codes
+from cloakroom.operators.numbering import add_row_id, restart_within
 from cloakroom.operators.rules import bucket_columns, remove_columns, shift_dates
 from cloakroom.plans.spec import DeidSpec, Rule
 
@@ -24,6 +23,11 @@ class Release(NamedTuple):
     output: DataFrame
     mapping: DataFrame | None
 
+    @property
+    def row_key(self) -> list[str]:
+        """What identifies a row: its id and, among separate releases, the columns that part them."""
+        return [name for name in self.mapping.columns if name not in CELL_COLUMNS]
+
 
 def deidentify(
     df: DataFrame,
@@ -55,16 +59,16 @@ def deidentify(
     # Blanking early keeps removed columns out of the scan, the shuffles and the staged copy.
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
     coded = attach_codes(rows, build_dictionaries(rows, spec.masked, within))
-    numbered = replace(coded, rows=add_row_id(coded.rows, order_by, within))
-    return release_of(numbered, spec, seed, within)
+    rows = apply_row_rules(add_row_id(coded.rows, [*within, *order_by]), spec, seed)
+    if within:
+        # Only after the shift, or equal row ids in two releases would share their offset.
+        rows = restart_within(rows, [ROW_ID, *coded.codes.values()], within)
+    return release_of(CodedRows(rows, coded.codes), within)
 
 
-def release_of(
-    coded: CodedRows, spec: DeidSpec, seed: Seed | None = None, within: Sequence[str] = ()
-) -> Release:
+def release_of(coded: CodedRows, within: Sequence[str] = ()) -> Release:
     """Project rows that have their ids and codes into an output and its mapping."""
-    mapping = coded.mapping(**{name: column(name) for name in within}) if spec.masked else None
-    return Release(apply_row_rules(coded.masked(), spec, seed), mapping)
+    return Release(coded.masked(), coded.mapping(within) if coded.codes else None)
 
 
 def apply_row_rules(

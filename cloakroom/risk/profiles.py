@@ -10,6 +10,7 @@ from cloakroom.functions.names import column
 from cloakroom.functions.numbers import is_finite
 from cloakroom.functions.values import to_text
 from cloakroom.operators.cells import COLUMN_NO, USES, CellLayout
+from cloakroom.operators.joins import union_all
 from cloakroom.settings import SHUFFLE_PARTITIONS
 from cloakroom.sources.tables import literal_table
 
@@ -56,18 +57,28 @@ def estimate_codes(df: DataFrame, columns: Sequence[str], group: str) -> DataFra
         )
         for name in columns
     ]
-    scope_name = F.when(F.grouping(group) == 1, "all").otherwise(group)
-    return (
+    by_group = (
         df.groupBy(group)
         .agg(F.count("*").alias("row_count"), F.array(*sketches).alias("sketches"))
-        .select(group, "row_count", F.inline("sketches"))
-        .groupingSets([["column_name", group], ["column_name"]], "column_name", group)
-        .agg(
-            scope_name.alias("scope_name"),
-            F.sum("row_count").alias("row_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimated_codes"),
+        .select(F.lit(group).alias("scope_name"), "*")
+    )
+    unions = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.hll_union_agg(F.col("sketches")[place]["sketch"]).alias("sketch"),
         )
-        .select("column_name", "scope_name", group, "row_count", "estimated_codes")
+        for place, name in enumerate(columns)
+    ]
+    overall = by_group.agg(
+        F.lit("all").alias("scope_name"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.array(*unions).alias("sketches"),
+    )
+    estimate = F.hll_sketch_estimate("sketch").alias("estimated_codes")
+    return (
+        union_all([by_group, overall])
+        .select("*", F.inline("sketches"))
+        .select("column_name", "scope_name", group, "row_count", estimate)
     )
 
 

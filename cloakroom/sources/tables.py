@@ -1,10 +1,12 @@
 """Catalog tables, named ``database.table`` or ``catalog.database.table``."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,8 +58,14 @@ def append_table(df: DataFrame, name: str) -> None:
 
 
 def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a de-identified table, sorted by ``row_id`` within and across its files."""
-    write_table(df.orderBy(*map(column, partition_by), ROW_ID), name, partition_by)
+    """Create or replace a de-identified table, sorted by ``row_id`` within and across its files.
+
+    Rows are not shuffled if their partitions are in order already, as after a plain ``add_row_id``.
+    """
+    if not partition_by and _partitions_ascend(df):
+        write_table(df.sortWithinPartitions(ROW_ID), name)
+    else:
+        write_table(df.orderBy(*map(column, partition_by), ROW_ID), name, partition_by)
 
 
 def write_mapping(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -90,3 +98,10 @@ def literal_table(
 def sql_text(value: str) -> str:
     """Return ``value`` as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _partitions_ascend(df: DataFrame) -> bool:
+    spans = df.groupBy(F.spark_partition_id()).agg(
+        F.min(ROW_ID).alias("lowest"), F.max(ROW_ID).alias("highest")
+    )
+    return all(one.highest <= later.lowest for one, later in pairwise(sorted(spans.collect())))

@@ -2,7 +2,8 @@
 
 After a stop, Spark runs the unfinished micro-batch again with the same id and rows. A job is safe
 against that if each of its writes replaces whole partitions with contents that depend only on this
-batch and earlier ones. A checkpoint therefore belongs to its tables: never reset it alone.
+batch and earlier ones. A new checkpoint would count from 0 again and overwrite published batches,
+so a table accepts batches only from the checkpoint that wrote to it first.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,11 +16,20 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cloakroom.functions.names import column, quoted
-from cloakroom.sources.tables import identifier, literal_table, read_table, table_exists
+from cloakroom.sources.tables import (
+    identifier,
+    literal_table,
+    read_table,
+    set_table_properties,
+    table_exists,
+    table_properties,
+)
 from cloakroom.staging import staging_scope
 
 BATCH_ID = "batch_id"
 
+_OWNER = "cloakroom.query_id"
+_RUNNING_QUERY = "sql.streaming.queryId"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,13 +69,21 @@ class StreamRun:
         return writer.trigger(availableNow=True)
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions for which ``df`` has rows, creating the table if need be."""
-    spark = df.sparkSession
+def ensure_table(
+    spark: SparkSession, table: str, schema: T.StructType, partition_by: Sequence[str]
+) -> None:
+    """Create an empty, partitioned table unless it exists."""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier(table)} ({df.schema.toNullable().toDDL()})"
+        f"CREATE TABLE IF NOT EXISTS {identifier(table)} ({schema.toNullable().toDDL()})"
         f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
     )
+
+
+def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions for which ``df`` has rows, creating the table if need be."""
+    spark = df.sparkSession
+    ensure_table(spark, table, df.schema, partition_by)
+    _claim(spark, table)
     in_table_order = df.select(*map(column, read_table(spark, table).columns))
     with _setting(spark, _OVERWRITE_MODE, "dynamic"):
         in_table_order.write.insertInto(identifier(table), overwrite=True)
@@ -87,6 +105,16 @@ def earlier_batches(
     return read_table(spark, table).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
 
+def _claim(spark: SparkSession, table: str) -> None:
+    """Tie a table to the running query, whose id lasts as long as its checkpoint."""
+    query_id = spark.sparkContext.getLocalProperty(_RUNNING_QUERY)
+    owner = table_properties(spark, table).get(_OWNER)
+    if owner is None:
+        set_table_properties(spark, table, {_OWNER: query_id})
+    elif owner != query_id:
+        raise RuntimeError(f"{table} is written from another checkpoint; resume from that one")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state, which never expires here, off the heap unless the session chose a store."""

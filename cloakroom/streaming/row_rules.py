@@ -5,11 +5,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cloakroom.functions.draws import Seed
-from cloakroom.operators.rules import bucket_columns, remove_columns
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.csv_files import load_exports
-from cloakroom.streaming.batches import StreamRun, put_batch
+from cloakroom.sources.tables import literal_table
+from cloakroom.streaming.batches import BATCH_ID, StreamRun, ensure_table, put_batch
 
 
 def publish_each_once(
@@ -45,8 +45,12 @@ def publish_exports(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         intake = load_exports(batch, schema)
-        released = bucket_columns(remove_columns(intake.rows, spec.removed), spec.bucketed)
         put_batch(intake.quarantine, quarantine, batch_id)
-        put_batch(released, output, batch_id)
+        put_batch(apply_row_rules(intake.rows, spec), output, batch_id)
 
+    # Recipients can query the output before the first file has landed.
+    spark = lines.sparkSession
+    no_rows = literal_table(spark, [], T.StructType([lines.schema["file_name"], *schema]))
+    columns = [*apply_row_rules(no_rows, spec).schema, T.StructField(BATCH_ID, T.LongType())]
+    ensure_table(spark, output, T.StructType(columns), [BATCH_ID])
     return run.for_each_batch(lines, publish)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cloakroom.anonymity.widths import class_sizes, count_half_steps
 from cloakroom.functions.numbers import bucket, is_finite
 from cloakroom.operators.rules import OFFSET_DAYS
+from cloakroom.staging import stage
 
 
 def compare_bucket_widths(
@@ -86,16 +87,16 @@ def tally_offsets(drawn: DataFrame, lo: int, hi: int) -> DataFrame:
     """Return ``expected_rows`` and the actual ``row_count`` for every offset from ``lo`` to ``hi``."""
     offset = F.col(OFFSET_DAYS)
     one_in = F.when(offset.isin(lo, hi), 2).otherwise(1) * (hi - lo) if lo < hi else F.lit(1)
-    counts = F.map_from_entries(F.collect_list(F.struct(offset, "count")))
+    counts = stage(drawn.groupBy(offset).count())
+    rows = counts.agg(F.sum("count")).first()[0] or 0
+    every_offset = drawn.sparkSession.range(lo, hi + 1).select(F.col("id").cast("int"))
     return (
-        drawn.groupBy(offset)
-        .count()
-        .agg(counts.alias("counts"), F.coalesce(F.sum("count"), F.lit(0)).alias("rows"))
-        .withColumn(OFFSET_DAYS, F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+        every_offset.toDF(OFFSET_DAYS)
+        .join(counts, OFFSET_DAYS, "left")
         .select(
             offset,
-            (F.col("rows") / one_in).alias("expected_rows"),
-            F.coalesce(F.try_element_at("counts", offset), F.lit(0)).alias("row_count"),
+            (rows / one_in).alias("expected_rows"),
+            F.coalesce("count", F.lit(0)).alias("row_count"),
         )
     )
 

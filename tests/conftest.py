@@ -16,7 +16,8 @@ BUILT_SETS = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Each task may be tried twice, as it would be on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -4,12 +4,16 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
+import hypothesis
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cloakroom.settings import BROADCAST_BYTES, GROUP_ROWS_PER_TASK, HOT_KEY_ROWS
 from cloakroom.sources.tables import literal_table
@@ -17,6 +21,9 @@ from cloakroom.staging import shared_folder
 
 NAN, INF = math.nan, math.inf
 
+# Every example runs Spark jobs, so there are few of them and they may take their time.
+FEW_EXAMPLES = hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
+
 SMALL_LIMITS = {
     BROADCAST_BYTES.key: "0",
     HOT_KEY_ROWS.key: "8",
@@ -41,6 +48,20 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def failing_once(module, name, call=1, after=False):
+    """Make one call of a function fail, before or after doing its work, as if the job had died."""
+    real, calls = getattr(module, name), count(1)
+
+    def unreliable(*arguments):
+        is_fatal = next(calls) == call
+        if after or not is_fatal:
+            real(*arguments)
+        if is_fatal:
+            raise OSError("made-up failure")
+
+    return mock.patch.object(module, name, unreliable)
+
+
 def table(spark, schema, rows):
     return literal_table(spark, rows, schema)
 
@@ -68,6 +89,12 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(df):
+    """Return the share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def local_path(uri):
     return Path(urlparse(uri).path)
 
