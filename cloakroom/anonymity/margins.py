@@ -63,7 +63,7 @@ def _count_cells(df: DataFrame, rows: str, columns: str, k: int) -> DataFrame:
 
 
 def _hide_partners(cells: DataFrame) -> DataFrame:
-    """Mark as ``hidden`` the small cells and, where they cannot trade among themselves, one more."""
+    """Mark as ``hidden`` the small cells and, if they cannot trade a unit, one more per row."""
     row = Window.partitionBy("row")
     small_count = F.when(F.col("is_small"), F.col("count"))
     is_stuck = (F.count(small_count).over(row) == 1) | (F.max(small_count).over(row) == 1)
@@ -75,7 +75,8 @@ def _hide_partners(cells: DataFrame) -> DataFrame:
 
 def _relay_cells(cells: DataFrame) -> DataFrame:
     """Return the ``row`` and ``column`` of both cells of every relay."""
-    touched = cells.where("hidden").groupBy("column").agg(F.count_if(F.col("count") > 1).alias("spare"))
+    spare = F.count_if(F.col("count") > 1).alias("spare")
+    touched = cells.where("hidden").groupBy("column").agg(spare)
     preference = F.struct(~F.col("column.is_total"), "spare", "column")
     hub = touched.agg(F.max_by("column", preference).alias("column"))
 

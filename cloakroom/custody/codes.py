@@ -15,7 +15,7 @@ from cloakroom.operators.masking import CELL_COLUMNS
 def code_entries(mapping: DataFrame) -> DataFrame:
     """Return ``column_name``, ``code`` and ``original_value`` for every cell of a mapping."""
     if parts := set(mapping.columns) - {ROW_ID, *CELL_COLUMNS}:
-        raise ValueError(f"codes differ by {sorted(parts)}: pick one release and drop those columns")
+        raise ValueError(f"codes differ by {sorted(parts)}: pick one release and drop these")
     code = F.col("de_id_value").cast("long").alias("code")
     return mapping.select("column_name", code, "original_value")
 

@@ -16,7 +16,7 @@ from cloakroom.staging import stage, staging_scope
 def withdrawn_people(requests: DataFrame, person: str) -> DataFrame:
     """Return the ids whose last word is ``withdraw`` rather than ``consent``.
 
-    Requests have a ``request_kind`` and count in the order of ``requested_at``, then ``request_id``.
+    Requests have a ``request_kind`` and are ordered by ``requested_at``, then ``request_id``.
     """
     last_word = F.max_by("request_kind", F.struct("requested_at", "request_id"))
     return (

@@ -30,8 +30,10 @@ def restore(release: Release, schema: T.StructType, masked: Sequence[str]) -> Da
     return restored.select(*map(column, release.output.columns))
 
 
-def reidentify(flagged: DataFrame, code: str, mapping: DataFrame, field: T.StructField) -> DataFrame:
-    """Add the original ``field`` to rows that hold its ``code``; rows with null's code are dropped."""
+def reidentify(
+    flagged: DataFrame, code: str, mapping: DataFrame, field: T.StructField
+) -> DataFrame:
+    """Add the original ``field`` to one row per flagged ``code``. Null's code is dropped."""
     originals = originals_of(mapping, field).toDF(code, field.name)
     return flagged.join(originals, code)
 
@@ -49,8 +51,9 @@ def find_released_rows(
     asked = stage(balanced_join(requests, codes, [person]))
     matched = asked.where(F.col("person_code").isNotNull())
     released = release.output.select(column(person).alias("person_code"), column(detail))
+    askers = matched.select("person_code").distinct()
     counts = (
-        balanced_join(released, matched.select("person_code").distinct(), ["person_code"], "left_semi")
+        balanced_join(released, askers, ["person_code"], "left_semi")
         .groupBy("person_code", column(detail))
         .agg(F.count("*").alias("released_rows"))
     )

@@ -1,6 +1,6 @@
 """Safe handling of column names, which may hold dots, spaces, backticks or SQL keywords."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,7 +27,6 @@ def unused_name(stem: str, taken: Iterable[str]) -> str:
     return name
 
 
-def unused_names(stem: str, count: int, taken: Iterable[str]) -> list[str]:
-    """Return ``count`` different helper names."""
-    taken = list(taken)
-    return [unused_name(f"{stem}{number}", taken) for number in range(count)]
+def helper_names(stem: str, names: Iterable[str], taken: Sequence[str]) -> dict[str, str]:
+    """Return a different unused helper name for each of ``names``."""
+    return {name: unused_name(f"{stem}{number}", taken) for number, name in enumerate(names)}

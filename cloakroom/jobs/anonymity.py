@@ -22,7 +22,7 @@ TELLING = ("facility", "drg", "age")
 
 
 def suppress_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the stays, and blank facility, diagnosis and age where under five patients share them."""
+    """Mask the stays; blank facility, diagnosis and age where under five patients share them."""
     stays = bucket_columns(load(spark, data_dir, "encounters"), AGE_BUCKETS)
     blanked = blank_small_classes(
         stays.select(*IDENTIFIERS, *TELLING), TELLING, "patient_id", SMALLEST_CLASS
@@ -45,7 +45,7 @@ def publish_small_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protect_table_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stays' rows by district and diagnosis, so that no total betrays a count below five."""
+    """Count stay rows by district and diagnosis, so that no total betrays a count below five."""
     stays = _stays_with_district(spark, data_dir)
     table = protected_table(stays, rows="drg", columns="district", k=SMALLEST_CLASS)
     return table.withColumnsRenamed(

@@ -29,7 +29,9 @@ def validate_config_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_configs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every config, each into sandbox tables of its own, and report what it wrote."""
     sandbox = Sandbox(spark)
-    inputs = {f"raw.{name}": sandbox.attach(name, table_path(data_dir, name)) for name in RAW_TABLES}
+    inputs = {
+        f"raw.{name}": sandbox.attach(name, table_path(data_dir, name)) for name in RAW_TABLES
+    }
     numbers = count(1)
 
     def into_sandbox(job: JobConfig) -> JobConfig:

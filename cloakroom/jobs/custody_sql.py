@@ -1,4 +1,4 @@
-"""The custodian's results in DuckDB SQL, taken straight from the originals. Random ids are left out."""
+"""The custodian's results in DuckDB SQL, taken from the originals and without random ids."""
 
 from cloakroom.jobs.hospital_sql import AGE, COST, ENCOUNTER_CODE, PATIENT_CODE, code_of
 

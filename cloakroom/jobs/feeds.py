@@ -4,6 +4,8 @@ Each feed lands in several deliveries, out of order. The streaming job stops aft
 resumed from its checkpoint for the next, as it would be on a schedule.
 """
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,7 @@ from cloakroom.sources.sandbox import Sandbox
 from cloakroom.streaming.batches import BATCH_ID, StreamRun
 from cloakroom.streaming.classes import ClassGate, report_exposure
 from cloakroom.streaming.codes import mask_with_growing_codes, mask_with_known_codes
+from cloakroom.streaming.copies import drop_copies
 from cloakroom.streaming.row_rules import publish_each_once, publish_exports
 from cloakroom.streaming.upserts import maintain_current_rows
 
@@ -42,7 +45,8 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = DeidSpec(removed=(*IDENTIFIERS, *dates, "race"), bucketed=BUCKETS)
     sandbox, landing, run = _prepare(spark)
     output, quarantine = sandbox.name("output"), sandbox.name("quarantine")
-    for delivery in split_into_deliveries(load(spark, data_dir, "encounter_csv_lines"), "file_name"):
+    archive = load(spark, data_dir, "encounter_csv_lines")
+    for delivery in split_into_deliveries(archive, "file_name"):
         write_files(delivery, landing)
         lines = read_lines(spark.readStream, landing)
         publish_exports(lines, ENCOUNTER_SCHEMA, spec, output, quarantine, run).awaitTermination()
@@ -94,7 +98,7 @@ def stream_mask_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assign_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each new patient of the lab feed the next free code; return codes and their row counts."""
+    """Give each new patient of the lab feed the next free code; return the rows per code."""
     sandbox, landing, run = _prepare(spark)
 
     def start(results: DataFrame) -> StreamingQuery:
@@ -126,7 +130,7 @@ def stream_upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(updates: DataFrame) -> StreamingQuery:
         return maintain_current_rows(
-            updates.select("update_id", "is_deleted", "last_updated_date", "encounter_id", *details),
+            updates.select(*astuple(ENCOUNTER_FEED), *details),
             DeidSpec(masked=("encounter_id",), bucketed=BUCKETS),
             ENCOUNTER_FEED,
             dictionary=sandbox.name("dictionary"),
@@ -154,7 +158,7 @@ def stream_hold_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def start(updates: DataFrame) -> StreamingQuery:
-        return gate.start(_live_changes(updates).select(*shown, "patient_id"), run)
+        return gate.start(_live_changes(updates, "drg"), run)
 
     replay(load(spark, data_dir, "encounter_updates"), "update_id", landing, start)
     return _with_status(sandbox.read("output"), gate.waiting(spark)).select(*shown, "status")
@@ -167,7 +171,7 @@ def stream_weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     def start(updates: DataFrame) -> StreamingQuery:
         week_start = utc_period_start(F.col("received_at"), "week")
         return report_exposure(
-            _live_changes(updates).withColumn("week_start", week_start),
+            _live_changes(updates, "received_at").withColumn("week_start", week_start),
             period="week_start",
             group="facility",
             telling=["age"],
@@ -188,10 +192,11 @@ def _prepare(spark: SparkSession) -> tuple[Sandbox, str, StreamRun]:
     return sandbox, sandbox.folder("landing"), StreamRun(sandbox.folder("checkpoint"))
 
 
-def _live_changes(updates: DataFrame) -> DataFrame:
-    """Return each change that is no cancellation once, with its age bucketed."""
-    live = updates.where(~F.col("is_deleted")).dropDuplicates(["update_id"])
-    return bucket_columns(live, AGE_BUCKETS)
+def _live_changes(updates: DataFrame, detail: str) -> DataFrame:
+    """Return each change that is no cancellation once: its patient, its class and a ``detail``."""
+    live = updates.where(~F.col("is_deleted"))
+    needed = live.select("update_id", "patient_id", "facility", "age", detail)
+    return bucket_columns(drop_copies(needed, "update_id"), AGE_BUCKETS)
 
 
 def _with_status(released: DataFrame, held: DataFrame) -> DataFrame:

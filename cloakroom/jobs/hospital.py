@@ -76,7 +76,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def encounters_with_offsets(spark: SparkSession, data_dir: str, seed: Seed) -> DataFrame:
-    """Return the original encounters with the ``row_id`` and ``offset_days`` of a repeatable run."""
+    """Return the original stays with the ``row_id`` and ``offset_days`` of a repeatable run."""
     encounters = load(spark, data_dir, "encounters")
     return draw_day_offset(add_row_id(encounters, encounters.columns), *SHIFT_RANGE, seed)
 

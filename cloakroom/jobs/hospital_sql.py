@@ -14,7 +14,8 @@ def nearest_decimal(value: str, width: int, scale: int) -> str:
     """Bucket a decimal in whole units of its last digit."""
     units = f"replace(abs({value})::VARCHAR, '.', '')::HUGEINT"
     step = width * 10**scale
-    return f"(sign({value}) * ((2 * {units} + {step}) // {2 * step}) * {width})::DECIMAL(38, {scale})"
+    steps = f"((2 * {units} + {step}) // {2 * step})"
+    return f"(sign({value}) * {steps} * {width})::DECIMAL(38, {scale})"
 
 
 def draw(key: str) -> str:

@@ -23,7 +23,8 @@ _FORMS = {
 
 
 def _fits(text: str, kind: str) -> str:
-    return f"(regexp_full_match({text}, '{_FORMS[kind]}') AND try_cast({text} AS {kind}) IS NOT NULL)"
+    has_form = f"regexp_full_match({text}, '{_FORMS[kind]}')"
+    return f"({has_form} AND try_cast({text} AS {kind}) IS NOT NULL)"
 
 
 def _field(name: str) -> str:

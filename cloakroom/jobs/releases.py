@@ -16,7 +16,7 @@ from cloakroom.jobs.hospital import (
     store_config,
     table_path,
 )
-from cloakroom.operators.joins import balanced_join, hot_keys
+from cloakroom.operators.joins import balanced_join, even_out, hot_keys
 from cloakroom.plans import config
 from cloakroom.plans.job import checked_input, deidentify_table, load_job, run_job
 from cloakroom.plans.published import PublishedRelease
@@ -154,7 +154,7 @@ def release_joined_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("encounter_id")
         .agg(F.sum("billed_amount").alias("billed_total")),
     }
-    extract = stays
+    extract = even_out(stays)
     for key, lookup in details.items():
         matchable = lookup.where(F.col(key).isNotNull())
         extract = balanced_join(extract, matchable, [key], hot=hot_keys(stays, [key]))
@@ -195,11 +195,13 @@ def restart_release_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         next(PublishedRelease(spark, job.output_name, job.mapping_name).write_steps(abandoned))
 
     output, mapping = deidentify_table(spark, config_table).read()
-    originals = mapping.groupBy(ROW_ID).pivot("column_name", list(IDENTIFIERS))
-    return output.join(
-        originals.agg(F.max("original_value")).toDF(ROW_ID, "patient_original", "encounter_original"),
-        ROW_ID,
-    ).select(
+    originals = (
+        mapping.groupBy(ROW_ID)
+        .pivot("column_name", list(IDENTIFIERS))
+        .agg(F.max("original_value"))
+        .toDF(ROW_ID, "patient_original", "encounter_original")
+    )
+    return output.join(originals, ROW_ID).select(
         ROW_ID,
         F.col("patient_id").alias("patient_code"),
         F.col("encounter_id").alias("encounter_code"),

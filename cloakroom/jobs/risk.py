@@ -42,7 +42,7 @@ def frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many codes each candidate column of the stays would need, per facility and in all."""
+    """Estimate how many codes four columns of the stays would need, per facility and in all."""
     candidates = [*IDENTIFIERS, "admission_date", "race"]
     return profiles.estimate_codes(load(spark, data_dir, "encounters"), candidates, "facility")
 
@@ -82,7 +82,7 @@ def class_cost_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unshifted_date_leak(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Count, per facility, how often the unshifted date of the last update betrays the discharge."""
+    """Count, per facility, how often the unshifted last update betrays the discharge date."""
     return leaks.guess_from_unshifted_date(
         encounters_with_offsets(spark, data_dir, seed),
         group="facility",
@@ -140,7 +140,11 @@ def patient_history_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     histories = codes.count_equal_histories(stays, "patient_id", "facility")
     masked = attach_codes(histories, build_dictionaries(stays, ["patient_id"])).masked()
     return masked.toDF(
-        "patient_code", "row_count", "facility_count", "same_count_patients", "same_history_patients"
+        "patient_code",
+        "row_count",
+        "facility_count",
+        "same_count_patients",
+        "same_history_patients",
     )
 
 

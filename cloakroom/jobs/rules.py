@@ -9,7 +9,7 @@ from cloakroom.jobs.hospital import BUCKETS, EXAMPLE_SEED, IDENTIFIERS, SHIFT_RA
 from cloakroom.operators.components import find_roots, person_dictionary
 from cloakroom.operators.dictionaries import CODE, VALUE
 from cloakroom.operators.joins import balanced_join, union_all
-from cloakroom.operators.masking import build_mapping, mask_across_tables, mask_columns
+from cloakroom.operators.masking import CodedRows, build_mapping, mask_across_tables, mask_columns
 from cloakroom.operators.numbering import add_row_id
 from cloakroom.operators.rules import (
     bucket_columns,
@@ -161,11 +161,12 @@ def sample_patients_for_release(
 def mask_linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stays with one code for all ids of a person; return the restricted dictionary."""
     stays = load(spark, data_dir, "encounters")
+    links = load(spark, data_dir, "patient_links")
     sandbox = Sandbox(spark)
     with staging_scope():
-        roots = find_roots(load(spark, data_dir, "patient_links"), "patient_id", "linked_patient_id")
+        roots = find_roots(links, "patient_id", "linked_patient_id")
         sandbox.store("dictionary", person_dictionary(stays, "patient_id", roots))
     dictionary = sandbox.read("dictionary")
     coded = balanced_join(stays, dictionary.select("patient_id", "person_code"), ["patient_id"])
-    sandbox.store("output", coded.withColumn("patient_id", F.col("person_code")).select(stays.columns))
+    sandbox.store("output", CodedRows(coded, {"patient_id": "person_code"}).masked())
     return dictionary

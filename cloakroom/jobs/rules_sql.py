@@ -57,7 +57,9 @@ PATIENT_MAPPING = mapping_of(
     numbered("patients", "patient_id"), ["patient_id", "record_no", "full_name"]
 )
 
-CLAIM_MAPPING = mapping_of(NUMBERED_CLAIMS, ["account_no", "payer", "service_date", "billed_amount"])
+CLAIM_MAPPING = mapping_of(
+    NUMBERED_CLAIMS, ["account_no", "payer", "service_date", "billed_amount"]
+)
 
 CLAIM_OFFSETS = f"""
 SELECT row_id, claim_id, {offset_of("row_id")} AS offset_days FROM {NUMBERED_CLAIMS}

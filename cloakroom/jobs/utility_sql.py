@@ -50,7 +50,8 @@ WITH gaps AS (
           WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL)),
 offsets AS (
     SELECT r, days, if(abs(days) = r, 0.25, 0.5)::DOUBLE / r AS chance
-    FROM (SELECT r, unnest(range(-r, r + 1)) AS days FROM unnest([3, 7, 15, 30, 90]) AS ranges (r))),
+    FROM (SELECT r, unnest(range(-r, r + 1)) AS days
+          FROM unnest([3, 7, 15, 30, 90]) AS ranges (r))),
 leads AS (
     SELECT r, earlier.days - later.days AS lead, sum(earlier.chance * later.chance) AS chance
     FROM offsets earlier JOIN offsets later USING (r) GROUP BY ALL)

@@ -1,4 +1,4 @@
-"""Models that put a release to the test, as an attacker or a researcher would, and one that advises.
+"""Models that test a release, as an attacker or a researcher would, and one that suggests rules.
 
 Each is fitted by a few aggregations. What grows with the data, such as the weights of a column's
 values, stays in DataFrames and is applied by joins.

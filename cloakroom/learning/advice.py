@@ -5,6 +5,7 @@ its statistics, so an identifier that looks like nothing seen before can be miss
 """
 
 import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakroom.functions.dates import TEMPORAL_TYPES
+from cloakroom.functions.names import column
+from cloakroom.functions.numbers import is_finite
 from cloakroom.learning.classifier import Classifier
 from cloakroom.operators.joins import null_safe_join, union_all
 from cloakroom.plans.config import canonical_table, resolve_configs
 from cloakroom.plans.review import OK, review_columns
 from cloakroom.plans.spec import UNRANKED_TYPES, DeidSpec, Rule, type_fault
-from cloakroom.risk.profiles import estimate_percentiles, profile_columns
 from cloakroom.sources.tables import canonical_name, literal_table
 from cloakroom.staging import stage
 
 _COLUMN = ["input_name", "column_name"]
-_TRAITS = ["family", "shape", "variety", "last_word"]
+_TRAITS = ["family", "form", "shape", "last_word"]
 _FAMILIES = {
     "temporal": TEMPORAL_TYPES,
     "integer": T.IntegralType,
@@ -34,6 +36,9 @@ _FAMILIES = {
 # A column counts as varied if it has at least this many distinct values per filled row.
 _VARIED = 0.1
 
+# Integers from this size on are more often identifiers than measurements.
+_LONG_NUMBER = 1000
+
 # What is suggested if no earlier config has an example: a width as a share of the column's spread,
 # and a shift range in days.
 _DEFAULT_WIDTH_SHARE = 0.2
@@ -41,7 +46,7 @@ _DEFAULT_RANGE = (-30, 30)
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return the traits of every column, by ``input_name`` and ``column_name``."""
+    """Return the traits of every ``input_name`` and ``column_name``, from one scan per table."""
     return stage(union_all(_describe(name, table) for name, table in tables.items()))
 
 
@@ -70,11 +75,14 @@ def suggest_rules(
     """
     examples = sound_configs(configs, label, schemas)
     decisions = review_columns(examples, label, schemas).select(*_COLUMN, "rule_name")
-    model = Classifier.fit(decisions.join(columns, _COLUMN), _TRAITS, "rule_name")
+    model = Classifier.fit(_cautious(decisions).join(columns, _COLUMN), _TRAITS, "rule_name")
 
     new = columns.where(F.col("input_name") == canonical_name(configs.sparkSession, new_table))
     likelihood = F.when(F.array_contains("allowed", F.col("label")), F.exp("score"))
     of_column = Window.partitionBy("column_name")
+    # Missing an identifier is the costly error, so 'none' has to outweigh all rules together.
+    is_doubtful = (F.col("label") == Rule.NONE.value) & (F.col("confidence") <= 0.5)
+    best_first = of_column.orderBy(likelihood.isNull(), is_doubtful, F.desc("confidence"), "label")
     # If no rule that was ever chosen suits a column, the safe advice is to remove it.
     rule_name = F.when(likelihood.isNotNull(), F.col("label")).otherwise(Rule.REMOVE.value)
     resolved = resolve_configs(examples, label)
@@ -82,7 +90,7 @@ def suggest_rules(
     return (
         null_safe_join(new, model.scores(new), _TRAITS)
         .withColumn("confidence", likelihood / F.sum(likelihood).over(of_column))
-        .withColumn("choice", F.row_number().over(of_column.orderBy(F.desc("confidence"), "label")))
+        .withColumn("choice", F.row_number().over(best_first))
         .where(F.col("choice") == 1)
         .select(
             "column_position",
@@ -108,44 +116,50 @@ def draft_spec(suggestions: DataFrame) -> DeidSpec:
     )
 
 
+def _cautious(decisions: DataFrame) -> DataFrame:
+    """Take a column as safe to publish unchanged only if no config at all gave it a rule."""
+    has_rule = F.col("rule_name") != Rule.NONE.value
+    ever_had_rule = F.bool_or(has_rule).over(Window.partitionBy(_COLUMN))
+    return decisions.withColumn("counts", has_rule | ~ever_had_rule).where("counts")
+
+
 def _describe(name: str, table: DataFrame) -> DataFrame:
-    spark = table.sparkSession
-    types = [
-        (
-            position,
-            field.name,
-            next((f for f, kinds in _FAMILIES.items() if isinstance(field.dataType, kinds)), "other"),
-            [rule.value for rule in Rule if not type_fault(rule, field.dataType)],
-        )
-        for position, field in enumerate(table.schema, start=1)
-    ]
-    described = literal_table(
-        spark, types, "column_position int, column_name string, family string, allowed array<string>"
-    ).join(profile_columns(table), "column_name")
-
-    filled = F.col("row_count") - F.col("null_count")
-    variety = F.when(F.col("distinct_count") >= _VARIED * filled, "varied").otherwise("repetitive")
-    words = F.regexp_extract_all(F.lower("column_name"), F.lit(r"\p{L}+"), 0)
-    return described.join(_spreads(table), "column_name", "left").select(
-        F.lit(canonical_name(spark, name)).alias("input_name"),
-        "column_position",
-        "column_name",
-        "allowed",
-        "spread",
-        "family",
-        variety.alias("variety"),
-        F.concat_ws(" ", variety, "family").alias("shape"),
-        F.try_element_at(words, F.lit(-1)).alias("last_word"),
+    traits = [_traits_of(position, field) for position, field in enumerate(table.schema, start=1)]
+    return (
+        table.agg(F.array(*traits).alias("traits"))
+        .select(F.inline("traits"))
+        .withColumn("input_name", F.lit(canonical_name(table.sparkSession, name)))
     )
 
 
-def _spreads(table: DataFrame) -> DataFrame:
-    """Return the span of the middle 80% of each numeric column's values."""
-    numeric = [field.name for field in table.schema if isinstance(field.dataType, T.NumericType)]
-    if not numeric:
-        return literal_table(table.sparkSession, [], "column_name string, spread double")
-    edges = estimate_percentiles(table, numeric, [10, 90], accuracy=1_000)
-    return edges.groupBy("column_name").agg((F.max("edge") - F.min("edge")).alias("spread"))
+def _traits_of(position: int, field: T.StructField) -> Column:
+    """Sum up one column. Its ``spread`` is the span of the middle 80% of its values."""
+    value, kind = column(field.name), field.dataType
+    family = next((name for name, kinds in _FAMILIES.items() if isinstance(kind, kinds)), "other")
+    form, spread = F.lit(family), F.lit(None).cast("double")
+    if isinstance(kind, T.NumericType):
+        finite = F.when(is_finite(value), value.cast("double"))
+        deciles = F.percentile_approx(finite, [0.1, 0.9], accuracy=1_000)
+        spread = deciles[1] - deciles[0]
+        if family == "integer":
+            form = F.when(deciles[1] >= _LONG_NUMBER, "code").otherwise("count")
+    elif isinstance(kind, T.StringType):
+        with_digits = F.count_if(value.rlike("[0-9]"))
+        form = F.when(2 * with_digits > F.count(value), "code").otherwise("words")
+
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string")))
+    variety = F.when(distinct >= _VARIED * F.count(value), "varied").otherwise("repetitive")
+    words = re.findall(r"[^\W\d_]+", field.name.lower())
+    return F.struct(
+        F.lit(position).alias("column_position"),
+        F.lit(field.name).alias("column_name"),
+        F.lit([rule.value for rule in Rule if not type_fault(rule, kind)]).alias("allowed"),
+        spread.alias("spread"),
+        F.lit(family).alias("family"),
+        form.alias("form"),
+        F.concat_ws(" ", variety, form).alias("shape"),
+        F.lit(words[-1] if words else "").alias("last_word"),
+    )
 
 
 def _usual_width_share(resolved: DataFrame, columns: DataFrame) -> float:

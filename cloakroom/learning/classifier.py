@@ -60,7 +60,7 @@ class Classifier:
         return cls(features, stage(evidence.drop("count")))
 
     def scores(self, df: DataFrame) -> DataFrame:
-        """Return, per distinct combination of features, a log ``score`` for each likely ``label``."""
+        """Return a log ``score`` for each distinct combination of features and likely ``label``."""
         cases = df.select(*self.features).distinct().select("*", _traits(self.features))
         return (
             balanced_join(cases, self.evidence, _TRAIT, "inner")
@@ -69,10 +69,9 @@ class Classifier:
         )
 
     def predict(self, df: DataFrame, into: str) -> DataFrame:
-        """Add the likeliest label, the smallest on a tie; null if there was nothing to learn from."""
-        best = self.scores(df).groupBy(*self.features).agg(
-            F.min_by("label", _best_first("score")).alias(into)
-        )
+        """Add the likeliest label, the smallest on a tie; null if nothing was learned."""
+        likeliest = F.min_by("label", _best_first("score")).alias(into)
+        best = self.scores(df).groupBy(*self.features).agg(likeliest)
         return balanced_join(df, best, self.features)
 
 

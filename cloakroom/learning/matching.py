@@ -113,13 +113,14 @@ class Matcher:
         probes, index = self._probes(records, on), self._index(released, on).hint("merge")
         details = [f"{name}_{part}" for name in self.features for part in ("known", "difference")]
         tie_break = F.xxhash64("found", "day", *details) * _TIE_BREAK
+        best = [F.max_by(name, "score").alias(name) for name in ("found", "days_apart", *details)]
         return (
             balanced_join(probes, index, keys, "inner")
             .withColumn("days_apart", F.abs(F.col("day") - F.col("record_day")))
             .where(F.col("days_apart") <= self.reach)
             .withColumn("score", self._score() + tie_break)
             .groupBy(self.key)
-            .agg(*[F.max_by(name, "score").alias(name) for name in ("found", "days_apart", *details)])
+            .agg(*best)
         )
 
     def _score(self) -> Column:

@@ -3,7 +3,9 @@
 import math
 
 
-def prior_rows(between: float, within: float, groups: int, rows: int, squared_sizes: float) -> float:
+def prior_rows(
+    between: float, within: float, groups: int, rows: int, squared_sizes: float
+) -> float:
     """Return how many rows' worth of weight the overall estimate deserves in each group's.
 
     This is the ratio of the variance within groups to that between them, estimated from the two

@@ -19,13 +19,12 @@ from cloakroom.operators.cells import COLUMN_NO, USES, CellLayout
 from cloakroom.operators.joins import union_all
 from cloakroom.operators.numbering import (
     Run,
-    position_of,
     range_of,
     sort_into_ranges,
     stage_with_address,
-    whole_ranges,
+    to_positions,
 )
-from cloakroom.settings import BROADCAST_BYTES
+from cloakroom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 
 VALUE = "value"
 CODE = "code"
@@ -38,13 +37,13 @@ _ENTRY_BYTES = 64
 class Dictionary:
     """The codes of one column.
 
-    ``entries`` has one row per distinct ``value``, with its ``code`` and number of ``uses``. If each
-    group of the columns ``within`` has codes of its own, it also has those, as ``group0``, ...
+    ``entries`` has one row per distinct ``value``, with its ``code`` and number of ``uses``. If
+    each group of the columns ``within`` has its own codes, it also has those, as ``group0``, ...
     """
 
     entries: DataFrame
     size_bytes: int
-    most_uses: int
+    has_hot_value: bool
     within: tuple[str, ...] = ()
 
     @property
@@ -109,9 +108,10 @@ def extend_dictionaries(
     return dictionaries
 
 
-def highest_codes(known: DataFrame) -> dict[str, int]:
-    """Return the highest ``code`` of each ``column_name``."""
-    return dict(known.groupBy("column_name").agg(F.max(CODE)).collect())
+def highest_codes(known: DataFrame, columns: Sequence[str]) -> dict[str, int]:
+    """Return the highest ``code`` that each of ``columns`` has in a stored dictionary, or 0."""
+    highest = dict(known.groupBy("column_name").agg(F.max(CODE)).collect())
+    return {name: highest.get(name, 0) for name in columns}
 
 
 def as_text(name: str, dictionary: Dictionary) -> DataFrame:
@@ -158,31 +158,31 @@ def _rank(
             F.min("address").alias("first_address"),
             F.count("*").alias("entries"),
             F.sum(_entry_bytes(staged.schema)).alias("size_bytes"),
-            F.max(USES).alias("most_uses"),
+            (F.max(USES) >= HOT_KEY_ROWS.get(counts.sparkSession)).alias("has_hot_value"),
         )
         .collect()
     )
-    ranges = whole_ranges(Run(piece.first_address, piece.entries) for piece in pieces)
-    position = position_of(F.col("address"), ranges)
+    runs = sorted(Run(piece.first_address, piece.entries) for piece in pieces)
+    ranked = to_positions(staged, "address", runs).withColumnRenamed("address", "position")
 
     dictionaries = {}
     earlier_entries = 0
     for number, name in enumerate(layout.columns):
         own = [piece for piece in pieces if piece[COLUMN_NO] == number]
-        value, code = F.col(layout.slot_of[name]), position - earlier_entries
+        value, code = F.col(layout.slot_of[name]), F.col("position") - earlier_entries
         dictionaries[name] = Dictionary(
-            entries=staged.where(layout.is_column(name)).select(
+            entries=ranked.where(layout.is_column(name)).select(
                 *keep, value.alias(VALUE), code.alias(CODE), USES
             ),
             size_bytes=sum(piece.size_bytes for piece in own),
-            most_uses=max((piece.most_uses for piece in own), default=0),
+            has_hot_value=any(piece.has_hot_value for piece in own),
         )
         earlier_entries += sum(piece.entries for piece in own)
     return dictionaries
 
 
 def _entry_bytes(schema: T.StructType) -> Column:
-    """Estimate an entry's size in a hash table, which holds a value twice: as key and in the row."""
+    """Estimate an entry's size in a hash table, which holds a value both as key and in the row."""
     lengths = [
         2 * F.coalesce(F.octet_length(field.name).cast("long"), F.lit(0))
         for field in schema

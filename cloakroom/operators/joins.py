@@ -9,11 +9,12 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import column, unused_name, unused_names
+from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
 from cloakroom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 
 # The hash of each hot key, with its number of rows.
@@ -28,12 +29,42 @@ _SIGHTINGS = 100
 # Hot rows are cut into several pieces per shuffle partition, since pieces land at random.
 _PIECES_PER_PARTITION = 4
 
+# A partition is lopsided if it holds more than this many times one core's share of all rows.
+_LOPSIDED = 2
+
+
+class Spread(NamedTuple):
+    """How many rows a table has, and how many of them its fullest partition holds."""
+
+    rows: int
+    fullest: int
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "Spread":
+        """Count without reading any column. For Parquet, only footers are read."""
+        sizes = df.select().groupBy(F.spark_partition_id()).count()
+        return cls(*sizes.agg(F.sum("count"), F.max("count")).fillna(0).first())
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def even_out(df: DataFrame, spread: Spread | None = None) -> DataFrame:
+    """Deal the rows out afresh if one partition is lopsided.
+
+    Identical rows compress to almost nothing, so a third of a table can sit in a single split,
+    where a salt by partition cannot divide it. Spark's round robin can, and is safe to retry.
+    """
+    spark = df.sparkSession
+    rows, fullest = spread or Spread.of(df)
+    fair_share = rows / spark.sparkContext.defaultParallelism
+    if fullest < HOT_KEY_ROWS.get(spark) or fullest <= _LOPSIDED * fair_share:
+        return df
+    return df.repartition(SHUFFLE_PARTITIONS.get(spark))
+
+
 def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], rows: Column) -> HotKeys:
     """Return the hot keys, given one row per key with its number of ``rows``."""
     heaviest = (
@@ -64,13 +95,14 @@ def balanced_join(
     """Join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
     Null matches null; filter ``lookup`` where it should match nothing. Both sides must have the
-    same key types. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Pass ``hot``
-    if the hot keys are known or can be found more cheaply than by evaluating ``rows``.
+    same key types. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows``
+    is costly to evaluate, pass its ``hot`` keys, and ``even_out`` its source yourself.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if hot is None:
         hot = hot_keys(rows, on)
+        rows = even_out(rows) if hot else rows
     if not hot:
         return null_safe_join(rows, lookup, on, how)
     salt = unused_name("salt", rows.columns + lookup.columns)
@@ -81,18 +113,23 @@ def balanced_join(
 def balanced_inner_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join two tables either of which may have hot keys. Null matches null."""
     salt = unused_name("right_salt", left.columns + right.columns)
-    right, left = _salted(right, left, on, hot_keys(right, on), salt)
+    right, left = _salted(even_out(right), left, on, hot_keys(right, on), salt)
     return balanced_join(left, right, [*on, salt], "inner").drop(salt)
 
 
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on equally named columns with null matching null, keeping the left side's keys."""
-    aliases = unused_names("key", len(on), left.columns + right.columns)
-    renames = dict(zip(on, aliases, strict=True))
-    matches = [column(name).eqNullSafe(column(alias)) for name, alias in renames.items()]
-    return left.join(right.withColumnsRenamed(renames), matches, how).drop(*aliases)
+    """Join on equally named columns with null matching null, keeping the left side's keys.
+
+    A row id is never null. Plain equality on it lets Spark reuse an existing partitioning.
+    """
+    aliases = helper_names("key", on, left.columns + right.columns)
+    matches = [
+        column(name) == column(alias) if name == ROW_ID else column(name).eqNullSafe(column(alias))
+        for name, alias in aliases.items()
+    ]
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
 def _key_hash(on: Sequence[str]) -> Column:
@@ -100,16 +137,17 @@ def _key_hash(on: Sequence[str]) -> Column:
 
 
 def _salted(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the hot rows of ``spread`` over several salts and copy their partners to each of them.
+    """Deal the hot rows of ``dealt`` over several salts and copy their partners to each of them.
 
-    The salt comes from a row's input partition. That also splits identical rows and, unlike a
-    random salt, sends a row to the same place when its task is run again.
+    The salt comes from a row's input partition. Unlike a random or a positional salt, that sends a
+    row to the same place when its task is run again and gets its rows in another order.
     """
-    salts = _salt_count(on, hot, _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.get(spread.sparkSession))
+    pieces = _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.get(dealt.sparkSession)
+    salts = _salt_count(on, hot, pieces)
     return (
-        spread.withColumn(salt, F.spark_partition_id() % salts),
+        dealt.withColumn(salt, F.spark_partition_id() % salts),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),
     )
 

@@ -3,17 +3,17 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column, unused_name, unused_names
+from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
 from cloakroom.functions.values import to_text
 from cloakroom.operators.cells import USES
 from cloakroom.operators.dictionaries import CODE, VALUE, Dictionary, build_dictionaries
-from cloakroom.operators.joins import balanced_join, hot_keys_of_counts, union_all
+from cloakroom.operators.joins import balanced_join, even_out, hot_keys_of_counts, union_all
 from cloakroom.operators.numbering import stage_with_address
-from cloakroom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from cloakroom.settings import BROADCAST_BYTES
 
 CELL_COLUMNS = ("column_name", "original_value", "de_id_value")
 
@@ -56,7 +56,7 @@ def mask_columns(df: DataFrame, columns: Sequence[str], secret: Seed | None = No
     Codes run from 1 without gaps: null first, NaN next, then the values in their type's order.
     They reveal that order unless a ``secret`` is given to shuffle them.
     """
-    return attach_codes(df, build_dictionaries(df, columns, secret=secret)).masked()
+    return _code_source(df, build_dictionaries(df, columns, secret=secret)).masked()
 
 
 def build_mapping(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def build_mapping(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``df`` must have a ``row_id``. Values are ranked in their own type and only then become text.
     """
     cells = df.select(ROW_ID, *map(column, columns))
-    return attach_codes(cells, build_dictionaries(cells, columns)).mapping()
+    return _code_source(cells, build_dictionaries(cells, columns)).mapping()
 
 
 def mask_across_tables(
@@ -74,7 +74,7 @@ def mask_across_tables(
     """Mask the column ``name`` with one set of codes in all tables, so that they still join."""
     values = union_all(table.select(column(name)) for table in tables.values())
     shared = build_dictionaries(values, [name])
-    masked = {label: attach_codes(table, shared).masked() for label, table in tables.items()}
+    masked = {label: _code_source(table, shared).masked() for label, table in tables.items()}
     return masked, shared[name]
 
 
@@ -84,9 +84,7 @@ def attach_codes(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> Coded
     Dictionaries are broadcast, smallest first, for as long as their measured sizes fit the budget.
     The others are joined through a shuffle in which frequent values are salted.
     """
-    codes = dict(
-        zip(dictionaries, unused_names("code", len(dictionaries), df.columns), strict=True)
-    )
+    codes = helper_names("code", dictionaries, df.columns)
     small = _fitting(dictionaries, BROADCAST_BYTES.get(df.sparkSession))
     large = [name for name in dictionaries if name not in small]
 
@@ -103,6 +101,12 @@ def attach_codes(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> Coded
     return CodedRows(df.withColumns(required), codes)
 
 
+def _code_source(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> CodedRows:
+    """Attach codes to rows of unknown spread, which matters only if a value has to be salted."""
+    has_hot_value = any(dictionary.has_hot_value for dictionary in dictionaries.values())
+    return attach_codes(even_out(df) if has_hot_value else df, dictionaries)
+
+
 def _fitting(dictionaries: Mapping[str, Dictionary], budget: int) -> list[str]:
     names = []
     for name in sorted(dictionaries, key=lambda name: dictionaries[name].size_bytes):
@@ -134,7 +138,7 @@ def _join_code(
     hot = {}
     if broadcast:
         entries = F.broadcast(entries)
-    elif dictionary.most_uses >= HOT_KEY_ROWS.get(df.sparkSession):
+    elif dictionary.has_hot_value:
         hot = hot_keys_of_counts(dictionary.entries, dictionary.keys, F.col(USES))
     keyed = df.withColumn(value, column(name).cast(dictionary.entries.schema[VALUE].dataType))
     return balanced_join(keyed, entries, on, hot=hot).drop(value)

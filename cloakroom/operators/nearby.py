@@ -21,7 +21,7 @@ def summarize_nearby(
     value: str,
     into: str,
 ) -> DataFrame:
-    """Add to each probe the struct ``into``: the ``count``, ``least`` and ``greatest`` of ``value``.
+    """Add to each probe the struct ``into``: ``count``, ``least`` and ``greatest`` of ``value``.
 
     It covers the events with the probe's keys whose date is ``days[0]`` to ``days[1]`` days after
     the probe's, and is null if there are none. A null key or date matches nothing.

@@ -5,25 +5,24 @@ count per range then turns addresses into positions. Since the addresses are on
 evaluation sees the same positions, whatever tasks are retried.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import ROW_ID, column, unused_name, unused_names
+from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
 from cloakroom.functions.values import sort_keys
-from cloakroom.operators.joins import balanced_join, null_safe_join
+from cloakroom.operators.joins import Spread, balanced_join, even_out, null_safe_join
+from cloakroom.settings import SHUFFLE_PARTITIONS
+from cloakroom.sources.tables import literal_table
 from cloakroom.staging import stage
 
 # monotonically_increasing_id() holds the partition above a 33-bit place within it.
 _PLACE_BITS = 33
-_BEYOND_ALL_ADDRESSES = 2**63 - 1
 
-# Each further run of a range adds a branch to the expression for its positions.
-_MAX_RUNS_PER_RANGE = 16
+# A small table is not cut into ranges smaller than this, since each range becomes a file.
+_MIN_RANGE_ROWS = 10_000
 
 
 class Run(NamedTuple):
@@ -33,12 +32,19 @@ class Run(NamedTuple):
     size: int
 
 
-def sort_into_ranges(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Sort ``df`` across partitions, cutting even a long run of equal keys into several ranges."""
+def sort_into_ranges(df: DataFrame, keys: Sequence[Column], rows: int | None = None) -> DataFrame:
+    """Sort ``df`` into ranges. Equal keys from different partitions need not share one.
+
+    Given the number of ``rows``, the number of ranges is fixed. Otherwise adaptive execution merges
+    ranges by their compressed size, which would put identical rows together again.
+    """
     origin = unused_name("origin", df.columns)
+    ranges = []
+    if rows is not None and rows >= 2 * _MIN_RANGE_ROWS:
+        ranges = [min(rows // _MIN_RANGE_ROWS, SHUFFLE_PARTITIONS.get(df.sparkSession))]
     return (
         df.withColumn(origin, F.spark_partition_id())
-        .repartitionByRange(*keys, column(origin))
+        .repartitionByRange(*ranges, *keys, column(origin))
         .drop(origin)
         .sortWithinPartitions(*keys)
     )
@@ -53,32 +59,22 @@ def range_of(address: Column) -> Column:
     return F.shiftright(address, _PLACE_BITS).cast("int")
 
 
-def whole_ranges(runs: Iterable[Run]) -> list[Run]:
-    """Join up the runs of each range, and return the ranges in their own order."""
-    sizes: Counter[int] = Counter()
-    for first_address, size in runs:
-        sizes[first_address >> _PLACE_BITS] += size
-    return [Run(number << _PLACE_BITS, size) for number, size in sorted(sizes.items())]
-
-
-def position_of(address: Column, runs: Sequence[Run]) -> Column:
-    """Return an address's position, from 1, when the ``runs`` are laid end to end."""
-    last_range = max((run.first_address >> _PLACE_BITS for run in runs), default=0)
-    steps: list[list[tuple[int, int]]] = [[] for _ in range(last_range + 1)]
-    position = 1
+def to_positions(df: DataFrame, address: str, runs: Iterable[Run]) -> DataFrame:
+    """Replace each address by its position, from 1, when the ``runs`` are laid end to end."""
+    spans, position = [], 1
     for first_address, size in runs:
-        steps[first_address >> _PLACE_BITS].append((first_address, position - first_address))
+        spans.append((first_address, first_address + size - 1, position))
         position += size
-
-    def by_range(values: Iterable[int]) -> Column:
-        table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-        return F.get(table, range_of(address))
-
-    shift = F.lit(0)
-    for layer in zip_longest(*map(sorted, steps), fillvalue=(_BEYOND_ALL_ADDRESSES, 0)):
-        first_addresses, shifts = zip(*layer, strict=True)
-        shift = F.when(address >= by_range(first_addresses), by_range(shifts)).otherwise(shift)
-    return address + shift
+    first, last, start = (unused_name(stem, df.columns) for stem in ("first", "last", "start"))
+    # There is one run per file split at most: some tens of megabytes for 100 TB.
+    starts = literal_table(df.sparkSession, spans, f"{first} long, {last} long, {start} long")
+    own = F.col(address)
+    in_run = (range_of(own) == range_of(F.col(first))) & own.between(F.col(first), F.col(last))
+    return (
+        df.join(F.broadcast(starts), in_run, "left")
+        .withColumn(address, own - F.col(first) + F.col(start))
+        .drop(first, last, start)
+    )
 
 
 def add_row_id(df: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
@@ -90,18 +86,24 @@ def add_row_id(df: DataFrame, order_by: Sequence[str] | None = None) -> DataFram
     """
     if ROW_ID in map(str.lower, df.columns):
         raise ValueError(f"the table already has a column {ROW_ID}")
-    ordered = sort_into_ranges(df, sort_keys(df.schema, order_by)) if order_by else df
+    spread = Spread.of(df)
+    return number_rows(even_out(df, spread), order_by, spread.rows)
+
+
+def number_rows(
+    df: DataFrame, order_by: Sequence[str] | None, rows: int | None = None
+) -> DataFrame:
+    """Do the work of ``add_row_id`` on evenly spread rows. Give their number if any may repeat."""
+    ordered = sort_into_ranges(df, sort_keys(df.schema, order_by), rows) if order_by else df
     staged = stage_with_address(ordered, ROW_ID)
     runs = _runs_as_read(staged, F.col(ROW_ID))
-    runs_per_range = Counter(run.first_address >> _PLACE_BITS for run in runs)
-    if order_by or max(runs_per_range.values(), default=0) > _MAX_RUNS_PER_RANGE:
-        runs = whole_ranges(runs)
-    return staged.select(position_of(F.col(ROW_ID), runs).alias(ROW_ID), *map(column, df.columns))
+    numbered = to_positions(staged, ROW_ID, sorted(runs) if order_by else runs)
+    return numbered.select(ROW_ID, *map(column, df.columns))
 
 
 def restart_within(df: DataFrame, numbers: Sequence[str], groups: Sequence[str]) -> DataFrame:
     """Make the columns ``numbers``, which run on from group to group, start at 1 in each group."""
-    firsts = dict(zip(numbers, unused_names("first", len(numbers), df.columns), strict=True))
+    firsts = helper_names("first", numbers, df.columns)
     starts = df.groupBy([column(name) for name in groups]).agg(
         *[F.min(column(name)).alias(first) for name, first in firsts.items()]
     )
@@ -120,8 +122,8 @@ def add_running_totals(
     Sums start afresh in each group of ``within``. A group of any size is summed range by range,
     and each range is then given what the ranges before it carry over. Amounts must not be null.
     """
-    group, address, part = unused_names("running", 3, df.columns)
-    carries = dict(zip(totals, unused_names("carry", len(totals), df.columns), strict=True))
+    group, address, part = (unused_name(stem, df.columns) for stem in ("group", "address", "part"))
+    carries = helper_names("carry", totals, df.columns)
     grouped = df.withColumn(group, F.struct(*map(column, within)) if within else F.lit(0))
     ordered = sort_into_ranges(grouped, sort_keys(df.schema, [*within, *order_by]))
     staged = stage_with_address(ordered, address).withColumn(part, range_of(F.col(address)))

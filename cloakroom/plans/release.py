@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from cloakroom.functions.draws import Seed
 from cloakroom.functions.names import ROW_ID
 from cloakroom.operators.dictionaries import build_dictionaries
+from cloakroom.operators.joins import Spread, even_out
 from cloakroom.operators.masking import CELL_COLUMNS, CodedRows, attach_codes
-from cloakroom.operators.numbering import add_row_id, restart_within
+from cloakroom.operators.numbering import number_rows, restart_within
 from cloakroom.operators.rules import bucket_columns, remove_columns, shift_dates
 from cloakroom.plans.spec import DeidSpec, Rule
 
@@ -25,7 +26,7 @@ class Release(NamedTuple):
 
     @property
     def row_key(self) -> list[str]:
-        """What identifies a row: its id and, among separate releases, the columns that part them."""
+        """What identifies a row: its id, and any columns that tell separate releases apart."""
         return [name for name in self.mapping.columns if name not in CELL_COLUMNS]
 
 
@@ -42,7 +43,7 @@ def deidentify(
     unlisted column may give a protected one away. ``cloakroom.risk`` measures both.
 
     Args:
-        df: The input. It is read twice, the first time for its masked columns only.
+        df: The input. It is counted, read for its masked columns, and then read once in full.
         spec: The rules. They are checked against the schema before any row is read.
         order_by: Columns by which row ids ascend. With ``seed``, it makes the run repeatable.
         seed: The secret behind the date offsets. Whoever has it can undo the shift.
@@ -58,8 +59,9 @@ def deidentify(
 
     # Blanking early keeps removed columns out of the scan, the shuffles and the staged copy.
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
-    coded = attach_codes(rows, build_dictionaries(rows, spec.masked, within))
-    rows = apply_row_rules(add_row_id(coded.rows, [*within, *order_by]), spec, seed)
+    spread = Spread.of(rows)
+    coded = attach_codes(even_out(rows, spread), build_dictionaries(rows, spec.masked, within))
+    rows = apply_row_rules(number_rows(coded.rows, [*within, *order_by], spread.rows), spec, seed)
     if within:
         # Only after the shift, or equal row ids in two releases would share their offset.
         rows = restart_within(rows, [ROW_ID, *coded.codes.values()], within)

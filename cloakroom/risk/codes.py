@@ -24,13 +24,10 @@ def bound_by_known_values(dictionary: Dictionary, known: DataFrame) -> DataFrame
     # Gap n holds the unknown codes between the n-th known code and the next.
     is_known, value = F.col("is_known"), F.col(VALUE)
     placed = stage(add_running_totals(codes, [CODE], {"gap": is_known.cast("long")}))
+    own_gap = placed.select("gap", "is_known", F.when(is_known, value).alias("lower"))
+    gap_below = placed.where(is_known).select((F.col("gap") - 1).alias("gap"), value.alias("upper"))
     gaps = (
-        union_all(
-            [
-                placed.select("gap", "is_known", F.when(is_known, value).alias("lower")),
-                placed.where(is_known).select((F.col("gap") - 1).alias("gap"), value.alias("upper")),
-            ]
-        )
+        union_all([own_gap, gap_below])
         .groupBy("gap")
         .agg(
             F.max("lower").alias("lower"),

@@ -91,7 +91,7 @@ def score_revealing_columns(
     guesser's errors that this avoids, which is Goodman and Kruskal's lambda.
     """
     pair = ["published_column", "protected_column"]
-    grouping_sets = [[name] for name in protected] + [list(p) for p in product(published, protected)]
+    grouping_sets = [list(names) for names in (*product(protected), *product(published, protected))]
 
     def grouped_one(names: Sequence[str]) -> Column:
         return F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in names])

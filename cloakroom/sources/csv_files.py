@@ -1,5 +1,6 @@
 """Headed CSV files: read them strictly, read them with a quarantine, or unpack them from lines."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -92,6 +93,7 @@ def write_files(lines: DataFrame, folder: str) -> None:
     """Unpack ``file_name``, ``line_no`` and ``line_text`` into UTF-8 files of exactly those names.
 
     Spark's writers choose their own file names, so each task streams its share of the files itself.
+    A file that is already there is never replaced: it must have the same content.
     """
     ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
     written = ordered.mapInArrow(task_function(_write_partition, folder), "file_name string")
@@ -115,5 +117,21 @@ def _write_partition(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator
         with file_system.open_output_stream(hidden, buffer_size=1 << 20) as stream:
             for _, text in own_lines:
                 stream.write(f"{text}\n".encode())
-        file_system.move(hidden, f"{root}/{name}")
+        _reveal(file_system, hidden, f"{root}/{name}")
         yield pa.record_batch({"file_name": [name]})
+
+
+def _reveal(file_system: pyarrow.fs.FileSystem, hidden: str, path: str) -> None:
+    """Give a finished file its name, unless an earlier attempt of the task has done so."""
+    if not file_system.get_file_info(path).is_file:
+        file_system.move(hidden, path)
+        return
+    is_same = _digest(file_system, hidden) == _digest(file_system, path)
+    file_system.delete_file(hidden)
+    if not is_same:
+        raise FileExistsError(f"{path} exists with other content")
+
+
+def _digest(file_system: pyarrow.fs.FileSystem, path: str) -> bytes:
+    with file_system.open_input_file(path) as stream:
+        return hashlib.file_digest(stream, "sha256").digest()

@@ -21,12 +21,15 @@ def replay(
     landing: str,
     start: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 2,
+    batch_bytes: int = 256 * 1024**3,
 ) -> None:
     """Land ``df`` in a folder delivery by delivery, and run the job on the folder after each.
 
     ``start`` receives the stream and must start a query that stops once it has caught up. So each
-    delivery after the first finds the job stopped, and has it resume from its checkpoint.
+    delivery after the first finds the job stopped, and has it resume from its checkpoint. A
+    delivery of more than ``batch_bytes`` is taken in several micro-batches.
     """
+    reader = df.sparkSession.readStream.schema(df.schema).option("maxBytesPerTrigger", batch_bytes)
     for delivery in split_into_deliveries(df, key, deliveries):
         delivery.write.mode("append").parquet(landing)
-        start(df.sparkSession.readStream.schema(df.schema).parquet(landing)).awaitTermination()
+        start(reader.parquet(landing)).awaitTermination()

@@ -98,16 +98,16 @@ def report_exposure(
         stored = read_table(batch.sparkSession, tallies)
         touched = stored.where(F.col(BATCH_ID) == batch_id).select(period).distinct().collect()
         in_touched = F.col(period).isin([row[period] for row in touched]) | F.col(period).isNull()
-        is_exposed = F.min("low").eqNullSafe(F.max("high"))
+        exposed = F.when(F.min("low").eqNullSafe(F.max("high")), F.sum("rows")).otherwise(0)
         figures = (
             stored.where(in_touched)
             .groupBy(classes)
-            .agg(F.sum("rows").alias("rows"), is_exposed.alias("is_exposed"))
+            .agg(F.sum("rows").alias("rows"), exposed.alias("exposed"))
             .groupBy(period, group)
             .agg(
                 F.sum("rows").alias("row_count"),
                 F.count("*").alias("class_count"),
-                F.sum(F.when(F.col("is_exposed"), F.col("rows")).otherwise(0)).alias("exposed_rows"),
+                F.sum("exposed").alias("exposed_rows"),
             )
         )
         replace_partitions(figures.hint("rebalance", period), report, [period])

@@ -1,21 +1,22 @@
 """Mask a feed. A dense rank depends on the whole table, so codes come from a stored dictionary."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.functions.names import column, unused_names
-from cloakroom.functions.values import from_text
 from cloakroom.operators.dictionaries import CODE, as_text, extend_dictionaries, highest_codes
-from cloakroom.operators.joins import balanced_join, hot_keys, union_all
+from cloakroom.operators.joins import union_all
 from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec
 from cloakroom.sources.tables import read_table
 from cloakroom.staging import stage
 from cloakroom.streaming.batches import StreamRun, earlier_batches, put_batch
+from cloakroom.streaming.copies import drop_copies
 
 DICTIONARY_SCHEMA = "column_name string, code long, original_value string"
 
@@ -35,22 +36,19 @@ def mask_with_known_codes(
     A row with a value that has no code goes unchanged to the restricted table ``held``.
     """
     check_unshifted(spec, stream)
-    codes = dict(zip(spec.masked, unused_names("code", len(spec.masked), stream.columns), strict=True))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        rows = batch = stage(batch)
-        entries = read_table(batch.sparkSession, dictionary)
-        for name, code in codes.items():
-            value = from_text(F.col("original_value"), batch.schema[name].dataType)
-            own = entries.where(F.col("column_name") == name).select(value, CODE).toDF(name, code)
-            rows = balanced_join(rows, own, [name], hot=hot_keys(batch, [name]))
-        rows = stage(rows)
-        lacks_code = F.exists(F.array(*map(column, codes.values())), F.isnull)
-        released = CodedRows(rows.where(~lacks_code), codes).masked()
-        put_batch(rows.where(lacks_code).drop(*codes.values()), held, batch_id)
+        batch = stage(batch)
+        known = read_table(batch.sparkSession, dictionary)
+        last_codes = highest_codes(known, spec.masked)
+        coded = attach_codes(batch, extend_dictionaries(batch, known, last_codes))
+        # Unknown values were numbered on from the last code. Those numbers are never published.
+        is_unknown = reduce(or_, [F.col(coded.codes[name]) > n for name, n in last_codes.items()])
+        released = CodedRows(coded.rows.where(~is_unknown), coded.codes).masked()
+        put_batch(coded.rows.where(is_unknown).drop(*coded.codes.values()), held, batch_id)
         put_batch(apply_row_rules(released, spec), output, batch_id)
 
-    return run.for_each_batch(stream.dropDuplicates([key]), publish)
+    return run.for_each_batch(drop_copies(stream, key), publish)
 
 
 def mask_with_growing_codes(
@@ -71,11 +69,10 @@ def mask_batch(
 ) -> DataFrame:
     """Mask a micro-batch, after adding its new values to the restricted table ``dictionary``.
 
-    Only entries of earlier batches count as known, so a batch that is run again gets the same codes.
+    Only entries of earlier batches count as known, so a repeated batch gets the same codes.
     """
     known = earlier_batches(batch.sparkSession, dictionary, batch_id, DICTIONARY_SCHEMA)
-    highest = highest_codes(known)
-    last_codes = {name: highest.get(name, 0) for name in columns}
+    last_codes = highest_codes(known, columns)
     dictionaries = extend_dictionaries(batch, known, last_codes)
     new_entries = union_all(
         as_text(name, dictionaries[name]).where(F.col(CODE) > last_code)

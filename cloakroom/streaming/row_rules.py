@@ -10,6 +10,7 @@ from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.csv_files import load_exports
 from cloakroom.sources.tables import literal_table
 from cloakroom.streaming.batches import BATCH_ID, StreamRun, ensure_table, put_batch
+from cloakroom.streaming.copies import drop_copies
 
 
 def publish_each_once(
@@ -24,7 +25,7 @@ def publish_each_once(
     spec.require(key, Rule.NONE)
     if spec.masked:
         raise ValueError("masking needs a dictionary; see cloakroom.streaming.codes")
-    return run.to_table(apply_row_rules(stream, spec, seed, key).dropDuplicates([key]), output)
+    return run.to_table(drop_copies(apply_row_rules(stream, spec, seed, key), key), output)
 
 
 def publish_exports(

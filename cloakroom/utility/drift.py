@@ -13,7 +13,7 @@ from cloakroom.staging import stage
 
 
 def summary_drift(df: DataFrame, group: str, amount: str, width: int) -> DataFrame:
-    """Compare each group's mean and exact lower median of the finite amounts with the bucketed ones.
+    """Compare the mean and exact lower median of each group's finite amounts, raw and bucketed.
 
     ``zeroed_rows`` counts the amounts that only the bucketing makes zero. Bucketing keeps the order
     of values, so the released median is the bucket of the original one.
@@ -50,7 +50,8 @@ def census_drift(stays: DataFrame, group: str, start: str, end: str, offset: str
     """
 
     def change(day: Column, raw: int, released: int) -> Column:
-        return F.struct(day.alias("day"), F.lit(raw).alias("raw"), F.lit(released).alias("released"))
+        steps = F.lit(raw).alias("raw"), F.lit(released).alias("released")
+        return F.struct(F.unix_date(day).alias("day"), *steps)
 
     changes = F.array(
         change(F.col(start), 1, 0),
@@ -68,11 +69,11 @@ def census_drift(stays: DataFrame, group: str, start: str, end: str, offset: str
             {
                 "raw_count": F.sum("raw").over(by_day),
                 "released_count": F.sum("released").over(by_day),
-                "last_day": F.date_sub(F.lead("day").over(by_day), 1),
+                "last_day": F.lead("day").over(by_day) - 1,
             }
         )
         .where(F.greatest("raw_count", "released_count") > 0)
-        .withColumn("census_date", F.explode(F.sequence(F.unix_date("day"), F.unix_date("last_day"))))
+        .withColumn("census_date", F.explode(F.sequence("day", "last_day")))
         .select(
             group,
             F.date_from_unix_date("census_date").alias("census_date"),
@@ -98,17 +99,17 @@ def return_drift(
     That is 1 to ``within_days`` days after ``end``, by the original dates, by the dates moved by
     each row's ``offset``, and by both. Rows that lack an id or a date are left out.
     """
-    complete = (
-        stays.dropna(subset=[person, stay, start, end])
-        .select(group, person, stay, offset, F.col(start).alias("raw_start"), F.col(end).alias("raw_end"))
-        .withColumns(
-            {
-                "released_start": F.date_add("raw_start", F.col(offset)),
-                "released_end": F.date_add("raw_end", F.col(offset)),
-            }
+    flagged = complete = stage(
+        stays.dropna(subset=[person, stay, start, end]).select(
+            group,
+            person,
+            stay,
+            F.col(start).alias("raw_start"),
+            F.col(end).alias("raw_end"),
+            F.date_add(start, F.col(offset)).alias("released_start"),
+            F.date_add(end, F.col(offset)).alias("released_end"),
         )
     )
-    flagged = complete = stage(complete)
     for side in ("raw", "released"):
         following = summarize_nearby(
             flagged,

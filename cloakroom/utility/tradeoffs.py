@@ -56,7 +56,9 @@ def compare_bucket_widths(
     )
 
 
-def compare_shift_ranges(df: DataFrame, person: str, date: str, reaches: Sequence[int]) -> DataFrame:
+def compare_shift_ranges(
+    df: DataFrame, person: str, date: str, reaches: Sequence[int]
+) -> DataFrame:
     """Show how often shifting rows on their own would swap two consecutive dates of a person.
 
     There is one row per ``range_days`` r, for the range [-r, r]. ``expected_reversed`` is exact;
@@ -84,7 +86,7 @@ def compare_shift_ranges(df: DataFrame, person: str, date: str, reaches: Sequenc
 
 
 def tally_offsets(drawn: DataFrame, lo: int, hi: int) -> DataFrame:
-    """Return ``expected_rows`` and the actual ``row_count`` for every offset from ``lo`` to ``hi``."""
+    """Return ``expected_rows`` and the actual ``row_count`` for every offset of a range."""
     offset = F.col(OFFSET_DAYS)
     one_in = F.when(offset.isin(lo, hi), 2).otherwise(1) * (hi - lo) if lo < hi else F.lit(1)
     counts = stage(drawn.groupBy(offset).count())

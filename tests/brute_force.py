@@ -5,7 +5,7 @@ from itertools import combinations
 
 
 def stable_classes(rows, k):
-    """Drop exposed rows until none is left; return each class with its size and whether it stays."""
+    """Drop exposed rows until none is left; return each class, its size and whether it stays."""
     remaining = list(rows)
     while True:
         peers = Counter(pair for row in remaining for pair in combinations(enumerate(row), 2))

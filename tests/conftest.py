@@ -16,8 +16,8 @@ BUILT_SETS = {"awkward": write_awkward_tables, "empty": write_empty_tables}
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        # Each task may be tried twice, as it would be on a cluster.
-        "local[*,2]",
+        # The same eight task slots on any machine; each task may be tried twice, as on a cluster.
+        "local[8,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
@@ -65,6 +65,6 @@ def table_set(request, data_root, tmp_path_factory):
 
 @pytest.fixture
 def tables(spark, table_set):
-    """The tables of a job test. Set TEST_SMALL_LIMITS to try the jobs' large-scale plans on them."""
+    """The tables of a job test. Set TEST_SMALL_LIMITS to try the large-scale plans on them."""
     with settings(spark, SMALL_LIMITS if os.environ.get("TEST_SMALL_LIMITS") else {}):
         yield table_set

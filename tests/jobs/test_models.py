@@ -61,7 +61,7 @@ def test_learned_linkage_is_no_worse_than_picking_the_nearest_age(spark, tables)
 
 
 def test_drafted_config_is_sound_and_matches_the_suggestions(spark, tables):
-    suggestions = models.suggest_column_rules(spark, tables.path).orderBy("column_position").collect()
+    suggestions = sorted(models.suggest_column_rules(spark, tables.path).collect())
     forms = load(spark, tables.path, "intake_forms")
     assert [row.column_name for row in suggestions] == forms.columns
 

@@ -91,7 +91,7 @@ def test_each_facility_has_its_own_ids_codes_and_folder(spark, tables):
     ],
     ids=["erase_withdrawn_patients", "upsert_release", "stream_upsert_release"],
 )
-def test_maintained_release_has_the_right_rows_under_unique_numbers(spark, tables, job, sql, unique):
+def test_maintained_release_has_the_right_rows_and_unique_ids(spark, tables, job, sql, unique):
     result = job(spark, tables.path)
     assert_same_table(result.drop(unique), tables.arrow(sql))
     numbers = result.toArrow()[unique].to_pylist()

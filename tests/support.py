@@ -95,6 +95,10 @@ def largest_share(df):
     return max(sizes) / sum(sizes)
 
 
+def folders_of(df):
+    return {path.split("/")[-2] for path in df.inputFiles()}
+
+
 def local_path(uri):
     return Path(urlparse(uri).path)
 

@@ -51,7 +51,8 @@ _AWKWARD_ROWS = {
     "encounter_csv_lines": [
         f"""SELECT 'a b+c%20é.csv' AS file_name, unnest(range(3, 27, 3)) AS line_no, unnest([
                 '{_HEADER}', ',,,,,,,,,', '"","","","","","","","","",""', '', ' ', '{_HEADER}',
-                '-0, x ,007,2024-02-29,,,1,"a,""b"" ",2,-0.0', '1,x,1e3,,,,1,r,2,3']) AS line_text""",
+                '-0, x ,007,2024-02-29,,,1,"a,""b"" ",2,-0.0',
+                '1,x,1e3,,,,1,r,2,3']) AS line_text""",
         f"""SELECT 'blank_first.csv' AS file_name, unnest([1, 2, 3]) AS line_no,
                    unnest(['', '{_HEADER}', ',,,,,,,,,']) AS line_text""",
         f"SELECT 'header_only.csv' AS file_name, 1 AS line_no, '{_HEADER}' AS line_text",

@@ -28,7 +28,8 @@ def test_one_exposed_row_can_unravel_a_long_chain(spark, any_limits):
 
 def test_ranges_with_ties_exact_longs_and_a_large_group_that_cannot_be_cut(spark, any_limits):
     draw = random.Random(3)
-    varied = [(None, 2**60 + draw.randrange(4), draw.choice("abcdefghijklmnop")) for _ in range(200)]
+    letters = "abcdefghijklmnop"
+    varied = [(None, 2**60 + draw.randrange(4), draw.choice(letters)) for _ in range(200)]
     lopsided = [(1, 99, "z")] * 100 + [(1, n, "a") for n in range(40)]
     rows = [*varied, *lopsided, (2, 0, "")]
     ranges = split_at_medians(table(spark, "g int, x long, y string", rows), ["g"], ["x", "y"], k=3)
@@ -63,7 +64,10 @@ def test_one_small_count_costs_a_few_inner_cells_and_no_total(spark):
 
 @pytest.mark.parametrize(
     ("values", "distances"),
-    [({"a": [3, 4, 5], "b": [6, 8, 11], "c": [7, 9, 10]}, [3 / 8, 1 / 6, 17 / 72]), ({"a": [1]}, [0])],
+    [
+        ({"a": [3, 4, 5], "b": [6, 8, 11], "c": [7, 9, 10]}, [3 / 8, 1 / 6, 17 / 72]),
+        ({"a": [1]}, [0]),
+    ],
 )
 def test_closeness_of_worked_examples(spark, values, distances):
     df = table(spark, "class string, v int", [(name, v) for name in values for v in values[name]])

@@ -21,6 +21,8 @@ from cloakroom.sources.tables import append_table
 from tests import sample
 from tests.support import assert_same_rows
 
+BAD_WIDTHS = ("x", "2.5", "-0", " 5", "5\n", None, "9" * 19)
+
 # Fields to change in a sound config, with the fault that results. {db} is the tables' database.
 FAULTY_FIELDS = [
     ({"notes": "x"}, "UNKNOWN_FIELD"),
@@ -32,7 +34,7 @@ FAULTY_FIELDS = [
     ({SHIFT_RANGE: [1]}, "RANGE_LENGTH"),
     ({SHIFT_RANGE: [1, 2, 3]}, "RANGE_LENGTH"),
     ({BUCKETED: ["age"]}, "BUCKET_PAIRS"),
-    *[({BUCKETED: ["age", w]}, "BUCKET_WIDTH") for w in ("x", "2.5", "-0", " 5", "5\n", None, "9" * 19)],
+    *[({BUCKETED: ["age", width]}, "BUCKET_WIDTH") for width in BAD_WIDTHS],
     ({REMOVED: ["race", "age"]}, "DUPLICATE_COLUMN"),
     ({BUCKETED: ["age", "5", "age", "5"]}, "DUPLICATE_COLUMN"),
     ({OUTPUT: "Spark_Catalog.{db}.INPUT"}, "TABLE_CLASH"),
@@ -158,9 +160,10 @@ def test_command_line_checks_runs_and_audits(spark, sandbox, tmp_path, capsys):
     seed_file = tmp_path / "seed"
     # A secret made up for the test.
     seed_file.write_text("correct horse\n")
+    repeatable_run = ["run", config_table, "--order-by", "drg", "--seed-file", str(seed_file)]
     outputs = []
     for _ in range(2):
-        assert cli.main(["run", config_table, "--order-by", "drg", "--seed-file", str(seed_file)]) == 0
+        assert cli.main(repeatable_run) == cli.SUCCESS
         outputs.append(sorted(read_table(spark, sandbox.name("output")).collect()))
     assert outputs[0] == outputs[1]
     assert cli.main(["audit", config_table]) == cli.SUCCESS

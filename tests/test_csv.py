@@ -12,7 +12,9 @@ from cloakroom.sources.csv_lines import infer_column_types
 from tests import sample
 from tests.support import assert_same_rows, settings, table
 
-SCHEMA = T.StructType().add("id", "long").add("day", "date").add("cost", "double").add("note", "string")
+SCHEMA = (
+    T.StructType().add("id", "long").add("day", "date").add("cost", "double").add("note", "string")
+)
 LINES = "file_name string, line_no long, line_text string"
 
 
@@ -98,6 +100,14 @@ def test_lines_are_unpacked_in_order_under_their_own_names(spark, tmp_path):
     }
 
 
+def test_unpacking_can_be_repeated_but_replaces_no_other_file(spark, tmp_path):
+    for _ in range(2):
+        write_files(table(spark, LINES, [("a.csv", 1, "x")]), str(tmp_path))
+    with pytest.raises(Exception, match="exists with other content"):
+        write_files(table(spark, LINES, [("a.csv", 1, "y")]), str(tmp_path))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"a.csv": "x\n"}
+
+
 @pytest.mark.parametrize("name", ["../outside.csv", "_hidden.csv"])
 def test_a_name_that_would_escape_or_hide_is_refused(spark, tmp_path, name):
     with pytest.raises(Exception, match="plain, visible file"):

@@ -13,7 +13,7 @@ from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.increments import ChangeFeed, append_rows, merge_changes
 from cloakroom.custody.tracing import restore
 from cloakroom.sources import tables
-from tests.support import assert_same_rows, failing_once, rows_of, staged_folders, table
+from tests.support import assert_same_rows, failing_once, folders_of, rows_of, staged_folders, table
 
 VISITS = "change int, visit string, person int, version int"
 MAPPING = "row_id long, column_name string, original_value string, de_id_value string"
@@ -23,7 +23,8 @@ FIRST = [(1, "b", 20, 5), (2, "b", 20, 3), (3, "d", 10, None), (4, "f", 30, 5)]
 
 
 def publish(sandbox, df, spec=SPEC, **options):
-    job = JobConfig(sandbox.store("input", df), sandbox.name("output"), sandbox.name("mapping"), spec)
+    source = sandbox.store("input", df)
+    job = JobConfig(source, sandbox.name("output"), sandbox.name("mapping"), spec)
     return run_job(sandbox.spark, job, order_by=["change"], **options)
 
 
@@ -44,7 +45,8 @@ def people(spark, *ids):
 
 
 def test_audit_names_every_fault_of_a_cell(spark):
-    output = table(spark, "row_id long, a long", [(1, 1), (2, 1), (3, 1), (5, 1), (6, None), (7, 1)])
+    released = [(1, 1), (2, 1), (3, 1), (5, 1), (6, None), (7, 1)]
+    output = table(spark, "row_id long, a long", released)
     cells = [(1, "1"), (3, "1"), (3, "2"), (4, "1"), (4, "1"), (5, None), (6, "1"), (7, "01")]
     mapping = table(spark, MAPPING, [(row_id, "a", "x", code) for row_id, code in cells])
     assert_same_rows(
@@ -98,7 +100,7 @@ def test_erasure_from_separate_releases_spares_equal_row_ids_elsewhere(spark, sa
     published = publish(sandbox, table(spark, VISITS, FIRST), within=["version"])
     assert erase_people(published, people(spark, 10), SPEC.masked) == 1
     assert_same_rows(restored(published), [(1, *FIRST[0]), (1, *FIRST[1]), (2, *FIRST[3])])
-    assert {path.split("/")[-2] for path in published.output().inputFiles()} == {"version=3", "version=5"}
+    assert folders_of(published.output()) == {"version=3", "version=5"}
     with pytest.raises(ValueError, match="pick one release"):
         compact_mapping(published.read().mapping)
 

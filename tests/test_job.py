@@ -25,6 +25,7 @@ from tests.support import (
     assert_numbered,
     assert_same_rows,
     failing_once,
+    folders_of,
     plan_of,
     staged_folders,
     table,
@@ -55,19 +56,22 @@ def test_five_stays_under_every_rule(spark, sandbox, any_limits):
     for original in sample.stays(spark).collect():
         row = released[original.drg]
         assert abs((row.admission_date - original.admission_date).days) <= 15
-        assert (row.facility, row.last_updated_date) == (original.facility, original.last_updated_date)
+        assert row.facility == original.facility
+        assert row.last_updated_date == original.last_updated_date
         cells += [(row.row_id, name, str(original[name]), str(row[name])) for name in IDENTIFIERS]
     assert_same_rows(mapping, cells)
 
 
 def test_empty_input_gives_two_empty_tables_with_all_columns(spark, sandbox):
     output, mapping = deidentify_table(spark, sample.stored_job(sandbox, rows=[])).read()
-    assert (output.count(), len(output.columns), mapping.count(), len(mapping.columns)) == (0, 11, 0, 4)
+    assert (output.count(), len(output.columns)) == (0, 11)
+    assert (mapping.count(), len(mapping.columns)) == (0, 4)
 
 
 def test_a_config_of_only_the_input_copies_it_under_the_default_name(spark, sandbox):
     name = sandbox.store("input", sample.stays(spark))
-    deidentify_table(spark, sandbox.store("config", table(spark, f"{config.INPUT} string", [[name]])))
+    shortest = table(spark, f"{config.INPUT} string", [[name]])
+    deidentify_table(spark, sandbox.store("config", shortest))
     assert_same_rows(read_table(spark, f"{name}_deid").drop("row_id"), sample.ROWS)
     assert not tables.table_exists(spark, f"{name}_deid_mapping")
 
@@ -82,13 +86,15 @@ def test_a_config_written_with_sql_literals_is_accepted(spark, sandbox):
     """)
     output, mapping = deidentify_table(spark, sandbox.name("config")).read()
     first = output.where("drg = 175").first()
-    assert (first.patient_id, first.encounter_id, first.admission_date) == (4, "G902", date(2022, 12, 26))
+    assert (first.patient_id, first.encounter_id) == (4, "G902")
+    assert first.admission_date == date(2022, 12, 26)
     assert mapping.count() == read_table(spark, f"{name}_deid_mapping").count() == 5
 
 
 def test_a_second_call_replaces_both_tables(spark, sandbox):
     deidentify_table(spark, sample.stored_job(sandbox))
-    output, mapping = deidentify_table(spark, sample.stored_job(sandbox, rows=sample.ROWS[:1] * 3)).read()
+    three_copies = sample.stored_job(sandbox, rows=sample.ROWS[:1] * 3)
+    output, mapping = deidentify_table(spark, three_copies).read()
     assert_same_rows(output.select("row_id", *IDENTIFIERS), [(1, 1, 1), (2, 1, 1), (3, 1, 1)])
     assert mapping.count() == 6
 
@@ -96,8 +102,9 @@ def test_a_second_call_replaces_both_tables(spark, sandbox):
 def test_without_masks_an_older_mapping_is_left_with_a_warning(spark, sandbox, caplog):
     deidentify_table(spark, sample.stored_job(sandbox))
     files = sandbox.read("mapping").inputFiles()
+    without_masks = sample.stored_job(sandbox, DeidSpec(removed=IDENTIFIERS))
     with caplog.at_level(logging.WARNING):
-        published = deidentify_table(spark, sample.stored_job(sandbox, DeidSpec(removed=IDENTIFIERS)))
+        published = deidentify_table(spark, without_masks)
     assert sandbox.read("mapping").inputFiles() == files
     assert "left as it is" in caplog.text
     with pytest.raises(IncompleteReleaseError):
@@ -136,7 +143,8 @@ def test_unusual_names_and_nested_columns(spark, sandbox, any_limits):
 def test_order_and_seed_make_a_release_independent_of_partitioning(spark, small_limits):
     stays = sample.stays(spark, sample.ROWS * 4)
     one, other = (
-        deidentify(stays.repartition(count), STANDARD_RULES, stays.columns, seed=7) for count in (1, 5)
+        deidentify(stays.repartition(count), STANDARD_RULES, stays.columns, seed=7)
+        for count in (1, 5)
     )
     assert_same_rows(one.output, other.output)
     assert_same_rows(one.mapping, other.mapping)
@@ -162,7 +170,7 @@ def test_separate_releases_share_no_offsets_and_are_replaced_together(spark, san
 
     fewer = replace(job, input_name=sandbox.store("fewer", visits.where("site = 2")))
     for written in run_job(spark, fewer, within=["site"]).read():
-        assert {path.split("/")[-2] for path in written.inputFiles()} == {"site=2"}
+        assert folders_of(written) == {"site=2"}
 
 
 def test_rules_run_in_one_projection_without_python(spark, small_limits):

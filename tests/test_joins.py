@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from cloakroom import add_row_id
 from cloakroom.operators.components import find_roots
 from cloakroom.operators.joins import balanced_inner_join, balanced_join, hot_keys, null_safe_join
 from cloakroom.operators.nearby import summarize_nearby
@@ -15,9 +16,10 @@ from tests.support import NAN, assert_same_rows, largest_share, one_column, tabl
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, small_limits, how):
     rows = one_column(spark, "double", [None, NAN, 0.0, -0.0, 1.0, 2.0] * 20 + [3.0, 4.0])
-    lookup = table(spark, "v double, w int", [(None, 1), (NAN, 2), (-0.0, 3), (1, 4), (1, 5), (3, 6)])
+    lookup = one_column(spark, "double", [None, NAN, -0.0, 1.0, 1.0, 3.0]).toDF("m", "v")
     assert len(hot_keys(rows, ["v"])) == 5
-    assert_same_rows(balanced_join(rows, lookup, ["v"], how), null_safe_join(rows, lookup, ["v"], how))
+    unsalted = null_safe_join(rows, lookup, ["v"], how)
+    assert_same_rows(balanced_join(rows, lookup, ["v"], how), unsalted)
 
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
@@ -28,10 +30,20 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, small_limits, hot_key):
     assert largest_share(balanced_join(rows, lookup, ["key"])) < 0.2
 
 
+def test_copies_that_fill_a_single_partition_are_spread_too(spark, small_limits):
+    copies = spark.range(0, 4000, 1, 1).select(F.lit(7).cast("long").alias("id"))
+    rows = spark.range(0, 8000, 1, 16).union(copies)
+    lookup = spark.range(8000).withColumn("found", F.lit(1))
+    assert largest_share(balanced_join(rows, lookup, ["id"])) < 0.25
+    files = add_row_id(rows, ["id"]).groupBy(F.input_file_name()).count()
+    assert files.agg(F.max("count")).first()[0] < 0.25 * 12_000
+
+
 def test_inner_join_with_hot_keys_on_both_sides(spark, small_limits):
     left = one_column(spark, "int", [1] * 30 + [2] * 2 + [3] * 12 + [4])
-    right = one_column(spark, "int", [1] * 2 + [2] * 30 + [3] * 12 + [5]).withColumnRenamed("n", "m")
-    assert_same_rows(balanced_inner_join(left, right, ["v"]), null_safe_join(left, right, ["v"], "inner"))
+    right = one_column(spark, "int", [1] * 2 + [2] * 30 + [3] * 12 + [5]).toDF("m", "v")
+    unsalted = null_safe_join(left, right, ["v"], "inner")
+    assert_same_rows(balanced_inner_join(left, right, ["v"]), unsalted)
 
 
 def test_a_full_join_is_refused(spark):
@@ -43,7 +55,8 @@ def test_nearby_events_equal_those_found_by_comparing_all_pairs(spark, any_limit
     draw = random.Random(1)
     days = [None, *[date(2024, 2, 20) + timedelta(days=n) for n in range(40)]]
     events, probes = (
-        [(draw.choice([None, 1, 1, 1, 2]), draw.choice(days), n) for n in range(80)] for _ in range(2)
+        [(draw.choice([None, 1, 1, 1, 2]), draw.choice(days), n) for n in range(80)]
+        for _ in range(2)
     )
     expected = []
     for key, day, number in probes:

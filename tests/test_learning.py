@@ -42,10 +42,13 @@ def test_regression_recovers_slopes_and_levels(spark):
     draw = random.Random(5)
     levels = {None: 100, 1: 500, 2: 900}
     training = [
-        (0, group, x, levels[group] + 3 * x + draw.gauss(0, 1)) for group in levels for x in range(60)
+        (0, group, x, levels[group] + 3 * x + draw.gauss(0, 1))
+        for group in levels
+        for x in range(60)
     ]
     schema = "n int, group int, x int, y double"
-    model = GroupedRegression.fit(table(spark, schema, training), "group", [F.col("x"), F.lit(7)], "y")
+    features = [F.col("x"), F.lit(7)]
+    model = GroupedRegression.fit(table(spark, schema, training), "group", features, "y")
     unseen = table(spark, schema, [(0, None, 100, None), (1, 2, -10, None), (2, 77, 0, None)])
     assert values_of(model.predict(unseen, "v")) == pytest.approx([400, 870, 500], abs=2)
 
@@ -90,7 +93,7 @@ def test_matcher_finds_the_best_of_all_candidates_and_mostly_the_right_one(spark
 
 def test_rules_for_an_unseen_table_follow_the_sound_configs(spark):
     def columns(**expressions):
-        return spark.range(200).selectExpr(*[f"{sql} AS {name}" for name, sql in expressions.items()])
+        return spark.range(200).selectExpr(*expressions.values()).toDF(*expressions)
 
     day, kind = "date_from_unix_date(int(id))", "string(id % 3)"
     known = {

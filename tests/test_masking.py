@@ -78,7 +78,9 @@ def test_text_is_ranked_by_bytes_whatever_its_collation(spark):
 
 
 @FEW_EXAMPLES
-@given(values=st.lists(st.none() | st.integers(-20, 20), max_size=200), partitions=st.integers(1, 9))
+@given(
+    values=st.lists(st.none() | st.integers(-20, 20), max_size=200), partitions=st.integers(1, 9)
+)
 def test_codes_equal_the_dense_rank_under_any_partitioning(spark, values, partitions):
     ranking = sorted(set(values), key=lambda value: (value is not None, value))
     with settings(spark, SMALL_LIMITS):

@@ -34,7 +34,8 @@ def test_ids_follow_the_order_with_null_and_then_nan_first(spark, any_limits):
 
 @pytest.mark.parametrize("order_by", [None, ["v"]])
 def test_identical_rows_and_empty_partitions_leave_no_gap(spark, small_limits, order_by):
-    copies = spark.range(0, 600, 1, 12).where("id NOT BETWEEN 100 AND 349").select(F.lit(1).alias("v"))
+    with_hole = spark.range(0, 600, 1, 12).where("id NOT BETWEEN 100 AND 349")
+    copies = with_hole.select(F.lit(1).alias("v"))
     assert_numbered([row.row_id for row in add_row_id(copies, order_by).collect()])
 
 

@@ -37,7 +37,8 @@ def test_bucket_keeps_special_values_and_gives_no_negative_zero(spark, data_type
 
 def test_bucket_is_not_misled_by_the_double_just_below_a_half(spark):
     values = [math.nextafter(0.5, 0), 0.5, 2.0**52 + 1]
-    assert values_of(bucket_columns(one_column(spark, "double", values), {"v": 1})) == [0, 1, 2**52 + 1]
+    bucketed = bucket_columns(one_column(spark, "double", values), {"v": 1})
+    assert values_of(bucketed) == [0, 1, 2**52 + 1]
 
 
 def test_bucketed_decimal_keeps_its_scale_and_may_outgrow_its_precision(spark):

@@ -67,7 +67,8 @@ def test_each_export_is_taken_once(spark, sandbox, tmp_path):
 
     def start():
         lines = read_lines(spark.readStream, str(tmp_path))
-        return publish_exports(lines, schema, spec, sandbox.name("output"), sandbox.name("bad"), run)
+        output, quarantine = sandbox.name("output"), sandbox.name("bad")
+        return publish_exports(lines, schema, spec, output, quarantine, run)
 
     (tmp_path / "a.csv").write_text("id,age\n1,12\n1,12\nx,1\n")
     catch_up(spark, start)
@@ -81,7 +82,8 @@ def test_each_export_is_taken_once(spark, sandbox, tmp_path):
 
 def test_rows_without_a_known_code_are_held_with_their_originals(spark, sandbox):
     feed = Feed(sandbox, "id int, person int")
-    sandbox.store("dictionary", table(spark, DICTIONARY_SCHEMA, [("person", 1, "50"), ("x", 2, "60")]))
+    entries = [("person", 1, "50"), ("x", 2, "60")]
+    sandbox.store("dictionary", table(spark, DICTIONARY_SCHEMA, entries))
     names = feed.names("dictionary", "output", "held")
 
     def start():
@@ -123,7 +125,8 @@ def test_a_late_version_undoes_neither_a_correction_nor_a_cancellation(sandbox):
 
     feed.deliver([(number, visit, 5, False) for number, visit in enumerate("abcd", 1)], start)
     untouched = sandbox.read("output").where("visit = 4").select("_metadata.file_path").first()
-    feed.deliver([(5, "a", 6, True), (6, "b", 5, False), (7, None, 9, False)], start, stop_after_write=2)
+    newer = [(5, "a", 6, True), (6, "b", 5, False), (7, None, 9, False)]
+    feed.deliver(newer, start, stop_after_write=2)
     feed.deliver([(8, "a", 5, False), (9, "b", None, True), (1, "a", 5, False)], start)
     output = sandbox.read("output")
     assert_same_rows(output.drop("shard"), [(6, 2), (3, 3), (4, 4)])
@@ -153,7 +156,8 @@ def test_a_late_row_updates_the_report_of_its_own_week(sandbox):
     roles = {"period": "week", "group": "site", "telling": ["age"], "person": "person"}
 
     def start():
-        return report_exposure(feed.stream, **roles, **feed.names("tallies", "report"), run=feed.run)
+        names = feed.names("tallies", "report")
+        return report_exposure(feed.stream, **roles, **names, run=feed.run)
 
     feed.deliver([(1, None, 40, 7), (1, None, 40, 7), (1, None, None, None), (2, 3, 40, 7)], start)
     feed.deliver([(1, None, 40, 8)], start, stop_after_write=1)
