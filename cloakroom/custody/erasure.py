@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import column
+from cloakroom.functions.names import column, quoted
 from cloakroom.functions.values import to_text
 from cloakroom.operators.joins import balanced_join, null_safe_join
 from cloakroom.plans.published import PublishedRelease
@@ -52,7 +52,7 @@ def erase_people(published: PublishedRelease, people: DataFrame, masked: Sequenc
         theirs = balanced_join(
             cells, stage(originals.dropna().distinct()), ["original_value"], "left_semi"
         )
-        rows = stage(theirs.select(*map(column, release.row_key)))
+        rows = stage(theirs.select(*map(quoted, release.row_key)))
         erased = rows.count()
         if erased:
             published.rewrite(without_rows(release, rows), published.issued(masked))

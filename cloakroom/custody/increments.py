@@ -14,7 +14,7 @@ from cloakroom.custody.codes import code_entries
 from cloakroom.custody.erasure import without_rows
 from cloakroom.errors import IncompleteReleaseError
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column
+from cloakroom.functions.names import ROW_ID, column, quoted
 from cloakroom.operators.dictionaries import extend_dictionaries
 from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.masking import CodedRows, attach_codes
@@ -50,7 +50,7 @@ class ChangeFeed:
 
 def latest_rows(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Return the last row of each key. Tasks send one row per key, however many the key has."""
-    latest = F.max_by(F.struct(*map(column, df.columns)), F.struct(*map(column, order_by)))
+    latest = F.max_by(F.struct(*map(quoted, df.columns)), F.struct(*map(quoted, order_by)))
     return df.groupBy(column(key)).agg(latest.alias("_latest")).select("_latest.*")
 
 
@@ -125,7 +125,7 @@ def merge_changes(
         )
         addition = release_of(CodedRows(apply_row_rules(numbered, spec, seed), coded.codes))
         merged = [
-            kept.unionByName(added.select(*map(column, kept.columns)))
+            kept.unionByName(added.select(*map(quoted, kept.columns)))
             for kept, added in zip(without_rows(stored, replaced), addition, strict=True)
         ]
         published.rewrite(Release(*merged), issued)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakroom.custody.codes import originals_of
-from cloakroom.functions.names import column
+from cloakroom.functions.names import column, quoted
 from cloakroom.functions.values import from_text
 from cloakroom.operators.joins import balanced_inner_join, balanced_join, null_safe_join, union_all
 from cloakroom.plans.release import Release
@@ -25,9 +25,9 @@ def restore(release: Release, schema: T.StructType, masked: Sequence[str]) -> Da
         F.max(from_text(F.when(name_of == name, text), schema[name].dataType)).alias(name)
         for name in masked
     ]
-    originals = release.mapping.groupBy(*map(column, release.row_key)).agg(*values)
+    originals = release.mapping.groupBy(*map(quoted, release.row_key)).agg(*values)
     restored = null_safe_join(release.output.drop(*masked), originals, release.row_key)
-    return restored.select(*map(column, release.output.columns))
+    return restored.select(*map(quoted, release.output.columns))
 
 
 def reidentify(

@@ -17,6 +17,7 @@ from cloakroom.jobs.hospital import (
     UNSHIFTED_RULES,
     load,
     publish,
+    publish_mapping,
 )
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import deidentify
@@ -37,8 +38,7 @@ def restore_from_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shrink the written mapping of the stays to a table with one row per code; return that."""
-    spec = DeidSpec(masked=(*IDENTIFIERS, "facility"))
-    mapping = publish(spark, data_dir, "encounters", spec).read().mapping
+    mapping = publish_mapping(load(spark, data_dir, "encounters"), [*IDENTIFIERS, "facility"])
     sandbox = Sandbox(spark)
     sandbox.store("dictionary", compact_mapping(mapping))
     return sandbox.read("dictionary")
@@ -60,10 +60,10 @@ def recall_flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_codes_between_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give recipients the matching stay codes of three separately published tables."""
-    spec = DeidSpec(masked=("encounter_id",))
     tables = {"encounter_code": "encounters", "lab_code": "lab_results", "claim_code": "claims"}
     mappings = {
-        code: publish(spark, data_dir, table, spec).read().mapping for code, table in tables.items()
+        code: publish_mapping(load(spark, data_dir, table), ["encounter_id"])
+        for code, table in tables.items()
     }
     return bridge(mappings, "encounter_id")
 

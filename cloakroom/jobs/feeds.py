@@ -23,7 +23,7 @@ from cloakroom.jobs.hospital import (
     SHIFT_RANGE,
     SMALLEST_CLASS,
     load,
-    publish,
+    publish_mapping,
 )
 from cloakroom.operators.joins import union_all
 from cloakroom.operators.rules import bucket_columns
@@ -75,7 +75,7 @@ def stream_mask_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the change feed with the published patient codes, holding back unknown patients."""
     spec = DeidSpec(masked=("patient_id",), bucketed=AGE_BUCKETS)
     sandbox, landing, run = _prepare(spark)
-    mapping = publish(spark, data_dir, "encounters", spec).read().mapping
+    mapping = publish_mapping(load(spark, data_dir, "encounters"), spec.masked)
     dictionary = sandbox.store("dictionary", compact_mapping(mapping))
 
     def start(updates: DataFrame) -> StreamingQuery:

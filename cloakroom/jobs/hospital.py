@@ -15,8 +15,11 @@ from cloakroom.operators.rules import draw_day_offset
 from cloakroom.plans.config import JobConfig
 from cloakroom.plans.job import deidentify_table
 from cloakroom.plans.published import PublishedRelease
+from cloakroom.plans.release import deidentify
 from cloakroom.plans.spec import DeidSpec
 from cloakroom.sources.sandbox import Sandbox
+from cloakroom.sources.tables import write_mapping
+from cloakroom.staging import staging_scope
 
 # The default of the jobs that take a seed. It is public: give a real release a secret one.
 EXAMPLE_SEED = 42
@@ -27,12 +30,13 @@ SMALLEST_CLASS = 5
 SHIFT_DAYS = 15
 SHIFT_RANGE = (-SHIFT_DAYS, SHIFT_DAYS)
 IDENTIFIERS = ("patient_id", "encounter_id")
+STAY_DATES = ("admission_date", "discharge_date")
 AGE_BUCKETS = {"age": 5}
 BUCKETS = {"age": 5, "cost_encounter": 1000}
 
 STANDARD_RULES = DeidSpec(
     masked=IDENTIFIERS,
-    shifted=("admission_date", "discharge_date"),
+    shifted=STAY_DATES,
     shift_range=SHIFT_RANGE,
     removed=("race",),
     bucketed=BUCKETS,
@@ -75,10 +79,13 @@ def load_raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {f"raw.{table}": load(spark, data_dir, table) for table in RAW_TABLES}
 
 
-def encounters_with_offsets(spark: SparkSession, data_dir: str, seed: Seed) -> DataFrame:
-    """Return the original stays with the ``row_id`` and ``offset_days`` of a repeatable run."""
+def encounters_with_offsets(
+    spark: SparkSession, data_dir: str, columns: Sequence[str], seed: Seed
+) -> DataFrame:
+    """Return original ``columns`` with the ``row_id`` and ``offset_days`` of a repeatable run."""
     encounters = load(spark, data_dir, "encounters")
-    return draw_day_offset(add_row_id(encounters, encounters.columns), *SHIFT_RANGE, seed)
+    numbered = add_row_id(encounters, order_by=encounters.columns, keep=columns)
+    return draw_day_offset(numbered, *SHIFT_RANGE, seed)
 
 
 def store_config(sandbox: Sandbox, input_name: str, spec: DeidSpec) -> str:
@@ -99,3 +106,12 @@ def publish(
     sandbox = Sandbox(spark)
     config_table = store_config(sandbox, sandbox.attach(table, table_path(data_dir, table)), spec)
     return deidentify_table(spark, config_table, order_by, seed)
+
+
+def publish_mapping(df: DataFrame, masked: Sequence[str]) -> DataFrame:
+    """Write the mapping of a release whose output is not needed, and return it as read back."""
+    sandbox = Sandbox(df.sparkSession)
+    with staging_scope():
+        release = deidentify(df.select(*masked), DeidSpec(masked=masked))
+        write_mapping(release.mapping, sandbox.name("mapping"))
+    return sandbox.read("mapping")

@@ -83,8 +83,9 @@ def class_cost_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unshifted_date_leak(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
     """Count, per facility, how often the unshifted last update betrays the discharge date."""
+    columns = ["facility", "discharge_date", "last_updated_date"]
     return leaks.guess_from_unshifted_date(
-        encounters_with_offsets(spark, data_dir, seed),
+        encounters_with_offsets(spark, data_dir, columns, seed),
         group="facility",
         shifted="discharge_date",
         unshifted="last_updated_date",
@@ -112,7 +113,7 @@ def outside_linkage_risk(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
     """Count the released rows that could be each visit known to an outsider."""
-    stays = encounters_with_offsets(spark, data_dir, seed)
+    stays = encounters_with_offsets(spark, data_dir, ["facility", "age", "admission_date"], seed)
     shifted = move_dates(stays, ["admission_date"], F.col(OFFSET_DAYS))
     candidates = linkage.count_candidates(
         known=bucket_columns(load(spark, data_dir, "outside_records"), AGE_BUCKETS),

@@ -6,7 +6,9 @@ from cloakroom.functions.draws import Seed
 from cloakroom.jobs.hospital import (
     BUCKETS,
     EXAMPLE_SEED,
+    IDENTIFIERS,
     STANDARD_RULES,
+    STAY_DATES,
     encounters_with_offsets,
     load,
 )
@@ -41,14 +43,14 @@ def cost_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_census_drift(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
     """Show how shifting distorts each facility's daily count of occupied beds."""
-    stays = encounters_with_offsets(spark, data_dir, seed)
-    return drift.census_drift(stays, "facility", "admission_date", "discharge_date", OFFSET_DAYS)
+    stays = encounters_with_offsets(spark, data_dir, ["facility", *STAY_DATES], seed)
+    return drift.census_drift(stays, "facility", *STAY_DATES, OFFSET_DAYS)
 
 
 def readmission_drift(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
     """Show how shifting each row on its own changes each facility's 30-day readmissions."""
     return drift.return_drift(
-        encounters_with_offsets(spark, data_dir, seed),
+        encounters_with_offsets(spark, data_dir, ["facility", *IDENTIFIERS, *STAY_DATES], seed),
         group="facility",
         person="patient_id",
         stay="encounter_id",

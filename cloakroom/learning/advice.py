@@ -17,10 +17,10 @@ from cloakroom.functions.names import column
 from cloakroom.functions.numbers import is_finite
 from cloakroom.learning.classifier import Classifier
 from cloakroom.operators.joins import null_safe_join, union_all
-from cloakroom.plans.config import canonical_table, resolve_configs
+from cloakroom.plans.config import canonical_input, resolve_configs
 from cloakroom.plans.review import OK, review_columns
 from cloakroom.plans.spec import UNRANKED_TYPES, DeidSpec, Rule, type_fault
-from cloakroom.sources.tables import canonical_name, literal_table
+from cloakroom.sources.tables import canonical_name
 from cloakroom.staging import stage
 
 _COLUMN = ["input_name", "column_name"]
@@ -164,7 +164,7 @@ def _traits_of(position: int, field: T.StructField) -> Column:
 
 def _usual_width_share(resolved: DataFrame, columns: DataFrame) -> float:
     widths = resolved.select(
-        canonical_table(F.col("input_name")).alias("input_name"),
+        canonical_input().alias("input_name"),
         F.inline(F.arrays_zip("bucketed", "widths")).alias("column_name", "width"),
     )
     share = F.try_divide(F.abs(F.col("width").cast("double")), "spread")

@@ -42,8 +42,9 @@ class Spread(NamedTuple):
     @classmethod
     def of(cls, df: DataFrame) -> "Spread":
         """Count without reading any column. For Parquet, only footers are read."""
-        sizes = df.select().groupBy(F.spark_partition_id()).count()
-        return cls(*sizes.agg(F.sum("count"), F.max("count")).fillna(0).first())
+        counts = df.select().groupBy(F.spark_partition_id()).count()
+        sizes = [size for _, size in counts.collect()]
+        return cls(sum(sizes), max(sizes, default=0))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

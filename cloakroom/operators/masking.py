@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
+from cloakroom.functions.names import ROW_ID, column, helper_names, quoted, unused_name
 from cloakroom.functions.values import to_text
 from cloakroom.operators.cells import USES
 from cloakroom.operators.dictionaries import CODE, VALUE, Dictionary, build_dictionaries
-from cloakroom.operators.joins import balanced_join, even_out, hot_keys_of_counts, union_all
+from cloakroom.operators.joins import (
+    balanced_join,
+    even_out,
+    hot_keys_of_counts,
+    null_safe_join,
+    union_all,
+)
 from cloakroom.operators.numbering import stage_with_address
-from cloakroom.settings import BROADCAST_BYTES
+from cloakroom.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
 CELL_COLUMNS = ("column_name", "original_value", "de_id_value")
 
@@ -35,7 +41,7 @@ class CodedRows:
     def masked(self) -> DataFrame:
         """Return the rows with every masked column replaced by its code."""
         names = [name for name in self.rows.columns if name not in self.codes.values()]
-        return self.rows.select([column(self.codes.get(name, name)).alias(name) for name in names])
+        return self.rows.select([quoted(self.codes.get(name, name)) for name in names]).toDF(*names)
 
     def mapping(self, extra: Sequence[str] = ()) -> DataFrame:
         """Return ``row_id``, the ``CELL_COLUMNS`` and any ``extra`` ones for each masked cell."""
@@ -47,7 +53,7 @@ class CodedRows:
             )
             for name, code in self.codes.items()
         ]
-        return self.rows.select(ROW_ID, F.inline(F.array(*cells)), *map(column, extra))
+        return self.rows.select(ROW_ID, F.inline(F.array(*cells)), *map(quoted, extra))
 
 
 def mask_columns(df: DataFrame, columns: Sequence[str], secret: Seed | None = None) -> DataFrame:
@@ -64,7 +70,7 @@ def build_mapping(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     ``df`` must have a ``row_id``. Values are ranked in their own type and only then become text.
     """
-    cells = df.select(ROW_ID, *map(column, columns))
+    cells = df.select(ROW_ID, *map(quoted, columns))
     return _code_source(cells, build_dictionaries(cells, columns)).mapping()
 
 
@@ -135,10 +141,15 @@ def _join_code(
     value = unused_name("value", df.columns)
     on = [*dictionary.within, value]
     entries = dictionary.entries.select(*dictionary.keys, CODE).toDF(*on, code)
-    hot = {}
+    keyed = df.withColumn(value, column(name).cast(dictionary.entries.schema[VALUE].dataType))
     if broadcast:
-        entries = F.broadcast(entries)
-    elif dictionary.has_hot_value:
+        return null_safe_join(keyed, F.broadcast(entries), on).drop(value)
+
+    spark = df.sparkSession
+    if dictionary.size_bytes / SHUFFLE_PARTITIONS.get(spark) <= BROADCAST_BYTES.get(spark):
+        # Each task's share fits in memory, so neither side has to be sorted.
+        entries = entries.hint("shuffle_hash")
+    hot = {}
+    if dictionary.has_hot_value:
         hot = hot_keys_of_counts(dictionary.entries, dictionary.keys, F.col(USES))
-    keyed = df.withColumn(value, column(name).cast(dictionary.entries.schema[VALUE].dataType))
     return balanced_join(keyed, entries, on, hot=hot).drop(value)

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.operators.joins import balanced_join, union_all
+from cloakroom.operators.joins import union_all
 
 
 def summarize_nearby(
@@ -21,22 +21,21 @@ def summarize_nearby(
     value: str,
     into: str,
 ) -> DataFrame:
-    """Add to each probe the struct ``into``: ``count``, ``least`` and ``greatest`` of ``value``.
+    """Return a lookup, by keys and ``probe_date``, of the events that lie near each probe.
 
-    It covers the events with the probe's keys whose date is ``days[0]`` to ``days[1]`` days after
-    the probe's, and is null if there are none. A null key or date matches nothing.
+    Its struct ``into`` holds the ``count``, ``least`` and ``greatest`` of ``value`` over the events
+    with the probe's keys whose date is ``days[0]`` to ``days[1]`` days after the probe's. A probe
+    without such events, or with a null key or date, has no row.
 
     Events are summed up per key and day first. So the window over a key holds at most one row per
     calendar day, however many events or probes share that key.
     """
+    happened = events.select(*on, F.col(event_date).alias("_day"), F.col(value).alias("_value"))
+    asked = probes.where(_all_present([*on, probe_date])).select(
+        *on, F.col(probe_date).alias("_day"), F.lit(True).alias("_asked")
+    )
     calendar = (
-        union_all(
-            [
-                events.select(*on, F.col(event_date).alias("_day"), F.col(value).alias("_value")),
-                probes.select(*on, F.col(probe_date).alias("_day"), F.lit(True).alias("_asked")),
-            ]
-        )
-        .where(_all_present([*on, "_day"]))
+        union_all([happened, asked])
         .groupBy(*on, "_day")
         .agg(
             F.count("_value").alias("count"),
@@ -51,12 +50,11 @@ def summarize_nearby(
         F.min("least").over(reach).alias("least"),
         F.max("greatest").over(reach).alias("greatest"),
     )
-    answers = (
+    return (
         calendar.withColumn(into, summary)
         .where(F.col("_asked") & (F.col(into)["count"] > 0))
         .select(*on, F.col("_day").alias(probe_date), into)
     )
-    return balanced_join(probes, answers, [*on, probe_date])
 
 
 def _all_present(names: Sequence[str]) -> Column:

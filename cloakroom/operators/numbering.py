@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
+from cloakroom.functions.names import ROW_ID, column, helper_names, quoted, unused_name
 from cloakroom.functions.values import sort_keys
 from cloakroom.operators.joins import Spread, balanced_join, even_out, null_safe_join
 from cloakroom.settings import SHUFFLE_PARTITIONS
@@ -24,6 +24,9 @@ _PLACE_BITS = 33
 # A small table is not cut into ranges smaller than this, since each range becomes a file.
 _MIN_RANGE_ROWS = 10_000
 
+# Up to this many ranges, their offsets stand in the plan. More are broadcast as a table.
+_MAX_INLINE_RANGES = 1_000
+
 
 class Run(NamedTuple):
     """Rows of one range at consecutive addresses."""
@@ -63,42 +66,58 @@ def to_positions(df: DataFrame, address: str, runs: Iterable[Run]) -> DataFrame:
     """Replace each address by its position, from 1, when the ``runs`` are laid end to end."""
     spans, position = [], 1
     for first_address, size in runs:
-        spans.append((first_address, first_address + size - 1, position))
+        spans.append((first_address, first_address + size - 1, position - first_address))
         position += size
-    first, last, start = (unused_name(stem, df.columns) for stem in ("first", "last", "start"))
-    # There is one run per file split at most: some tens of megabytes for 100 TB.
-    starts = literal_table(df.sparkSession, spans, f"{first} long, {last} long, {start} long")
     own = F.col(address)
+
+    offsets = {first >> _PLACE_BITS: offset for first, _, offset in spans}
+    range_count = max(offsets, default=0) + 1
+    ranges_are_whole = all(offsets[first >> _PLACE_BITS] == offset for first, _, offset in spans)
+    if ranges_are_whole and range_count <= _MAX_INLINE_RANGES:
+        listed = ", ".join(f"{offsets.get(number, 0)}L" for number in range(range_count))
+        return df.withColumn(address, own + F.get(F.expr(f"array({listed})"), range_of(own)))
+
+    first, last, offset = (unused_name(stem, df.columns) for stem in ("first", "last", "offset"))
+    # There is one run per file split at most: some tens of megabytes for 100 TB.
+    table = literal_table(df.sparkSession, spans, f"{first} long, {last} long, {offset} long")
     in_run = (range_of(own) == range_of(F.col(first))) & own.between(F.col(first), F.col(last))
     return (
-        df.join(F.broadcast(starts), in_run, "left")
-        .withColumn(address, own - F.col(first) + F.col(start))
-        .drop(first, last, start)
+        df.join(F.broadcast(table), in_run, "left")
+        .withColumn(address, own + F.col(offset))
+        .drop(first, last, offset)
     )
 
 
-def add_row_id(df: DataFrame, order_by: Sequence[str] | None = None) -> DataFrame:
+def add_row_id(
+    df: DataFrame, order_by: Sequence[str] | None = None, keep: Sequence[str] | None = None
+) -> DataFrame:
     """Put a ``row_id`` of 1..N, without gaps, in front of the columns of ``df``.
 
     With ``order_by``, ids ascend by those columns (null first, NaN next, text by bytes), and calls
     agree as long as only identical rows tie. Without it, nothing is shuffled, and ids follow the
     order in which Spark reads the result, so that it can be written in order without a sort.
+
+    The rows are staged, so name the columns to ``keep`` if the others serve only the order.
     """
     if ROW_ID in map(str.lower, df.columns):
         raise ValueError(f"the table already has a column {ROW_ID}")
     spread = Spread.of(df)
-    return number_rows(even_out(df, spread), order_by, spread.rows)
+    return number_rows(even_out(df, spread), order_by, spread.rows, keep)
 
 
 def number_rows(
-    df: DataFrame, order_by: Sequence[str] | None, rows: int | None = None
+    df: DataFrame,
+    order_by: Sequence[str] | None,
+    rows: int | None = None,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """Do the work of ``add_row_id`` on evenly spread rows. Give their number if any may repeat."""
     ordered = sort_into_ranges(df, sort_keys(df.schema, order_by), rows) if order_by else df
-    staged = stage_with_address(ordered, ROW_ID)
+    kept = list(map(quoted, df.columns if keep is None else keep))
+    staged = stage_with_address(ordered.select(kept), ROW_ID)
     runs = _runs_as_read(staged, F.col(ROW_ID))
     numbered = to_positions(staged, ROW_ID, sorted(runs) if order_by else runs)
-    return numbered.select(ROW_ID, *map(column, df.columns))
+    return numbered.select(ROW_ID, *kept)
 
 
 def restart_within(df: DataFrame, numbers: Sequence[str], groups: Sequence[str]) -> DataFrame:
@@ -124,7 +143,7 @@ def add_running_totals(
     """
     group, address, part = (unused_name(stem, df.columns) for stem in ("group", "address", "part"))
     carries = helper_names("carry", totals, df.columns)
-    grouped = df.withColumn(group, F.struct(*map(column, within)) if within else F.lit(0))
+    grouped = df.withColumn(group, F.struct(*map(quoted, within)) if within else F.lit(0))
     ordered = sort_into_ranges(grouped, sort_keys(df.schema, [*within, *order_by]))
     staged = stage_with_address(ordered, address).withColumn(part, range_of(F.col(address)))
 

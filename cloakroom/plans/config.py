@@ -1,7 +1,7 @@
 """Config tables: their eight fields, their defaults and the checks on their values.
 
-Defaults and value checks are column expressions, so one definition serves both the single config
-of a job and a review of any number of submitted configs.
+Defaults and value checks are Spark SQL expressions, so one definition serves both the single
+config of a job and a review of any number of submitted configs.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakroom.errors import DeidConfigError, Fault
+from cloakroom.functions.names import quoted
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.tables import literal_table, read_table, table_exists
 
@@ -50,6 +51,21 @@ _TABLE_FIELDS = {"input_name": INPUT, "output_name": OUTPUT, "mapping_name": MAP
 _NAME_PARTS = (2, 3)
 _NAME_FORM = "database.table or catalog.database.table"
 
+# The columns of a resolved config. A width that is not a non-zero integer becomes null.
+_RESOLVED_COLUMNS = {
+    "input_name": INPUT,
+    "output_name": f"coalesce({OUTPUT}, {INPUT} || '{OUTPUT_SUFFIX}')",
+    "mapping_name": f"coalesce({MAPPING}, {INPUT} || '{MAPPING_SUFFIX}')",
+    "masked": f"filter({MASKED}, name -> name != '')",
+    "shifted": f"filter({SHIFTED}, name -> name != '')",
+    "removed": f"filter({REMOVED}, name -> name != '')",
+    "bounds": SHIFT_RANGE,
+    "bucketed": f"transform(filter({BUCKETED}, (_, n) -> n % 2 = 0), name -> coalesce(name, ''))",
+    "widths": rf"""transform(
+        filter({BUCKETED}, (_, n) -> n % 2 = 1),
+        text -> if(text RLIKE r'\A[+-]?0*[1-9][0-9]*\z', try_cast(text AS BIGINT), NULL))""",
+}
+
 
 @dataclass(frozen=True)
 class JobConfig:
@@ -105,32 +121,17 @@ def resolve_configs(configs: DataFrame, label: str | None = None) -> DataFrame:
     """
     labels = [label] if label else []
     _check_fields(configs.drop(*labels).schema)
-    complete = configs.select(
-        *labels, *[_field_or_null(configs, field).alias(field.name) for field in CONFIG_SCHEMA]
+    kept = list(map(quoted, labels))
+    return (
+        configs.selectExpr(*kept, *[_given_or_empty(configs, field) for field in CONFIG_SCHEMA])
+        .selectExpr(*kept, *[f"{sql} AS {name}" for name, sql in _RESOLVED_COLUMNS.items()])
+        .selectExpr("*", f"{_first_fault()} AS fault")
     )
-    bucket_list = _list(BUCKETED)
-    bucket_names = F.filter(bucket_list, lambda _, index: index % 2 == 0)
-    bucket_widths = F.filter(bucket_list, lambda _, index: index % 2 == 1)
-    resolved = complete.select(
-        *labels,
-        F.col(INPUT).alias("input_name"),
-        F.coalesce(OUTPUT, F.concat(INPUT, F.lit(OUTPUT_SUFFIX))).alias("output_name"),
-        F.coalesce(MAPPING, F.concat(INPUT, F.lit(MAPPING_SUFFIX))).alias("mapping_name"),
-        _without_blanks(_list(MASKED)).alias("masked"),
-        _without_blanks(_list(SHIFTED)).alias("shifted"),
-        _without_blanks(_list(REMOVED)).alias("removed"),
-        F.transform(bucket_names, lambda name: F.coalesce(name, F.lit(""))).alias("bucketed"),
-        _list(SHIFT_RANGE).alias("bounds"),
-        F.transform(bucket_widths, _width_or_null).alias("widths"),
-    )
-    return resolved.withColumn("fault", _first_fault())
 
 
-def canonical_table(name: Column) -> Column:
-    """Return one spelling for all names of a table: lower case, without the current catalog."""
-    lowered, prefix = F.lower(name), F.concat(F.lower(F.current_catalog()), F.lit("."))
-    unqualified = F.substr(lowered, F.length(prefix) + 1)
-    return F.when(F.startswith(lowered, prefix), unqualified).otherwise(lowered)
+def canonical_input() -> Column:
+    """Return a resolved config's input name in lower case and without the current catalog."""
+    return F.expr(_canonical("input_name"))
 
 
 def _check_fields(schema: T.StructType) -> None:
@@ -159,22 +160,12 @@ def _same_family(actual: T.DataType, expected: T.DataType) -> bool:
     return isinstance(actual, T.IntegralType if expected == T.LongType() else T.StringType)
 
 
-def _field_or_null(configs: DataFrame, field: T.StructField) -> Column:
-    given = F.col(field.name) if field.name in configs.columns else F.lit(None)
-    return given.cast(field.dataType)
-
-
-def _list(name: str) -> Column:
-    return F.coalesce(F.col(name), F.array())
-
-
-def _without_blanks(names: Column) -> Column:
-    return F.filter(names, lambda name: name != "")
-
-
-def _width_or_null(text: Column) -> Column:
-    width = F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("long"))
-    return F.when(width != 0, width)
+def _given_or_empty(configs: DataFrame, field: T.StructField) -> str:
+    """Select a field in its declared type. If absent, a name is null and a list is empty."""
+    given = field.name if field.name in configs.columns else "NULL"
+    if isinstance(field.dataType, T.ArrayType):
+        given = f"coalesce({given}, array())"
+    return f"CAST({given} AS {field.dataType.simpleString()}) AS {field.name}"
 
 
 def _bounds(given: list[int | None]) -> tuple[int, int]:
@@ -183,33 +174,43 @@ def _bounds(given: list[int | None]) -> tuple[int, int]:
     return min(bounds), max(bounds)
 
 
-def _repeated(values: Column) -> Column:
-    return F.filter(values, lambda value, index: F.array_position(values, value) <= index)
+def _canonical(name: str) -> str:
+    lowered, prefix = f"lower({name})", "lower(current_catalog()) || '.'"
+    unqualified = f"substr({lowered}, length({prefix}) + 1)"
+    return f"if(startswith({lowered}, {prefix}), {unqualified}, {lowered})"
+
+
+def _repeated(names: str) -> str:
+    return f"filter({names}, (name, n) -> name != '' AND array_position({names}, name) <= n)"
 
 
-def _first_fault() -> Column:
-    def fault(applies: Column, code: Fault, detail: str, culprits: Column | None = None) -> Column:
-        text = F.lit(detail) if culprits is None else F.concat_ws(" ", F.lit(detail), culprits)
-        return F.when(applies, F.struct(F.lit(code.value).alias("code"), text.alias("detail")))
+def _first_fault() -> str:
+    """Return SQL for the ``code`` and ``detail`` of the first fault of a resolved config."""
 
-    def malformed(name: str) -> Column:
-        return ~F.size(F.split(name, r"\.")).isin(*_NAME_PARTS)
+    def fault(code: Fault, applies: str, detail: str, culprits: str = "NULL") -> str:
+        text = f"concat_ws(' ', '{detail}', {culprits})"
+        return f"WHEN {applies} THEN named_struct('code', '{code}', 'detail', {text})"
 
-    widthless = F.filter("bucketed", lambda _, index: F.get("widths", index).isNull())
-    twice = _repeated(_without_blanks(F.concat(*RULE_LISTS.values())))
-    clashing = _repeated(F.array(*[canonical_table(F.col(name)) for name in _TABLE_FIELDS]))
-    unpaired = F.size("bucketed") != F.size("widths")
-    return F.coalesce(
-        fault(F.col("input_name").isNull(), Fault.INPUT_REQUIRED, f"{INPUT} is null"),
+    def fault_of_any(code: Fault, culprits: str, detail: str) -> str:
+        return fault(code, f"size({culprits}) > 0", detail, culprits)
+
+    def malformed(name: str) -> str:
+        return f"size(split({name}, '[.]')) NOT IN {_NAME_PARTS}"
+
+    unpaired = "size(bucketed) != size(widths)"
+    widthless = "filter(bucketed, (_, n) -> get(widths, n) IS NULL)"
+    named_twice = _repeated(f"concat({', '.join(RULE_LISTS.values())})")
+    clashing = _repeated(f"array({', '.join(map(_canonical, _TABLE_FIELDS))})")
+    checks = [
+        fault(Fault.INPUT_REQUIRED, "input_name IS NULL", f"{INPUT} is null"),
         *[
-            fault(malformed(name), Fault.TABLE_NAME, f"{field} must be {_NAME_FORM}")
+            fault(Fault.TABLE_NAME, malformed(name), f"{field} must be {_NAME_FORM}")
             for name, field in _TABLE_FIELDS.items()
         ],
-        fault(~F.size("bounds").isin(0, 2), Fault.RANGE_LENGTH, f"{SHIFT_RANGE} needs two bounds"),
-        fault(unpaired, Fault.BUCKET_PAIRS, f"{BUCKETED} must alternate names and widths"),
-        fault(
-            F.size(widthless) > 0, Fault.BUCKET_WIDTH, "no non-zero integer width for", widthless
-        ),
-        fault(F.size(twice) > 0, Fault.DUPLICATE_COLUMN, "more than one rule for", twice),
-        fault(F.size(clashing) > 0, Fault.TABLE_CLASH, "two table names stand for", clashing),
-    )
+        fault(Fault.RANGE_LENGTH, "size(bounds) NOT IN (0, 2)", f"{SHIFT_RANGE} needs two bounds"),
+        fault(Fault.BUCKET_PAIRS, unpaired, f"{BUCKETED} must alternate names and widths"),
+        fault_of_any(Fault.BUCKET_WIDTH, widthless, "no non-zero integer width for"),
+        fault_of_any(Fault.DUPLICATE_COLUMN, named_twice, "more than one rule for"),
+        fault_of_any(Fault.TABLE_CLASH, clashing, "two table names stand for"),
+    ]
+    return f"CASE {' '.join(checks)} END"

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cloakroom.errors import Fault
 from cloakroom.operators.joins import union_all
-from cloakroom.plans.config import RULE_LISTS, canonical_table, resolve_configs
+from cloakroom.plans.config import RULE_LISTS, canonical_input, resolve_configs
 from cloakroom.plans.spec import Rule, type_fault
 from cloakroom.sources.tables import canonical_name, literal_table
 
@@ -33,9 +33,7 @@ def review_columns(
     spark = configs.sparkSession
     schemas = {canonical_name(spark, name): schema for name, schema in schemas.items()}
     verdicts = _verdicts(spark, schemas)
-    resolved = resolve_configs(configs, label).withColumn(
-        "input_name", canonical_table(F.col("input_name"))
-    )
+    resolved = resolve_configs(configs, label).withColumn("input_name", canonical_input())
     has_input = F.coalesce(F.col("input_name").isin(list(schemas)), F.lit(False))
     assignments = F.concat(*[_assignments(rule, names) for rule, names in RULE_LISTS.items()])
 

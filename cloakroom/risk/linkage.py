@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.names import ROW_ID
+from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.nearby import summarize_nearby
 
 
@@ -32,7 +33,7 @@ def count_candidates(
         value=ROW_ID,
         into="near",
     )
-    return near.select(
+    return balanced_join(known, near, [*on, known_date]).select(
         *known.columns,
         F.coalesce("near.count", F.lit(0)).alias("candidate_rows"),
         F.when(F.col("near.count") == 1, F.col("near.least")).alias("only_row_id"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cloakroom.functions.names import ROW_ID, column, quoted
+from cloakroom.functions.names import ROW_ID, quoted
 
 
 def identifier(name: str) -> str:
@@ -60,18 +60,18 @@ def append_table(df: DataFrame, name: str) -> None:
 def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace a de-identified table, sorted by ``row_id`` within and across its files.
 
-    Rows are not shuffled if their partitions are in order already, as after a plain ``add_row_id``.
+    With ``partition_by``, the files of each folder are sorted and their ids do not overlap. Rows
+    are not shuffled if they lie that way already, as those of a fresh release do.
     """
-    if not partition_by and _partitions_ascend(df):
-        write_table(df.sortWithinPartitions(ROW_ID), name)
-    else:
-        write_table(df.orderBy(*map(column, partition_by), ROW_ID), name, partition_by)
+    order = [*map(quoted, partition_by), ROW_ID]
+    in_place = _ids_are_unbroken(df, partition_by) if partition_by else _partitions_ascend(df)
+    write_table(df.sortWithinPartitions(order) if in_place else df.sort(order), name, partition_by)
 
 
 def write_mapping(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
     """Create or replace a mapping table. It holds originals in clear text: restrict access."""
     cells = df.select(
-        ROW_ID, "column_name", "original_value", "de_id_value", *map(column, partition_by)
+        ROW_ID, "column_name", "original_value", "de_id_value", *map(quoted, partition_by)
     )
     write_table(cells, name, partition_by)
 
@@ -105,3 +105,11 @@ def _partitions_ascend(df: DataFrame) -> bool:
         F.min(ROW_ID).alias("lowest"), F.max(ROW_ID).alias("highest")
     )
     return all(one.highest <= later.lowest for one, later in pairwise(sorted(spans.collect())))
+
+
+def _ids_are_unbroken(df: DataFrame, groups: Sequence[str]) -> bool:
+    """Say whether each partition holds consecutive row ids of each group."""
+    spans = df.groupBy(F.spark_partition_id(), *map(quoted, groups)).agg(
+        (F.max(ROW_ID) - F.min(ROW_ID) >= F.count("*")).alias("_has_gap")
+    )
+    return spans.where("_has_gap").isEmpty()

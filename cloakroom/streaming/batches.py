@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cloakroom.functions.names import column, quoted
+from cloakroom.functions.names import quoted
 from cloakroom.sources.tables import (
     identifier,
     literal_table,
@@ -31,6 +31,7 @@ BATCH_ID = "batch_id"
 _OWNER = "cloakroom.query_id"
 _RUNNING_QUERY = "sql.streaming.queryId"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -47,7 +48,7 @@ class StreamRun:
 
     def to_table(self, stream: DataFrame, table: str) -> StreamingQuery:
         """Append a stream to a table, through Spark's own exactly-once sink."""
-        with _state_on_disk(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             return self._writer(stream).toTable(identifier(table))
 
     def for_each_batch(
@@ -59,7 +60,7 @@ class StreamRun:
             with staging_scope():
                 handle(batch, batch_id)
 
-        with _state_on_disk(stream.sparkSession):
+        with _stream_defaults(stream.sparkSession):
             return self._writer(stream).foreachBatch(handle_in_scope).start()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -84,7 +85,7 @@ def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -
     spark = df.sparkSession
     ensure_table(spark, table, df.schema, partition_by)
     _claim(spark, table)
-    in_table_order = df.select(*map(column, read_table(spark, table).columns))
+    in_table_order = df.select(*map(quoted, read_table(spark, table).columns))
     with _setting(spark, _OVERWRITE_MODE, "dynamic"):
         in_table_order.write.insertInto(identifier(table), overwrite=True)
 
@@ -116,9 +117,17 @@ def _claim(spark: SparkSession, table: str) -> None:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state, which never expires here, off the heap unless the session chose a store."""
-    with _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Set, for a query that starts in the block, what the session has left open.
+
+    State never expires here, so it is kept off the heap. A batch's files are looked up by one task
+    per core, where Spark would start one per file.
+    """
+    cores = str(spark.sparkContext.defaultParallelism)
+    with (
+        _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)),
+        _setting(spark, _LISTING_TASKS, spark.conf.get(_LISTING_TASKS, cores)),
+    ):
         yield
 
 

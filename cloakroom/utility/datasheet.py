@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import column
+from cloakroom.functions.names import quoted
 from cloakroom.operators.numbering import add_row_id
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec, Rule
@@ -24,8 +24,8 @@ def describe_rules(
     spec.check(df.schema)
     sheet = _counts(df, "before")
     if altered := [*spec.shifted, *spec.removed, *spec.bucketed]:
-        released = apply_row_rules(add_row_id(df, order_by) if spec.shifted else df, spec, seed)
-        after = _counts(released.select(*map(column, altered)), "after")
+        rows = add_row_id(df, order_by, keep=altered) if spec.shifted else df
+        after = _counts(apply_row_rules(rows, spec, seed).select(*map(quoted, altered)), "after")
     else:
         after = _counts(df, "after").limit(0)
 

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.numbers import bucket, is_finite
-from cloakroom.operators.joins import balanced_join, hot_keys_of_counts, null_safe_join
+from cloakroom.operators.joins import (
+    balanced_join,
+    even_out,
+    hot_keys,
+    hot_keys_of_counts,
+    null_safe_join,
+)
 from cloakroom.operators.nearby import summarize_nearby
 from cloakroom.operators.numbering import add_running_totals
 from cloakroom.staging import stage
@@ -99,7 +105,7 @@ def return_drift(
     That is 1 to ``within_days`` days after ``end``, by the original dates, by the dates moved by
     each row's ``offset``, and by both. Rows that lack an id or a date are left out.
     """
-    flagged = complete = stage(
+    complete = stage(
         stays.dropna(subset=[person, stay, start, end]).select(
             group,
             person,
@@ -110,9 +116,10 @@ def return_drift(
             F.date_add(end, F.col(offset)).alias("released_end"),
         )
     )
+    flagged = even_out(complete)
     for side in ("raw", "released"):
         following = summarize_nearby(
-            flagged,
+            complete,
             complete,
             [person],
             probe_date=f"{side}_end",
@@ -123,7 +130,9 @@ def return_drift(
         )
         # Some following stay differs from this one unless both the least and the greatest equal it.
         is_other = (F.col("next.least") != F.col(stay)) | (F.col("next.greatest") != F.col(stay))
-        flagged = stage(following.withColumn(side, is_other).drop("next"))
+        on = [person, f"{side}_end"]
+        joined = balanced_join(flagged, following, on, hot=hot_keys(complete, on))
+        flagged = joined.withColumn(side, is_other).drop("next")
     return flagged.groupBy(group).agg(
         F.count("*").alias("row_count"),
         F.count_if("raw").alias("raw_readmitted"),

@@ -67,8 +67,9 @@ def test_nearby_events_equal_those_found_by_comparing_all_pairs(spark, any_limit
         ]
         expected.append((number, *((len(near), min(near), max(near)) if near else [None] * 3)))
 
-    found = summarize_nearby(
-        table(spark, "key int, asked date, n int", probes),
+    asking = table(spark, "key int, asked date, n int", probes)
+    summaries = summarize_nearby(
+        asking,
         table(spark, "key int, happened date, value int", events),
         ["key"],
         probe_date="asked",
@@ -77,6 +78,7 @@ def test_nearby_events_equal_those_found_by_comparing_all_pairs(spark, any_limit
         value="value",
         into="near",
     )
+    found = balanced_join(asking, summaries, ["key", "asked"])
     assert_same_rows(found.select("n", "near.*"), expected)
 
 
