@@ -5,7 +5,8 @@ depth d it tries the axes d, d + 1, ... in turn. Large groups are cut by distrib
 as a group is measured to fit one task, that task makes all of its remaining cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,13 +48,14 @@ def split_at_medians(df: DataFrame, fixed: Sequence[str], axes: Sequence[str], k
         if large.isEmpty():
             return union_all([*finished, points.groupBy(group).applyInArrow(finish, schema)])
 
-        hot = hot_keys_of_counts(large, group, F.col("points"))
-        sized = balanced_join(points, large.drop("points"), group, hot=hot)
+        find_hot = partial(hot_keys_of_counts, large, group, F.col("points"))
+        sized = balanced_join(points, large.drop("points"), group, find_hot=find_hot)
         fits, is_final = F.col("group_rows").isNull(), F.col("misses") == len(axes)
         by_task = sized.where(fits).groupBy(group).applyInArrow(finish, schema)
         uncuttable = _summarize(sized.where(~fits & is_final), group, axes)
         finished.append(stage(by_task.unionByName(uncuttable)))
-        points = state.advance(_cut_once(sized.where(~fits & ~is_final), group, axes, k, hot))
+        still_open = sized.where(~fits & ~is_final)
+        points = state.advance(_cut_once(still_open, group, axes, k, find_hot))
 
 
 def _summarize(points: DataFrame, group: Sequence[str], axes: Sequence[str]) -> DataFrame:
@@ -76,7 +78,11 @@ def _axis_value(axes: Sequence[str]) -> Column:
 
 
 def _cut_once(
-    points: DataFrame, group: Sequence[str], axes: Sequence[str], k: int, hot: HotKeys
+    points: DataFrame,
+    group: Sequence[str],
+    axes: Sequence[str],
+    k: int,
+    find_hot: Callable[[], HotKeys],
 ) -> DataFrame:
     """Try each group's current axis, and record either the turn or the miss on its points."""
     values = points.groupBy(*group, "group_rows", _axis_value(axes).alias("median")).agg(
@@ -92,7 +98,7 @@ def _cut_once(
     is_cut = F.col("median").isNotNull()
     turn = F.when(~is_cut, "").when(_axis_value(axes) <= F.col("median"), "0").otherwise("1")
     return (
-        balanced_join(points, stage(cuts), group, hot=hot)
+        balanced_join(points, stage(cuts), group, find_hot=find_hot)
         .withColumns(
             {
                 "turns": F.concat("turns", turn),
@@ -137,7 +143,8 @@ def _cut_all(
         key = own * (size + 1) + ranks[(depth[own] + misses[own]) % axis_count, active]
         order = np.argsort(key)
         active, own, key = active[order], own[order], key[order]
-        parts, starts, lengths = np.unique(own, return_index=True, return_counts=True)
+        starts = np.flatnonzero(np.diff(own, prepend=-1))
+        parts, lengths = own[starts], np.diff(starts, append=len(own))
 
         rows_before = np.concatenate([[0], np.cumsum(rows[active])])
         totals = rows_before[starts + lengths] - rows_before[starts]

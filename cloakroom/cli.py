@@ -1,19 +1,24 @@
 """The command line. It uses the catalog and the cluster that Spark is configured with."""
 
 import argparse
+import inspect
 import sys
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from cloakroom.custody import reconciliation
 from cloakroom.custody.audit import audit_release
 from cloakroom.errors import DeidConfigError, IncompleteReleaseError
+from cloakroom.jobs.catalogue import all_jobs, summary
 from cloakroom.plans.batch import run_configs
 from cloakroom.plans.job import checked_input, deidentify_table, load_job
 from cloakroom.plans.published import PublishedRelease
+from cloakroom.plans.release import Release
 from cloakroom.session import build_session
 from cloakroom.sources.tables import read_table
+from cloakroom.staging import staging_scope
 
 SUCCESS, FINDINGS, REFUSED = 0, 1, 2
 
@@ -38,8 +43,7 @@ def check(spark: SparkSession, arguments: argparse.Namespace) -> int:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """De-identify the table that a config names."""
-    seed = arguments.seed_file.read_text().strip() if arguments.seed_file else None
-    published = deidentify_table(spark, arguments.config_table, arguments.order_by, seed)
+    published = deidentify_table(spark, arguments.config_table, arguments.order_by, arguments.seed)
     print(f"wrote {published.output().count()} rows to {published.output_name}")
     return SUCCESS
 
@@ -57,6 +61,18 @@ def audit(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return FINDINGS if rows else SUCCESS
 
 
+def reconcile(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """List the checks in which a config's fresh release differs from its input."""
+    job = load_job(spark, arguments.config_table)
+    published = PublishedRelease(spark, job.output_name, job.mapping_name)
+    release = published.read() if job.spec.masked else Release(published.output(), None)
+    checks = reconciliation.reconcile(checked_input(spark, job), release, job.spec)
+    failed = checks.where("NOT passed").sort("check_name", "column_name").collect()
+    for row in failed:
+        print(row.check_name, row.column_name or "")
+    return FINDINGS if failed else SUCCESS
+
+
 def batch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     """Run every row of a table of configs."""
     rows = sorted(run_configs(read_table(spark, arguments.config_table), arguments.label).collect())
@@ -65,15 +81,57 @@ def batch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return SUCCESS if all(row.status == "written" for row in rows) else FINDINGS
 
 
+def hospital(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run a ready-made job on a folder of the hospital's tables."""
+    options = {} if arguments.seed is None else {"seed": arguments.seed}
+    with staging_scope():
+        result = arguments.job(spark, arguments.data_dir, **options)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
+    return SUCCESS
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cloakroom", description="De-identify Spark tables.")
-    subparsers = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True)
     parsers = {}
-    for command in (check, run, audit, batch):
-        parsers[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
-        parsers[command].add_argument("config_table", help="database.table")
-        parsers[command].set_defaults(command=command)
+    for command in (check, run, audit, reconcile, batch, hospital):
+        parsers[command] = commands.add_parser(command.__name__, help=command.__doc__)
+        parsers[command].set_defaults(command=command, seed=None)
+        if command is not hospital:
+            parsers[command].add_argument("config_table", help="database.table")
     parsers[run].add_argument("--order-by", nargs="+", help="columns by which row ids ascend")
-    parsers[run].add_argument("--seed-file", type=Path, help="a file that holds the secret seed")
+    _add_seed_option(parsers[run])
     parsers[batch].add_argument("--label", default="config_name", help="the column of config names")
+    _add_jobs(parsers[hospital])
     return parser
+
+
+def _add_jobs(parser: argparse.ArgumentParser) -> None:
+    jobs = parser.add_subparsers(required=True, metavar="job")
+    for name, job in all_jobs().items():
+        own = jobs.add_parser(name, help=summary(job).replace("%", "%%"), description=job.__doc__)
+        own.set_defaults(job=job)
+        own.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
+        own.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+        if "seed" in inspect.signature(job).parameters:
+            _add_seed_option(own)
+
+
+def _add_seed_option(parser: argparse.ArgumentParser) -> None:
+    """Take the seed from a file, since other users of a machine can see a command line."""
+    parser.add_argument(
+        "--seed-file", dest="seed", type=_read_seed, metavar="FILE", help="holds the secret seed"
+    )
+
+
+def _read_seed(path: str) -> str:
+    try:
+        seed = Path(path).read_text().strip()
+    except OSError as error:
+        raise argparse.ArgumentTypeError(error) from error
+    if not seed:
+        raise argparse.ArgumentTypeError(f"{path} is empty")
+    return seed

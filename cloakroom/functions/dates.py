@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 TEMPORAL_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def add_days(value: Column, data_type: T.DataType, days: Column) -> Column:
@@ -20,16 +20,29 @@ def add_days(value: Column, data_type: T.DataType, days: Column) -> Column:
     if isinstance(data_type, T.TimestampNTZType):
         return value + F.make_dt_interval(days)
     if isinstance(data_type, T.TimestampType):
-        return F.timestamp_micros(F.unix_micros(value) + days.cast("long") * _MICROS_PER_DAY)
+        return F.timestamp_micros(F.unix_micros(value) + days.cast("long") * MICROS_PER_DAY)
     raise TypeError(f"cannot add days to {data_type.simpleString()}")
 
 
+def epoch_micros(value: Column, data_type: T.DataType) -> Column:
+    """Return the microseconds from 1970 to an instant, or on the clock to a date or local time."""
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(value)
+    if isinstance(data_type, T.DateType):
+        return F.unix_date(value).cast("long") * MICROS_PER_DAY
+    seconds = (value - _epoch()).cast("decimal(20, 6)")
+    return (seconds * 1_000_000).cast("long")
+
+
 def utc_clock(instant: Column) -> Column:
     """Return what a clock in UTC shows at an instant."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def utc_period_start(instant: Column, period: str) -> Column:
     """Return the first day of the UTC ``week`` (a Monday), ``month`` or ``year`` of an instant."""
     return F.trunc(utc_clock(instant).cast("date"), period)
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")

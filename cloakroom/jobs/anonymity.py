@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.anonymity.extremes import cap_extremes
+from cloakroom.anonymity.free_text import redact_identifiers
 from cloakroom.anonymity.margins import protected_table
 from cloakroom.anonymity.ranges import split_at_medians
 from cloakroom.anonymity.suppression import (
@@ -78,6 +80,20 @@ def split_into_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_at_medians(stays, ["facility"], ["age", "admission", "cost"], SMALLEST_CLASS)
 
 
+def cap_rare_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull ages and costs that fewer than five patients reach back to ones that five do."""
+    stays = load(spark, data_dir, "encounters")
+    capped = cap_extremes(stays, list(BUCKETS), "patient_id", SMALLEST_CLASS)
+    return capped.select("facility", "drg", *BUCKETS)
+
+
+def redact_lab_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the patient and stay ids that were pasted into lab remarks by labels."""
+    results = load(spark, data_dir, "lab_results")
+    redacted = redact_identifiers(results, "result_id", "remarks", IDENTIFIERS)
+    return redacted.select("result_id", "test_code", "remarks")
+
+
 def _stays_with_district(spark: SparkSession, data_dir: str) -> DataFrame:
     districts = load(spark, data_dir, "facilities").select("facility", "district")
     return balanced_join(load(spark, data_dir, "encounters"), districts, ["facility"])

@@ -72,3 +72,39 @@ SELECT facility, drg, level_no, {nearest("age", "(5 << level_no)")} AS age,
        {nearest("cost_encounter", "(1000 << level_no)")} AS cost_encounter
 FROM {_placed_up_to(5)}
 """
+
+
+def _capped(name: str) -> str:
+    low, high = (
+        f"""(SELECT {extreme}({name}) FROM encounters
+             WHERE patient_id IS NOT NULL AND isfinite({name}::DOUBLE)
+             GROUP BY patient_id ORDER BY 1 {direction} LIMIT 1 OFFSET 4)"""
+        for extreme, direction in (("min", "ASC"), ("max", "DESC"))
+    )
+    within = f"CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END"
+    return f"if({low} <= {high}, if(isnan({name}::DOUBLE), {name}, {within}), NULL) AS {name}"
+
+
+CAPPED_STAYS = f"""
+SELECT facility, drg, {_capped("age")}, {_capped("cost_encounter")} FROM encounters
+"""
+
+REDACTED_REMARKS = """
+WITH split AS (
+    SELECT DISTINCT result_id, regexp_extract_all(remarks, '[A-Za-z0-9]+|[^A-Za-z0-9]+') AS pieces
+    FROM lab_results),
+pieces AS (
+    SELECT result_id, unnest(pieces) AS piece, generate_subscripts(pieces, 1) AS place FROM split),
+redacted AS (
+    SELECT result_id, string_agg(CASE
+               WHEN NOT regexp_full_match(piece, '[A-Za-z0-9]+') THEN piece
+               WHEN piece IN (SELECT patient_id::VARCHAR FROM lab_results) THEN '[patient_id]'
+               WHEN upper(piece) IN (SELECT upper(encounter_id) FROM lab_results
+                                     WHERE regexp_full_match(encounter_id, '[A-Za-z0-9]+'))
+               THEN '[encounter_id]'
+               ELSE piece END, '' ORDER BY place) AS clean
+    FROM pieces
+    GROUP BY result_id)
+SELECT result_id, test_code, coalesce(clean, remarks) AS remarks
+FROM lab_results LEFT JOIN redacted USING (result_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cloakroom.custody.codes import bridge, compact_mapping
 from cloakroom.custody.erasure import erase_people, withdrawn_people
 from cloakroom.custody.increments import append_rows, merge_changes
+from cloakroom.custody.reconciliation import reconcile
 from cloakroom.custody.tracing import find_released_rows, reidentify, restore
 from cloakroom.functions.dates import utc_period_start
 from cloakroom.functions.names import ROW_ID
@@ -13,6 +14,7 @@ from cloakroom.jobs.hospital import (
     BUCKETS,
     ENCOUNTER_FEED,
     IDENTIFIERS,
+    LAB_RULES,
     MASKS_ONLY,
     UNSHIFTED_RULES,
     load,
@@ -29,6 +31,12 @@ from cloakroom.staging import staging_scope
 RECALL_THRESHOLD = 3
 
 
+def reconcile_lab_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the lab results, then check the written tables against the input, rule by rule."""
+    release = publish(spark, data_dir, "lab_results", LAB_RULES).read()
+    return reconcile(load(spark, data_dir, "lab_results"), release, LAB_RULES)
+
+
 def restore_from_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stays, then put the masked originals back from the two written tables alone."""
     spec = DeidSpec(masked=(*IDENTIFIERS, "admission_date"), removed=("race",), bucketed=BUCKETS)

@@ -101,3 +101,17 @@ SELECT {_RELEASED_COLUMNS}
 FROM (SELECT * FROM coded ANTI JOIN applied USING (encounter_id) WHERE arrival = 0
       UNION ALL SELECT * FROM applied WHERE NOT is_deleted)
 """
+
+PASSED_LAB_CHECKS = """
+SELECT unnest(columns) AS column_name, check_name,
+       (SELECT count(*) FROM lab_results) AS row_count, true AS passed
+FROM (VALUES ('numbered', ['row_id']),
+             ('rows_together', [NULL]),
+             ('unchanged', ['result_id', 'test_code', 'is_abnormal']),
+             ('in_tandem', ['order_date', 'collected_at', 'reported_local']),
+             ('blank', ['remarks']),
+             ('rounded', ['result_value']),
+             ('originals_mapped', ['encounter_id', 'patient_id', 'specimen_tag']),
+             ('codes_mapped', ['encounter_id', 'patient_id', 'specimen_tag'])
+     ) AS checks (check_name, columns)
+"""

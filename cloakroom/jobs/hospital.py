@@ -31,6 +31,7 @@ SHIFT_DAYS = 15
 SHIFT_RANGE = (-SHIFT_DAYS, SHIFT_DAYS)
 IDENTIFIERS = ("patient_id", "encounter_id")
 STAY_DATES = ("admission_date", "discharge_date")
+LAB_TIMES = ("order_date", "collected_at", "reported_local")
 AGE_BUCKETS = {"age": 5}
 BUCKETS = {"age": 5, "cost_encounter": 1000}
 
@@ -43,6 +44,13 @@ STANDARD_RULES = DeidSpec(
 )
 UNSHIFTED_RULES = replace(STANDARD_RULES, shifted=(), shift_range=(0, 0))
 MASKS_ONLY = DeidSpec(masked=IDENTIFIERS)
+LAB_RULES = DeidSpec(
+    masked=("encounter_id", "patient_id", "specimen_tag"),
+    shifted=LAB_TIMES,
+    shift_range=SHIFT_RANGE,
+    removed=("remarks",),
+    bucketed={"result_value": 5},
+)
 
 ENCOUNTER_SCHEMA = (
     T.StructType()

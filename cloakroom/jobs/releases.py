@@ -1,5 +1,7 @@
 """Whole releases: from a stored config to a written output and mapping."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from cloakroom.functions.names import ROW_ID
 from cloakroom.jobs.hospital import (
     EXAMPLE_SEED,
     IDENTIFIERS,
+    LAB_RULES,
     MASKS_ONLY,
     SHIFT_RANGE,
     STANDARD_RULES,
@@ -83,14 +86,7 @@ def deidentify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deidentify_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lab results, moving a date, an instant and a wall-clock time in tandem."""
-    spec = DeidSpec(
-        masked=("encounter_id", "patient_id", "specimen_tag"),
-        shifted=("order_date", "collected_at", "reported_local"),
-        shift_range=SHIFT_RANGE,
-        removed=("remarks",),
-        bucketed={"result_value": 5},
-    )
-    return publish(spark, data_dir, "lab_results", spec).output()
+    return publish(spark, data_dir, "lab_results", LAB_RULES).output()
 
 
 def deidentify_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +153,8 @@ def release_joined_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = even_out(stays)
     for key, lookup in details.items():
         matchable = lookup.where(F.col(key).isNotNull())
-        extract = balanced_join(extract, matchable, [key], hot=hot_keys(stays, [key]))
+        find_hot = partial(hot_keys, stays, [key])
+        extract = balanced_join(extract, matchable, [key], find_hot=find_hot)
     extract = extract.select(
         *IDENTIFIERS, "postal_code", "district", "sex", "drg", "age", "billed_total"
     )

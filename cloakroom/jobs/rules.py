@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import Seed
 from cloakroom.functions.names import ROW_ID
-from cloakroom.jobs.hospital import BUCKETS, EXAMPLE_SEED, IDENTIFIERS, SHIFT_RANGE, load
+from cloakroom.jobs.hospital import BUCKETS, EXAMPLE_SEED, IDENTIFIERS, LAB_TIMES, SHIFT_RANGE, load
 from cloakroom.operators.components import find_roots, person_dictionary
 from cloakroom.operators.dictionaries import CODE, VALUE
 from cloakroom.operators.joins import balanced_join, union_all
@@ -22,8 +22,6 @@ from cloakroom.sources.sandbox import Sandbox
 from cloakroom.staging import staging_scope
 from cloakroom.utility.tradeoffs import tally_offsets
 
-LAB_TIMES = ("order_date", "collected_at", "reported_local")
-
 
 def number_rows_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the stays, which have no key, by all their columns, so that separate runs agree."""
@@ -49,11 +47,11 @@ def mask_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mask_with_shuffled_codes(
-    spark: SparkSession, data_dir: str, secret: Seed = EXAMPLE_SEED
+    spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
     """Mask both ids of the stays with codes whose order says nothing about the originals'."""
     stays = load(spark, data_dir, "encounters").select(*IDENTIFIERS, "facility", "admission_date")
-    return mask_columns(stays, IDENTIFIERS, secret)
+    return mask_columns(stays, IDENTIFIERS, secret=seed)
 
 
 def mask_shared_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:

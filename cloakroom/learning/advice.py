@@ -147,7 +147,8 @@ def _traits_of(position: int, field: T.StructField) -> Column:
         with_digits = F.count_if(value.rlike("[0-9]"))
         form = F.when(2 * with_digits > F.count(value), "code").otherwise("words")
 
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(value.cast("string")))
+    hashed = F.xxhash64(value.cast("string") if family == "nested" else value)
+    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), hashed)))
     variety = F.when(distinct >= _VARIED * F.count(value), "varied").otherwise("repetitive")
     words = re.findall(r"[^\W\d_]+", field.name.lower())
     return F.struct(

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.joins import balanced_join, union_all
+from cloakroom.operators.joins import balanced_join, salted_join, union_all
 from cloakroom.staging import stage
 
 # How a feature of a true match is expected to differ before any is seen. None stands for a larger
@@ -115,7 +115,7 @@ class Matcher:
         tie_break = F.xxhash64("found", "day", *details) * _TIE_BREAK
         best = [F.max_by(name, "score").alias(name) for name in ("found", "days_apart", *details)]
         return (
-            balanced_join(probes, index, keys, "inner")
+            salted_join(probes, index, keys, "inner")
             .withColumn("days_apart", F.abs(F.col("day") - F.col("record_day")))
             .where(F.col("days_apart") <= self.reach)
             .withColumn("score", self._score() + tie_break)

@@ -6,6 +6,7 @@ and it never gathers a node's neighbours in one place.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,8 @@ def person_dictionary(df: DataFrame, name: str, roots: DataFrame) -> DataFrame:
         .join(roots, F.col(name) == F.col("child"), "left")
         .select(name, F.coalesce("parent", name).alias("person_id"))
     )
-    hot = hot_keys_of_counts(sizes, ["person_id"], F.col("id_count"))
-    people = balanced_join(ids, sizes, ["person_id"], hot=hot).withColumns(
+    find_hot = partial(hot_keys_of_counts, sizes, ["person_id"], F.col("id_count"))
+    people = balanced_join(ids, sizes, ["person_id"], find_hot=find_hot).withColumns(
         {
             "id_count": F.coalesce("id_count", F.col(name).isNotNull().cast("long")),
             "person_code": F.col("person_id"),

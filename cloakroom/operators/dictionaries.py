@@ -16,7 +16,7 @@ from cloakroom.functions.draws import Seed, keyed_digest
 from cloakroom.functions.names import column
 from cloakroom.functions.values import from_text, sort_keys, to_text
 from cloakroom.operators.cells import COLUMN_NO, USES, CellLayout
-from cloakroom.operators.joins import union_all
+from cloakroom.operators.joins import HotKeys, hot_keys_of_counts, union_all
 from cloakroom.operators.numbering import (
     Run,
     range_of,
@@ -51,6 +51,12 @@ class Dictionary:
         """The columns of ``entries`` that identify an entry."""
         return [*_group_columns(self.within), VALUE]
 
+    def hot_keys(self) -> HotKeys:
+        """Return the entries with so many uses that a join has to salt them."""
+        if not self.has_hot_value:
+            return {}
+        return hot_keys_of_counts(self.entries, self.keys, F.col(USES))
+
 
 def build_dictionaries(
     df: DataFrame, columns: Sequence[str], within: Sequence[str] = (), secret: Seed | None = None

@@ -7,7 +7,7 @@ here. Which keys count as hot affects the balance alone, never the result.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -32,6 +32,9 @@ _PIECES_PER_PARTITION = 4
 # A partition is lopsided if it holds more than this many times one core's share of all rows.
 _LOPSIDED = 2
 
+# The joins that never return a row of the lookup on its own, and so may copy those rows.
+_ONE_SIDED_JOINS = ("left", "inner", "left_semi", "left_anti")
+
 
 class Spread(NamedTuple):
     """How many rows a table has, and how many of them its fullest partition holds."""
@@ -91,28 +94,46 @@ def balanced_join(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    hot: HotKeys | None = None,
+    find_hot: Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to ``lookup``, which has few rows per key.
 
     Null matches null; filter ``lookup`` where it should match nothing. Both sides must have the
-    same key types. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. If ``rows``
-    is costly to evaluate, pass its ``hot`` keys, and ``even_out`` its source yourself.
+    same key types. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    A lookup that passes Spark's size check is broadcast. Any other takes a ``salted_join``.
     """
-    if how not in ("left", "inner", "left_semi", "left_anti"):
+    if how in _ONE_SIDED_JOINS and _is_small(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup, on, how, find_hot)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    find_hot: Callable[[], HotKeys] | None = None,
+) -> DataFrame:
+    """Join through a shuffle in which the rows of a hot key go to many tasks.
+
+    Finding the hot keys evaluates ``rows``. If that is costly, give a cheaper way to ``find_hot``
+    keys, and ``even_out`` the source of the rows yourself.
+    """
+    if how not in _ONE_SIDED_JOINS:
         raise ValueError(f"a {how} join cannot be salted")
-    if hot is None:
-        hot = hot_keys(rows, on)
-        rows = even_out(rows) if hot else rows
+    hot = find_hot() if find_hot else hot_keys(rows, on)
     if not hot:
         return null_safe_join(rows, lookup, on, how)
     salt = unused_name("salt", rows.columns + lookup.columns)
-    rows, lookup = _salted(rows, lookup, on, hot, salt)
+    rows, lookup = _salted(rows if find_hot else even_out(rows), lookup, on, hot, salt)
     return null_safe_join(rows, lookup, [*on, salt], how).drop(salt)
 
 
 def balanced_inner_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join two tables either of which may have hot keys. Null matches null."""
+    if _is_small(right):
+        return null_safe_join(left, F.broadcast(right), on, "inner")
     salt = unused_name("right_salt", left.columns + right.columns)
     right, left = _salted(even_out(right), left, on, hot_keys(right, on), salt)
     return balanced_join(left, right, [*on, salt], "inner").drop(salt)
@@ -133,6 +154,12 @@ def null_safe_join(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _is_small(df: DataFrame) -> bool:
+    """Compare Spark's estimate of a table's size, taken from its files, with Spark's own limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*[column(name) for name in on])
 

@@ -9,15 +9,8 @@ from pyspark.sql import functions as F
 from cloakroom.functions.draws import Seed
 from cloakroom.functions.names import ROW_ID, column, helper_names, quoted, unused_name
 from cloakroom.functions.values import to_text
-from cloakroom.operators.cells import USES
 from cloakroom.operators.dictionaries import CODE, VALUE, Dictionary, build_dictionaries
-from cloakroom.operators.joins import (
-    balanced_join,
-    even_out,
-    hot_keys_of_counts,
-    null_safe_join,
-    union_all,
-)
+from cloakroom.operators.joins import even_out, null_safe_join, salted_join, union_all
 from cloakroom.operators.numbering import stage_with_address
 from cloakroom.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 
@@ -149,7 +142,4 @@ def _join_code(
     if dictionary.size_bytes / SHUFFLE_PARTITIONS.get(spark) <= BROADCAST_BYTES.get(spark):
         # Each task's share fits in memory, so neither side has to be sorted.
         entries = entries.hint("shuffle_hash")
-    hot = {}
-    if dictionary.has_hot_value:
-        hot = hot_keys_of_counts(dictionary.entries, dictionary.keys, F.col(USES))
-    return balanced_join(keyed, entries, on, hot=hot).drop(value)
+    return salted_join(keyed, entries, on, find_hot=dictionary.hot_keys).drop(value)

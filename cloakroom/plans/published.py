@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 _RELEASE_ID = "cloakroom.release_id"
 _ISSUED = "cloakroom.issued"
+_TARGET = "cloakroom.target"
 
 
 @dataclass(frozen=True)
@@ -84,22 +85,36 @@ class PublishedRelease:
         """Replace both tables by contents that are derived from the tables themselves.
 
         No input could rebuild them after a failed write, so the new contents are copied aside
-        first, and the copy is kept unless both writes succeed.
+        first. Unless both writes succeed, the copy is kept for ``finish_rewrite``.
         """
         copy = ScratchFolder(self.spark, "rewrite", keep_at_exit=True)
+        note = {_TARGET: self.output_name, _ISSUED: json.dumps(asdict(issued))}
         try:
-            output = copy.stage(release.output, "output")
             mapping = copy.stage(release.mapping, "mapping")
+            output = copy.stage(release.output.withMetadata(ROW_ID, note), "output")
         except BaseException:
             copy.remove()
             raise
+        logger.info("rewriting %s from %s", self.output_name, copy.path)
         try:
-            self.write(Release(output, mapping), issued)
+            self._write_copy(Release(output, mapping))
         except BaseException as error:
             error.add_note(f"the new output and mapping are kept in {copy.path}")
             raise
         copy.remove()
 
+    def finish_rewrite(self, folder: str) -> None:
+        """Write both tables from the copy that a stopped ``rewrite`` kept. The copy stays."""
+        copies = (self.spark.read.parquet(f"{folder}/{name}") for name in Release._fields)
+        self._write_copy(Release(*copies))
+
+    def _write_copy(self, copy: Release) -> None:
+        note = copy.output.schema[ROW_ID].metadata
+        if note.get(_TARGET) != self.output_name:
+            raise ValueError(f"the copy is of {note.get(_TARGET)}, not of {self.output_name}")
+        issued = Issued(**json.loads(note[_ISSUED]))
+        self.write(copy._replace(output=copy.output.withMetadata(ROW_ID, {})), issued)
+
     def issued(self, masked: Sequence[str]) -> Issued:
         """Return what was given out so far, deleted rows included, so that none of it is reused."""
         recorded = tables.table_properties(self.spark, self.output_name).get(_ISSUED)

@@ -12,6 +12,7 @@ from cloakroom.sources.tables import literal_table
 from cloakroom.staging import stage
 
 TOKEN = "[A-Za-z0-9]+"
+BETWEEN_TOKENS = "[^A-Za-z0-9]+"
 
 
 def guess_from_unshifted_date(

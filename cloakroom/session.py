@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A job is many short queries, which would push each other's generated code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every Column operation slows down planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The web page shows query plans, and a plan holds the secret seed of the date shift.

@@ -19,6 +19,9 @@ from cloakroom.sources.csv_lines import parse_lines
 from cloakroom.staging import stage
 from cloakroom.tasks import task_function
 
+# How many consecutive lines of a file one task joins. Line numbers are unique, so this is a bound.
+_BLOCK_LINES = 1_000
+
 
 class Intake(NamedTuple):
     """The typed rows of some exports, and the non-empty lines that were set aside."""
@@ -93,10 +96,18 @@ def write_files(lines: DataFrame, folder: str) -> None:
     """Unpack ``file_name``, ``line_no`` and ``line_text`` into UTF-8 files of exactly those names.
 
     Spark's writers choose their own file names, so each task streams its share of the files itself.
-    A file that is already there is never replaced: it must have the same content.
+    Lines are first sorted and joined in blocks, all over the cluster, which leaves the one writer
+    of even a huge file only bytes to copy. A file that is already there is never replaced: it must
+    have the same content.
     """
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    written = ordered.mapInArrow(task_function(_write_partition, folder), "file_name string")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    blocks = (
+        lines.groupBy("file_name", F.floor(F.col("line_no") / _BLOCK_LINES).alias("block"))
+        .agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).cast("binary").alias("content"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "block")
+    )
+    written = blocks.mapInArrow(task_function(_write_partition, folder), "file_name string")
     written.write.format("noop").mode("append").save()
 
 
@@ -105,20 +116,18 @@ def _write_partition(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator
     location = re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", folder))
     file_system, root = pyarrow.fs.FileSystem.from_uri(location)
     file_system.create_dir(root)
-    lines = (
-        line
-        for batch in batches
-        for line in zip(batch["file_name"].to_pylist(), batch["line_text"].to_pylist(), strict=True)
-    )
-    for name, own_lines in groupby(lines, key=itemgetter(0)):
+    blocks = (block for batch in batches for block in batch.to_pylist())
+    names = []
+    for name, own_blocks in groupby(blocks, key=itemgetter("file_name")):
         if not re.fullmatch(r"[^._/\\:][^/\\:]*", name):
             raise ValueError(f"{name!r} is not the name of a plain, visible file")
         hidden = f"{root}/.{uuid.uuid4().hex}"
-        with file_system.open_output_stream(hidden, buffer_size=1 << 20) as stream:
-            for _, text in own_lines:
-                stream.write(f"{text}\n".encode())
+        with file_system.open_output_stream(hidden) as stream:
+            for block in own_blocks:
+                stream.write(block["content"])
         _reveal(file_system, hidden, f"{root}/{name}")
-        yield pa.record_batch({"file_name": [name]})
+        names.append(name)
+    yield pa.record_batch({"file_name": pa.array(names, pa.string())})
 
 
 def _reveal(file_system: pyarrow.fs.FileSystem, hidden: str, path: str) -> None:

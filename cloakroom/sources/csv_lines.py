@@ -4,6 +4,8 @@ Lines come as ``file_name``, ``line_no`` and ``line_text``. Each file has its ow
 are assigned by header name: going by position would de-identify the wrong column.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, file: str = "file_name")
     headers = stage(
         find_headers(lines, file).withColumn("places", F.when(is_sound, places)).drop("header")
     )
-    hot = hot_keys_of_counts(headers, [file], F.col("line_count"))
+    find_hot = partial(hot_keys_of_counts, headers, [file], F.col("line_count"))
 
     fields = F.col("fields")
     in_order = F.array(*[F.get(fields, F.get("places", index)) for index in range(len(schema))])
@@ -56,7 +58,7 @@ def parse_lines(lines: DataFrame, schema: T.StructType, file: str = "file_name")
     for text, name in zip(texts, schema.names, strict=True):
         is_good &= (text == "") | F.col("values").getField(name).isNotNull()
     return (
-        balanced_join(lines, headers.drop("line_count"), [file], hot=hot)
+        balanced_join(lines, headers.drop("line_count"), [file], find_hot=find_hot)
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("texts", F.when(is_whole, in_order))
         .withColumn("values", F.struct(*values))

@@ -5,17 +5,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cloakroom.sources.tables import read_table, sql_text, write_table
-from cloakroom.staging import ScratchFolder
+from cloakroom.staging import ScratchFolder, at_end_of_scope
 
 
 class Sandbox:
-    """A new database in the shared folder. Its files are removed when the application ends."""
+    """A new database in the shared folder, which is dropped when its ``staging_scope`` ends.
+
+    Outside any scope, its files go when the application ends, but a lasting catalog keeps its name.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.database = f"cloakroom_{uuid.uuid4().hex}"
         self._folder = ScratchFolder(spark, "sandbox")
         spark.sql(f"CREATE DATABASE {self.database} LOCATION {sql_text(self.folder('tables'))}")
+        at_end_of_scope(self._drop)
 
     def name(self, table: str) -> str:
         """Return the full name of one of the sandbox's tables."""
@@ -37,3 +41,8 @@ class Sandbox:
 
     def read(self, table: str) -> DataFrame:
         return read_table(self.spark, self.name(table))
+
+    def _drop(self) -> None:
+        """Remove the database and its folder. Attached files lie elsewhere and stay."""
+        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
+        self._folder.remove()

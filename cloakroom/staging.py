@@ -8,8 +8,8 @@ enclosing ``staging_scope`` ends or, outside any scope, when the application doe
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,7 +61,7 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("staging_scope", default=None)
+_scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
 @contextmanager
@@ -70,20 +70,20 @@ def staging_scope() -> Iterator[None]:
 
     DataFrames built in the block must be written or collected before it ends.
     """
-    folders: list[ScratchFolder] = []
-    token = _scope.set(folders)
-    try:
+    with ExitStack() as clean_ups:
+        clean_ups.callback(_scope.reset, _scope.set(clean_ups))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()
+
+
+def at_end_of_scope(clean_up: Callable[[], None]) -> None:
+    """Call ``clean_up`` when the innermost ``staging_scope`` ends, if there is one."""
+    if (clean_ups := _scope.get()) is not None:
+        clean_ups.callback(clean_up)
 
 
 def _scoped_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark)
-    if (folders := _scope.get()) is not None:
-        folders.append(folder)
+    at_end_of_scope(folder.remove)
     return folder
 
 

@@ -6,6 +6,7 @@ batch and earlier ones. A new checkpoint would count from 0 again and overwrite
 so a table accepts batches only from the checkpoint that wrote to it first.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -35,6 +36,9 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A query copies the settings of its session as it starts, so threads take turns at starting one.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -125,6 +129,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """
     cores = str(spark.sparkContext.defaultParallelism)
     with (
+        _starting,
         _setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)),
         _setting(spark, _LISTING_TASKS, spark.conf.get(_LISTING_TASKS, cores)),
     ):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.operators.joins import balanced_join, hot_keys, null_safe_join
+from cloakroom.operators.joins import balanced_join, null_safe_join
 from cloakroom.sources.tables import read_table
 from cloakroom.staging import stage
 from cloakroom.streaming.batches import (
@@ -61,12 +61,11 @@ class ClassGate:
         )
         opening = stage(null_safe_join(full.select(telling), was_open, telling, "left_anti"))
         is_open = was_open.unionByName(opening)
-        hot = hot_keys(arrivals.unionByName(held), telling)
-        passing = balanced_join(arrivals, is_open, telling, "left_semi", hot)
-        freed = balanced_join(held, opening, telling, "left_semi", hot)
+        passing = balanced_join(arrivals, is_open, telling, "left_semi")
+        freed = balanced_join(held, opening, telling, "left_semi")
 
         put_batch(passing.unionByName(freed).drop(self.person), self.output, batch_id)
-        put_batch(balanced_join(arrivals, is_open, telling, "left_anti", hot), self.held, batch_id)
+        put_batch(balanced_join(arrivals, is_open, telling, "left_anti"), self.held, batch_id)
         put_batch(opening, self.opened, batch_id)
 
 

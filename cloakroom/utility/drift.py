@@ -1,6 +1,7 @@
 """Run common analyses on the original and on the released values, side by side."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ def return_drift(
         # Some following stay differs from this one unless both the least and the greatest equal it.
         is_other = (F.col("next.least") != F.col(stay)) | (F.col("next.greatest") != F.col(stay))
         on = [person, f"{side}_end"]
-        joined = balanced_join(flagged, following, on, hot=hot_keys(complete, on))
+        joined = balanced_join(flagged, following, on, find_hot=partial(hot_keys, complete, on))
         flagged = joined.withColumn(side, is_other).drop("next")
     return flagged.groupBy(group).agg(
         F.count("*").alias("row_count"),
@@ -144,10 +145,10 @@ def return_drift(
 def _lower_medians(amounts: DataFrame, sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = amounts.groupBy(*groups, "value").count()
     ranked = add_running_totals(counts, ["value"], {"rows_up_to": F.col("count")}, within=groups)
-    hot = hot_keys_of_counts(sizes, groups, F.col("row_count"))
+    find_hot = partial(hot_keys_of_counts, sizes, groups, F.col("row_count"))
     up_to, total = F.col("rows_up_to"), F.col("row_count")
     return (
-        balanced_join(ranked, sizes, groups, hot=hot)
+        balanced_join(ranked, sizes, groups, find_hot=find_hot)
         .where((2 * up_to >= total) & (2 * (up_to - F.col("count")) < total))
         .select(*groups, "value")
     )

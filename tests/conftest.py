@@ -21,6 +21,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The queries are too short for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone with clock changes, so that no result can pass by leaning on UTC.
@@ -55,16 +58,9 @@ def data_root():
 
 
 @pytest.fixture(scope="session", params=TABLE_SETS)
-def table_set(request, data_root, tmp_path_factory):
+def tables(request, data_root, tmp_path_factory):
     if request.param not in BUILT_SETS:
         return Tables(data_root / request.param)
     folder = tmp_path_factory.mktemp(request.param)
     BUILT_SETS[request.param](Tables(data_root / "sf0.001"), folder)
     return Tables(folder)
-
-
-@pytest.fixture
-def tables(spark, table_set):
-    """The tables of a job test. Set TEST_SMALL_LIMITS to try the large-scale plans on them."""
-    with settings(spark, SMALL_LIMITS if os.environ.get("TEST_SMALL_LIMITS") else {}):
-        yield table_set

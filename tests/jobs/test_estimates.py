@@ -3,12 +3,13 @@
 from bisect import bisect_left, bisect_right
 
 from cloakroom.jobs import risk, risk_sql
-from tests.support import rows_of
+from tests.support import rows_of, runs
 
 
-def test_code_counts_are_within_five_percent(spark, tables):
+@runs(risk.estimate_code_counts)
+def test_code_counts_are_within_five_percent(tables, result):
     exact = {row[:3]: row[3:] for row in tables.rows(risk_sql.EXACT_CODE_COUNTS)}
-    estimates = rows_of(risk.estimate_code_counts(spark, tables.path))
+    estimates = rows_of(result)
     assert len(estimates) == len(exact)
     for *scope, row_count, estimate in estimates:
         true_rows, codes = exact[tuple(scope)]
@@ -16,8 +17,9 @@ def test_code_counts_are_within_five_percent(spark, tables):
         assert abs(estimate - codes) <= max(2, 0.05 * codes)
 
 
-def test_bucket_edges_are_values_near_their_percentiles(spark, tables):
-    edges = risk.approximate_bucket_edges(spark, tables.path).orderBy("pct").collect()
+@runs(risk.approximate_bucket_edges)
+def test_bucket_edges_are_values_near_their_percentiles(tables, result):
+    edges = result.orderBy("pct").collect()
     sources = {"age": "encounters", "cost_encounter": "encounters", "result_value": "lab_results"}
     for name, table in sources.items():
         found = tables.rows(f"SELECT {name} FROM {table} WHERE isfinite({name}::DOUBLE)")
@@ -36,8 +38,9 @@ def test_bucket_edges_are_values_near_their_percentiles(spark, tables):
             assert up_to >= (row.pct / 100 - 0.002) * len(values) - 1
 
 
-def test_frequent_identifiers_miss_no_frequent_value_and_report_no_rare_one(spark, tables):
-    reported = {row[:3]: row[3] for row in rows_of(risk.frequent_identifiers(spark, tables.path))}
+@runs(risk.frequent_identifiers)
+def test_frequent_identifiers_miss_no_frequent_value_and_report_no_rare_one(tables, result):
+    reported = {row[:3]: row[3] for row in rows_of(result)}
     exact = {row[:3]: row[3:] for row in tables.rows(risk_sql.IDENTIFIER_COUNTS)}
     assert {key for key, (rows, total) in exact.items() if rows >= 0.005 * total} <= set(reported)
     for key, estimate in reported.items():

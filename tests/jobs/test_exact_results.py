@@ -1,7 +1,5 @@
 """Jobs whose every value is fixed, against their statement in SQL."""
 
-import pytest
-
 from cloakroom.jobs import (
     anonymity,
     anonymity_sql,
@@ -24,7 +22,7 @@ from cloakroom.jobs import (
     utility,
     utility_sql,
 )
-from tests.support import assert_same_table
+from tests.support import assert_same_table, runs
 
 STATEMENTS = {
     transfers.read_patients_by_name: transfers_sql.ALL_PATIENTS,
@@ -56,6 +54,7 @@ STATEMENTS = {
     intake.check_csv_files: intake_sql.FILE_CHECKS,
     intake.infer_csv_schema: intake_sql.INFERRED_TYPES,
     intake.load_encounter_csv: intake_sql.GOOD_LINES,
+    custody.reconcile_lab_release: custody_sql.PASSED_LAB_CHECKS,
     custody.restore_from_mapping: custody_sql.RESTORED_ENCOUNTERS,
     custody.compact_code_dictionary: custody_sql.CODE_DICTIONARY,
     custody.recall_flagged_patients: custody_sql.RECALLED_PATIENTS,
@@ -66,6 +65,8 @@ STATEMENTS = {
     anonymity.publish_small_cell_counts: anonymity_sql.PATIENT_COUNTS_WITH_SUBTOTALS,
     anonymity.search_bucket_widths: anonymity_sql.WIDTH_SEARCH_STEPS,
     anonymity.widen_buckets_per_row: anonymity_sql.WIDENED_ROWS,
+    anonymity.cap_rare_extremes: anonymity_sql.CAPPED_STAYS,
+    anonymity.redact_lab_remarks: anonymity_sql.REDACTED_REMARKS,
     risk.profile_input_columns: risk_sql.COLUMN_PROFILES,
     risk.class_size_distribution: risk_sql.CLASS_SIZES,
     risk.class_diversity: risk_sql.DIAGNOSIS_DIVERSITY,
@@ -90,7 +91,7 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_equals_its_sql(spark, tables, job):
+@runs(*STATEMENTS)
+def test_job_equals_its_sql(tables, result, job):
     expected = tables.arrow(STATEMENTS[job])
-    assert_same_table(job(spark, tables.path), expected)
+    assert_same_table(result, expected)

@@ -3,29 +3,28 @@
 from cloakroom.jobs import anonymity, anonymity_sql
 from cloakroom.jobs.hospital_sql import AGE
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, runs
 
 
-def test_suppress_until_stable(spark, tables):
+@runs(anonymity.suppress_until_stable)
+def test_suppress_until_stable(tables, result):
     rows = tables.rows(f"SELECT facility, drg, {AGE} FROM encounters")
-    assert_same_rows(
-        anonymity.suppress_until_stable(spark, tables.path), brute_force.stable_classes(rows, k=5)
-    )
+    assert_same_rows(result, brute_force.stable_classes(rows, k=5))
 
 
-def test_split_into_ranges(spark, tables):
+@runs(anonymity.split_into_ranges)
+def test_split_into_ranges(tables, result):
     rows = tables.rows("""
         SELECT facility, age, admission_date, cost_encounter FROM encounters
         WHERE age IS NOT NULL AND admission_date IS NOT NULL AND isfinite(cost_encounter)
     """)
-    assert_same_rows(
-        anonymity.split_into_ranges(spark, tables.path), brute_force.median_ranges(rows, k=5)
-    )
+    assert_same_rows(result, brute_force.median_ranges(rows, k=5))
 
 
-def test_protect_table_margins(spark, tables):
+@runs(anonymity.protect_table_margins)
+def test_protect_table_margins(tables, result):
     counts = {row[:4]: row[4] for row in tables.rows(anonymity_sql.UNPROTECTED_STAY_COUNTS)}
-    published = rows_of(anonymity.protect_table_margins(spark, tables.path))
+    published = rows_of(result)
     hidden = {row[:4] for row in published if row[5]}
     small = {cell for cell, count in counts.items() if count < 5}
 

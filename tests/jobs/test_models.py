@@ -9,7 +9,7 @@ import pytest
 from cloakroom.jobs import models, models_sql
 from cloakroom.jobs.hospital import load
 from cloakroom.plans.config import CONFIG_SCHEMA, JobConfig, resolve_configs
-from tests.support import assert_same_rows, rows_of, table
+from tests.support import assert_same_rows, rows_of, runs, table
 
 
 @pytest.fixture(autouse=True)
@@ -18,8 +18,9 @@ def needs_rows(tables):
         pytest.skip("accuracy cannot be measured without rows")
 
 
-def test_race_is_learned_about_as_well_as_from_the_facility(spark, tables):
-    predicted = rows_of(models.infer_removed_column(spark, tables.path))
+@runs(models.infer_removed_column)
+def test_race_is_learned_about_as_well_as_from_the_facility(tables, result):
+    predicted = rows_of(result)
     guessed = tables.rows(models_sql.RACES_WITH_FACILITY_GUESS)
     assert_same_rows([row[:5] for row in predicted], [row[:5] for row in guessed])
 
@@ -33,8 +34,9 @@ def test_race_is_learned_about_as_well_as_from_the_facility(spark, tables):
     )
 
 
-def test_both_cost_models_beat_the_mean_of_the_diagnosis(spark, tables):
-    predicted = rows_of(models.cost_model_on_release(spark, tables.path))
+@runs(models.cost_model_on_release)
+def test_both_cost_models_beat_the_mean_of_the_diagnosis(tables, result):
+    predicted = rows_of(result)
     guessed = tables.rows(models_sql.COSTS_WITH_DIAGNOSIS_GUESS)
     assert_same_rows([row[:4] for row in predicted], [row[:4] for row in guessed])
 
@@ -46,8 +48,9 @@ def test_both_cost_models_beat_the_mean_of_the_diagnosis(spark, tables):
         assert error <= baseline
 
 
-def test_learned_linkage_is_no_worse_than_picking_the_nearest_age(spark, tables):
-    predicted = rows_of(models.learned_record_linkage(spark, tables.path))
+@runs(models.learned_record_linkage)
+def test_learned_linkage_is_no_worse_than_picking_the_nearest_age(tables, result):
+    predicted = rows_of(result)
     records = {row[0]: row[1:] for row in tables.rows(models_sql.RECORDS_WITH_NEAREST_AGE_GUESS)}
     assert sorted(row[0] for row in predicted) == sorted(records)
     for record_id, predicted_code, true_code in predicted:
@@ -60,8 +63,9 @@ def test_learned_linkage_is_no_worse_than_picking_the_nearest_age(spark, tables)
     assert right >= baseline - 2
 
 
-def test_drafted_config_is_sound_and_matches_the_suggestions(spark, tables):
-    suggestions = sorted(models.suggest_column_rules(spark, tables.path).collect())
+@runs(models.suggest_column_rules)
+def test_drafted_config_is_sound_and_matches_the_suggestions(spark, tables, result):
+    suggestions = sorted(result.collect())
     forms = load(spark, tables.path, "intake_forms")
     assert [row.column_name for row in suggestions] == forms.columns
 

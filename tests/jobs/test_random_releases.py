@@ -21,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     assert_same_table,
     assert_shifted,
+    runs,
 )
 
 STAY = ["admission_date", "discharge_date"]
@@ -52,17 +53,17 @@ RELEASES = {
 }
 
 
-@pytest.mark.parametrize("job", RELEASES, ids=lambda job: job.__name__)
-def test_release_differs_from_its_sql_only_by_ids_and_offsets(spark, tables, job):
+@runs(*RELEASES)
+def test_release_differs_from_its_sql_only_by_ids_and_offsets(tables, result, job):
     sql, shifted, reach = RELEASES[job]
-    assert_release(job(spark, tables.path), tables.arrow(sql), shifted, reach)
+    assert_release(result, tables.arrow(sql), shifted, reach)
 
 
-def test_mapping_has_both_cells_of_every_input_row(spark, tables):
-    mapping = releases.publish_mapping_table(spark, tables.path)
-    assert_same_table(mapping.drop("row_id"), tables.arrow(releases_sql.ENCOUNTER_MAPPING_CELLS))
+@runs(releases.publish_mapping_table)
+def test_mapping_has_both_cells_of_every_input_row(tables, result):
+    assert_same_table(result.drop("row_id"), tables.arrow(releases_sql.ENCOUNTER_MAPPING_CELLS))
 
-    cells = {(row.row_id, row.column_name): row.original_value for row in mapping.collect()}
+    cells = {(row.row_id, row.column_name): row.original_value for row in result.collect()}
     ids = range(1, tables.count("encounters") + 1)
     assert_same_rows(
         [(cells[row_id, "patient_id"], cells[row_id, "encounter_id"]) for row_id in ids],
@@ -70,16 +71,16 @@ def test_mapping_has_both_cells_of_every_input_row(spark, tables):
     )
 
 
-def test_each_facility_has_its_own_ids_codes_and_folder(spark, tables):
-    outputs = releases.release_per_facility(spark, tables.path)
+@runs(releases.release_per_facility)
+def test_each_facility_has_its_own_ids_codes_and_folder(tables, result):
     expected = tables.arrow(releases_sql.UNSHIFTED_ENCOUNTERS_PER_FACILITY)
-    actual = outputs.toArrow()
+    actual = result.toArrow()
     assert_shifted(actual.drop_columns("row_id"), expected, STAY, 15)
 
     ids = actual.group_by("facility").aggregate([("row_id", "list")])["row_id_list"].to_pylist()
     for own_ids in ids:
         assert_numbered(own_ids)
-    assert len({path.rpartition("/")[0] for path in outputs.inputFiles()}) == len(ids)
+    assert len({path.rpartition("/")[0] for path in result.inputFiles()}) == len(ids)
 
 
 @pytest.mark.parametrize(
@@ -91,22 +92,22 @@ def test_each_facility_has_its_own_ids_codes_and_folder(spark, tables):
     ],
     ids=["erase_withdrawn_patients", "upsert_release", "stream_upsert_release"],
 )
-def test_maintained_release_has_the_right_rows_and_unique_ids(spark, tables, job, sql, unique):
-    result = job(spark, tables.path)
+def test_maintained_release_has_the_right_rows_and_unique_ids(tables, result, job, sql, unique):
     assert_same_table(result.drop(unique), tables.arrow(sql))
     numbers = result.toArrow()[unique].to_pylist()
     assert len(set(numbers)) == len(numbers)
     assert all(number > 0 for number in numbers)
 
 
-def test_streamed_patients_get_gap_free_codes(spark, tables):
-    result = feeds.stream_assign_stable_codes(spark, tables.path)
+@runs(feeds.stream_assign_stable_codes)
+def test_streamed_patients_get_gap_free_codes(tables, result):
     assert_same_table(result.drop("patient_code"), tables.arrow(feeds_sql.RESULTS_PER_PATIENT))
     assert_numbered([row.patient_code for row in result.collect()])
 
 
-def test_drawn_offsets_cover_the_range_evenly(spark, tables):
-    tally = rules.draw_day_offsets(spark, tables.path).orderBy("offset_days").collect()
+@runs(rules.draw_day_offsets)
+def test_drawn_offsets_cover_the_range_evenly(tables, result):
+    tally = result.orderBy("offset_days").collect()
     total = tables.count("encounters")
     assert [row.offset_days for row in tally] == list(range(-15, 16))
     assert sum(row.row_count for row in tally) == total

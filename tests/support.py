@@ -48,6 +48,11 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def runs(*jobs):
+    """Mark a test to be given the ``result`` of each of these jobs."""
+    return pytest.mark.parametrize("job", jobs, ids=lambda job: job.__name__)
+
+
 def failing_once(module, name, call=1, after=False):
     """Make one call of a function fail, before or after doing its work, as if the job had died."""
     real, calls = getattr(module, name), count(1)

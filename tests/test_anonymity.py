@@ -6,12 +6,23 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
+from cloakroom.anonymity.extremes import cap_extremes
+from cloakroom.anonymity.free_text import redact_identifiers
 from cloakroom.anonymity.margins import protected_table
 from cloakroom.anonymity.ranges import split_at_medians
 from cloakroom.anonymity.suppression import find_stable_classes
 from cloakroom.risk.classes import closeness
 from tests import brute_force
-from tests.support import FEW_EXAMPLES, assert_same_rows, rows_of, table
+from tests.support import (
+    FEW_EXAMPLES,
+    INF,
+    NAN,
+    assert_same_rows,
+    one_column,
+    rows_of,
+    table,
+    values_of,
+)
 
 COUNTS = st.sampled_from([0, 0, 1, 1, 2, 4, 5, 9, 30])
 GRIDS = st.lists(st.lists(COUNTS, min_size=4, max_size=4), min_size=1, max_size=6)
@@ -73,3 +84,36 @@ def test_closeness_of_worked_examples(spark, values, distances):
     df = table(spark, "class string, v int", [(name, v) for name in values for v in values[name]])
     found = closeness(df, ["class"], "v").orderBy("class").collect()
     assert [row.distance for row in found] == pytest.approx(distances)
+
+
+def test_extremes_are_capped_by_people_not_rows(spark):
+    one_rich_person = [(1, 900.0), (1, 901.0), (1, 902.0)]
+    odd_rows = [(None, -50.0), (None, 5000.0), (5, INF), (5, -INF), (6, NAN), (6, None)]
+    rows = [*one_rich_person, (2, 10.0), (3, 20.0), (4, 30.0), *odd_rows]
+    capped = cap_extremes(table(spark, "person int, v double", rows), ["v"], "person", k=2)
+    expected = [*[(1, 30.0)] * 3, (2, 20.0), (3, 20.0), (4, 30.0)]
+    expected += [(None, 20.0), (None, 30.0), (5, 30.0), (5, 20.0), (6, NAN), (6, None)]
+    assert_same_rows(capped, expected)
+
+
+@pytest.mark.parametrize("people", [0, 2, 4])
+def test_a_column_of_too_few_people_is_blanked_and_keeps_its_type(spark, people):
+    capped = cap_extremes(one_column(spark, "long", range(people)), ["v"], "n", k=3)
+    assert (capped.dtypes[1], values_of(capped)) == (("v", "bigint"), [None] * people)
+
+
+def test_only_whole_tokens_are_redacted_to_the_very_end_of_a_text(spark, any_limits):
+    # The ids and remarks are made up for the test.
+    padding = "lorem, " * 10_000
+    remarks = {
+        "see 77,ss1\tand Ss1.": "see [person],[stay]\tand [stay].",
+        "770 x77 é77ß1 SS": "770 x77 é[person]ß1 [stay]",
+        padding + "12": padding + "[person]",
+        "": "",
+        None: None,
+    }
+    ids = [(77, "SS1"), (12, "12"), (None, "ss"), (3, " x77"), (4, None)]
+    rows = [(n, *own, text) for n, (own, text) in enumerate(zip(ids, remarks, strict=True))]
+    df = table(spark, "n int, person int, stay string, v string", rows * 2)
+    redacted = redact_identifiers(df, "n", "v", ["person", "stay"])
+    assert_same_rows(redacted, [(*row[:3], remarks[row[3]]) for row in rows * 2])

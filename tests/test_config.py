@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cloakroom import DeidConfigError, DeidSpec, JobConfig, cli, deidentify_table, read_table
+from cloakroom.jobs.catalogue import all_jobs
+from cloakroom.jobs.rules import draw_claim_offsets
 from cloakroom.operators.joins import union_all
 from cloakroom.plans.batch import run_configs
 from cloakroom.plans.config import (
@@ -167,6 +169,7 @@ def test_command_line_checks_runs_and_audits(spark, sandbox, tmp_path, capsys):
         outputs.append(sorted(read_table(spark, sandbox.name("output")).collect()))
     assert outputs[0] == outputs[1]
     assert cli.main(["audit", config_table]) == cli.SUCCESS
+    assert cli.main(["reconcile", config_table]) == cli.SUCCESS
 
     append_table(sandbox.read("mapping").where("row_id = 1"), sandbox.name("mapping"))
     assert cli.main(["audit", config_table]) == cli.FINDINGS
@@ -181,3 +184,23 @@ def test_command_line_reports_a_batch_and_a_refusal(spark, sandbox, capsys):
     printed = capsys.readouterr()
     assert printed.out == "a written 5 rows\nb rejected INPUT_NOT_FOUND\n"
     assert printed.err.startswith("CONFIG_NAME")
+
+
+def test_command_line_runs_a_hospital_job_with_the_given_seed(spark, data_root, tmp_path):
+    folder, output = str(data_root / "sf0.001"), str(tmp_path / "offsets")
+    # A secret made up for the test.
+    (tmp_path / "seed").write_text("battery staple")
+    options = ["--seed-file", str(tmp_path / "seed"), "--output", output]
+    assert cli.main(["hospital", "draw_claim_offsets", folder, *options]) == cli.SUCCESS
+    expected = draw_claim_offsets(spark, folder, "battery staple")
+    assert_same_rows(spark.read.parquet(output), expected)
+
+
+def test_command_line_lists_every_job_and_refuses_an_empty_seed(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["hospital", "--help"])
+    assert set(all_jobs()) <= set(capsys.readouterr().out.split())
+    (tmp_path / "seed").write_text("\n")
+    with pytest.raises(SystemExit):
+        cli.main(["run", "admin.config", "--seed-file", str(tmp_path / "seed")])
+    assert "is empty" in capsys.readouterr().err

@@ -100,6 +100,13 @@ def test_lines_are_unpacked_in_order_under_their_own_names(spark, tmp_path):
     }
 
 
+def test_a_file_of_many_blocks_keeps_the_order_of_its_lines(spark, tmp_path, small_limits):
+    numbers = range(-1500, 9000, 3)
+    lines = table(spark, LINES, [("long.csv", n, str(n)) for n in reversed(numbers)])
+    write_files(lines.repartition(5), str(tmp_path))
+    assert (tmp_path / "long.csv").read_text() == "".join(f"{n}\n" for n in numbers)
+
+
 def test_unpacking_can_be_repeated_but_replaces_no_other_file(spark, tmp_path):
     for _ in range(2):
         write_files(table(spark, LINES, [("a.csv", 1, "x")]), str(tmp_path))

@@ -1,5 +1,6 @@
 """Auditing, extending and erasing from a published release, with stops in between."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from cloakroom.custody.codes import compact_mapping, crosswalk
 from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.increments import ChangeFeed, append_rows, merge_changes
 from cloakroom.custody.tracing import restore
+from cloakroom.plans.published import Issued
 from cloakroom.sources import tables
 from tests.support import assert_same_rows, failing_once, folders_of, rows_of, staged_folders, table
 
@@ -108,10 +110,13 @@ def test_erasure_from_separate_releases_spares_equal_row_ids_elsewhere(spark, sa
 def test_a_failed_rewrite_keeps_the_new_contents(spark, published):
     before = staged_folders(spark)
     with failing_once(tables, "write_output"), pytest.raises(OSError, match="are kept in"):
-        erase_people(published, people(spark, 20), SPEC.masked)
+        erase_people(published, people(spark, 20, 30), SPEC.masked)
     (kept,) = staged_folders(spark) - before
-    published.write(Release(*[spark.read.parquet(str(kept / name)) for name in Release._fields]))
-    assert_same_rows(restored(published), [(row[0], *row) for row in FIRST[2:]])
+    with pytest.raises(ValueError, match="the copy is of"):
+        replace(published, output_name="other.output").finish_rewrite(str(kept))
+    published.finish_rewrite(str(kept))
+    assert_same_rows(restored(published), [(row[0], *row) for row in FIRST[2:3]])
+    assert published.issued(SPEC.masked) == Issued(row_id=4, codes={"visit": 3, "person": 3})
 
 
 def test_merging_applies_only_current_changes_and_can_be_repeated(spark, published, any_limits):

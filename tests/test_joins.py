@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cloakroom import add_row_id
 from cloakroom.operators.components import find_roots
 from cloakroom.operators.joins import balanced_inner_join, balanced_join, hot_keys, null_safe_join
 from cloakroom.operators.nearby import summarize_nearby
-from tests.support import NAN, assert_same_rows, largest_share, one_column, table
+from tests.support import NAN, assert_same_rows, largest_share, one_column, plan_of, table
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -46,6 +47,15 @@ def test_inner_join_with_hot_keys_on_both_sides(spark, small_limits):
     assert_same_rows(balanced_inner_join(left, right, ["v"]), unsalted)
 
 
+def test_hot_keys_are_looked_for_only_if_rows_are_shuffled(spark):
+    find_hot = mock.Mock(return_value={})
+    joined = balanced_join(spark.range(10**9), spark.range(10), ["id"], find_hot=find_hot)
+    assert "BroadcastHashJoin" in plan_of(joined)
+    find_hot.assert_not_called()
+    balanced_join(spark.range(10**9), spark.range(10**8), ["id"], find_hot=find_hot)
+    find_hot.assert_called_once()
+
+
 def test_a_full_join_is_refused(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -55,7 +55,7 @@ def test_output_is_sorted_across_files_however_the_staged_files_are_split(
         "spark.sql.files.openCostInBytes": "1",
     }
     with settings(spark, layout):
-        numbered = add_row_id(spark.range(0, 20_000, 1, 3).where("id > 1500"))
+        numbered = add_row_id(spark.range(0, 20_000, 1, 3).where("id > 1500"), order_by)
         write_output(numbered, sandbox.name("output"))
     files = sorted(sandbox.read("output").inputFiles())
     written = [row for path in files for row in pq.read_table(local_path(path)).to_pylist()]

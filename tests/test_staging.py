@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from cloakroom.sources.sandbox import Sandbox
 from cloakroom.staging import (
     CHECKPOINT_DIR,
     RollingStage,
@@ -27,6 +28,19 @@ def test_staged_rows_lie_in_the_shared_folder_until_their_own_scope_ends(spark):
     assert staged_folders(spark) == before
 
 
+def test_a_sandbox_ends_with_its_scope_and_leaves_attached_files(spark, tmp_path):
+    files = str(tmp_path / "numbers")
+    spark.range(3).write.parquet(files)
+    with staging_scope():
+        sandbox = Sandbox(spark)
+        sandbox.attach("numbers", files)
+        sandbox.store("copy", sandbox.read("numbers"))
+        folder = local_path(sandbox.folder("tables")).parent
+    assert not spark.catalog.databaseExists(sandbox.database)
+    assert not folder.exists()
+    assert spark.read.parquet(files).count() == 3
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     before = staged_folders(spark)
     state, rows = RollingStage(), spark.range(5)
