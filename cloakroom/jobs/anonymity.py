@@ -24,7 +24,11 @@ TELLING = ("facility", "drg", "age")
 
 
 def suppress_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the stays; blank facility, diagnosis and age where under five patients share them."""
+    """Mask the stays; blank facility, diagnosis and age where under five patients share them.
+
+    Every stay is kept, so totals remain right, and ``suppressed`` marks the blanked ones. Patients
+    are counted rather than rows, as five stays of one person hide nobody.
+    """
     stays = bucket_columns(load(spark, data_dir, "encounters"), AGE_BUCKETS)
     blanked = blank_small_classes(
         stays.select(*IDENTIFIERS, *TELLING), TELLING, "patient_id", SMALLEST_CLASS
@@ -33,13 +37,21 @@ def suppress_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suppress_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which classes can stay if any two telling columns must leave at least five rows."""
+    """Say which classes can stay if any two telling columns must leave at least five rows.
+
+    A class is a facility, diagnosis and age bucket. Dropping one can expose others, so the test is
+    repeated until all that remain pass. Each class comes back with its rows and ``kept``.
+    """
     stays = bucket_columns(load(spark, data_dir, "encounters"), AGE_BUCKETS)
     return find_stable_classes(stays, TELLING, known=2, k=SMALLEST_CLASS)
 
 
 def publish_small_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count patients by district, diagnosis and age, with subtotals, hiding counts below five."""
+    """Count patients by district, diagnosis and age, with subtotals, hiding counts below five.
+
+    ``level_no`` says by how many of the three a row is grouped. A patient counts once in each
+    group, so a subtotal is not the sum of the rows under it.
+    """
     stays = bucket_columns(_stays_with_district(spark, data_dir), AGE_BUCKETS)
     dimensions = ["district", "drg", "age"]
     counts = count_people_with_subtotals(stays, dimensions, "patient_id", SMALLEST_CLASS)
@@ -47,7 +59,12 @@ def publish_small_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def protect_table_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stay rows by district and diagnosis, so that no total betrays a count below five."""
+    """Count stay rows by district and diagnosis, so that no total betrays a count below five.
+
+    Hiding only the small counts would not do, since each could be subtracted out of its totals. So
+    a few more cells are hidden with them. Totals are marked by ``all_districts`` and ``all_drgs``,
+    and a hidden cell has a null ``stay_count``.
+    """
     stays = _stays_with_district(spark, data_dir)
     table = protected_table(stays, rows="drg", columns="district", k=SMALLEST_CLASS)
     return table.withColumnsRenamed(
@@ -56,21 +73,33 @@ def protect_table_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_bucket_widths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen the age and cost buckets step by step until at most 5% of the rows stand out."""
+    """Widen the age and cost buckets step by step until at most 5% of the rows stand out.
+
+    A row stands out if fewer than five share its facility and both buckets. There is one row per
+    step, twelve doublings at most; the last holds the widths to put in the config.
+    """
     stays = load(spark, data_dir, "encounters")
     steps = search_widths(stays, ["facility"], BUCKETS, SMALLEST_CLASS, percent=5, max_steps=12)
     return steps.withColumnsRenamed({"age": "age_width", "cost_encounter": "cost_width"})
 
 
 def widen_buckets_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep narrow age and cost buckets for common stays, and widen them only for rare ones."""
+    """Keep narrow age and cost buckets for common stays, and widen them only for rare ones.
+
+    One width for all would blur every stay for the sake of a few. ``level_no`` says how often a
+    stay's widths were doubled; one that still stands out after five doublings loses both values.
+    """
     stays = load(spark, data_dir, "encounters").select("facility", "drg", *BUCKETS)
     widened = widen_per_row(stays, ["facility"], BUCKETS, SMALLEST_CLASS, levels=6)
     return widened.select("facility", "drg", "level_no", *BUCKETS)
 
 
 def split_into_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut each facility's stays into ranges of age, admission and cost that hold five or more."""
+    """Cut each facility's stays into ranges of age, admission and cost that hold five or more.
+
+    Groups are halved at medians, so ranges are narrow where stays are many and wide where they are
+    few. There is one row per final group, with its bounds and its number of stays.
+    """
     stays = (
         load(spark, data_dir, "encounters")
         .dropna(subset=["age", "admission_date"])
@@ -81,14 +110,22 @@ def split_into_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cap_rare_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull ages and costs that fewer than five patients reach back to ones that five do."""
+    """Pull ages and costs that fewer than five patients reach back to ones that five do.
+
+    The oldest patient and the largest bill stand out in any bucket, and are the ones that make the
+    news. Every stay is kept, with its facility and diagnosis.
+    """
     stays = load(spark, data_dir, "encounters")
     capped = cap_extremes(stays, list(BUCKETS), "patient_id", SMALLEST_CLASS)
     return capped.select("facility", "drg", *BUCKETS)
 
 
 def redact_lab_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the patient and stay ids that were pasted into lab remarks by labels."""
+    """Replace the patient and stay ids that were pasted into lab remarks by labels.
+
+    It closes the leak that ``identifiers_left_in_text`` finds, while the rest of each remark stays
+    readable. Every result is kept, with its id and test code.
+    """
     results = load(spark, data_dir, "lab_results")
     redacted = redact_identifiers(results, "result_id", "remarks", IDENTIFIERS)
     return redacted.select("result_id", "test_code", "remarks")

@@ -15,19 +15,31 @@ from cloakroom.sources.tables import canonical_name
 
 
 def validate_config_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in each config's default table names and name the first fault among its own values."""
+    """Fill in each config's default table names and name the first fault among its own values.
+
+    Submitters get feedback without access to any table: one row per config, with the names it would
+    write and an ``error_code``, which is OK for sound values.
+    """
     return review_values(load(spark, data_dir, "deid_configs"), "config_name")
 
 
 def validate_config_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each config against its input's schema, and list what it would publish unchanged."""
+    """Check each config against its input's schema, and list what it would publish unchanged.
+
+    There is one row per config, rule and column, with a ``verdict``. Read the rows with the rule
+    ``none`` most closely: a forgotten column is no error, and goes out as it is.
+    """
     schemas = {name: table.schema for name, table in load_raw_tables(spark, data_dir).items()}
     configs = load(spark, data_dir, "deid_configs")
     return review_columns(configs, "config_name", schemas).drop("input_name")
 
 
 def run_all_configs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every config, each into sandbox tables of its own, and report what it wrote."""
+    """Run every config, each into sandbox tables of its own, and report what it wrote.
+
+    A faulty config is ``rejected`` without holding up the others. For a ``written`` one, the rows
+    of both tables and the number of codes are counted from what was stored.
+    """
     sandbox = Sandbox(spark)
     inputs = {
         f"raw.{name}": sandbox.attach(name, table_path(data_dir, name)) for name in RAW_TABLES

@@ -32,20 +32,32 @@ RECALL_THRESHOLD = 3
 
 
 def reconcile_lab_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the lab results, then check the written tables against the input, rule by rule."""
+    """Publish the lab results, then check the written tables against the input, rule by rule.
+
+    It is the last gate before a hand-over: one row per column and check, all of which must have
+    ``passed``. It compares checksums, so it needs neither the seed nor a join.
+    """
     release = publish(spark, data_dir, "lab_results", LAB_RULES).read()
     return reconcile(load(spark, data_dir, "lab_results"), release, LAB_RULES)
 
 
 def restore_from_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays, then put the masked originals back from the two written tables alone."""
+    """Publish the stays, then put the masked originals back from the two written tables alone.
+
+    Both ids and the admission date come back exactly and in their own types. What was removed or
+    bucketed is not in the mapping, and stays as released.
+    """
     spec = DeidSpec(masked=(*IDENTIFIERS, "admission_date"), removed=("race",), bucketed=BUCKETS)
     release = publish(spark, data_dir, "encounters", spec).read()
     return restore(release, load(spark, data_dir, "encounters").schema, spec.masked).drop(ROW_ID)
 
 
 def compact_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shrink the written mapping of the stays to a table with one row per code; return that."""
+    """Shrink the written mapping of the stays to a table with one row per code; return that.
+
+    To look up a code, the custodian has no need of row ids. Each entry keeps its original and the
+    number of cells that hold it.
+    """
     mapping = publish_mapping(load(spark, data_dir, "encounters"), [*IDENTIFIERS, "facility"])
     sandbox = Sandbox(spark)
     sandbox.store("dictionary", compact_mapping(mapping))
@@ -53,7 +65,11 @@ def compact_code_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recall_flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the contact details of just the patients whose released lab results are worrying."""
+    """Find the contact details of just the patients whose released lab results are worrying.
+
+    Researchers flag the codes that have three or more abnormal results, seeing only the release.
+    The custodian then traces those codes, and no others, through the mapping to the register.
+    """
     release = publish(spark, data_dir, "lab_results", DeidSpec(masked=("patient_id",))).read()
     flagged = (
         release.output.where("is_abnormal")
@@ -67,7 +83,11 @@ def recall_flagged_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bridge_codes_between_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give recipients the matching stay codes of three separately published tables."""
+    """Give recipients the matching stay codes of three separately published tables.
+
+    Each release numbers its own values, so stays, lab results and claims do not join as they are.
+    The bridge has one row per stay that at least two of them know, and shows no original.
+    """
     tables = {"encounter_code": "encounters", "lab_code": "lab_results", "claim_code": "claims"}
     mappings = {
         code: publish_mapping(load(spark, data_dir, table), ["encounter_id"])
@@ -77,7 +97,11 @@ def bridge_codes_between_tables(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def answer_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each patient who asked under which codes their stays were published."""
+    """Tell each patient who asked under which codes their stays were published.
+
+    The answers come from the written tables, so they say what was really shared: one row per
+    request and stay code. A request that matches nothing is answered too, with 0 rows.
+    """
     release = publish(spark, data_dir, "encounters", MASKS_ONLY).read()
     requests = load(spark, data_dir, "patient_requests").where(F.col("request_kind") == "access")
     answers = find_released_rows(
@@ -92,7 +116,11 @@ def answer_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def erase_withdrawn_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays, then erase the patients who withdrew; return the remaining output."""
+    """Publish the stays, then erase the patients who withdrew; return the remaining output.
+
+    A later consent cancels a withdrawal. The rows are found through the mapping and leave both
+    tables. Everyone else keeps their row ids and codes, so recipients' work stays valid.
+    """
     published = publish(spark, data_dir, "encounters", UNSHIFTED_RULES)
     withdrawn = withdrawn_people(load(spark, data_dir, "patient_requests"), "patient_id")
     erase_people(published, withdrawn, UNSHIFTED_RULES.masked)
@@ -100,7 +128,11 @@ def erase_withdrawn_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_with_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays and add the feed month by month; return the ids and codes of the added."""
+    """Publish the stays and add the feed month by month; return the ids and codes of the added.
+
+    Publishing afresh would renumber everyone. Here a known value keeps its code, new values and
+    rows are numbered on from the highest so far, and a delivery that comes twice adds nothing.
+    """
     deliveries = (
         load(spark, data_dir, "encounter_updates")
         .where(~F.col("is_deleted"))
@@ -131,7 +163,11 @@ def append_with_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays, then merge in the feed's new, corrected and cancelled ones."""
+    """Publish the stays, then merge in the feed's new, corrected and cancelled ones.
+
+    The last change to a stay replaces or deletes its rows, unless the release already has a later
+    version. Codes stay as published, and the mapping follows. It returns the merged output.
+    """
     published = publish(spark, data_dir, "encounters", UNSHIFTED_RULES)
     changes = load(spark, data_dir, "encounter_updates")
     merge_changes(published, changes, UNSHIFTED_RULES, ENCOUNTER_FEED)

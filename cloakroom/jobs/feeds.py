@@ -40,7 +40,11 @@ from cloakroom.streaming.upserts import maintain_current_rows
 
 
 def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """De-identify the CSV exports as they land in a folder, taking each file once."""
+    """De-identify the CSV exports as they land in a folder, taking each file once.
+
+    Ids, dates and race are blanked and age and cost bucketed, none of which needs other rows. Each
+    file is read by its own header, and bad lines go to a quarantine. It returns the output.
+    """
     dates = ("admission_date", "discharge_date", "last_updated_date")
     spec = DeidSpec(removed=(*IDENTIFIERS, *dates, "race"), bucketed=BUCKETS)
     sandbox, landing, run = _prepare(spark)
@@ -54,7 +58,11 @@ def stream_csv_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_row_rules(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Shift, remove and bucket the feed of lab results, publishing each result once."""
+    """Shift, remove and bucket the feed of lab results, publishing each result once.
+
+    The offset follows from ``seed`` and the result's id, so that a replay shows no second shift by
+    which the true dates could be narrowed down. It returns the output.
+    """
     spec = DeidSpec(
         shifted=("order_date", "collected_at", "reported_local"),
         shift_range=SHIFT_RANGE,
@@ -72,7 +80,11 @@ def stream_row_rules(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SE
 
 
 def stream_mask_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the change feed with the published patient codes, holding back unknown patients."""
+    """Mask the change feed with the published patient codes, holding back unknown patients.
+
+    Recipients can join the feed to the release they have. Changes of other patients wait in a
+    restricted table for the next release. Every change comes back once, ``released`` or ``held``.
+    """
     spec = DeidSpec(masked=("patient_id",), bucketed=AGE_BUCKETS)
     sandbox, landing, run = _prepare(spark)
     mapping = publish_mapping(load(spark, data_dir, "encounters"), spec.masked)
@@ -98,7 +110,11 @@ def stream_mask_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_assign_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each new patient of the lab feed the next free code; return the rows per code."""
+    """Give each new patient of the lab feed the next free code; return the rows per code.
+
+    A feed has no end, so it cannot be ranked. Instead each batch extends a stored dictionary before
+    its rows are published, and a code that was given out is never changed.
+    """
     sandbox, landing, run = _prepare(spark)
 
     def start(results: DataFrame) -> StreamingQuery:
@@ -124,7 +140,11 @@ def stream_assign_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a de-identified table of the current stays up to date from the change feed."""
+    """Keep a de-identified table of the current stays up to date from the change feed.
+
+    A stay keeps its code through all its corrections. A version that arrives late undoes neither a
+    newer one nor a cancellation. It returns the table as it stands at the end of the feed.
+    """
     sandbox, landing, run = _prepare(spark)
     details = ["facility", "drg", *BUCKETS]
 
@@ -145,7 +165,11 @@ def stream_upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hold_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a change only once five patients share its facility and age; return every status."""
+    """Publish a change only once five patients share its facility and age; return every status.
+
+    The fifth patient frees all that waited in the class, and later changes pass at once. Nothing
+    expires: every change but the cancellations comes back, ``released`` or ``held``.
+    """
     sandbox, landing, run = _prepare(spark)
     shown = ["update_id", "facility", "age", "drg"]
     gate = ClassGate(
@@ -165,7 +189,11 @@ def stream_hold_small_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_weekly_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a weekly report of the changes whose facility and age would single a patient out."""
+    """Keep a weekly report of the changes whose facility and age would single a patient out.
+
+    There is one row per UTC week and facility. ``exposed_rows`` counts the changes in age buckets
+    with fewer than two patients. A late change corrects the week that it belongs to.
+    """
     sandbox, landing, run = _prepare(spark)
 
     def start(updates: DataFrame) -> StreamingQuery:

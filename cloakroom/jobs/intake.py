@@ -12,23 +12,40 @@ from cloakroom.staging import staging_scope
 
 
 def check_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for each export whether it would load cleanly, and where its first bad line is."""
+    """Report for each export whether it would load cleanly, and where its first bad line is.
+
+    It lets a sender mend a file before it is loaded. Empty lines are not counted, and a header that
+    does not name exactly the columns of a stay makes every line under it bad.
+    """
     return check_files(load(spark, data_dir, "encounter_csv_lines"), ENCOUNTER_SCHEMA)
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out the column types of each export on its own, so that drifting files stand out."""
+    """Work out the column types of each export on its own, so that drifting files stand out.
+
+    There is one row per file and header field, with the narrowest of bigint, double, date and
+    string that holds all its values, and the number of values behind that choice.
+    """
     return infer_column_types(load(spark, data_dir, "encounter_csv_lines"))
 
 
 def load_encounter_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exports into a typed table, setting bad lines aside; return that table."""
+    """Load the exports into a typed table, setting bad lines aside; return that table.
+
+    The archived lines are first unpacked into their files. Columns are matched by each file's own
+    header. A line with a value of the wrong type goes whole to the quarantine, so that a null in
+    the result always stands for an empty field.
+    """
     columns = ["file_name", *ENCOUNTER_SCHEMA.names]
     return read_table(spark, _load_exports(Sandbox(spark), data_dir, columns))
 
 
 def csv_to_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the exports and publish their good lines under the standard rules; return the output."""
+    """Load the exports and publish their good lines under the standard rules; return the output.
+
+    This is the route from delivered files to a table that can be shared. Quarantined lines reach
+    neither the release nor its codes.
+    """
     sandbox = Sandbox(spark)
     loaded = _load_exports(sandbox, data_dir, ENCOUNTER_SCHEMA.names)
     return deidentify_table(spark, store_config(sandbox, loaded, STANDARD_RULES)).output()

@@ -31,7 +31,11 @@ NEW_TABLE = "raw.intake_forms"
 
 
 def infer_removed_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try to learn the removed race back from the columns that the release still shows."""
+    """Try to learn the removed race back from the columns that the release still shows.
+
+    Blanking protects little if the other columns predict the value. A classifier is trained on the
+    stays before 2024; each later one comes back with its true and its predicted race.
+    """
     features = ["facility", "drg", *BUCKETS]
     stays = bucket_columns(load(spark, data_dir, "encounters").dropna(subset=["race"]), BUCKETS)
     training, test = _split(stays, "admission_date")
@@ -40,7 +44,11 @@ def infer_removed_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_model_on_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict costs with one model trained on the originals and one trained on the release."""
+    """Predict costs with one model trained on the originals and one trained on the release.
+
+    If both do about as well, bucketing has not spoilt the data for modelling. They learn from the
+    stays before 2024; each later one comes back with its cost and both predictions.
+    """
     stays = (
         load(spark, data_dir, "encounters")
         .dropna(subset=["drg", "age"])
@@ -60,7 +68,12 @@ def cost_model_on_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_record_linkage(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Link the last year's outside records to patient codes, as a trained attacker would."""
+    """Link the last year's outside records to patient codes, as a trained attacker would.
+
+    From the confirmed matches before 2024, a matcher learns how far to trust age, length of stay,
+    cost and date. Each later record comes back with its best guess and, where known, the true code,
+    so that the attack can be scored.
+    """
     stays = load(spark, data_dir, "encounters")
     dictionaries = build_dictionaries(stays, ["patient_id"])
     dates = ["admission_date", "discharge_date"]
@@ -108,7 +121,12 @@ def learned_record_linkage(
 
 
 def suggest_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a rule for each column of the intake forms, beside the config that they add up to."""
+    """Suggest a rule for each column of the intake forms, beside the config that they add up to.
+
+    The sound configs so far show what was done to columns of a similar name, type and profile. Each
+    suggestion has a ``confidence`` and its width or range. ``draft_config`` holds all of them as
+    JSON, for a person to check before it is run.
+    """
     suggestions = _suggest_for_intake_forms(spark, data_dir)
     draft = _draft(suggestions).select(F.to_json(F.struct("*"))).first()[0]
     return suggestions.select(

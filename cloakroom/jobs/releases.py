@@ -39,17 +39,30 @@ CLAIM_RULES = DeidSpec(
 
 
 def deidentify_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays under the standard rules, which use all four kinds; return the output."""
+    """Publish the stays under the standard rules, which use all four kinds; return the output.
+
+    This is the main route: the job is given nothing but the name of a stored config. Both ids
+    become codes, the two dates of a stay move together by up to 15 days, race is blanked, and age
+    and cost are rounded. Offsets are drawn afresh on every call and are kept nowhere.
+    """
     return publish(spark, data_dir, "encounters", STANDARD_RULES).output()
 
 
 def publish_mapping_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays with both ids masked; return the mapping from each cell to its original."""
+    """Publish the stays with both ids masked; return the mapping from each cell to its original.
+
+    Each stay gives two mapping rows, which share its row id with the output. Only the custodian may
+    read them: they are the one way back from a code to a person.
+    """
     return publish(spark, data_dir, "encounters", MASKS_ONLY).read().mapping
 
 
 def deidentify_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a config of only three fields; return the table found under the default output name."""
+    """Run a config of only three fields; return the table found under the default output name.
+
+    Study teams need not spell out what they do not use. Here the patient is masked, blank names in
+    the list are passed over, and the listed dates stay put because no range is given.
+    """
     sandbox = Sandbox(spark)
     encounters = sandbox.attach("encounters", table_path(data_dir, "encounters"))
     short_config = literal_table(
@@ -62,7 +75,11 @@ def deidentify_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_without_masks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stays with their ids removed, so that no mapping exists that could leak."""
+    """Publish the stays with their ids removed, so that no mapping exists that could leak.
+
+    All three dates move together by up to 30 days, which also closes the leak through the date of
+    the last update. The bounds are given in reverse and one width is negative; neither matters.
+    """
     spec = DeidSpec(
         shifted=("admission_date", "discharge_date", "last_updated_date"),
         shift_range=(30, -30),
@@ -73,7 +90,11 @@ def deidentify_without_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the patient register, with its names in many scripts and its nested columns."""
+    """Publish the patient register, with its names in many scripts and its nested columns.
+
+    Names are masked as typed, so two spellings get two codes. The address is blanked as a whole,
+    while the list of allergies passes through.
+    """
     spec = DeidSpec(
         masked=("patient_id", "record_no", "full_name"),
         shifted=("birth_date", "death_date", "registered_local"),
@@ -85,24 +106,40 @@ def deidentify_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deidentify_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the lab results, moving a date, an instant and a wall-clock time in tandem."""
+    """Publish the lab results, moving a date, an instant and a wall-clock time in tandem.
+
+    The time from order to report survives to the microsecond. Specimen tags are ranked by their
+    bytes, and the remarks are blanked, since ids get pasted into them.
+    """
     return publish(spark, data_dir, "lab_results", LAB_RULES).output()
 
 
 def deidentify_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the claims, keeping decimal amounts and long account numbers exact."""
+    """Publish the claims, keeping decimal amounts and long account numbers exact.
+
+    Neither passes through a double, which would merge neighbouring accounts and tip amounts that
+    lie next to a tie into the wrong bucket.
+    """
     return publish(spark, data_dir, "claims", CLAIM_RULES).output()
 
 
 def deidentify_claims_repeatably(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Apply the claims' rules in Python, without a config or a catalog, and always alike."""
+    """Apply the claims' rules in Python, without a config or a catalog, and always alike.
+
+    Row ids ascend by claim id and offsets follow from ``seed``. It returns the output and writes no
+    table, which suits trying out rules in a notebook.
+    """
     return deidentify(load(spark, data_dir, "claims"), CLAIM_RULES, ["claim_id"], seed).output
 
 
 def deidentify_wide_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the intake forms, seventeen of whose forty columns are masked."""
+    """Publish the intake forms, seventeen of whose forty columns are masked.
+
+    All seventeen dictionaries come from one scan and one sort, so a wide table takes no more passes
+    than a narrow one. Each column still gets codes of its own, from 1.
+    """
     spec = DeidSpec(
         masked=("patient_id", *_numbered("ref", 16)),
         shifted=_numbered("date", 8),
@@ -116,7 +153,11 @@ def deidentify_wide_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def deidentify_orders_repeatably(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """De-identify the orders so that the same seed always gives the same rows."""
+    """De-identify the orders so that the same seed always gives the same rows.
+
+    Row ids ascend by order key and decide the offsets together with ``seed``. A lost release can
+    then be rebuilt without showing recipients a second shift of the same dates.
+    """
     spec = DeidSpec(
         masked=("o_custkey",),
         shifted=("o_orderdate",),
@@ -139,7 +180,12 @@ def publish_encounters_repeatably(
 
 
 def release_joined_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one row per stay, with details of its patient, its facility and its claims."""
+    """Publish one row per stay, with details of its patient, its facility and its claims.
+
+    Joining first means that codes cover just the values of the extract, and that researchers need
+    no bridge between tables. Claims are summed per stay before the join, so no stay is doubled, and
+    a stay without a match keeps nulls.
+    """
     stays = load(spark, data_dir, "encounters")
     details = {
         "facility": load(spark, data_dir, "facilities").select("facility", "district"),
@@ -166,7 +212,11 @@ def release_joined_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one folder per facility, each with its own row ids and codes, in a single job."""
+    """Publish one folder per facility, each with its own row ids and codes, in a single job.
+
+    Recipients of two folders cannot pool them by code. Stays without a facility form one more
+    folder, and the mappings lie in a table of their own. It returns all outputs together.
+    """
     sandbox = Sandbox(spark)
     encounters = sandbox.attach("encounters", table_path(data_dir, "encounters"))
     job = config.JobConfig(

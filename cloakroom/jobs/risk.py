@@ -24,7 +24,11 @@ CLINICAL_TABLES = ("encounters", "lab_results", "claims")
 
 
 def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the clinical tables, to see which ones single people out."""
+    """Profile every column of the clinical tables, to see which ones single people out.
+
+    There is one row per table and column, with exact counts of its nulls, its values, those that
+    occur once, and the rows of the commonest. Many values that occur once call for a rule.
+    """
     return union_all(
         _labelled(table, profiles.profile_columns(load(spark, data_dir, table)))
         for table in CLINICAL_TABLES
@@ -32,7 +36,11 @@ def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids, such as placeholders, that hold 0.5% of a clinical table's rows or more."""
+    """Find the ids, such as placeholders, that hold 0.5% of a clinical table's rows or more.
+
+    Masking keeps frequencies, so the code of such an id can be told by counting. The counts are
+    estimates from one scan per table.
+    """
     return union_all(
         _labelled(
             table, profiles.find_frequent_values(load(spark, data_dir, table), IDENTIFIERS, 0.005)
@@ -42,13 +50,21 @@ def frequent_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many codes four columns of the stays would need, per facility and in all."""
+    """Estimate how many codes four columns of the stays would need, per facility and in all.
+
+    It sizes dictionaries and mappings before a release is run. Row counts are exact, and code
+    counts are usually within 2%.
+    """
     candidates = [*IDENTIFIERS, "admission_date", "race"]
     return profiles.estimate_codes(load(spark, data_dir, "encounters"), candidates, "facility")
 
 
 def approximate_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of ages, costs and lab values, as a guide to bucket widths."""
+    """Estimate percentiles of ages, costs and lab values, as a guide to bucket widths.
+
+    Seven percentiles per column, from the 1st to the 99th, show where values are dense and where
+    the rare ones begin. Each ``edge`` is a value that occurs.
+    """
     numeric = {"encounters": list(BUCKETS), "lab_results": ["result_value"]}
     percents = [1, 5, 25, 50, 75, 95, 99]
     return union_all(
@@ -58,13 +74,21 @@ def approximate_bucket_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the release's k-anonymity for every set of columns that an outsider might know."""
+    """Measure the release's k-anonymity for every set of columns that an outsider might know.
+
+    For each of the fifteen sets of facility, diagnosis, age bucket and cost bucket, it counts the
+    classes of every size. Rows in classes of one are singled out by that knowledge.
+    """
     released = bucket_columns(load(spark, data_dir, "encounters"), BUCKETS)
     return classes.size_distribution(released, ["facility", "drg", *BUCKETS])
 
 
 def class_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how varied the diagnoses are among stays of the same facility and age bucket."""
+    """Show how varied the diagnoses are among stays of the same facility and age bucket.
+
+    A large class protects nobody if all in it have the same diagnosis (l-diversity). Look for a
+    ``top_share`` or an ``effective_drgs`` near 1.
+    """
     released = bucket_columns(load(spark, data_dir, "encounters"), AGE_BUCKETS)
     return classes.diversity(released, ["facility", "age"], "drg").withColumnsRenamed(
         {
@@ -76,13 +100,22 @@ def class_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_cost_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how far the costs of each facility and age bucket lie from those of all stays."""
+    """Show how far the costs of each facility and age bucket lie from those of all stays.
+
+    The greater a class's ``distance``, from 0 to 1, the more an outsider learns about a bill just
+    by knowing the patient's class (t-closeness).
+    """
     stays = load(spark, data_dir, "encounters").where(is_finite(F.col("cost_encounter")))
     return classes.closeness(bucket_columns(stays, BUCKETS), ["facility", "age"], "cost_encounter")
 
 
 def unshifted_date_leak(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Count, per facility, how often the unshifted last update betrays the discharge date."""
+    """Count, per facility, how often the unshifted last update betrays the discharge date.
+
+    Facilities close their records a habitual number of days after discharge. An outsider can
+    estimate that lag from the release and subtract it. Compare ``exact_guesses`` with
+    ``unmoved_rows``, which is what taking the released date at face value would get right.
+    """
     columns = ["facility", "discharge_date", "last_updated_date"]
     return leaks.guess_from_unshifted_date(
         encounters_with_offsets(spark, data_dir, columns, seed),
@@ -95,13 +128,21 @@ def unshifted_date_leak(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE
 
 
 def identifiers_left_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find patient and stay ids that were pasted into the remarks of lab results."""
+    """Find patient and stay ids that were pasted into the remarks of lab results.
+
+    Masking a column does not help if its values also stand in free text. There is one row per
+    result and id found; ``is_own`` marks the worst case, which links a code to its original.
+    """
     results = load(spark, data_dir, "lab_results")
     return leaks.find_identifiers_in_text(results, "result_id", "remarks", IDENTIFIERS)
 
 
 def revealing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how well each column without a rule predicts each protected column of the stays."""
+    """Score how well each column without a rule predicts each protected column of the stays.
+
+    It points to rules that a config lacks. A ``gain`` of 0 means that the published column is of no
+    help in guessing, and 1 that it gives the protected one away.
+    """
     return leaks.score_revealing_columns(
         load(spark, data_dir, "encounters"),
         published=["facility", "last_updated_date", "drg"],
@@ -112,7 +153,11 @@ def revealing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def outside_linkage_risk(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Count the released rows that could be each visit known to an outsider."""
+    """Count the released rows that could be each visit known to an outsider.
+
+    A row could be the visit if it has its facility and age bucket and lies within the shift range
+    of its date. Where only one does, ``only_row_id`` names it, and that patient is exposed.
+    """
     stays = encounters_with_offsets(spark, data_dir, ["facility", "age", "admission_date"], seed)
     shifted = move_dates(stays, ["admission_date"], F.col(OFFSET_DAYS))
     candidates = linkage.count_candidates(
@@ -127,7 +172,11 @@ def outside_linkage_risk(
 
 
 def mask_order_leak(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how closely the confirmed identities pin down every other masked patient id."""
+    """Show how closely the confirmed identities pin down every other masked patient id.
+
+    Codes keep the order of their originals, so an unknown id lies between the nearest known ones.
+    Each code comes back with those bounds and the number of codes that share them.
+    """
     dictionaries = build_dictionaries(load(spark, data_dir, "encounters"), ["patient_id"])
     confirmed = load(spark, data_dir, "outside_records").select("confirmed_patient_id")
     return codes.bound_by_known_values(dictionaries["patient_id"], confirmed).withColumnsRenamed(
@@ -136,7 +185,11 @@ def mask_order_leak(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_history_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which masked patients stand out by how often and where they were treated."""
+    """Show which masked patients stand out by how often and where they were treated.
+
+    A code ties a patient's stays together. Each comes back with the number of patients who have as
+    many rows, and who have the same rows per facility; 1 means that nobody else does.
+    """
     stays = load(spark, data_dir, "encounters")
     histories = codes.count_equal_histories(stays, "patient_id", "facility")
     masked = attach_codes(histories, build_dictionaries(stays, ["patient_id"])).masked()

@@ -24,24 +24,39 @@ from cloakroom.utility.tradeoffs import tally_offsets
 
 
 def number_rows_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the stays, which have no key, by all their columns, so that separate runs agree."""
+    """Number the stays, which have no key, by all their columns, so that separate runs agree.
+
+    Only identical rows tie, and it makes no difference which of them gets which id. The seeded
+    offsets of the risk and drift reports rest on these ids.
+    """
     encounters = load(spark, data_dir, "encounters")
     return add_row_id(encounters, order_by=encounters.columns)
 
 
 def number_claims_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the claims by date of service, undated ones first, and then by claim id."""
+    """Number the claims by date of service, undated ones first, and then by claim id.
+
+    The ids are 1..N without gaps, although no task sees more than one range of the claims.
+    """
     return add_row_id(load(spark, data_dir, "claims"), order_by=["service_date", "claim_id"])
 
 
 def mask_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the hand-typed text of the register exactly as typed: no trimming, no case folding."""
+    """Mask the hand-typed text of the register exactly as typed: no trimming, no case folding.
+
+    Patients who share a name or an email share its code, which shows likely double registrations
+    without showing the name.
+    """
     names = ["record_no", "full_name", "email"]
     return mask_columns(load(spark, data_dir, "patients").select("patient_id", *names), names)
 
 
 def mask_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask a floating-point, a boolean and three temporal columns, each in its type's order."""
+    """Mask a floating-point, a boolean and three temporal columns, each in its type's order.
+
+    Ranking their text instead would put 10.0 before 9.0 and part 0.0 from -0.0. Null takes the
+    first code and NaN the next.
+    """
     columns = ["result_value", "is_abnormal", *LAB_TIMES]
     return mask_columns(load(spark, data_dir, "lab_results").select("result_id", *columns), columns)
 
@@ -49,13 +64,21 @@ def mask_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_with_shuffled_codes(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Mask both ids of the stays with codes whose order says nothing about the originals'."""
+    """Mask both ids of the stays with codes whose order says nothing about the originals'.
+
+    Values are ranked by a digest that is keyed with ``seed``. Codes stay gap-free and equal for
+    equal values, but the attack of ``mask_order_leak`` no longer works.
+    """
     stays = load(spark, data_dir, "encounters").select(*IDENTIFIERS, "facility", "admission_date")
     return mask_columns(stays, IDENTIFIERS, secret=seed)
 
 
 def mask_shared_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write four tables with one set of patient codes; return each code's rows in each of them."""
+    """Write four tables with one set of patient codes; return each code's rows in each of them.
+
+    Masked one by one, the tables would give a patient four different codes and no longer join. The
+    one dictionary covers the ids of all four and is stored as a restricted table.
+    """
     counted_as = {
         "patients": "patient_rows",
         "encounters": "encounter_rows",
@@ -80,40 +103,61 @@ def mask_shared_across_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_patient_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mapping for the identifying columns of the register, numbered by patient id."""
+    """Build the mapping for the identifying columns of the register, numbered by patient id.
+
+    It has one row per patient and column, with the original and its code as text.
+    """
     columns = ["patient_id", "record_no", "full_name"]
     patients = load(spark, data_dir, "patients").select(columns)
     return build_mapping(add_row_id(patients, order_by=["patient_id"]), columns)
 
 
 def mapping_text_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one mapping for an integer, a text, a date and a decimal column of the claims."""
+    """Build one mapping for an integer, a text, a date and a decimal column of the claims.
+
+    All four fit one table because originals are stored as text. They are ranked before that, in
+    their own types, so codes follow amounts and dates rather than their spelling.
+    """
     columns = ["account_no", "payer", "service_date", "billed_amount"]
     claims = load(spark, data_dir, "claims").select("claim_id", *columns)
     return build_mapping(add_row_id(claims, order_by=["claim_id"]), columns)
 
 
 def draw_claim_offsets(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Recompute, for the holder of the seed, the offset by which each claim is shifted."""
+    """Recompute, for the holder of the seed, the offset by which each claim is shifted.
+
+    Offsets are stored nowhere. Subtracting these from the released dates gives the true ones back.
+    """
     claims = add_row_id(load(spark, data_dir, "claims").select("claim_id"), order_by=["claim_id"])
     return draw_day_offset(claims, *SHIFT_RANGE, seed)
 
 
 def draw_day_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw a fresh offset for every stay, and compare how often each came up with expectation."""
+    """Draw a fresh offset for every stay, and compare how often each came up with expectation.
+
+    It is a check on the draw itself, with one row for each offset from -15 to 15. Rounding makes
+    each bound half as likely as an offset between them.
+    """
     rows = load(spark, data_dir, "encounters").select(F.monotonically_increasing_id().alias(ROW_ID))
     return tally_offsets(draw_day_offset(rows, *SHIFT_RANGE), *SHIFT_RANGE)
 
 
 def shift_claim_dates(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Move both dates of each claim in tandem, so that the time to payment survives."""
+    """Move both dates of each claim in tandem, so that the time to payment survives.
+
+    Claims are numbered by their id, and each moves by its own offset of up to 15 days.
+    """
     dates = ["service_date", "paid_date"]
     claims = add_row_id(load(spark, data_dir, "claims").select("claim_id", *dates), ["claim_id"])
     return shift_dates(claims, dates, *SHIFT_RANGE, seed)
 
 
 def shift_across_clock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move all times of the lab results by 120 days, with the same result in any time zone."""
+    """Move all times of the lab results by 120 days, with the same result in any time zone.
+
+    Equal bounds give every row the same offset. An instant moves by whole spans of 24 hours and a
+    wall-clock time by calendar days, so daylight saving bends neither.
+    """
     results = load(spark, data_dir, "lab_results").select("result_id", *LAB_TIMES)
     return shift_dates(results, LAB_TIMES, 120, 120, key="result_id")
 
@@ -121,7 +165,12 @@ def shift_across_clock_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shift_dates_per_patient(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Shift stays and claims by one offset per patient, so that all gaps between them survive."""
+    """Shift stays and claims by one offset per patient, so that all gaps between them survive.
+
+    Use it for studies that follow patients over time. The offset depends only on ``seed`` and the
+    id, so it holds for later rows too. The price is that one known date reveals all of a patient's
+    others. Both tables come back stacked, under shared patient codes.
+    """
     periods = {
         "encounters": ("admission_date", "discharge_date"),
         "claims": ("service_date", "paid_date"),
@@ -137,12 +186,20 @@ def shift_dates_per_patient(
 
 
 def remove_contact_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Blank the names, emails and addresses of the register, keeping its layout."""
+    """Blank the names, emails and addresses of the register, keeping its layout.
+
+    The three columns stay in place as nulls, so that recipients' queries still run. They are never
+    read from disk.
+    """
     return remove_columns(load(spark, data_dir, "patients"), ["full_name", "email", "address"])
 
 
 def bucket_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucket two exact decimals and an integer of the claims."""
+    """Bucket two exact decimals and an integer of the claims.
+
+    Amounts stay decimals of their scale, and a reversal is rounded like the charge that it undoes.
+    The count of units becomes a double.
+    """
     widths = {"billed_amount": 500, "paid_amount": 50, "unit_count": 4}
     return bucket_columns(load(spark, data_dir, "claims").select("claim_id", *widths), widths)
 
@@ -150,14 +207,23 @@ def bucket_claim_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_patients_for_release(
     spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED
 ) -> DataFrame:
-    """Release all stays of a tenth of the patients, so that nobody is known to be among them."""
+    """Release all stays of a tenth of the patients, so that nobody is known to be among them.
+
+    The draw depends on ``seed`` and the id alone, so a refresh picks the same people. Ids are
+    masked after it, since gaps in the codes would show who was left out.
+    """
     stays = load(spark, data_dir, "encounters").select(*IDENTIFIERS, "facility", "drg", *BUCKETS)
     drawn = sample_people(stays, "patient_id", share=0.1, seed=seed)
     return bucket_columns(mask_columns(drawn, IDENTIFIERS), BUCKETS)
 
 
 def mask_linked_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the stays with one code for all ids of a person; return the restricted dictionary."""
+    """Write the stays with one code for all ids of a person; return the restricted dictionary.
+
+    Someone who was registered twice would otherwise look like two people. Links are followed in
+    both directions, through any number of ids. The result gives each id of the stays its person's
+    smallest id, number of ids and code.
+    """
     stays = load(spark, data_dir, "encounters")
     links = load(spark, data_dir, "patient_links")
     sandbox = Sandbox(spark)

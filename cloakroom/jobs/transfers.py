@@ -12,13 +12,20 @@ from cloakroom.staging import staging_scope
 
 
 def read_patients_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enter the register in the catalog and read it by its three-part name."""
+    """Enter the register in the catalog and read it by its three-part name.
+
+    This is how a config's input is found. No file is copied, and all rows come back unchanged.
+    """
     name = Sandbox(spark).attach("patients", table_path(data_dir, "patients"))
     return read_table(spark, f"{spark.catalog.currentCatalog()}.{name}")
 
 
 def exchange_claims_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the claims over as CSV files and read those as a typed table; empty text turns null."""
+    """Hand the claims over as CSV files and read those as a typed table; empty text turns null.
+
+    It is the strict way in, for files from a trusted sender: a wrong header or a malformed line
+    stops the read. Decimals and dates survive the round trip exactly.
+    """
     claims = load(spark, data_dir, "claims")
     folder = f"{Sandbox(spark).folder('exchange')}/claims"
     write_csv(claims, folder)
@@ -26,7 +33,10 @@ def exchange_claims_as_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_order_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the repeatable release of the orders as a sorted table; return it as read back."""
+    """Write the repeatable release of the orders as a sorted table; return it as read back.
+
+    Row ids ascend through the files, so a reader who asks for a few of them opens few files.
+    """
     sandbox = Sandbox(spark)
     with staging_scope():
         write_output(deidentify_orders_repeatably(spark, data_dir), sandbox.name("output"))
@@ -34,7 +44,11 @@ def store_order_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_patient_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mapping of the register as a table; return it as read back."""
+    """Write the mapping of the register as a table; return it as read back.
+
+    It has three rows per patient and holds names in clear text, so it belongs in a restricted
+    database.
+    """
     sandbox = Sandbox(spark)
     with staging_scope():
         write_mapping(map_patient_names(spark, data_dir), sandbox.name("mapping"))

@@ -17,38 +17,62 @@ from cloakroom.utility import datasheet, drift, tradeoffs
 
 
 def describe_release(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Show, column by column, which rule the standard release applies and what detail it costs."""
+    """Show, column by column, which rule the standard release applies and what detail it costs.
+
+    The sheet goes to recipients with the release. It counts nulls and distinct values before and
+    after, and shows no value itself.
+    """
     stays = load(spark, data_dir, "encounters")
     return datasheet.describe_rules(stays, STANDARD_RULES, order_by=stays.columns, seed=seed)
 
 
 def bucket_width_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sixteen pairs of age and cost widths by the rows left unique and the error made."""
+    """Compare sixteen pairs of age and cost widths by the rows left unique and the error made.
+
+    Wider buckets leave fewer rows alone in their facility, but move values further. There is one
+    row per pair, with both sides of that trade.
+    """
     stays = load(spark, data_dir, "encounters").withColumnRenamed("cost_encounter", "cost")
     options = {"age": [1, 5, 10, 20], "cost": [100, 500, 1000, 5000]}
     return tradeoffs.compare_bucket_widths(stays, ["facility"], options)
 
 
 def shift_range_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare five shift ranges by how often they would swap two admissions of a patient."""
+    """Compare five shift ranges by how often they would swap two admissions of a patient.
+
+    Every row draws its own offset, so admissions that lie close together can change places. The
+    expected number of such pairs is computed from the gaps, not by trial.
+    """
     stays = load(spark, data_dir, "encounters")
     return tradeoffs.compare_shift_ranges(stays, "patient_id", "admission_date", [3, 7, 15, 30, 90])
 
 
 def cost_summary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how bucketing changes the mean and median cost of each diagnosis group."""
+    """Show how bucketing changes the mean and median cost of each diagnosis group.
+
+    Researchers can see which groups' figures to trust. ``zeroed_rows`` counts the small bills that
+    the release shows as free.
+    """
     stays = load(spark, data_dir, "encounters")
     return drift.summary_drift(stays, "drg", "cost_encounter", BUCKETS["cost_encounter"])
 
 
 def daily_census_drift(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Show how shifting distorts each facility's daily count of occupied beds."""
+    """Show how shifting distorts each facility's daily count of occupied beds.
+
+    Lengths of stay survive the shift, but peaks are smeared out. There is one row per facility and
+    day on which a bed is taken in the input or in the release, with both counts.
+    """
     stays = encounters_with_offsets(spark, data_dir, ["facility", *STAY_DATES], seed)
     return drift.census_drift(stays, "facility", *STAY_DATES, OFFSET_DAYS)
 
 
 def readmission_drift(spark: SparkSession, data_dir: str, seed: Seed = EXAMPLE_SEED) -> DataFrame:
-    """Show how shifting each row on its own changes each facility's 30-day readmissions."""
+    """Show how shifting each row on its own changes each facility's 30-day readmissions.
+
+    The measure spans two stays, whose offsets differ. Each facility's readmissions are counted by
+    the true dates, by the released ones and by both, which shows how many are lost or made up.
+    """
     return drift.return_drift(
         encounters_with_offsets(spark, data_dir, ["facility", *IDENTIFIERS, *STAY_DATES], seed),
         group="facility",
