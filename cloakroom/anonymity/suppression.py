@@ -44,6 +44,7 @@ def find_stable_classes(df: DataFrame, telling: Sequence[str], known: int, k: in
 
     Dropping a row may expose others, so the test is repeated until nothing changes. Rows of a class
     share their fate: the work is on one row per class, returned with ``row_count`` and ``kept``.
+    So a window holds one row per value of the other telling columns, however many rows they have.
     """
     classes = stage(df.groupBy(*telling).agg(F.count("*").alias("row_count")))
     state = RollingStage()

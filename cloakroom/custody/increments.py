@@ -79,7 +79,7 @@ def append_rows(
         # Mapping rows beyond the output's last row are left from a call that was stopped.
         is_pending = F.col(ROW_ID) > issued.row_id
         known = code_entries(stored.mapping.where(~is_pending))
-        dictionaries = extend_dictionaries(new_rows, known, issued.codes)
+        dictionaries = extend_dictionaries(new_rows, known, issued.codes, rows=added)
         addition = release_of(attach_codes(apply_row_rules(new_rows, spec, seed), dictionaries))
         cells = _still_to_write(addition.mapping, stored.mapping.where(is_pending))
         append_table(cells, published.mapping_name)

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cloakroom.functions.dates import TEMPORAL_TYPES
-from cloakroom.functions.names import column
-from cloakroom.functions.numbers import is_finite
+from cloakroom.functions.names import quoted
 from cloakroom.learning.classifier import Classifier
 from cloakroom.operators.joins import null_safe_join, union_all
 from cloakroom.plans.config import canonical_input, resolve_configs
 from cloakroom.plans.review import OK, review_columns
 from cloakroom.plans.spec import UNRANKED_TYPES, DeidSpec, Rule, type_fault
-from cloakroom.sources.tables import canonical_name
+from cloakroom.sources.tables import canonical_name, sql_text
 from cloakroom.staging import stage
 
 _COLUMN = ["input_name", "column_name"]
@@ -46,8 +45,25 @@ _DEFAULT_RANGE = (-30, 30)
 
 
 def describe_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Return the traits of every ``input_name`` and ``column_name``, from one scan per table."""
-    return stage(union_all(_describe(name, table) for name, table in tables.items()))
+    """Return the traits of every ``input_name`` and ``column_name``, from one scan per table.
+
+    Beside its ``family`` of types and the ``last_word`` of its name, a column has a ``form``, which
+    tells codes from counts and words, and a ``shape``, which adds how varied its values are. Its
+    ``spread`` is the span of the middle 80% of its values.
+    """
+    family, filled = F.col("family"), F.col("filled")
+    low, high = F.get("deciles", 0), F.get("deciles", 1)
+    is_code = (family == "integer") & (high >= _LONG_NUMBER) | (2 * F.col("with_digits") > filled)
+    form = (
+        F.when(is_code, "code")
+        .when(family == "integer", "count")
+        .when(F.col("with_digits").isNotNull(), "words")
+        .otherwise(family)
+    )
+    variety = F.when(F.col("different") >= _VARIED * filled, "varied").otherwise("repetitive")
+    measured = union_all(_measure(name, table) for name, table in tables.items())
+    traits = {"form": form, "shape": F.concat_ws(" ", variety, form), "spread": high - low}
+    return stage(measured.withColumns(traits))
 
 
 def sound_configs(
@@ -88,7 +104,7 @@ def suggest_rules(
     resolved = resolve_configs(examples, label)
     width = _rounded_width(F.col("spread") * _usual_width_share(resolved, columns))
     return (
-        null_safe_join(new, model.scores(new), _TRAITS)
+        null_safe_join(new, model.scores(new), model.used)
         .withColumn("confidence", likelihood / F.sum(likelihood).over(of_column))
         .withColumn("choice", F.row_number().over(best_first))
         .where(F.col("choice") == 1)
@@ -123,44 +139,39 @@ def _cautious(decisions: DataFrame) -> DataFrame:
     return decisions.withColumn("counts", has_rule | ~ever_had_rule).where("counts")
 
 
-def _describe(name: str, table: DataFrame) -> DataFrame:
-    traits = [_traits_of(position, field) for position, field in enumerate(table.schema, start=1)]
+def _measure(name: str, table: DataFrame) -> DataFrame:
+    columns = [_measurements(place, field) for place, field in enumerate(table.schema, start=1)]
     return (
-        table.agg(F.array(*traits).alias("traits"))
-        .select(F.inline("traits"))
+        table.selectExpr(f"array({', '.join(columns)}) AS columns")
+        .select(F.inline("columns"))
         .withColumn("input_name", F.lit(canonical_name(table.sparkSession, name)))
     )
 
 
-def _traits_of(position: int, field: T.StructField) -> Column:
-    """Sum up one column. Its ``spread`` is the span of the middle 80% of its values."""
-    value, kind = column(field.name), field.dataType
+def _measurements(position: int, field: T.StructField) -> str:
+    """Return SQL for a struct of what is known and counted about one column."""
+    value, kind = quoted(field.name), field.dataType
     family = next((name for name, kinds in _FAMILIES.items() if isinstance(kind, kinds)), "other")
-    form, spread = F.lit(family), F.lit(None).cast("double")
+    words = re.findall(r"[^\W\d_]+", field.name.lower())
+    allowed = [sql_text(rule) for rule in Rule if not type_fault(rule, kind)]
+    hashed = f"xxhash64(string({value}))" if family == "nested" else f"xxhash64({value})"
+    parts = {
+        "column_position": position,
+        "column_name": sql_text(field.name),
+        "family": sql_text(family),
+        "last_word": sql_text(words[-1] if words else ""),
+        "allowed": f"array({', '.join(allowed)})",
+        "filled": f"count({value})",
+        "different": f"hll_sketch_estimate(hll_sketch_agg(nvl2({value}, {hashed}, NULL)))",
+        "deciles": "CAST(NULL AS ARRAY<DOUBLE>)",
+        "with_digits": "CAST(NULL AS BIGINT)",
+    }
     if isinstance(kind, T.NumericType):
-        finite = F.when(is_finite(value), value.cast("double"))
-        deciles = F.percentile_approx(finite, [0.1, 0.9], accuracy=1_000)
-        spread = deciles[1] - deciles[0]
-        if family == "integer":
-            form = F.when(deciles[1] >= _LONG_NUMBER, "code").otherwise("count")
+        finite = f"if(abs(double({value})) < double('inf'), double({value}), NULL)"
+        parts["deciles"] = f"percentile_approx({finite}, array(0.1D, 0.9D), 1000)"
     elif isinstance(kind, T.StringType):
-        with_digits = F.count_if(value.rlike("[0-9]"))
-        form = F.when(2 * with_digits > F.count(value), "code").otherwise("words")
-
-    hashed = F.xxhash64(value.cast("string") if family == "nested" else value)
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), hashed)))
-    variety = F.when(distinct >= _VARIED * F.count(value), "varied").otherwise("repetitive")
-    words = re.findall(r"[^\W\d_]+", field.name.lower())
-    return F.struct(
-        F.lit(position).alias("column_position"),
-        F.lit(field.name).alias("column_name"),
-        F.lit([rule.value for rule in Rule if not type_fault(rule, kind)]).alias("allowed"),
-        spread.alias("spread"),
-        F.lit(family).alias("family"),
-        form.alias("form"),
-        F.concat_ws(" ", variety, form).alias("shape"),
-        F.lit(words[-1] if words else "").alias("last_word"),
-    )
+        parts["with_digits"] = f"count_if({value} RLIKE '[0-9]')"
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in parts.items())})"
 
 
 def _usual_width_share(resolved: DataFrame, columns: DataFrame) -> float:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cloakroom.learning.shrinkage import prior_rows
 from cloakroom.operators.joins import balanced_join
+from cloakroom.settings import SHUFFLE_PARTITIONS
 from cloakroom.staging import stage
 
 _TRAIT = ["feature_no", "value"]
@@ -26,11 +27,14 @@ class Classifier:
     """A fitted model.
 
     Attributes:
+        features: The columns that the model was offered.
+        used: Those among them that tell something about the label, or else the first.
         evidence: The ``weight`` that a feature's value adds to a ``label`` seen together with it,
             and the label's ``prior``, the logarithm of its share of the rows.
     """
 
     features: Sequence[str]
+    used: Sequence[str]
     evidence: DataFrame
 
     @classmethod
@@ -38,7 +42,7 @@ class Classifier:
         """Learn from the rows that have a label. Null is a value of a feature like any other."""
         counts = stage(
             training.where(F.col(label).isNotNull())
-            .select(F.col(label).alias("label"), _traits(features))
+            .select(F.col(label).alias("label"), _traits(features, present=features))
             .groupBy(*_TRAIT, "label")
             .count()
         )
@@ -51,34 +55,39 @@ class Classifier:
         ).first()
         priors = labels.select("label", F.log(F.col("count") / rows).alias("prior"))
 
-        pull = F.get(F.lit(_pulls(counts, len(features) + 1, rows, squares / rows)), "feature_no")
+        pulls = _pulls(counts, len(features) + 1, rows, squares / rows)
+        pull = F.get(F.lit(pulls), "feature_no")
         weight = F.log1p(F.col("count") / (pull * F.exp("prior")))
         # A label that was seen with none of a row's values scores its prior. Of those only the
         # commonest label can win, so that is the one that the constant feature has to offer.
         telling = counts.where((pull < math.inf) | (is_constant & (F.col("label") == commonest)))
         evidence = balanced_join(telling, priors, ["label"]).withColumn("weight", weight)
-        return cls(features, stage(evidence.drop("count")))
+        used = [name for name, own in zip(features, pulls, strict=False) if own < math.inf]
+        return cls(features, used or features[:1], stage(evidence.drop("count")))
 
     def scores(self, df: DataFrame) -> DataFrame:
-        """Return a log ``score`` for each distinct combination of features and likely ``label``."""
-        cases = df.select(*self.features).distinct().select("*", _traits(self.features))
+        """Return a log ``score`` for each combination of ``used`` features and likely ``label``."""
+        # Each case grows into a row per feature and label, which adaptive execution cannot foresee.
+        tasks = SHUFFLE_PARTITIONS.get(df.sparkSession)
+        cases = df.select(*self.used).distinct().repartition(tasks)
+        traits = cases.select("*", _traits(self.features, self.used))
         return (
-            balanced_join(cases, self.evidence, _TRAIT, "inner")
-            .groupBy(*self.features, "label")
+            balanced_join(traits, self.evidence, _TRAIT, "inner")
+            .groupBy(*self.used, "label")
             .agg((F.max("prior") + F.sum("weight")).alias("score"))
         )
 
     def predict(self, df: DataFrame, into: str) -> DataFrame:
         """Add the likeliest label, the smallest on a tie; null if nothing was learned."""
         likeliest = F.min_by("label", _best_first("score")).alias(into)
-        best = self.scores(df).groupBy(*self.features).agg(likeliest)
-        return balanced_join(df, best, self.features)
+        best = stage(self.scores(df).groupBy(*self.used).agg(likeliest))
+        return balanced_join(df, best, self.used)
 
 
-def _traits(features: Sequence[str]) -> Column:
+def _traits(features: Sequence[str], present: Sequence[str]) -> Column:
     """List a row's features as text, followed by a constant one that all rows share."""
-    values = F.array(*[F.col(name).cast("string") for name in features], F.lit(""))
-    return F.posexplode(values).alias(*_TRAIT)
+    values = [(F.col(name) if name in present else F.lit(None)).cast("string") for name in features]
+    return F.posexplode(F.array(*values, F.lit(""))).alias(*_TRAIT)
 
 
 def _best_first(score: str) -> Column:

@@ -79,13 +79,14 @@ def build_dictionaries(
 
 
 def extend_dictionaries(
-    df: DataFrame, known: DataFrame, last_codes: Mapping[str, int]
+    df: DataFrame, known: DataFrame, last_codes: Mapping[str, int], rows: int | None = None
 ) -> dict[str, Dictionary]:
     """Code the values of ``df`` without changing any code that was already given out.
 
     ``known`` holds ``column_name``, ``original_value`` and ``code``, and may repeat rows.
     ``last_codes`` names the columns to code and the highest code of each so far; new values
-    continue from it in ascending order. The result covers the values of ``df`` only.
+    continue from it in ascending order. The result covers the values of ``df`` only. Its ``rows``
+    are counted unless their number is given.
     """
     if not last_codes:
         return {}
@@ -93,7 +94,8 @@ def extend_dictionaries(
     cell = [COLUMN_NO, *layout.slots]
     counts = layout.count_values(df)
     known_cells = _known_cells(known, layout)
-    if df.count() * len(last_codes) * _ENTRY_BYTES <= BROADCAST_BYTES.get(df.sparkSession):
+    cells = (df.count() if rows is None else rows) * len(last_codes)
+    if cells * _ENTRY_BYTES <= BROADCAST_BYTES.get(df.sparkSession):
         # A small delivery picks its entries during the scan, so the rest are never shuffled.
         wanted = F.broadcast(counts.select(F.xxhash64(*cell).alias("wanted")))
         known_cells = known_cells.join(wanted, F.xxhash64(*cell) == F.col("wanted"), "left_semi")

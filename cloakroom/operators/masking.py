@@ -20,6 +20,10 @@ CELL_COLUMNS = ("column_name", "original_value", "de_id_value")
 # the masked columns on their own and putting the rows together once.
 _MAX_WHOLE_ROW_SHUFFLES = 2
 
+# Spark generates one Java method for a whole chain of broadcast joins. At about sixteen of them it
+# outgrows what the JVM will compile, and is then interpreted row by row.
+_JOINS_PER_METHOD = 6
+
 
 @dataclass(frozen=True)
 class CodedRows:
@@ -92,7 +96,9 @@ def attach_codes(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> Coded
     else:
         for name in large:
             df = _join_code(df, name, dictionaries[name], codes[name], broadcast=False)
-    for name in small:
+    for joined, name in enumerate(small):
+        if joined and joined % _JOINS_PER_METHOD == 0:
+            df = _end_generated_method(df)
         df = _join_code(df, name, dictionaries[name], codes[name], broadcast=True)
 
     changed = F.raise_error("a value has no code: the input changed while it was being masked")
@@ -116,6 +122,11 @@ def _fitting(dictionaries: Mapping[str, Dictionary], budget: int) -> list[str]:
     return names
 
 
+def _end_generated_method(df: DataFrame) -> DataFrame:
+    """Add a step that generated code cannot span. It merges no partitions and moves no row."""
+    return df.coalesce(2**31 - 1)
+
+
 def _join_column_by_column(
     df: DataFrame, dictionaries: Mapping[str, Dictionary], codes: Mapping[str, str]
 ) -> DataFrame:

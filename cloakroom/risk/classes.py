@@ -61,7 +61,8 @@ def closeness(df: DataFrame, telling: Sequence[str], sensitive: str) -> DataFram
 
     No class is compared with every value. Its share is level between its own values, while the
     table's only rises and so crosses that level once. Each such *stretch* is therefore summed from
-    the area under the table's curve at its two ends and at the crossing.
+    the area under the table's curve at its two ends and at the crossing. Rows are counted
+    first, so the window over a class holds one row per value: bucket ``sensitive`` beforehand.
     """
     present = df.where(F.col(sensitive).isNotNull())
     cells = stage(present.groupBy(*telling, F.col(sensitive).alias("value")).count())

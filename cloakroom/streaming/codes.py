@@ -33,14 +33,15 @@ def mask_with_known_codes(
 ) -> StreamingQuery:
     """Publish each ``key`` once, with the codes that a table of ``compact_mapping`` holds.
 
-    A row with a value that has no code goes unchanged to the restricted table ``held``.
+    A row with a value that has no code goes unchanged to the restricted table ``held``. The
+    dictionary must not change while the query runs.
     """
     check_unshifted(spec, stream)
+    last_codes = highest_codes(read_table(stream.sparkSession, dictionary), spec.masked)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch = stage(batch)
         known = read_table(batch.sparkSession, dictionary)
-        last_codes = highest_codes(known, spec.masked)
         coded = attach_codes(batch, extend_dictionaries(batch, known, last_codes))
         # Unknown values were numbered on from the last code. Those numbers are never published.
         is_unknown = reduce(or_, [F.col(coded.codes[name]) > n for name, n in last_codes.items()])

@@ -124,8 +124,23 @@ def test_a_value_without_a_code_stops_the_job(spark):
         attach_codes(one_column(spark, "long", [1, 2]), dictionaries).masked().collect()
 
 
+def test_many_broadcast_dictionaries_leave_the_rows_in_their_partitions(spark):
+    names = [f"c{number}" for number in range(1, 15)]
+    df = spark.range(0, 60, 1, 3).withColumns({name: F.col("id") % int(name[1:]) for name in names})
+    masked = mask_columns(df, names).select(F.spark_partition_id(), "*")
+    assert_same_rows(masked, [(n // 20, n, *[n % m + 1 for m in range(1, 15)]) for n in range(60)])
+
+
 def test_only_dictionaries_within_the_budget_are_broadcast(spark, small_limits):
     df = table(spark, "short string, long string", [(str(n), str(n) * 2000) for n in range(10)])
     with settings(spark, {BROADCAST_BYTES.key: "5000"}):
         plan = plan_of(mask_columns(df, df.columns))
     assert (plan.count("BroadcastHashJoin"), plan.count("SortMergeJoin")) == (1, 1)
+
+
+def test_a_dictionary_whose_shares_fit_their_tasks_is_joined_without_a_sort(spark, small_limits):
+    values = [None] * 50 + list(range(100))
+    with settings(spark, {BROADCAST_BYTES.key: "5000"}):
+        masked = mask_columns(one_column(spark, "long", values), ["v"])
+    assert "ShuffledHashJoin" in plan_of(masked)
+    assert values_of(masked) == [1] * 50 + list(range(2, 102))
