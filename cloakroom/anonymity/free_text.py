@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import unused_name
 from cloakroom.operators.joins import balanced_join
 from cloakroom.risk.leaks import BETWEEN_TOKENS, TOKEN, find_identifiers_in_text
+from cloakroom.staging import stage
 
 
-def redact_identifiers(df: DataFrame, key: str, text: str, masked: Sequence[str]) -> DataFrame:
+def redact_identifiers(df: DataFrame, text: str, masked: Sequence[str]) -> DataFrame:
     """Replace each token that ``find_identifiers_in_text`` reports by ``[<column name>]``.
 
     A token that is an original of several columns is named after the first of them in ``masked``.
-    All other characters stay as they are, so names and misspelt ids are not caught.
+    All other characters stay as they are, so names and misspelt ids are not caught. Texts are told
+    apart by their SHA-256, so the table needs no key and equal texts are searched once.
     """
-    labels = unused_name("labels", df.columns)
+    digest, labels = (unused_name(stem, df.columns) for stem in ("digest", "labels"))
+    keyed = df.withColumn(digest, F.sha2(text, 256))
     first_column = F.min_by("column_name", F.array_position(F.lit([*masked]), F.col("column_name")))
-    # A row gathers only tokens of its own text, so its map is no larger than that.
+    # A text gathers only tokens of its own, so its map is no larger than itself.
     found = (
-        find_identifiers_in_text(df, key, text, masked)
-        .groupBy(key, "token")
+        find_identifiers_in_text(keyed, digest, text, masked)
+        .groupBy(digest, "token")
         .agg(F.format_string("[%s]", first_column).alias("label"))
-        .groupBy(key)
+        .groupBy(digest)
         .agg(F.map_from_entries(F.collect_list(F.struct("token", "label"))).alias(labels))
     )
 
@@ -33,4 +36,5 @@ def redact_identifiers(df: DataFrame, key: str, text: str, masked: Sequence[str]
 
     pieces = F.regexp_extract_all(text, F.lit(f"{TOKEN}|{BETWEEN_TOKENS}"), 0)
     redacted = F.when(F.col(labels).isNotNull(), F.array_join(F.transform(pieces, shown), ""))
-    return balanced_join(df, found, [key]).withColumn(text, F.coalesce(redacted, text)).drop(labels)
+    labelled = balanced_join(keyed, stage(found), [digest])
+    return labelled.withColumn(text, F.coalesce(redacted, text)).drop(digest, labels)

@@ -18,7 +18,7 @@ from cloakroom.functions.names import ROW_ID, column, quoted
 from cloakroom.operators.dictionaries import extend_dictionaries
 from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.masking import CodedRows, attach_codes
-from cloakroom.operators.numbering import number_rows
+from cloakroom.operators.numbering import number_rows, sort_rows
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release, apply_row_rules, release_of
 from cloakroom.plans.spec import DeidSpec, Rule
@@ -69,7 +69,7 @@ def append_rows(
         published_keys = stored.output.select(column(key)).dropna()
         keyed = rows.where(F.assert_true(column(key).isNotNull(), f"{key} is null").isNull())
         unseen = keyed.dropDuplicates([key]).join(published_keys, [key], "left_anti")
-        new_rows = number_rows(unseen, order_by=[key])
+        new_rows = number_rows(sort_rows(unseen, [key]))
         added = new_rows.count()
         if not added:
             return 0
@@ -119,7 +119,8 @@ def merge_changes(
         current, replaced = _compare_versions(stage(coded.rows), key_code, stored.output, feed)
 
         upserts = current.where(~column(feed.deleted))
-        inserts = number_rows(upserts.where(F.col(ROW_ID).isNull()).drop(ROW_ID), [key_code])
+        new_records = upserts.where(F.col(ROW_ID).isNull()).drop(ROW_ID)
+        inserts = number_rows(sort_rows(new_records, [key_code]))
         numbered = upserts.where(F.col(ROW_ID).isNotNull()).unionByName(
             inserts.withColumn(ROW_ID, F.col(ROW_ID) + issued.row_id)
         )

@@ -5,6 +5,7 @@ and the buckets of its input, say. Both are summed up to a row count and a check
 is scanned once and no row is shuffled, and neither the seed nor the order of the rows is needed.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from enum import Enum, auto
 from typing import NamedTuple
@@ -57,6 +58,7 @@ def reconcile(source: DataFrame, release: Release, spec: DeidSpec) -> DataFrame:
     - ``originals_mapped``, ``codes_mapped``: the mapping has every input value and output code.
     - ``rows_together``, without a column: values that are not masked stayed in their rows.
 
+    The release must be a single one, to which nothing was added and from which nothing was erased.
     A failed check does not say which rows are wrong; ``audit_release`` does that for a mapping.
     """
     spec.check(source.schema)
@@ -67,12 +69,10 @@ def reconcile(source: DataFrame, release: Release, spec: DeidSpec) -> DataFrame:
         _Table.MAPPING: release.mapping,
         _Table.NUMBERS: source.sparkSession.range(1, source.count() + 1).toDF(ROW_ID),
     }
-    sides = list(_sides(expected.schema, spec))
-    totals = union_all(
-        _totals(table, [side for side in sides if side.table is kind])
-        for kind, table in tables.items()
-        if table is not None
-    )
+    sides = defaultdict(list)
+    for side in _sides(expected.schema, spec):
+        sides[side.table].append(side)
+    totals = union_all(_totals(tables[kind], own_sides) for kind, own_sides in sides.items())
     return totals.groupBy("column_name", "check_name").agg(
         F.max("total.rows").alias("row_count"), (F.min("total") == F.max("total")).alias("passed")
     )

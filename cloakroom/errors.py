@@ -18,6 +18,7 @@ class Fault(StrEnum):
     BUCKET_WIDTH = "BUCKET_WIDTH"
     DUPLICATE_COLUMN = "DUPLICATE_COLUMN"
     TABLE_CLASH = "TABLE_CLASH"
+    RANGE_SIZE = "RANGE_SIZE"
     INPUT_NOT_FOUND = "INPUT_NOT_FOUND"
     RESERVED_COLUMN = "RESERVED_COLUMN"
     UNKNOWN_COLUMN = "UNKNOWN_COLUMN"

@@ -127,7 +127,7 @@ def redact_lab_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     readable. Every result is kept, with its id and test code.
     """
     results = load(spark, data_dir, "lab_results")
-    redacted = redact_identifiers(results, "result_id", "remarks", IDENTIFIERS)
+    redacted = redact_identifiers(results, "remarks", IDENTIFIERS)
     return redacted.select("result_id", "test_code", "remarks")
 
 

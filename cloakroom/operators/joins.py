@@ -63,10 +63,10 @@ def even_out(df: DataFrame, spread: Spread | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     rows, fullest = spread or Spread.of(df)
-    fair_share = rows / spark.sparkContext.defaultParallelism
-    if fullest < HOT_KEY_ROWS.get(spark) or fullest <= _LOPSIDED * fair_share:
+    cores, hot_rows = spark.sparkContext.defaultParallelism, HOT_KEY_ROWS.get(spark)
+    if fullest < hot_rows or fullest <= _LOPSIDED * rows / cores:
         return df
-    return df.repartition(SHUFFLE_PARTITIONS.get(spark))
+    return df.repartition(min(max(cores, rows // hot_rows), SHUFFLE_PARTITIONS.get(spark)))
 
 
 def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], rows: Column) -> HotKeys:

@@ -102,22 +102,22 @@ def add_row_id(
     if ROW_ID in map(str.lower, df.columns):
         raise ValueError(f"the table already has a column {ROW_ID}")
     spread = Spread.of(df)
-    return number_rows(even_out(df, spread), order_by, spread.rows, keep)
+    ordered = sort_rows(even_out(df, spread), order_by or (), spread.rows)
+    kept = ordered if keep is None else ordered.select(*map(quoted, keep))
+    return number_rows(kept, keep_order=bool(order_by))
 
 
-def number_rows(
-    df: DataFrame,
-    order_by: Sequence[str] | None,
-    rows: int | None = None,
-    keep: Sequence[str] | None = None,
-) -> DataFrame:
-    """Do the work of ``add_row_id`` on evenly spread rows. Give their number if any may repeat."""
-    ordered = sort_into_ranges(df, sort_keys(df.schema, order_by), rows) if order_by else df
-    kept = list(map(quoted, df.columns if keep is None else keep))
-    staged = stage_with_address(ordered.select(kept), ROW_ID)
+def sort_rows(df: DataFrame, order_by: Sequence[str], rows: int | None = None) -> DataFrame:
+    """Sort by any columns in ``order_by``. Give the number of ``rows`` if many of them may tie."""
+    return sort_into_ranges(df, sort_keys(df.schema, order_by), rows) if order_by else df
+
+
+def number_rows(df: DataFrame, keep_order: bool = True) -> DataFrame:
+    """Stage ``df`` and put a ``row_id`` in front: in its present order, or as it is read back."""
+    staged = stage_with_address(df, ROW_ID)
     runs = _runs_as_read(staged, F.col(ROW_ID))
-    numbered = to_positions(staged, ROW_ID, sorted(runs) if order_by else runs)
-    return numbered.select(ROW_ID, *kept)
+    numbered = to_positions(staged, ROW_ID, sorted(runs) if keep_order else runs)
+    return numbered.select(ROW_ID, *map(quoted, df.columns))
 
 
 def restart_within(df: DataFrame, numbers: Sequence[str], groups: Sequence[str]) -> DataFrame:

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cloakroom.errors import DeidConfigError, Fault
 from cloakroom.functions.draws import Seed
+from cloakroom.functions.names import column
 from cloakroom.plans.config import JobConfig, read_config
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import deidentify
@@ -47,7 +49,7 @@ def run_job(
     All ranking and joining is finished and staged before the first table is replaced, and the
     staged originals are removed whether the job succeeds or fails.
     """
-    source = checked_input(spark, job)
+    source = _as_in_folders(checked_input(spark, job), within)
     published = PublishedRelease(spark, job.output_name, job.mapping_name, within)
     with staging_scope():
         published.write(deidentify(source, job.spec, order_by, seed, within))
@@ -67,6 +69,12 @@ def checked_input(spark: SparkSession, job: JobConfig) -> DataFrame:
     return source
 
 
+def _as_in_folders(df: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Spark files empty text under null, so the two have to be one release to keep ids unique."""
+    texts = [name for name, data_type in df.dtypes if name in within and data_type == "string"]
+    return df.withColumns({name: F.nullif(column(name), F.lit("")) for name in texts})
+
+
 def _require_different(spark: SparkSession, names: Sequence[str]) -> None:
     canonical = [tables.canonical_name(spark, name) for name in names]
     for name in canonical:

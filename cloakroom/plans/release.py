@@ -6,12 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cloakroom.errors import DeidConfigError, Fault
 from cloakroom.functions.draws import Seed
 from cloakroom.functions.names import ROW_ID
 from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.operators.joins import Spread, even_out
 from cloakroom.operators.masking import CELL_COLUMNS, CodedRows, attach_codes
-from cloakroom.operators.numbering import number_rows, restart_within
+from cloakroom.operators.numbering import number_rows, restart_within, sort_rows
 from cloakroom.operators.rules import bucket_columns, remove_columns, shift_dates
 from cloakroom.plans.spec import DeidSpec, Rule
 
@@ -50,18 +51,18 @@ def deidentify(
         within: Unlisted columns that split the input into separate releases, each with its own
             row ids and codes. The mapping then carries these columns too.
     """
-    spec.check(df.schema)
     order_by = list(order_by or ())
-    for name in within:
-        spec.require(name, Rule.NONE)
-    if revealed := [name for name in order_by if spec.rule_of(name) not in (Rule.MASK, Rule.NONE)]:
-        logger.warning("row ids will reveal the order of the protected columns %s", revealed)
+    _check_arguments(df, spec, order_by, within)
 
-    # Blanking early keeps removed columns out of the scan, the shuffles and the staged copy.
+    # Blanking early keeps removed columns out of the scan and the shuffles.
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
     spread = Spread.of(rows)
     coded = attach_codes(even_out(rows, spread), build_dictionaries(rows, spec.masked, within))
-    rows = apply_row_rules(number_rows(coded.rows, [*within, *order_by], spread.rows), spec, seed)
+    rows = sort_rows(coded.rows, [*within, *order_by], spread.rows)
+    # Numbering stages the rows. What is blanked or rounded before that is never copied.
+    rows = bucket_columns(remove_columns(rows, spec.removed), spec.bucketed)
+    rows = number_rows(rows, keep_order=bool(within or order_by))
+    rows = shift_dates(rows, spec.shifted, *spec.shift_range, seed)
     if within:
         # Only after the shift, or equal row ids in two releases would share their offset.
         rows = restart_within(rows, [ROW_ID, *coded.codes.values()], within)
@@ -79,3 +80,16 @@ def apply_row_rules(
     """Shift, remove and bucket: the rules that need nothing but the row and its ``key``."""
     shifted = shift_dates(df, spec.shifted, *spec.shift_range, seed=seed, key=key)
     return bucket_columns(remove_columns(shifted, spec.removed), spec.bucketed)
+
+
+def _check_arguments(
+    df: DataFrame, spec: DeidSpec, order_by: Sequence[str], within: Sequence[str]
+) -> None:
+    spec.check(df.schema)
+    for name in (*order_by, *within):
+        if name not in df.columns:
+            raise DeidConfigError(Fault.UNKNOWN_COLUMN, f"the input has no column {name!r}")
+    for name in within:
+        spec.require(name, Rule.NONE)
+    if revealed := [name for name in order_by if spec.rule_of(name) not in (Rule.MASK, Rule.NONE)]:
+        logger.warning("row ids will reveal the order of the protected columns %s", revealed)

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import types as T
@@ -13,6 +14,8 @@ from cloakroom.functions.names import ROW_ID
 
 UNRANKED_TYPES = (T.ArrayType, T.StructType, T.MapType, T.VariantType, T.CalendarIntervalType)
 
+_CALENDAR_DAYS = (date.max - date.min).days
+
 
 class Rule(StrEnum):
     MASK = "mask"
@@ -63,6 +66,8 @@ class DeidSpec:
         for name, times in Counter(name for name, _ in self.assignments()).items():
             if times > 1:
                 raise DeidConfigError(Fault.DUPLICATE_COLUMN, f"{name!r} is named {times} times")
+        if self.shifted and max(map(abs, self.shift_range)) > _CALENDAR_DAYS:
+            raise DeidConfigError(Fault.RANGE_SIZE, "a bound would move dates off the calendar")
 
     def assignments(self) -> list[tuple[str, Rule]]:
         """Return each listed column with its rule."""

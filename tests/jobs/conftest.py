@@ -10,17 +10,17 @@ from tests.support import SMALL_LIMITS
 JOBS_AT_ONCE = 5
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="package")
 def started_jobs(request, spark, tables):
     """Set TEST_SMALL_LIMITS to make the jobs take the plans that are meant for huge tables."""
     session = spark.newSession()
     if os.environ.get("TEST_SMALL_LIMITS"):
         for key, value in SMALL_LIMITS.items():
             session.conf.set(key, value)
-    cases = [item.callspec.params for item in request.session.items if "job" in item.fixturenames]
+    selected = [test for test in request.session.items if request.node in test.listchain()]
+    jobs = [test.callspec.params["job"] for test in selected if "job" in test.fixturenames]
     pool = ThreadPoolExecutor(JOBS_AT_ONCE)
-    jobs = dict.fromkeys(case["job"] for case in cases)
-    yield {job: pool.submit(job, session, tables.path) for job in jobs}
+    yield {job: pool.submit(job, session, tables.path) for job in dict.fromkeys(jobs)}
     pool.shutdown(cancel_futures=True)
 
 

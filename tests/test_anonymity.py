@@ -115,5 +115,5 @@ def test_only_whole_tokens_are_redacted_to_the_very_end_of_a_text(spark, any_lim
     ids = [(77, "SS1"), (12, "12"), (None, "ss"), (3, " x77"), (4, None)]
     rows = [(n, *own, text) for n, (own, text) in enumerate(zip(ids, remarks, strict=True))]
     df = table(spark, "n int, person int, stay string, v string", rows * 2)
-    redacted = redact_identifiers(df, "n", "v", ["person", "stay"])
+    redacted = redact_identifiers(df, "v", ["person", "stay"])
     assert_same_rows(redacted, [(*row[:3], remarks[row[3]]) for row in rows * 2])

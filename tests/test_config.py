@@ -30,6 +30,7 @@ FAULTY_FIELDS = [
     ({"notes": "x"}, "UNKNOWN_FIELD"),
     ({INPUT: None}, "INPUT_REQUIRED"),
     ({REMOVED: "race"}, "FIELD_TYPE"),
+    ({SHIFT_RANGE: [0, 10**10]}, "RANGE_SIZE"),
     ({SHIFT_RANGE: [1.5, 2.5]}, "FIELD_TYPE"),
     ({OUTPUT: "out"}, "TABLE_NAME"),
     ({MAPPING: "a.b.c.d", SHIFT_RANGE: [1]}, "TABLE_NAME"),

@@ -3,11 +3,13 @@
 import logging
 from dataclasses import replace
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from cloakroom import (
+    DeidConfigError,
     DeidSpec,
     IncompleteReleaseError,
     JobConfig,
@@ -173,6 +175,28 @@ def test_separate_releases_share_no_offsets_and_are_replaced_together(spark, san
         assert folders_of(written) == {"site=2"}
 
 
+def test_empty_text_and_null_share_a_folder_and_so_a_release(spark, sandbox):
+    visits = table(spark, "site string, person int", [("", 5), (None, 6), ("a", 7)])
+    names = sandbox.store("input", visits), sandbox.name("out"), sandbox.name("map")
+    job = JobConfig(*names, DeidSpec(masked=["person"]))
+    output = run_job(spark, job, order_by=["person"], within=["site"]).output()
+    assert_same_rows(output, [(1, 1, None), (2, 2, None), (1, 1, "a")])
+
+
+def test_a_bad_order_or_an_overflowing_bucket_leaves_the_old_release_whole(spark, sandbox):
+    schema, spec = "person int, amount decimal(38,0)", DeidSpec(["person"], bucketed={"amount": 10})
+    source = sandbox.store("input", table(spark, schema, [(7, Decimal(14))]))
+    config_table = store_config(sandbox, source, spec)
+    published = deidentify_table(spark, config_table)
+
+    with pytest.raises(DeidConfigError, match="UNKNOWN_COLUMN"):
+        deidentify_table(spark, config_table, order_by=["day"])
+    sandbox.store("input", table(spark, schema, [(8, Decimal("9" * 38))]))
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        deidentify_table(spark, config_table)
+    assert_same_rows(published.read().output, [(1, 1, Decimal(10))])
+
+
 def test_rules_run_in_one_projection_without_python(spark, small_limits):
     plan = plan_of(deidentify(sample.stays(spark), STANDARD_RULES).output)
     assert not any(node in plan for node in ("Python", "Exchange", "Window", "Join"))
