@@ -19,7 +19,7 @@ from cloakroom.operators.rules import (
     shift_dates,
 )
 from cloakroom.sources.sandbox import Sandbox
-from cloakroom.staging import staging_scope
+from cloakroom.staging import stage, staging_scope
 from cloakroom.utility.tradeoffs import tally_offsets
 
 
@@ -213,7 +213,7 @@ def sample_patients_for_release(
     masked after it, since gaps in the codes would show who was left out.
     """
     stays = load(spark, data_dir, "encounters").select(*IDENTIFIERS, "facility", "drg", *BUCKETS)
-    drawn = sample_people(stays, "patient_id", share=0.1, seed=seed)
+    drawn = stage(sample_people(stays, "patient_id", share=0.1, seed=seed))
     return bucket_columns(mask_columns(drawn, IDENTIFIERS), BUCKETS)
 
 

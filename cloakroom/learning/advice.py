@@ -94,28 +94,16 @@ def suggest_rules(
     model = Classifier.fit(_cautious(decisions).join(columns, _COLUMN), _TRAITS, "rule_name")
 
     new = columns.where(F.col("input_name") == canonical_name(configs.sparkSession, new_table))
-    likelihood = F.when(F.array_contains("allowed", F.col("label")), F.exp("score"))
-    of_column = Window.partitionBy("column_name")
-    # Missing an identifier is the costly error, so 'none' has to outweigh all rules together.
-    is_doubtful = (F.col("label") == Rule.NONE.value) & (F.col("confidence") <= 0.5)
-    best_first = of_column.orderBy(likelihood.isNull(), is_doubtful, F.desc("confidence"), "label")
-    # If no rule that was ever chosen suits a column, the safe advice is to remove it.
-    rule_name = F.when(likelihood.isNotNull(), F.col("label")).otherwise(Rule.REMOVE.value)
+    rule_name = F.col("rule_name")
     resolved = resolve_configs(examples, label)
     width = _rounded_width(F.col("spread") * _usual_width_share(resolved, columns))
-    return (
-        null_safe_join(new, model.scores(new), model.used)
-        .withColumn("confidence", likelihood / F.sum(likelihood).over(of_column))
-        .withColumn("choice", F.row_number().over(best_first))
-        .where(F.col("choice") == 1)
-        .select(
-            "column_position",
-            "column_name",
-            rule_name.alias("rule_name"),
-            F.round(F.coalesce("confidence", F.lit(0.0)), 4).alias("confidence"),
-            F.when(rule_name == Rule.BUCKET.value, width).alias("bucket_width"),
-            F.when(rule_name == Rule.SHIFT.value, _usual_range(resolved)).alias("shift_range"),
-        )
+    return _choose_rules(null_safe_join(new, model.scores(new), model.used)).select(
+        "column_position",
+        "column_name",
+        rule_name,
+        F.round(F.coalesce("confidence", F.lit(0.0)), 4).alias("confidence"),
+        F.when(rule_name == Rule.BUCKET.value, width).alias("bucket_width"),
+        F.when(rule_name == Rule.SHIFT.value, _usual_range(resolved)).alias("shift_range"),
     )
 
 
@@ -132,6 +120,34 @@ def draft_spec(suggestions: DataFrame) -> DeidSpec:
     )
 
 
+def _choose_rules(scores: DataFrame) -> DataFrame:
+    """Keep, of each column's scored rules, the best that its type allows.
+
+    Columns whose names differ only in a closing number are repeats of one field. They pool their
+    votes, so that an identifier with few values is not taken for a measurement.
+    """
+    of_column = Window.partitionBy("column_name")
+    of_repeats = Window.partitionBy(F.regexp_replace("column_name", "[0-9]+$", ""), "label")
+    is_allowed = F.array_contains("allowed", F.col("label"))
+
+    def share_of(weight: Column) -> Column:
+        return F.when(is_allowed, weight) / F.sum(F.when(is_allowed, weight)).over(of_column)
+
+    # Missing an identifier is the costly error, so 'none' has to outweigh all rules together.
+    is_doubtful = (F.col("label") == Rule.NONE.value) & (F.col("confidence") <= 0.5)
+    best_first = of_column.orderBy(~is_allowed, is_doubtful, F.desc("confidence"), "label")
+    # If no rule that was ever chosen suits a column, the safe advice is to remove it.
+    rule_name = F.when(is_allowed, F.col("label")).otherwise(Rule.REMOVE.value)
+    return (
+        scores.withColumn("vote", share_of(F.exp("score")))
+        .withColumn("votes", F.sum("vote").over(of_repeats))
+        .withColumn("confidence", share_of(F.col("votes")))
+        .withColumn("choice", F.row_number().over(best_first))
+        .where(F.col("choice") == 1)
+        .withColumn("rule_name", rule_name)
+    )
+
+
 def _cautious(decisions: DataFrame) -> DataFrame:
     """Take a column as safe to publish unchanged only if no config at all gave it a rule."""
     has_rule = F.col("rule_name") != Rule.NONE.value

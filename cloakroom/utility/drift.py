@@ -7,13 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.numbers import bucket, is_finite
-from cloakroom.operators.joins import (
-    balanced_join,
-    even_out,
-    hot_keys,
-    hot_keys_of_counts,
-    null_safe_join,
-)
+from cloakroom.operators.joins import balanced_join, even_out, hot_keys, null_safe_join
 from cloakroom.operators.nearby import summarize_nearby
 from cloakroom.operators.numbering import add_running_totals
 from cloakroom.staging import stage
@@ -23,28 +17,45 @@ def summary_drift(df: DataFrame, group: str, amount: str, width: int) -> DataFra
     """Compare the mean and exact lower median of each group's finite amounts, raw and bucketed.
 
     ``zeroed_rows`` counts the amounts that only the bucketing makes zero. Bucketing keeps the order
-    of values, so the released median is the bucket of the original one.
+    of values, so counts per bucket give the released median, and the original one lies in that
+    bucket. Only its values are sorted.
     """
-    value = F.col("value")
-    amounts = df.where(is_finite(F.col(amount))).select(
-        group, F.col(amount).cast("double").alias("value")
+    value, released, rows = F.col("value"), F.col("released"), F.col("rows")
+    amounts = (
+        df.where(is_finite(F.col(amount)))
+        .select(group, F.col(amount).cast("double").alias("value"))
+        .withColumn("released", bucket(value, width))
     )
+    whole = Window.partitionBy(group)
+    row_count = F.sum(rows).over(whole)
+    rows_below = F.sum(rows).over(whole.orderBy(released)) - rows
     summary = stage(
-        amounts.groupBy(group).agg(
-            F.count("*").alias("row_count"),
-            F.avg(value).alias("raw_mean"),
-            F.avg(bucket(value, width)).alias("released_mean"),
-            F.count_if((value != 0) & (bucket(value, width) == 0)).alias("zeroed_rows"),
+        amounts.groupBy(group, released)
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(value).alias("total"),
+            F.count_if((value != 0) & (released == 0)).alias("zeroed"),
         )
+        .select(
+            group,
+            released,
+            rows,
+            row_count.alias("row_count"),
+            (F.sum("total").over(whole) / row_count).alias("raw_mean"),
+            (F.sum(released * rows).over(whole) / row_count).alias("released_mean"),
+            F.sum("zeroed").over(whole).alias("zeroed_rows"),
+            (F.ceil(row_count / 2) - rows_below).alias("place"),
+        )
+        .where(F.col("place").between(1, rows))
     )
-    medians = _lower_medians(amounts, summary.select(group, "row_count"), [group])
-    return null_safe_join(summary, medians, [group]).select(
+    medians = _values_at(amounts, summary, [group, "released"])
+    return null_safe_join(summary, medians, [group, "released"]).select(
         group,
         "row_count",
         "raw_mean",
         "released_mean",
         value.alias("raw_median"),
-        bucket(value, width).alias("released_median"),
+        released.alias("released_median"),
         "zeroed_rows",
     )
 
@@ -142,13 +153,11 @@ def return_drift(
     )
 
 
-def _lower_medians(amounts: DataFrame, sizes: DataFrame, groups: Sequence[str]) -> DataFrame:
-    counts = amounts.groupBy(*groups, "value").count()
+def _values_at(amounts: DataFrame, places: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Return, for each group in ``places``, the ``value`` at that ``place`` in ascending order."""
+    wanted = balanced_join(amounts, places.select(*groups, "place"), groups, "inner")
+    counts = wanted.groupBy(*groups, "place", "value").count()
     ranked = add_running_totals(counts, ["value"], {"rows_up_to": F.col("count")}, within=groups)
-    find_hot = partial(hot_keys_of_counts, sizes, groups, F.col("row_count"))
-    up_to, total = F.col("rows_up_to"), F.col("row_count")
-    return (
-        balanced_join(ranked, sizes, groups, find_hot=find_hot)
-        .where((2 * up_to >= total) & (2 * (up_to - F.col("count")) < total))
-        .select(*groups, "value")
-    )
+    last = F.col("rows_up_to")
+    holds_place = F.col("place").between(last - F.col("count") + 1, last)
+    return ranked.where(holds_place).select(*groups, "value")

@@ -74,6 +74,7 @@ def test_drafted_config_is_sound_and_matches_the_suggestions(spark, tables, resu
     spec = JobConfig.from_resolved(resolve_configs(config).first()).spec
     spec.check(forms.schema)
     assert all(spec.rule_of(row.column_name) == row.rule_name for row in suggestions)
-    assert "patient_id" in spec.masked
+    assert {"patient_id", *[name for name in forms.columns if "ref_" in name]} <= set(spec.masked)
+    assert set(spec.bucketed) == {name for name in forms.columns if name.startswith("measure_")}
     assert set(spec.shifted) == {name for name in forms.columns if name.startswith("date_")}
     assert spec.shift_range[0] < spec.shift_range[1]
