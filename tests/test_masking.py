@@ -129,6 +129,7 @@ def test_many_broadcast_dictionaries_leave_the_rows_in_their_partitions(spark):
     df = spark.range(0, 60, 1, 3).withColumns({name: F.col("id") % int(name[1:]) for name in names})
     masked = mask_columns(df, names).select(F.spark_partition_id(), "*")
     assert_same_rows(masked, [(n // 20, n, *[n % m + 1 for m in range(1, 15)]) for n in range(60)])
+    assert masked.join(df.hint("merge"), "id").union(masked.join(df, "id")).distinct().count() == 60
 
 
 def test_only_dictionaries_within_the_budget_are_broadcast(spark, small_limits):
