@@ -14,7 +14,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.joins import HotKeys, balanced_join, hot_keys_of_counts, union_all
+from cloakroom.operators.joins import (
+    HotKeys,
+    balanced_join,
+    even_out,
+    hot_keys_of_counts,
+    union_all,
+)
 from cloakroom.operators.numbering import add_running_totals
 from cloakroom.settings import GROUP_ROWS_PER_TASK
 from cloakroom.staging import RollingStage, stage
@@ -49,7 +55,7 @@ def split_at_medians(df: DataFrame, fixed: Sequence[str], axes: Sequence[str], k
             return union_all([*finished, points.groupBy(group).applyInArrow(finish, schema)])
 
         find_hot = partial(hot_keys_of_counts, large, group, F.col("points"))
-        sized = balanced_join(points, large.drop("points"), group, find_hot=find_hot)
+        sized = balanced_join(even_out(points), large.drop("points"), group, find_hot=find_hot)
         fits, is_final = F.col("group_rows").isNull(), F.col("misses") == len(axes)
         by_task = sized.where(fits).groupBy(group).applyInArrow(finish, schema)
         uncuttable = _summarize(sized.where(~fits & is_final), group, axes)
