@@ -60,6 +60,17 @@ def person_dictionary(df: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     return mask_columns(stage(people), ["person_code"])
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Add links, within one task, to nodes 0..n-1 that each point at their component's smallest."""
+    root = root.copy()
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, grandparent := root[root]):
+            root = grandparent
+    return root
+
+
 def _lowest_parents(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy("child").agg(F.min("parent").alias("lowest")).toDF(node, "lowest")
 
@@ -104,14 +115,6 @@ def _flatten_chunks(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 def _flatten(edges: pa.Table) -> pa.RecordBatch:
     ends = np.concatenate([edges["child"].to_numpy(), edges["parent"].to_numpy()])
     nodes, numbered = np.unique(ends, return_inverse=True)
-    high, low = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while len(high):
-        np.minimum.at(root, high, low)
-        while not np.array_equal(root, grandparent := root[root]):
-            root = grandparent
-        one, other = root[high], root[low]
-        apart = one != other
-        high, low = np.maximum(one, other)[apart], np.minimum(one, other)[apart]
+    root = merge_roots(np.arange(len(nodes)), *numbered.reshape(2, -1))
     is_child = root != np.arange(len(nodes))
     return pa.record_batch([nodes[is_child], nodes[root[is_child]]], schema=edges.schema)

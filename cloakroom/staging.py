@@ -81,7 +81,8 @@ def at_end_of_scope(clean_up: Callable[[], None]) -> None:
         clean_ups.callback(clean_up)
 
 
-def _scoped_folder(spark: SparkSession) -> ScratchFolder:
+def scoped_folder(spark: SparkSession) -> ScratchFolder:
+    """Make a scratch folder that goes when the innermost ``staging_scope`` ends."""
     folder = ScratchFolder(spark)
     at_end_of_scope(folder.remove)
     return folder
@@ -89,7 +90,7 @@ def _scoped_folder(spark: SparkSession) -> ScratchFolder:
 
 def stage(df: DataFrame) -> DataFrame:
     """Evaluate ``df`` once, durably, and return it with its lineage cut."""
-    return _scoped_folder(df.sparkSession).stage(df)
+    return scoped_folder(df.sparkSession).stage(df)
 
 
 class RollingStage:
@@ -100,7 +101,7 @@ class RollingStage:
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Stage ``df``, then remove the state before it."""
-        earlier, self._latest = self._latest, _scoped_folder(df.sparkSession)
+        earlier, self._latest = self._latest, scoped_folder(df.sparkSession)
         staged = self._latest.stage(df)
         if earlier:
             earlier.remove()

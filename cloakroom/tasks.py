@@ -11,5 +11,5 @@ def task_function(function: Callable, *arguments: object) -> Callable:
 
     Executors then need numpy and pyarrow, but no installation of this package.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    cloudpickle.register_pickle_by_value(sys.modules[__package__])
     return lambda data: function(*arguments, data)
