@@ -20,7 +20,6 @@ from cloakroom.llm.steps import durable
 from cloakroom.tasks import task_function
 
 SPANS_SCHEMA = "array<struct<start: long, length: long>>"
-SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
 
 class Stretches(NamedTuple):
@@ -74,22 +73,21 @@ def collect_windows(runs: DataFrame) -> DataFrame:
     return runs.groupBy(*IDENTITY).agg(runs_in_order.alias("runs"))
 
 
-def covered_spans(runs: list[dict] | None, width: int) -> list[tuple[int, int]]:
-    """Return the start and length of each maximal span that the sorted runs of windows cover."""
-    spans: list[tuple[int, int]] = []
-    for run in runs or ():
-        start, stop = run["first"], run["first"] + run["windows"] + width - 1
-        if spans and start <= sum(spans[-1]):
-            start, length = spans.pop()
-            stop = max(stop, start + length)
-        spans.append((start, stop - start))
-    return spans
+def covered_spans(runs: pa.ListArray, width: int) -> pa.ListArray:
+    """Turn each sorted list of runs of windows into the maximal spans that they cover."""
+    row = pc.list_parent_indices(runs).to_numpy()
+    first, windows = (field.to_numpy().astype(np.int64) for field in runs.flatten().flatten())
+    start = row << 32 | first
+    stop = np.maximum.accumulate(start + windows + width - 1)
+    head, tail = run_bounds(start > np.append(-1, stop)[:-1])
+    spans = pa.StructArray.from_arrays([first[head], stop[tail] - start[head]], ["start", "length"])
+    return pa.ListArray.from_arrays(np.searchsorted(row[head], np.arange(len(runs) + 1)), spans)
 
 
-def gaps_between(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+def gaps_between(spans: list[dict], size: int) -> list[tuple[int, int]]:
     """Return the start and stop of each part of ``range(size)`` that lies outside the spans."""
-    starts = [0, *(start + length for start, length in spans)]
-    stops = [*(start for start, _ in spans), size]
+    starts = [0, *(span["start"] + span["length"] for span in spans)]
+    stops = [*(span["start"] for span in spans), size]
     return [(start, stop) for start, stop in zip(starts, stops, strict=True) if start < stop]
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import unused_name
 from cloakroom.llm.anchors import (
     SPANS_SCHEMA,
-    SPANS_TYPE,
     Stretches,
     collect_windows,
     covered_spans,
@@ -157,13 +156,13 @@ def _name_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 
 def _cut_words(window: int, batch: pa.RecordBatch) -> pa.StructArray:
-    spans = [covered_spans(runs, window) for runs in batch["runs"].to_pylist()]
-    texts = list(map(_without_words, batch["text"].to_pylist(), spans))
-    fields = [pa.array(texts, pa.string()), pa.array(spans, SPANS_TYPE)]
+    spans = covered_spans(batch["runs"], window)
+    texts = map(_without_words, batch["text"].to_pylist(), spans.to_pylist())
+    fields = [pa.array(texts, pa.string()), spans]
     return pa.StructArray.from_arrays(fields, ["text", "removed_spans"])
 
 
-def _without_words(text: str | None, spans: list[tuple[int, int]]) -> str | None:
+def _without_words(text: str | None, spans: list[dict]) -> str | None:
     """Cut spans of words out of a text, each with the white space that follows it."""
     if not spans:
         return text

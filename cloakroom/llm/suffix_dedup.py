@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import unused_name
 from cloakroom.llm.anchors import (
     SPANS_SCHEMA,
-    SPANS_TYPE,
     Stretches,
     collect_windows,
     covered_spans,
@@ -206,10 +205,10 @@ def _repeats_in_block(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
 
 
 def _cut_bytes(width: int, batch: pa.RecordBatch) -> pa.StructArray:
-    spans = [covered_spans(runs, width) for runs in batch["runs"].to_pylist()]
+    spans = covered_spans(batch["runs"], width)
     kept = [
         b"".join(data[start:stop] for start, stop in gaps_between(removed, len(data)))
-        for data, removed in zip(batch["data"].to_pylist(), spans, strict=True)
+        for data, removed in zip(batch["data"].to_pylist(), spans.to_pylist(), strict=True)
     ]
-    fields = [pa.array(kept, pa.binary()), pa.array(spans, SPANS_TYPE)]
+    fields = [pa.array(kept, pa.binary()), spans]
     return pa.StructArray.from_arrays(fields, ["kept_bytes", "removed_spans"])
