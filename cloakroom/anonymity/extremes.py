@@ -1,6 +1,6 @@
 """Top and bottom coding. No bucket hides the one patient aged 112 or the one bill of a million."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from numbers import Number
 
 from pyspark.sql import Column, DataFrame
@@ -34,11 +34,21 @@ def shared_limits(
     return limits
 
 
-def cap_extremes(df: DataFrame, columns: Sequence[str], person: str, k: int) -> DataFrame:
+def cap_extremes(
+    df: DataFrame,
+    columns: Sequence[str],
+    person: str,
+    k: int,
+    valid: Mapping[str, Limits] | None = None,
+) -> DataFrame:
     """Pull the values beyond a column's ``shared_limits`` back to them, keeping rows and types.
 
     Null and NaN stay. A column without limits is blanked, since any of its values would be rare.
+    Values outside a column's ``valid`` range are blanked first. Placeholders such as an age of 999
+    are common enough to become the limits themselves, and would leave every real value as it is.
     """
+    for name, bounds in (valid or {}).items():
+        df = df.withColumn(name, F.when(F.col(name).between(*bounds), F.col(name)))
     capped = {}
     for name, limits in shared_limits(df, columns, person, k).items():
         value = _within(F.col(name), *limits) if limits else F.lit(None)

@@ -1,8 +1,8 @@
 """Ranges that follow the data, after LeFevre et al., "Mondrian Multidimensional K-Anonymity".
 
 A group is cut at the lower median of one column, the *axis*, if both halves keep ``k`` rows. At
-depth d it tries the axes d, d + 1, ... in turn. Large groups are cut by distributed sorts. As soon
-as a group is measured to fit one task, that task makes all of its remaining cuts.
+depth d it tries the axes d, d + 1, ... in turn. Large groups are cut by one distributed sort per
+depth. As soon as a group is measured to fit one task, that task makes all of its remaining cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,14 +33,11 @@ def split_at_medians(df: DataFrame, fixed: Sequence[str], axes: Sequence[str], k
     The result has one row per final group: the fixed columns, ``<axis>_min`` and ``<axis>_max``
     for each axis, ``split_depth`` and ``row_count``. The axes must hold neither null nor NaN.
     """
-    # A point stands for its identical rows. Its group is known by the turns that led to it and by
-    # the number of axes that were tried on it in vain.
-    group = [*fixed, "turns", "misses"]
+    # A point stands for its identical rows. Its group is known by the turns that led to it.
+    group = [*fixed, "turns"]
     state = RollingStage()
     points = state.advance(
-        df.groupBy(*fixed, *axes)
-        .agg(F.count("*").alias("rows"))
-        .withColumns({"turns": F.lit(""), "misses": F.lit(0)})
+        df.groupBy(*fixed, *axes).agg(F.count("*").alias("rows")).withColumn("turns", F.lit(""))
     )
     schema = _summarize(points, group, axes).schema
     finish = task_function(_finish_group, list(fixed), list(axes), k)
@@ -55,13 +52,17 @@ def split_at_medians(df: DataFrame, fixed: Sequence[str], axes: Sequence[str], k
             return union_all([*finished, points.groupBy(group).applyInArrow(finish, schema)])
 
         find_hot = partial(hot_keys_of_counts, large, group, F.col("points"))
-        sized = balanced_join(even_out(points), large.drop("points"), group, find_hot=find_hot)
-        fits, is_final = F.col("group_rows").isNull(), F.col("misses") == len(axes)
-        by_task = sized.where(fits).groupBy(group).applyInArrow(finish, schema)
-        uncuttable = _summarize(sized.where(~fits & is_final), group, axes)
-        finished.append(stage(by_task.unionByName(uncuttable)))
-        still_open = sized.where(~fits & ~is_final)
-        points = state.advance(_cut_once(still_open, group, axes, k, find_hot))
+        points = even_out(points)
+        in_large = balanced_join(points, large.drop("points"), group, "inner", find_hot)
+        cuts = stage(_choose_cuts(in_large, group, axes, k))
+        judged = balanced_join(points, cuts, group, find_hot=find_hot)
+
+        by_task = judged.where("is_cut IS NULL").select(points.columns).groupBy(group)
+        uncuttable = _summarize(judged.where("NOT is_cut"), group, axes)
+        finished.append(stage(by_task.applyInArrow(finish, schema).unionByName(uncuttable)))
+        turn = F.when(_value_on(F.col("axis"), axes) <= F.col("median"), "0").otherwise("1")
+        halves = judged.where("is_cut").withColumn("turns", F.concat("turns", turn))
+        points = state.advance(halves.select(points.columns))
 
 
 def _summarize(points: DataFrame, group: Sequence[str], axes: Sequence[str]) -> DataFrame:
@@ -72,46 +73,33 @@ def _summarize(points: DataFrame, group: Sequence[str], axes: Sequence[str]) ->
     ]
     depth = F.max(F.length("turns")).alias("split_depth")
     summary = points.groupBy(*group).agg(*extremes, depth, F.sum("rows").alias("row_count"))
-    return summary.drop("turns", "misses")
+    return summary.drop("turns")
 
 
-def _axis_value(axes: Sequence[str]) -> Column:
-    """Return a point's value on its group's current axis, in a form that sorts for any type."""
-    current = (F.length("turns") + F.col("misses")) % len(axes)
+def _value_on(axis: Column, axes: Sequence[str]) -> Column:
+    """Return a point's value on the axis of some number, in a form that sorts for any type."""
     return F.struct(
-        *[F.when(current == number, F.col(axis)).alias(axis) for number, axis in enumerate(axes)]
+        *[F.when(axis == number, F.col(name)).alias(name) for number, name in enumerate(axes)]
     )
 
 
-def _cut_once(
-    points: DataFrame,
-    group: Sequence[str],
-    axes: Sequence[str],
-    k: int,
-    find_hot: Callable[[], HotKeys],
-) -> DataFrame:
-    """Try each group's current axis, and record either the turn or the miss on its points."""
-    values = points.groupBy(*group, "group_rows", _axis_value(axes).alias("median")).agg(
-        F.sum("rows").alias("rows")
-    )
-    below, total = F.col("rows_up_to"), F.col("group_rows")
-    cuts = (
-        add_running_totals(values, ["median"], {"rows_up_to": F.col("rows")}, within=group)
-        .where((2 * below >= total) & (2 * (below - F.col("rows")) < total))
-        .where((below >= k) & (total - below >= k))
-        .select(*group, "median")
+def _choose_cuts(points: DataFrame, group: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
+    """Try all axes in one pass. Return per group if it ``is_cut``, on which ``axis`` and ``median``."""
+    axis, below, total = F.col("axis"), F.col("rows_up_to"), F.col("group_rows")
+    values = (
+        points.withColumn("axis", F.explode(F.lit(list(range(len(axes))))))
+        .groupBy(*group, "group_rows", "axis", _value_on(axis, axes).alias("median"))
+        .agg(F.sum("rows").alias("rows"))
     )
-    is_cut = F.col("median").isNotNull()
-    turn = F.when(~is_cut, "").when(_axis_value(axes) <= F.col("median"), "0").otherwise("1")
+    totals = {"rows_up_to": F.col("rows")}
+    attempt = F.pmod(axis - F.length("turns"), F.lit(len(axes)))
+    allowed = F.when((below >= k) & (total - below >= k), F.struct(attempt, axis, "median"))
     return (
-        balanced_join(points, stage(cuts), group, find_hot=find_hot)
-        .withColumns(
-            {
-                "turns": F.concat("turns", turn),
-                "misses": F.when(is_cut, 0).otherwise(F.col("misses") + 1),
-            }
-        )
-        .drop("median", "group_rows")
+        add_running_totals(values, ["median"], totals, within=[*group, "axis"])
+        .where((2 * below >= total) & (2 * (below - F.col("rows")) < total))
+        .groupBy(*group)
+        .agg(F.min(allowed).alias("cut"))
+        .select(*group, F.col("cut").isNotNull().alias("is_cut"), "cut.axis", "cut.median")
     )
 
 

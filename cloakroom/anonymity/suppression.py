@@ -18,7 +18,7 @@ def blank_small_classes(df: DataFrame, telling: Sequence[str], person: str, k: i
     """
     classes = df.groupBy(*telling).agg((F.count_distinct(person) < k).alias("suppressed"))
     blanked = {name: F.when(~F.col("suppressed"), F.col(name)) for name in telling}
-    return balanced_join(df, classes, telling).withColumns(blanked)
+    return balanced_join(df, stage(classes), telling).withColumns(blanked)
 
 
 def count_people_with_subtotals(

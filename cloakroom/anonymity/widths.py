@@ -82,7 +82,7 @@ def widen_per_row(
 
     helpers = {name: f"_{name}_step" for name in start}
     keyed = df.withColumns({helpers[name]: half_step(F.col(name), start[name]) for name in start})
-    placements = steps.drop("rows").withColumnsRenamed(helpers)
+    placements = stage(steps.drop("rows").withColumnsRenamed(helpers))
     factor = F.pow(F.lit(2.0), F.col("level_no"))
     return (
         balanced_join(keyed, placements, [*fixed, *helpers.values()])

@@ -14,7 +14,14 @@ from cloakroom.anonymity.suppression import (
 )
 from cloakroom.anonymity.widths import search_widths, widen_per_row
 from cloakroom.functions.numbers import is_finite
-from cloakroom.jobs.hospital import AGE_BUCKETS, BUCKETS, IDENTIFIERS, SMALLEST_CLASS, load
+from cloakroom.jobs.hospital import (
+    AGE_BUCKETS,
+    BUCKETS,
+    IDENTIFIERS,
+    PLAUSIBLE_AGES,
+    SMALLEST_CLASS,
+    load,
+)
 from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.masking import attach_codes
@@ -113,10 +120,12 @@ def cap_rare_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull ages and costs that fewer than five patients reach back to ones that five do.
 
     The oldest patient and the largest bill stand out in any bucket, and are the ones that make the
-    news. Every stay is kept, with its facility and diagnosis.
+    news. Every stay is kept, with its facility and diagnosis. An age outside 0 to 110 stands for an
+    unknown one and is blanked.
     """
     stays = load(spark, data_dir, "encounters")
-    capped = cap_extremes(stays, list(BUCKETS), "patient_id", SMALLEST_CLASS)
+    valid = {"age": PLAUSIBLE_AGES}
+    capped = cap_extremes(stays, list(BUCKETS), "patient_id", SMALLEST_CLASS, valid)
     return capped.select("facility", "drg", *BUCKETS)
 
 

@@ -76,7 +76,7 @@ FROM {_placed_up_to(5)}
 
 def _capped(name: str) -> str:
     low, high = (
-        f"""(SELECT {extreme}({name}) FROM encounters
+        f"""(SELECT {extreme}({name}) FROM stays
              WHERE patient_id IS NOT NULL AND isfinite({name}::DOUBLE)
              GROUP BY patient_id ORDER BY 1 {direction} LIMIT 1 OFFSET 4)"""
         for extreme, direction in (("min", "ASC"), ("max", "DESC"))
@@ -86,7 +86,8 @@ def _capped(name: str) -> str:
 
 
 CAPPED_STAYS = f"""
-SELECT facility, drg, {_capped("age")}, {_capped("cost_encounter")} FROM encounters
+WITH stays AS (SELECT * REPLACE (if(age BETWEEN 0 AND 110, age, NULL) AS age) FROM encounters)
+SELECT facility, drg, {_capped("age")}, {_capped("cost_encounter")} FROM stays
 """
 
 REDACTED_REMARKS = """

@@ -6,16 +6,18 @@ from dataclasses import replace
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cloakroom.custody.increments import ChangeFeed
+from cloakroom.custody.feed import ChangeFeed
 from cloakroom.functions.draws import Seed
+from cloakroom.functions.names import ROW_ID
 from cloakroom.operators.numbering import add_row_id
 from cloakroom.operators.rules import draw_day_offset
 from cloakroom.plans.config import JobConfig
 from cloakroom.plans.job import deidentify_table
 from cloakroom.plans.published import PublishedRelease
-from cloakroom.plans.release import deidentify
+from cloakroom.plans.release import Release, deidentify
 from cloakroom.plans.spec import DeidSpec
 from cloakroom.sources.sandbox import Sandbox
 from cloakroom.sources.tables import write_mapping
@@ -27,6 +29,9 @@ EXAMPLE_SEED = 42
 # The fewest people, or rows, that a published class or count may stand for.
 SMALLEST_CLASS = 5
 
+# Ages outside this range are placeholders for an unknown age.
+PLAUSIBLE_AGES = (0, 110)
+
 SHIFT_DAYS = 15
 SHIFT_RANGE = (-SHIFT_DAYS, SHIFT_DAYS)
 IDENTIFIERS = ("patient_id", "encounter_id")
@@ -109,11 +114,12 @@ def publish(
     spec: DeidSpec,
     order_by: Sequence[str] | None = None,
     seed: Seed | None = None,
+    rows_per_part: int | None = None,
 ) -> PublishedRelease:
     """Name a table in a fresh sandbox, store a config for it and run the job from that config."""
     sandbox = Sandbox(spark)
     config_table = store_config(sandbox, sandbox.attach(table, table_path(data_dir, table)), spec)
-    return deidentify_table(spark, config_table, order_by, seed)
+    return deidentify_table(spark, config_table, order_by, seed, rows_per_part)
 
 
 def publish_mapping(df: DataFrame, masked: Sequence[str]) -> DataFrame:
@@ -123,3 +129,21 @@ def publish_mapping(df: DataFrame, masked: Sequence[str]) -> DataFrame:
         release = deidentify(df.select(*masked), DeidSpec(masked=masked))
         write_mapping(release.mapping, sandbox.name("mapping"))
     return sandbox.read("mapping")
+
+
+def beside_originals(release: Release, *details: str) -> DataFrame:
+    """Return each released stay's row id, its two codes, their mapped originals and ``details``."""
+    originals = (
+        release.mapping.groupBy(ROW_ID)
+        .pivot("column_name", list(IDENTIFIERS))
+        .agg(F.max("original_value"))
+        .toDF(ROW_ID, "patient_original", "encounter_original")
+    )
+    return release.output.join(originals, ROW_ID).select(
+        ROW_ID,
+        F.col("patient_id").alias("patient_code"),
+        F.col("encounter_id").alias("encounter_code"),
+        "patient_original",
+        "encounter_original",
+        *details,
+    )

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.draws import Seed
 from cloakroom.functions.numbers import bucket, is_finite
-from cloakroom.jobs.hospital import BUCKETS, EXAMPLE_SEED, SHIFT_RANGE, load, load_raw_tables
+from cloakroom.jobs.hospital import (
+    BUCKETS,
+    EXAMPLE_SEED,
+    PLAUSIBLE_AGES,
+    SHIFT_RANGE,
+    load,
+    load_raw_tables,
+)
 from cloakroom.learning import advice
 from cloakroom.learning.classifier import Classifier
 from cloakroom.learning.matching import Matcher
@@ -21,9 +28,6 @@ from cloakroom.staging import stage
 
 FIRST_TEST_DAY = date(2024, 1, 1)
 
-# Ages outside this range are placeholders for an unknown age.
-PLAUSIBLE_AGES = (0, 110)
-
 # A released admission is up to 15 days off, and an outsider's date up to three more.
 LINKAGE_DAYS = 18
 

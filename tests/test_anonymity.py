@@ -96,6 +96,12 @@ def test_extremes_are_capped_by_people_not_rows(spark):
     assert_same_rows(capped, expected)
 
 
+def test_common_placeholders_do_not_shield_the_oldest_patient(spark):
+    ages = one_column(spark, "int", [-1, 150, 999] * 5 + [30] * 5 + [80] * 5 + [108])
+    capped = cap_extremes(ages, ["v"], "n", k=5, valid={"v": (0, 110)})
+    assert values_of(capped) == [None] * 15 + [30] * 5 + [80] * 6
+
+
 @pytest.mark.parametrize("people", [0, 2, 4])
 def test_a_column_of_too_few_people_is_blanked_and_keeps_its_type(spark, people):
     capped = cap_extremes(one_column(spark, "long", range(people)), ["v"], "n", k=3)
