@@ -1,12 +1,12 @@
 """Exact and estimated column statistics, for deciding which columns need a rule."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import column
+from cloakroom.functions.names import column, unused_name
 from cloakroom.functions.numbers import is_finite
 from cloakroom.functions.values import to_text
 from cloakroom.operators.cells import COLUMN_NO, USES, CellLayout
@@ -83,27 +83,22 @@ def estimate_codes(df: DataFrame, columns: Sequence[str], group: str) -> DataFra
 
 
 def estimate_percentiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 10_000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], sketch_size: int = 8192
 ) -> DataFrame:
     """Return an ``edge`` for each ``column_name`` and ``pct``, with the exact ``value_count``.
 
-    Only finite values count. An edge is one of them, and its rank is off by 1 / accuracy at most.
+    Only finite values count, and an edge is one of them. It comes from a KLL sketch, whose error in
+    rank is under 3 / ``sketch_size`` with 99% confidence.
     """
-    shares = [percent / 100 for percent in percents]
-    summaries = []
+    sketches = {}
     for name in columns:
         value = F.when(is_finite(column(name)), column(name).cast("double"))
-        summaries.append(
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(value).alias("value_count"),
-                F.percentile_approx(value, shares, accuracy).alias("edges"),
-            )
-        )
+        sketches[name] = F.kll_sketch_agg_double(value, sketch_size)
+    count = F.kll_sketch_get_n_double("sketch")
+    edges = F.kll_sketch_get_quantile_double("sketch", F.lit([pct / 100 for pct in percents]))
     return (
-        _in_few_tasks(df)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        _merged_sketches(df, sketches, lambda sketch: F.kll_merge_agg_double(sketch, sketch_size))
+        .select("column_name", count.alias("value_count"), F.when(count > 0, edges).alias("edges"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("place", "pct"))
         .select("column_name", "pct", "value_count", F.get("edges", "place").alias("edge"))
     )
@@ -116,23 +111,50 @@ def find_frequent_values(df: DataFrame, columns: Sequence[str], share: float) ->
     ``column_name``, and none held by less than half as many. ``estimated_rows`` is off by under a
     quarter of that share of the rows. It takes one scan, and shuffles only a sketch per task.
     """
-    reported, tracked = math.ceil(2 / share) + 1, math.ceil(12 / share)
-    summaries = []
+    reported, tracked = F.lit(math.ceil(2 / share) + 1), F.lit(math.ceil(12 / share))
+    sketches = {}
     for name in columns:
         text = to_text(column(name), df.schema[name].dataType)
-        top = F.call_function("approx_top_k", text, F.lit(reported), F.lit(tracked))
-        summaries.append(F.struct(F.lit(name).alias("column_name"), top.alias("top")))
+        sketches[name] = F.call_function("approx_top_k_accumulate", text, tracked)
+
+    def merge(sketch: Column) -> Column:
+        return F.call_function("approx_top_k_combine", sketch, tracked)
+
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
     return (
-        _in_few_tasks(df)
-        .agg(F.count("*").alias("rows"), F.array(*summaries).alias("summaries"))
-        .select("rows", F.inline("summaries"))
-        .select("rows", "column_name", F.inline("top").alias("original_value", "estimated_rows"))
+        _merged_sketches(df, sketches, merge)
+        .select("rows", "column_name", F.inline(top).alias("original_value", "estimated_rows"))
         .where(F.col("original_value").isNotNull())
         .where(F.col("estimated_rows") >= 0.75 * share * F.col("rows"))
         .drop("rows")
     )
 
 
-def _in_few_tasks(df: DataFrame) -> DataFrame:
-    """Keep the number of sketches to be merged from growing with the number of input files."""
-    return df.coalesce(SHUFFLE_PARTITIONS.get(df.sparkSession))
+def _merged_sketches(
+    df: DataFrame, sketches: Mapping[str, Column], merge: Callable[[Column], Column]
+) -> DataFrame:
+    """Return the ``sketch`` of each ``column_name``, beside the table's number of ``rows``.
+
+    The scan runs at full width. Its sketches are merged in two levels, so that the last task gets
+    one per shuffle partition however many files there are.
+    """
+    lane = unused_name("lane", df.columns)
+    names = [f"sketch{number}" for number in range(len(sketches))]
+    measures = [F.count("*"), *sketches.values()]
+    lanes = (
+        df.withColumn(lane, F.spark_partition_id() % SHUFFLE_PARTITIONS.get(df.sparkSession))
+        .groupBy(lane)
+        .agg(*measures)
+        .drop(lane)
+    )
+    merged = [
+        F.struct(F.lit(name).alias("column_name"), merge(F.col(sketch)).alias("sketch"))
+        for name, sketch in zip(sketches, names, strict=True)
+    ]
+    # An empty table has no lanes, but merging needs at least one sketch.
+    return (
+        lanes.union(df.limit(0).agg(*measures))
+        .toDF("rows", *names)
+        .agg(F.sum("rows").alias("rows"), F.array(*merged).alias("sketches"))
+        .select("rows", F.inline("sketches"))
+    )

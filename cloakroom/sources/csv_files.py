@@ -30,11 +30,18 @@ class Intake(NamedTuple):
     quarantine: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str | None = None,
+    multi_line: bool = False,
+) -> DataFrame:
     """Read well-formed, headed CSV files, inferring the types unless ``schema`` is given.
 
     Empty fields are null. It fails on a malformed line and on a header that differs from the
     schema. Use ``load_exports`` for files that cannot be trusted.
+
+    Set ``multi_line`` if quoted fields may hold line breaks. Each file is then read by one task.
     """
     return spark.read.csv(
         path,
@@ -44,6 +51,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
         enforceSchema=False,
         escape='"',
         mode="FAILFAST",
+        multiLine=multi_line,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from cloakroom import read_csv
 from cloakroom.jobs.hospital import ENCOUNTER_SCHEMA
-from cloakroom.sources.csv_files import load_exports, read_lines, write_files
+from cloakroom.sources.csv_files import load_exports, read_lines, write_csv, write_files
 from cloakroom.sources.csv_lines import infer_column_types
 from tests import sample
 from tests.support import assert_same_rows, settings, table
@@ -37,6 +37,13 @@ def test_read_csv_fails_on_a_reordered_header_or_a_bad_value(spark, tmp_path, te
         read_csv(spark, str(tmp_path), "a int, b int").collect()
 
 
+def test_text_with_line_breaks_survives_the_round_trip(spark, tmp_path):
+    rows = [(1, 'first\nsecond, "quoted"'), (2, "ends in a break\n"), (3, None), (4, " a\tb ")]
+    write_csv(table(spark, "id int, remarks string", rows), str(tmp_path / "out"))
+    found = read_csv(spark, str(tmp_path / "out"), "id int, remarks string", multi_line=True)
+    assert_same_rows(found, rows)
+
+
 def test_values_go_by_header_name_and_keep_their_spaces(spark, tmp_path):
     intake = load(
         spark,

@@ -4,8 +4,9 @@ from datetime import date
 
 from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.risk.codes import bound_by_known_values, count_equal_histories
+from cloakroom.risk.profiles import estimate_percentiles, find_frequent_values
 from cloakroom.utility.drift import census_drift, return_drift, summary_drift
-from tests.support import INF, NAN, assert_same_rows, one_column, table
+from tests.support import INF, NAN, assert_same_rows, one_column, plan_of, table
 
 
 def day(number):
@@ -79,3 +80,18 @@ def test_histories_differ_by_their_rows_per_place_but_not_by_order(spark):
         count_equal_histories(df, "p", "place"),
         [(1, 3, 2, 3, 2), (2, 3, 2, 3, 2), (3, 3, 2, 3, 1), (4, 1, 1, 2, 1), (5, 1, 1, 2, 1)],
     )
+
+
+def test_sketches_are_made_at_the_full_width_of_the_scan(spark):
+    wide = spark.range(0, 1000, 1, 20).selectExpr("greatest(id, 299) AS v")
+    edges, frequent = estimate_percentiles(wide, ["v"], [50]), find_frequent_values(wide, ["v"], 0.1)
+    assert "Coalesce" not in plan_of(edges) + plan_of(frequent)
+    assert_same_rows(edges, [("v", 50, 1000, 499.0)])
+    [(_, value, rows)] = frequent.collect()
+    assert value == "299" and abs(rows - 300) <= 25
+
+
+def test_sketches_of_an_empty_table(spark):
+    empty = one_column(spark, "double", [])
+    assert_same_rows(estimate_percentiles(empty, ["v"], [50]), [("v", 50, 0, None)])
+    assert find_frequent_values(empty, ["v"], 0.1).collect() == []
