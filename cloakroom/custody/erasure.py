@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.functions.names import column, quoted
+from cloakroom.custody.feed import ChangeFeed
+from cloakroom.custody.ledger import Entry, Ledger
+from cloakroom.functions.names import ROW_ID, column, quoted, unused_name
 from cloakroom.functions.values import to_text
+from cloakroom.operators.dictionaries import CODE
 from cloakroom.operators.joins import balanced_join, null_safe_join
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release
@@ -29,31 +32,58 @@ def withdrawn_people(requests: DataFrame, person: str) -> DataFrame:
     )
 
 
-def without_rows(release: Release, rows: DataFrame) -> Release:
-    """Return an output and its mapping without the ``rows`` that are given by their row key."""
-    return Release._make(
-        null_safe_join(table, rows, release.row_key, "left_anti") for table in release
-    )
-
-
-def erase_people(published: PublishedRelease, people: DataFrame, masked: Sequence[str]) -> int:
+def erase_people(
+    published: PublishedRelease,
+    people: DataFrame,
+    masked: Sequence[str],
+    feed: ChangeFeed | None = None,
+) -> int:
     """Delete all rows of ``people`` from both tables, and return how many there were.
 
     ``people`` has one column, named after one of the ``masked`` ones, with original ids. Everyone
-    else keeps their codes and row ids, and the freed ones are never given out again.
+    else keeps their codes and row ids, and the freed ones are never given out again. The ledger
+    keeps a digest of each id, so that no later delivery brings these people back.
+
+    If a ``feed`` is merged into the release, name it. The versions of the erased rows are then kept
+    too, and an older change that names another person cannot revive their records.
     """
     (field,) = people.schema
     if field.name not in masked:
         raise ValueError(f"{field.name!r} is not masked, so the mapping cannot find its rows")
+    with staging_scope():
+        people = stage(people.where(column(field.name).isNotNull()).distinct())
+        if published.within:
+            return _erase_from_separate_releases(published, people)
+        ledger = Ledger.open(published, masked)
+        release = published.read()
+        rows = _rows_of(people, release)
+        known = unused_name("known", people.columns)
+        flagged = ledger.flag(people, Entry.ERASED_PERSON, [field.name], known)
+        entries = {Entry.ERASED_PERSON: ledger.digests(flagged.where(~F.col(known)), field.name)}
+        if feed:
+            theirs = balanced_join(release.output, rows, [ROW_ID], "left_semi", find_hot=dict)
+            version = to_text(F.max(column(feed.version)), theirs.schema[feed.version].dataType)
+            records = theirs.groupBy(column(feed.key).alias(CODE))
+            entries[Entry.ERASED_VERSION] = records.agg(version.alias("version"))
+        ledger.commit(entries, gone=rows)
+        return rows.count()
+
+
+def _erase_from_separate_releases(published: PublishedRelease, people: DataFrame) -> int:
+    """Rewrite both tables. Separate releases take no later deliveries, so they need no ledger."""
+    published.recover()
     release = published.read()
+    rows = _rows_of(people, release)
+    if erased := rows.count():
+        kept = (null_safe_join(table, rows, release.row_key, "left_anti") for table in release)
+        published.write(Release(*kept))
+    return erased
+
+
+def _rows_of(people: DataFrame, release: Release) -> DataFrame:
+    """Find the row keys of some people through the mapping."""
+    (field,) = people.schema
     originals = people.select(to_text(column(field.name), field.dataType).alias("original_value"))
     cells = release.mapping.where(F.col("column_name") == field.name)
-    with staging_scope():
-        theirs = balanced_join(
-            cells, stage(originals.dropna().distinct()), ["original_value"], "left_semi"
-        )
-        rows = stage(theirs.select(*map(quoted, release.row_key)))
-        erased = rows.count()
-        if erased:
-            published.rewrite(without_rows(release, rows), published.issued(masked))
-    return erased
+    theirs = balanced_join(cells, originals, ["original_value"], "left_semi")
+    return stage(theirs.select(*map(quoted, release.row_key)))

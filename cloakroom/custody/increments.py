@@ -1,89 +1,52 @@
 """Bring a published release up to date while all codes and row ids in it stay as they are.
 
 New values get the next free codes, so after an increment codes no longer follow the originals'
-order. Both operations can be repeated without effect.
+order. Both operations consult the release's ledger: they can be repeated without effect, never
+bring an erased person back, and give a value the code it had even after it lost all its rows.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.custody.codes import code_entries
-from cloakroom.custody.erasure import without_rows
-from cloakroom.errors import IncompleteReleaseError
+from cloakroom.custody.feed import ChangeFeed
+from cloakroom.custody.ledger import Entry, Ledger
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column, quoted
-from cloakroom.operators.dictionaries import extend_dictionaries
-from cloakroom.operators.joins import balanced_join
+from cloakroom.functions.names import ROW_ID, column, unused_name
+from cloakroom.functions.values import from_text, to_text
+from cloakroom.operators.dictionaries import CODE
+from cloakroom.operators.joins import balanced_join, matching_rows, union_all
 from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.operators.numbering import number_rows, sort_rows
 from cloakroom.plans.published import PublishedRelease
-from cloakroom.plans.release import Release, apply_row_rules, release_of
+from cloakroom.plans.release import apply_row_rules, release_of
 from cloakroom.plans.spec import DeidSpec, Rule
-from cloakroom.sources.tables import append_table
-from cloakroom.staging import stage, staging_scope
-
-
-@dataclass(frozen=True)
-class ChangeFeed:
-    """The columns by which a feed of whole-row changes is read.
-
-    Attributes:
-        key: Identifies the record that a change is about. Changes with a null key are skipped.
-        version: Orders the states of a record; null is the oldest.
-        sequence: Identifies a change, and decides between changes of the same version.
-        deleted: True if the change cancels the record.
-    """
-
-    key: str
-    version: str
-    sequence: str
-    deleted: str
-
-    def winners(self, changes: DataFrame) -> DataFrame:
-        """Return the last change to each record, found by an aggregation rather than a window."""
-        keyed = changes.where(column(self.key).isNotNull())
-        return latest_rows(keyed, self.key, [self.version, self.sequence])
-
-
-def latest_rows(df: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
-    """Return the last row of each key. Tasks send one row per key, however many the key has."""
-    latest = F.max_by(F.struct(*map(quoted, df.columns)), F.struct(*map(quoted, order_by)))
-    return df.groupBy(column(key)).agg(latest.alias("_latest")).select("_latest.*")
+from cloakroom.staging import snapshot, stage, staging_scope
 
 
 def append_rows(
     published: PublishedRelease, rows: DataFrame, spec: DeidSpec, key: str, seed: Seed | None = None
 ) -> int:
-    """Add the rows whose ``key`` the release lacks, once each, and return how many there were.
+    """Add the rows whose ``key`` the release never had, once each, and return how many there were.
 
     ``key`` is a column without a rule, and rows equal in it are copies. New row ids ascend by it.
-    If a call stops between its two writes, the same call completes it.
+    Rows of erased people are left out. No stored file is rewritten.
     """
     spec.check(rows.schema)
     spec.require(key, Rule.NONE)
-    stored = published.read()
     with staging_scope():
-        published_keys = stored.output.select(column(key)).dropna()
-        keyed = rows.where(F.assert_true(column(key).isNotNull(), f"{key} is null").isNull())
-        unseen = keyed.dropDuplicates([key]).join(published_keys, [key], "left_anti")
-        new_rows = number_rows(sort_rows(unseen, [key]))
+        ledger = Ledger.open(published, spec.masked)
+        new_rows = number_rows(sort_rows(_unseen(rows, key, ledger), [key]))
         added = new_rows.count()
         if not added:
             return 0
-
-        issued = published.issued(spec.masked)
-        new_rows = new_rows.withColumn(ROW_ID, F.col(ROW_ID) + issued.row_id)
-        # Mapping rows beyond the output's last row are left from a call that was stopped.
-        is_pending = F.col(ROW_ID) > issued.row_id
-        known = code_entries(stored.mapping.where(~is_pending))
-        dictionaries = extend_dictionaries(new_rows, known, issued.codes, rows=added)
+        new_rows = new_rows.withColumn(ROW_ID, F.col(ROW_ID) + ledger.state.row_id)
+        dictionaries = ledger.dictionaries(new_rows)
         addition = release_of(attach_codes(apply_row_rules(new_rows, spec, seed), dictionaries))
-        cells = _still_to_write(addition.mapping, stored.mapping.where(is_pending))
-        append_table(cells, published.mapping_name)
-        append_table(addition.output, published.output_name)
+        entries = {
+            Entry.CODE: ledger.new_codes(dictionaries),
+            Entry.APPENDED_KEY: ledger.digests(new_rows, key),
+        }
+        ledger.commit(entries, added=addition, new_row_ids=added)
     return added
 
 
@@ -96,9 +59,10 @@ def merge_changes(
 ) -> None:
     """Insert, replace and delete records of a release as a change feed says.
 
-    A record's last change is ignored if one of its published rows has a later version. Otherwise
-    its rows go and, unless it is cancelled, the change becomes its only row, under the lowest of
-    their row ids. The feed's key must be masked, and its version must be published unchanged.
+    A record's last change is ignored if one of its published rows has a later version, or if this
+    or a later change was merged before. Otherwise its rows go and, unless it is cancelled or about
+    an erased person, the change becomes its only row, under the lowest of their row ids. The feed's
+    key must be masked, and its version must be published unchanged.
 
     If dates are shifted, pass the release's ``seed``. A replaced row then keeps its offset;
     otherwise each new one would narrow down the true dates.
@@ -108,50 +72,80 @@ def merge_changes(
     spec.require(feed.version, Rule.NONE)
     if spec.shifted and seed is None:
         raise ValueError("merging into a release with shifted dates needs that release's seed")
-    stored = published.read()
-    issued = published.issued(spec.masked)
-    if not stored.mapping.where(F.col(ROW_ID) > issued.row_id).isEmpty():
-        raise IncompleteReleaseError("an append was stopped; repeat it before merging")
     with staging_scope():
-        dictionaries = extend_dictionaries(changes, code_entries(stored.mapping), issued.codes)
+        ledger, changes = Ledger.open(published, spec.masked), snapshot(changes)
+        dictionaries = ledger.dictionaries(changes)
         coded = attach_codes(feed.winners(changes), dictionaries)
-        key_code = coded.codes[feed.key]
-        current, replaced = _compare_versions(stage(coded.rows), key_code, stored.output, feed)
+        key_code, is_erased = coded.codes[feed.key], unused_name("is_erased", changes.columns)
+        current, replaced = _compare_versions(stage(coded.rows), key_code, ledger, feed)
 
-        upserts = current.where(~column(feed.deleted))
+        flagged = ledger.flag(current, Entry.ERASED_PERSON, ledger.state.erased_by, is_erased)
+        upserts = flagged.where(~column(feed.deleted) & ~F.col(is_erased))
         new_records = upserts.where(F.col(ROW_ID).isNull()).drop(ROW_ID)
         inserts = number_rows(sort_rows(new_records, [key_code]))
         numbered = upserts.where(F.col(ROW_ID).isNotNull()).unionByName(
-            inserts.withColumn(ROW_ID, F.col(ROW_ID) + issued.row_id)
+            inserts.withColumn(ROW_ID, F.col(ROW_ID) + ledger.state.row_id)
         )
         addition = release_of(CodedRows(apply_row_rules(numbered, spec, seed), coded.codes))
-        merged = [
-            kept.unionByName(added.select(*map(quoted, kept.columns)))
-            for kept, added in zip(without_rows(stored, replaced), addition, strict=True)
-        ]
-        published.rewrite(Release(*merged), issued)
+        applied = current.select(
+            F.col(key_code).alias(CODE),
+            _text_of(current, feed.version).alias("version"),
+            _text_of(current, feed.sequence).alias("sequence"),
+        )
+        entries = {Entry.CODE: ledger.new_codes(dictionaries), Entry.APPLIED_CHANGE: applied}
+        ledger.commit(entries, replaced, addition, inserts.count())
+
+
+def _unseen(rows: DataFrame, key: str, ledger: Ledger) -> DataFrame:
+    """Return one row per key that is not published, was not appended, and is of nobody erased."""
+    keyed = rows.where(F.assert_true(column(key).isNotNull(), f"{key} is null").isNull())
+    delivery = stage(keyed.dropDuplicates([key]))
+    seen, erased = (unused_name(stem, rows.columns) for stem in ("seen", "erased"))
+    flagged = ledger.flag(delivery, Entry.APPENDED_KEY, [key], seen)
+    flagged = ledger.flag(flagged, Entry.ERASED_PERSON, ledger.state.erased_by, erased)
+    fresh = flagged.where(~F.col(seen) & ~F.col(erased)).drop(seen, erased)
+    published = matching_rows(ledger.published.output().select(column(key)).dropna(), delivery, [key])
+    return balanced_join(fresh, published, [key], "left_anti", find_hot=dict)
 
 
 def _compare_versions(
-    winners: DataFrame, key_code: str, output: DataFrame, feed: ChangeFeed
+    winners: DataFrame, key_code: str, ledger: Ledger, feed: ChangeFeed
 ) -> tuple[DataFrame, DataFrame]:
     """Return the changes that are not stale, with the row id each inherits, and the ids that go."""
-    versions = output.select(
-        ROW_ID, column(feed.key).alias(key_code), column(feed.version).alias("_published")
+    version, sequence = (winners.schema[name].dataType for name in (feed.version, feed.sequence))
+    latest = unused_name("latest", winners.columns)
+
+    def remembered(kind: Entry) -> DataFrame:
+        age = _age(
+            from_text(F.col("version"), version),
+            kind is Entry.APPLIED_CHANGE,
+            from_text(F.col("sequence"), sequence),
+        )
+        return ledger.entries(kind).select(F.col(CODE).alias(key_code), age.alias(latest))
+
+    rows = ledger.published.output().select(
+        ROW_ID,
+        column(feed.key).alias(key_code),
+        _age(column(feed.version), False, F.lit(None).cast(sequence)).alias(latest),
     )
-    touched = stage(balanced_join(versions, winners.select(key_code), [key_code], "left_semi"))
+    states = union_all([rows, remembered(Entry.APPLIED_CHANGE), remembered(Entry.ERASED_VERSION)])
+    touched = matching_rows(states, winners, [key_code])
     records = touched.groupBy(key_code).agg(
-        F.min(ROW_ID).alias(ROW_ID), F.max("_published").alias("_published")
+        F.min(ROW_ID).alias(ROW_ID), F.max(latest).alias(latest)
     )
-    is_current = F.col("_published").isNull() | (column(feed.version) >= F.col("_published"))
-    current = stage(winners.join(records, key_code, "left").where(is_current).drop("_published"))
+    own_age = _age(column(feed.version), True, column(feed.sequence))
+    is_current = F.col(latest).isNull() | (own_age > F.col(latest))
+    current = stage(winners.join(records, key_code, "left").where(is_current).drop(latest))
     replaced = balanced_join(touched, current.select(key_code), [key_code], "left_semi")
-    return current, replaced.select(ROW_ID)
+    return current, stage(replaced.select(ROW_ID).dropna())
+
+
+def _age(version: Column, is_change: bool, sequence: Column) -> Column:
+    """Order the states of a record. A change is newer than a published row of the same version."""
+    return F.struct(
+        version.alias("version"), F.lit(is_change).alias("is_change"), sequence.alias("sequence")
+    )
 
 
-def _still_to_write(cells: DataFrame, pending: DataFrame) -> DataFrame:
-    if pending.isEmpty():
-        return cells
-    if not pending.exceptAll(cells).isEmpty():
-        raise IncompleteReleaseError("the append of other rows was stopped; repeat that one first")
-    return cells.exceptAll(pending)
+def _text_of(df: DataFrame, name: str) -> Column:
+    return to_text(column(name), df.schema[name].dataType)

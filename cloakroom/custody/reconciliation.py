@@ -1,10 +1,12 @@
 """Check a fresh release against its input before it is handed over.
 
-Every check names two things that must hold the same values, in whatever order: a bucketed column
-and the buckets of its input, say. Both are summed up to a row count and a checksum. So each table
-is scanned once and no row is shuffled, and neither the seed nor the order of the rows is needed.
+Most checks name two things that must hold the same values, in whatever order: a bucketed column
+and the buckets of its input, say. Both are summed up to a row count and a checksum, so the tables
+are never joined. Codes are ranked afresh from the input. Offsets are found by pairing rows that
+agree in all that no shift changes. Neither the seed nor the order of the rows is needed.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from enum import Enum, auto
@@ -17,7 +19,9 @@ from pyspark.sql import types as T
 from cloakroom.functions.dates import MICROS_PER_DAY, epoch_micros
 from cloakroom.functions.names import ROW_ID, column
 from cloakroom.functions.values import to_text
+from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.operators.joins import union_all
+from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.operators.rules import bucket_columns, remove_columns
 from cloakroom.plans.release import Release
 from cloakroom.plans.spec import UNRANKED_TYPES, DeidSpec, Rule
@@ -30,6 +34,9 @@ _CHECK_NAMES = {
     Rule.NONE: "unchanged",
 }
 
+# Equal offsets fail their check once chance alone would produce them less often than this.
+_FALSE_ALARMS = 1e-4
+
 
 class _Table(Enum):
     INPUT = auto()
@@ -56,36 +63,43 @@ def reconcile(source: DataFrame, release: Release, spec: DeidSpec) -> DataFrame:
     - ``unchanged``, ``blank``, ``rounded``: a column holds what its rule makes of the input.
     - ``in_tandem``: a shifted column kept its time of day and its gaps to the row's other dates.
     - ``originals_mapped``, ``codes_mapped``: the mapping has every input value and output code.
-    - ``rows_together``, without a column: values that are not masked stayed in their rows.
+    - ``ranked``: the mapping pairs each original with its dense rank in the input.
+    - ``rows_together``, without a column: codes and all other values stayed in their rows.
+    - ``offsets_in_range``, ``offsets_vary``, without a column: dates moved no further than the
+      range allows, and not all alike. Rows that differ only in their dates are judged as a group.
 
     The release must be a single one, to which nothing was added and from which nothing was erased.
     A failed check does not say which rows are wrong; ``audit_release`` does that for a mapping.
     """
     spec.check(source.schema)
     expected = bucket_columns(remove_columns(source, spec.removed), spec.bucketed)
+    coded = attach_codes(expected, build_dictionaries(source, spec.masked))
     tables = {
-        _Table.INPUT: expected,
+        _Table.INPUT: coded.rows,
         _Table.OUTPUT: release.output,
         _Table.MAPPING: release.mapping,
         _Table.NUMBERS: source.sparkSession.range(1, source.count() + 1).toDF(ROW_ID),
     }
     sides = defaultdict(list)
-    for side in _sides(expected.schema, spec):
+    for side in _sides(coded, spec):
         sides[side.table].append(side)
     totals = union_all(_totals(tables[kind], own_sides) for kind, own_sides in sides.items())
-    return totals.groupBy("column_name", "check_name").agg(
+    checks = totals.groupBy("column_name", "check_name").agg(
         F.max("total.rows").alias("row_count"), (F.min("total") == F.max("total")).alias("passed")
     )
+    if not spec.shifted:
+        return checks
+    return union_all([checks, _offset_checks(coded.masked(), release.output, spec)])
 
 
-def _sides(schema: T.StructType, spec: DeidSpec) -> Iterator[_Side]:
-    row_id = F.col(ROW_ID)
+def _sides(coded: CodedRows, spec: DeidSpec) -> Iterator[_Side]:
+    row_id, schema = F.col(ROW_ID), coded.rows.drop(*coded.codes.values()).schema
     for table in (_Table.NUMBERS, _Table.OUTPUT):
         yield _Side(ROW_ID, "numbered", table, [row_id])
 
     kept = {name: _kept(name, schema, spec) for name in schema.names if name not in spec.masked}
-    for table in (_Table.INPUT, _Table.OUTPUT):
-        yield _Side(None, "rows_together", table, list(kept.values()))
+    for table, codes in ((_Table.INPUT, coded.codes.values()), (_Table.OUTPUT, coded.codes)):
+        yield _Side(None, "rows_together", table, [*kept.values(), *map(column, codes)])
         for name, value in kept.items():
             yield _Side(name, _CHECK_NAMES[spec.rule_of(name)], table, [value])
 
@@ -95,6 +109,36 @@ def _sides(schema: T.StructType, spec: DeidSpec) -> Iterator[_Side]:
         yield _Side(name, "originals_mapped", _Table.MAPPING, [F.col("original_value")])
         yield _Side(name, "codes_mapped", _Table.OUTPUT, [row_id, column(name).cast("string")])
         yield _Side(name, "codes_mapped", _Table.MAPPING, [row_id, F.col("de_id_value")])
+        rank = F.col(coded.codes[name]).cast("string")
+        yield _Side(name, "ranked", _Table.INPUT, [original, rank])
+        yield _Side(name, "ranked", _Table.MAPPING, [F.col("original_value"), F.col("de_id_value")])
+
+
+def _offset_checks(unshifted: DataFrame, output: DataFrame, spec: DeidSpec) -> DataFrame:
+    """Check how far the earliest, the latest and the mean day of each group of like rows moved."""
+    schema, (lo, hi) = unshifted.schema, sorted(spec.shift_range)
+    kept = [_kept(name, schema, spec) for name in schema.names]
+    first = F.coalesce(*_times(schema, spec).values())
+    day = F.call_function("div", first - F.pmod(first, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
+    days = union_all(
+        rows.select(_digest(kept).alias("likeness"), day.alias(side))
+        for side, rows in (("before", unshifted), ("after", output))
+    )
+    moves = [measure("after") - measure("before") for measure in (F.min, F.max)]
+    mean = F.try_divide(F.sum("after") - F.sum("before"), F.count("before"))
+    is_paired = F.count("before") == F.count("after")
+    groups = days.groupBy("likeness").agg(
+        F.count("before").alias("rows"), F.when(is_paired, F.array(*moves, mean)).alias("moves")
+    )
+    least, most = F.min(F.array_min("moves")), F.max(F.array_max("moves"))
+    too_few = F.count(F.array_min("moves")) < 1 - math.log(_FALSE_ALARMS, max(hi - lo, 2))
+    verdicts = {
+        "offsets_in_range": F.coalesce((least >= lo) & (most <= hi), F.lit(True)),
+        "offsets_vary": F.lit(lo == hi) | too_few | (least < most),
+    }
+    passed = F.map_from_arrays(F.lit(list(verdicts)), F.array(*verdicts.values()))
+    summary = groups.agg(F.zeroifnull(F.sum("rows")).alias("row_count"), passed.alias("passed"))
+    return summary.select("row_count", F.explode("passed").alias("check_name", "passed"))
 
 
 def _kept(name: str, schema: T.StructType, spec: DeidSpec) -> Column:
@@ -102,19 +146,26 @@ def _kept(name: str, schema: T.StructType, spec: DeidSpec) -> Column:
     if name not in spec.shifted:
         is_nested = isinstance(schema[name].dataType, UNRANKED_TYPES)
         return column(name).cast("string") if is_nested else column(name)
-    times = {other: epoch_micros(column(other), schema[other].dataType) for other in spec.shifted}
+    times = _times(schema, spec)
     first = F.coalesce(*times.values())
     return times[name] - first + F.pmod(first, F.lit(MICROS_PER_DAY))
 
 
+def _times(schema: T.StructType, spec: DeidSpec) -> dict[str, Column]:
+    return {name: epoch_micros(column(name), schema[name].dataType) for name in spec.shifted}
+
+
+def _digest(values: Sequence[Column]) -> Column:
+    """Hash some values. A hash skips nulls, so it is told where they are."""
+    return F.xxhash64(F.lit(0), *values, *[value.isNull() for value in values])
+
+
 def _totals(table: DataFrame, sides: Iterable[_Side]) -> DataFrame:
     totals = []
     for side in sides:
         is_mapping = side.table is _Table.MAPPING
         counts = F.col("column_name") == side.column_name if is_mapping else F.lit(True)
-        # A hash skips nulls, so it is told where they are.
-        digest = F.xxhash64(F.lit(0), *side.values, *[value.isNull() for value in side.values])
-        checksum = F.sum(F.when(counts, digest).cast("decimal(28, 0)"))
+        checksum = F.sum(F.when(counts, _digest(side.values)).cast("decimal(28, 0)"))
         totals.append(
             F.struct(
                 F.lit(side.column_name).cast("string").alias("column_name"),

@@ -1,5 +1,7 @@
 """Date arithmetic that gives the same result in every session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -9,6 +11,12 @@ TEMPORAL_TYPES = (T.DateType, T.TimestampNTZType, T.TimestampType)
 MICROS_PER_DAY = 86_400_000_000
 
 
+def longest_shift(data_type: T.DataType) -> int:
+    """Return how many days any date of the years 1 to 9999 can move without overflowing its type."""
+    capacity = 2**31 if isinstance(data_type, T.DateType) else 2**63 // MICROS_PER_DAY
+    return capacity - (date.max - date.min).days
+
+
 def add_days(value: Column, data_type: T.DataType, days: Column) -> Column:
     """Move a date, wall-clock time or instant by ``days``, keeping its type and time of day.
 

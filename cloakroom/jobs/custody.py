@@ -1,11 +1,12 @@
 """The custodian's work on published releases of the hospital's tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.custody.codes import bridge, compact_mapping
 from cloakroom.custody.erasure import erase_people, withdrawn_people
 from cloakroom.custody.increments import append_rows, merge_changes
+from cloakroom.custody.ledger import ROWS_PER_PART
 from cloakroom.custody.reconciliation import reconcile
 from cloakroom.custody.tracing import find_released_rows, reidentify, restore
 from cloakroom.functions.dates import utc_period_start
@@ -17,6 +18,7 @@ from cloakroom.jobs.hospital import (
     LAB_RULES,
     MASKS_ONLY,
     UNSHIFTED_RULES,
+    beside_originals,
     load,
     publish,
     publish_mapping,
@@ -35,7 +37,7 @@ def reconcile_lab_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the lab results, then check the written tables against the input, rule by rule.
 
     It is the last gate before a hand-over: one row per column and check, all of which must have
-    ``passed``. It compares checksums, so it needs neither the seed nor a join.
+    ``passed``. Unmasked ids, wrong codes and dates that did not move all fail it. It needs no seed.
     """
     release = publish(spark, data_dir, "lab_results", LAB_RULES).read()
     return reconcile(load(spark, data_dir, "lab_results"), release, LAB_RULES)
@@ -121,7 +123,7 @@ def erase_withdrawn_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     A later consent cancels a withdrawal. The rows are found through the mapping and leave both
     tables. Everyone else keeps their row ids and codes, so recipients' work stays valid.
     """
-    published = publish(spark, data_dir, "encounters", UNSHIFTED_RULES)
+    published = _publish_for_upkeep(spark, data_dir, UNSHIFTED_RULES)
     withdrawn = withdrawn_people(load(spark, data_dir, "patient_requests"), "patient_id")
     erase_people(published, withdrawn, UNSHIFTED_RULES.masked)
     return published.output()
@@ -146,11 +148,10 @@ def append_with_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark)
     published = PublishedRelease(spark, sandbox.name("output"), sandbox.name("mapping"))
     with staging_scope():
-        published.write(deidentify(export, MASKS_ONLY))
+        published.write(deidentify(export, MASKS_ONLY), ROWS_PER_PART)
 
-    month = F.unix_date("delivery_month")
-    for (first_day,) in sorted(deliveries.select(month).distinct().collect()):
-        append_rows(published, deliveries.where(month == first_day), MASKS_ONLY, key="update_id")
+    for delivery in _by_month(deliveries, F.col("delivery_month")):
+        append_rows(published, delivery, MASKS_ONLY, key="update_id")
 
     appended = published.output().where(F.col("update_id").isNotNull())
     return appended.select(
@@ -168,7 +169,36 @@ def upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
     The last change to a stay replaces or deletes its rows, unless the release already has a later
     version. Codes stay as published, and the mapping follows. It returns the merged output.
     """
-    published = publish(spark, data_dir, "encounters", UNSHIFTED_RULES)
+    published = _publish_for_upkeep(spark, data_dir, UNSHIFTED_RULES)
     changes = load(spark, data_dir, "encounter_updates")
     merge_changes(published, changes, UNSHIFTED_RULES, ENCOUNTER_FEED)
     return published.output()
+
+
+def maintain_release_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry a release through an erasure, the feed's monthly deliveries and a replay of the first.
+
+    The calls share only what is stored. Erased patients stay away, a stale version never undoes a
+    cancellation, and a code outlives its rows. It returns each row beside its mapped originals.
+    """
+    published = _publish_for_upkeep(spark, data_dir, MASKS_ONLY)
+    withdrawn = withdrawn_people(load(spark, data_dir, "patient_requests"), "patient_id")
+    erase_people(published, withdrawn, MASKS_ONLY.masked, ENCOUNTER_FEED)
+
+    month = utc_period_start(F.col("received_at"), "month")
+    deliveries = _by_month(load(spark, data_dir, "encounter_updates"), month)
+    for delivery in deliveries + deliveries[:1]:
+        merge_changes(published, delivery, MASKS_ONLY, ENCOUNTER_FEED)
+    return beside_originals(published.read(), "last_updated_date", "cost_encounter")
+
+
+def _publish_for_upkeep(spark: SparkSession, data_dir: str, spec: DeidSpec) -> PublishedRelease:
+    return publish(spark, data_dir, "encounters", spec, rows_per_part=ROWS_PER_PART)
+
+
+def _by_month(rows: DataFrame, month: Column) -> list[DataFrame]:
+    """Split rows into one delivery per month, oldest first, with any undated rows before them."""
+    first_day = F.unix_date(month)
+    days = [day for (day,) in rows.select(first_day).distinct().collect()]
+    days.sort(key=lambda day: (day is not None, day))
+    return [rows.where(first_day.eqNullSafe(day)) for day in days]

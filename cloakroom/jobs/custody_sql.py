@@ -102,6 +102,34 @@ FROM (SELECT * FROM coded ANTI JOIN applied USING (encounter_id) WHERE arrival =
       UNION ALL SELECT * FROM applied WHERE NOT is_deleted)
 """
 
+# The codes of values that the first release lacks are open, and stand here as null.
+MAINTAINED_ENCOUNTERS = f"""
+WITH erased AS (
+    SELECT patient_id FROM patient_requests WHERE request_kind IN ('withdraw', 'consent')
+    QUALIFY request_kind = 'withdraw' AND row_number() OVER (
+        PARTITION BY patient_id ORDER BY requested_at DESC, request_id DESC) = 1),
+winners AS (
+    SELECT * FROM encounter_updates WHERE encounter_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY encounter_id ORDER BY last_updated_date DESC NULLS LAST, update_id DESC) = 1),
+applied AS (
+    SELECT * FROM winners w
+    WHERE NOT EXISTS (
+        SELECT 1 FROM encounters e
+        WHERE e.encounter_id = w.encounter_id
+          AND e.last_updated_date > coalesce(w.last_updated_date, '-infinity'::DATE))),
+merged AS (
+    SELECT * FROM encounters ANTI JOIN applied USING (encounter_id)
+    UNION ALL BY NAME SELECT * FROM applied WHERE NOT is_deleted),
+patient_codes AS (SELECT DISTINCT patient_id AS id, patient_code FROM {_CODED_ENCOUNTERS}),
+encounter_codes AS (SELECT DISTINCT encounter_id AS id, encounter_code FROM {_CODED_ENCOUNTERS})
+SELECT patient_code, encounter_code, patient_id::VARCHAR AS patient_original,
+       encounter_id AS encounter_original, last_updated_date, cost_encounter
+FROM merged ANTI JOIN erased USING (patient_id)
+LEFT JOIN patient_codes p ON p.id IS NOT DISTINCT FROM patient_id
+LEFT JOIN encounter_codes e ON e.id IS NOT DISTINCT FROM encounter_id
+"""
+
 PASSED_LAB_CHECKS = """
 SELECT unnest(columns) AS column_name, check_name,
        (SELECT count(*) FROM lab_results) AS row_count, true AS passed
@@ -112,6 +140,10 @@ FROM (VALUES ('numbered', ['row_id']),
              ('blank', ['remarks']),
              ('rounded', ['result_value']),
              ('originals_mapped', ['encounter_id', 'patient_id', 'specimen_tag']),
+             ('ranked', ['encounter_id', 'patient_id', 'specimen_tag']),
              ('codes_mapped', ['encounter_id', 'patient_id', 'specimen_tag'])
      ) AS checks (check_name, columns)
+UNION ALL
+SELECT NULL, unnest(['offsets_in_range', 'offsets_vary']), count(*), true FROM lab_results
+WHERE order_date IS NOT NULL OR collected_at IS NOT NULL OR reported_local IS NOT NULL
 """

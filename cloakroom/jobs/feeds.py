@@ -33,7 +33,11 @@ from cloakroom.sources.replay import replay, split_into_deliveries
 from cloakroom.sources.sandbox import Sandbox
 from cloakroom.streaming.batches import BATCH_ID, StreamRun
 from cloakroom.streaming.classes import ClassGate, report_exposure
-from cloakroom.streaming.codes import mask_with_growing_codes, mask_with_known_codes
+from cloakroom.streaming.codes import (
+    mask_with_growing_codes,
+    mask_with_known_codes,
+    store_dictionary,
+)
 from cloakroom.streaming.copies import drop_copies
 from cloakroom.streaming.row_rules import publish_each_once, publish_exports
 from cloakroom.streaming.upserts import maintain_current_rows
@@ -88,14 +92,14 @@ def stream_mask_known_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = DeidSpec(masked=("patient_id",), bucketed=AGE_BUCKETS)
     sandbox, landing, run = _prepare(spark)
     mapping = publish_mapping(load(spark, data_dir, "encounters"), spec.masked)
-    dictionary = sandbox.store("dictionary", compact_mapping(mapping))
+    store_dictionary(compact_mapping(mapping), sandbox.name("dictionary"))
 
     def start(updates: DataFrame) -> StreamingQuery:
         return mask_with_known_codes(
             updates.select("update_id", "patient_id", "is_deleted", "facility", "age"),
             spec,
             key="update_id",
-            dictionary=dictionary,
+            dictionary=sandbox.name("dictionary"),
             output=sandbox.name("output"),
             held=sandbox.name("held"),
             run=run,
@@ -154,7 +158,7 @@ def stream_upsert_release(spark: SparkSession, data_dir: str) -> DataFrame:
             DeidSpec(masked=("encounter_id",), bucketed=BUCKETS),
             ENCOUNTER_FEED,
             dictionary=sandbox.name("dictionary"),
-            history=sandbox.name("history"),
+            state=sandbox.name("state"),
             output=sandbox.name("output"),
             run=run,
         )

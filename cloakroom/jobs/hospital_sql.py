@@ -18,13 +18,13 @@ def nearest_decimal(value: str, width: int, scale: int) -> str:
     return f"(sign({value}) * {steps} * {width})::DECIMAL(38, {scale})"
 
 
-def draw(key: str) -> str:
-    digest = f"sha256('42:' || coalesce({key}::VARCHAR, ''))"
+def draw(key: str, seed: str = "42") -> str:
+    digest = f"sha256({seed} || ':' || coalesce({key}::VARCHAR, ''))"
     return f"(('0x' || substr({digest}, 1, 13))::BIGINT / 4503599627370496::DOUBLE)"
 
 
-def offset_of(key: str) -> str:
-    return f"round({draw(key)} * 30 - 15)::INTEGER"
+def offset_of(key: str, seed: str = "42") -> str:
+    return f"round({draw(key, seed)} * 30 - 15)::INTEGER"
 
 
 def mapping_of(table: str, columns: list[str]) -> str:

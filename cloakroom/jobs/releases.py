@@ -14,6 +14,7 @@ from cloakroom.jobs.hospital import (
     MASKS_ONLY,
     SHIFT_RANGE,
     STANDARD_RULES,
+    beside_originals,
     load,
     publish,
     store_config,
@@ -21,13 +22,11 @@ from cloakroom.jobs.hospital import (
 )
 from cloakroom.operators.joins import balanced_join, even_out, hot_keys
 from cloakroom.plans import config
-from cloakroom.plans.job import checked_input, deidentify_table, load_job, run_job
-from cloakroom.plans.published import PublishedRelease
+from cloakroom.plans.job import deidentify_table, load_job, prepare_job, run_job
 from cloakroom.plans.release import deidentify
 from cloakroom.plans.spec import DeidSpec
 from cloakroom.sources.sandbox import Sandbox
 from cloakroom.sources.tables import literal_table, read_table
-from cloakroom.staging import staging_scope
 
 CLAIM_RULES = DeidSpec(
     masked=("encounter_id", "patient_id", "account_no"),
@@ -227,37 +226,18 @@ def release_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restart_release_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: abandon a job after its first write, then simply call it again.
+    """Rehearse recovery: abandon a job once its mapping is published, then simply call it again.
 
-    The result sets each written output row beside the originals that the written mapping holds
-    for its row id, which shows that the two tables belong together.
+    Nothing is tidied up after the stop. The result sets each written output row beside the
+    originals that the written mapping holds for its row id, which shows that the two belong together.
     """
     sandbox = Sandbox(spark)
     encounters = sandbox.attach("encounters", table_path(data_dir, "encounters"))
     config_table = store_config(sandbox, encounters, MASKS_ONLY)
+    next(prepare_job(spark, load_job(spark, config_table)).switch_steps())
 
-    job = load_job(spark, config_table)
-    with staging_scope():
-        abandoned = deidentify(checked_input(spark, job), job.spec)
-        next(PublishedRelease(spark, job.output_name, job.mapping_name).write_steps(abandoned))
-
-    output, mapping = deidentify_table(spark, config_table).read()
-    originals = (
-        mapping.groupBy(ROW_ID)
-        .pivot("column_name", list(IDENTIFIERS))
-        .agg(F.max("original_value"))
-        .toDF(ROW_ID, "patient_original", "encounter_original")
-    )
-    return output.join(originals, ROW_ID).select(
-        ROW_ID,
-        F.col("patient_id").alias("patient_code"),
-        F.col("encounter_id").alias("encounter_code"),
-        "patient_original",
-        "encounter_original",
-        "facility",
-        "admission_date",
-        "cost_encounter",
-    )
+    release = deidentify_table(spark, config_table).read()
+    return beside_originals(release, "facility", "admission_date", "cost_encounter")
 
 
 def _numbered(stem: str, count: int) -> tuple[str, ...]:

@@ -11,16 +11,37 @@ from cloakroom.jobs.hospital import (
     EXAMPLE_SEED,
     IDENTIFIERS,
     SHIFT_DAYS,
+    SHIFT_RANGE,
     encounters_with_offsets,
     load,
 )
 from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.operators.joins import union_all
-from cloakroom.operators.masking import attach_codes
-from cloakroom.operators.rules import OFFSET_DAYS, bucket_columns, move_dates
-from cloakroom.risk import classes, codes, leaks, linkage, profiles
+from cloakroom.operators.masking import attach_codes, mask_columns
+from cloakroom.operators.numbering import add_row_id
+from cloakroom.operators.rules import OFFSET_DAYS, bucket_columns, move_dates, shift_dates
+from cloakroom.risk import classes, codes, copies, leaks, linkage, profiles
 
 CLINICAL_TABLES = ("encounters", "lab_results", "claims")
+TABLES_ABOUT_PATIENTS = (
+    *CLINICAL_TABLES,
+    "patients",
+    "encounter_updates",
+    "intake_forms",
+    "patient_links",
+    "patient_requests",
+    "outside_records",
+)
+MASKED_IDENTIFIERS = (
+    ("patients", "patient_id"),
+    ("patients", "record_no"),
+    ("patients", "full_name"),
+    ("encounters", "encounter_id"),
+    ("claims", "account_no"),
+)
+
+# The seeds of three releases of the same rows. They are public, as befits a rehearsal.
+REHEARSAL_SEEDS = (42, 43, 44)
 
 
 def profile_input_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,5 +223,29 @@ def patient_history_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_identifier_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search all tables about patients for columns that hold a masked identifier's values.
+
+    A config masks columns by name, so the same ids under another name would go out in clear. There
+    is one row per identifier and column that share a value, with how many values and rows they are.
+    """
+    tables = {name: load(spark, data_dir, name) for name in TABLES_ABOUT_PATIENTS}
+    return copies.find_copies(tables, MASKED_IDENTIFIERS)
+
+
+def narrow_dates_across_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how closely one, two and three releases of the lab results pin down an order date.
+
+    A specimen's code links its rows, while each row and each release draws its own offset. So every
+    sighting narrows the days on which the order can have been placed.
+    """
+    results = load(spark, data_dir, "lab_results")
+    numbered = add_row_id(results, ["result_id"], keep=["specimen_tag", "order_date"])
+    tagged = numbered.withColumn("specimen_code", F.col("specimen_tag"))
+    masked = mask_columns(tagged, ["specimen_code"]).where(F.col("specimen_tag").isNotNull())
+    releases = [shift_dates(masked, ["order_date"], *SHIFT_RANGE, seed) for seed in REHEARSAL_SEEDS]
+    return leaks.narrow_dates(releases, "specimen_code", "order_date", SHIFT_DAYS)
+
+
 def _labelled(table: str, report: DataFrame) -> DataFrame:
     return report.select(F.lit(table).alias("table_name"), "*")

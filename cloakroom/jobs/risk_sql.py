@@ -2,7 +2,17 @@
 
 from itertools import combinations, product
 
-from cloakroom.jobs.hospital_sql import AGE, COST, ENCOUNTERS_WITH_OFFSETS, PATIENT_CODE, nearest
+from cloakroom.jobs.hospital_sql import (
+    AGE,
+    COST,
+    ENCOUNTERS_WITH_OFFSETS,
+    PATIENT_CODE,
+    code_of,
+    nearest,
+    numbered,
+    offset_of,
+)
+from cloakroom.jobs.risk import TABLES_ABOUT_PATIENTS
 
 
 def _profile(table: str, zero_safe: str = "") -> str:
@@ -170,3 +180,44 @@ SELECT patient_code, row_count, facility_count,
        count(*) OVER (PARTITION BY history) AS same_history_patients
 FROM histories WHERE patient_id IS NOT NULL
 """
+
+
+def _comparable_cells(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, name AS column_name,
+       translate(trim(cell, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cell
+FROM (UNPIVOT (SELECT if(typeof(COLUMNS(*)) IN ('VARCHAR', 'INTEGER', 'BIGINT'),
+                         COLUMNS(*)::VARCHAR, NULL) FROM {table})
+      ON COLUMNS(*) INTO NAME name VALUE cell)
+"""
+
+
+IDENTIFIER_COPIES = f"""
+WITH cells AS (
+    SELECT *, table_name || '.' || column_name AS name, count(*) AS uses
+    FROM ({"UNION ALL".join(map(_comparable_cells, TABLES_ABOUT_PATIENTS))})
+    WHERE cell <> '' GROUP BY ALL),
+sizes AS (SELECT name, count(*) AS distinct_values FROM cells GROUP BY name)
+SELECT i.name AS identifier_name, c.table_name, c.column_name, distinct_values,
+       count(*) AS shared_values, sum(c.uses)::BIGINT AS exposed_rows,
+       count(*) / distinct_values AS containment
+FROM cells c JOIN sizes USING (name) JOIN cells i ON i.cell = c.cell AND i.name <> c.name
+WHERE i.name IN ('patients.patient_id', 'patients.record_no', 'patients.full_name',
+                 'encounters.encounter_id', 'claims.account_no')
+GROUP BY i.name, c.table_name, c.column_name, distinct_values
+"""
+
+NARROWED_ORDER_DATES = f"""
+WITH coded AS (
+    SELECT *, {code_of("specimen_tag")} AS specimen_code
+    FROM {numbered("lab_results", "result_id")}),
+released AS (
+    SELECT specimen_code, seed - 41 AS release_no, order_date + {offset_of("row_id", "seed")} AS day
+    FROM coded, (VALUES (42), (43), (44)) AS seeds (seed)
+    WHERE specimen_tag IS NOT NULL AND order_date IS NOT NULL)
+SELECT specimen_code, release_count, count(*) AS sighting_count,
+       max(day) - 15 AS earliest_date, min(day) + 15 AS latest_date,
+       greatest(min(day) - max(day) + 31, 0)::INTEGER AS candidate_days
+FROM released JOIN (VALUES (1), (2), (3)) AS counts (release_count) ON release_no <= release_count
+GROUP BY specimen_code, release_count
+"""

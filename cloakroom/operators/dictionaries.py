@@ -24,7 +24,7 @@ from cloakroom.operators.numbering import (
     stage_with_address,
     to_positions,
 )
-from cloakroom.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from cloakroom.settings import HOT_KEY_ROWS
 
 VALUE = "value"
 CODE = "code"
@@ -79,28 +79,21 @@ def build_dictionaries(
 
 
 def extend_dictionaries(
-    df: DataFrame, known: DataFrame, last_codes: Mapping[str, int], rows: int | None = None
+    df: DataFrame, known: DataFrame, last_codes: Mapping[str, int]
 ) -> dict[str, Dictionary]:
     """Code the values of ``df`` without changing any code that was already given out.
 
     ``known`` holds ``column_name``, ``original_value`` and ``code``, and may repeat rows.
     ``last_codes`` names the columns to code and the highest code of each so far; new values
-    continue from it in ascending order. The result covers the values of ``df`` only. Its ``rows``
-    are counted unless their number is given.
+    continue from it in ascending order. The result covers the values of ``df`` only. All of
+    ``known`` is shuffled, so narrow a large dictionary down beforehand.
     """
     if not last_codes:
         return {}
     layout = CellLayout(df.schema, list(last_codes))
     cell = [COLUMN_NO, *layout.slots]
-    counts = layout.count_values(df)
-    known_cells = _known_cells(known, layout)
-    cells = (df.count() if rows is None else rows) * len(last_codes)
-    if cells * _ENTRY_BYTES <= BROADCAST_BYTES.get(df.sparkSession):
-        # A small delivery picks its entries during the scan, so the rest are never shuffled.
-        wanted = F.broadcast(counts.select(F.xxhash64(*cell).alias("wanted")))
-        known_cells = known_cells.join(wanted, F.xxhash64(*cell) == F.col("wanted"), "left_semi")
     matched = (
-        union_all([counts, known_cells])
+        union_all([layout.count_values(df), _known_cells(known, layout)])
         .groupBy(cell)
         .agg(F.sum(USES).alias(USES), F.max("known_code").alias("known_code"))
         .where(F.col(USES).isNotNull())

@@ -16,13 +16,11 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.names import ROW_ID, column, helper_names, unused_name
 from cloakroom.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS
+from cloakroom.staging import stage
 
 # The hash of each hot key, with its number of rows.
 HotKeys = Mapping[int, float]
 
-# A key outside the 2,000 heaviest holds under 0.05% of the rows and is joined unsalted.
-_MAX_SALTED_KEYS = 2_000
-
 # How often a key that is just hot turns up among the rows that are looked at to find it.
 _SIGHTINGS = 100
 
@@ -46,8 +44,8 @@ class Spread(NamedTuple):
     def of(cls, df: DataFrame) -> "Spread":
         """Count without reading any column. For Parquet, only footers are read."""
         counts = df.select().groupBy(F.spark_partition_id()).count()
-        sizes = [size for _, size in counts.collect()]
-        return cls(sum(sizes), max(sizes, default=0))
+        rows, fullest = counts.agg(F.sum("count"), F.max("count")).first()
+        return cls(rows or 0, fullest or 0)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -70,12 +68,15 @@ def even_out(df: DataFrame, spread: Spread | None = None) -> DataFrame:
 
 
 def hot_keys_of_counts(counts: DataFrame, on: Sequence[str], rows: Column) -> HotKeys:
-    """Return the hot keys, given one row per key with its number of ``rows``."""
+    """Return the hot keys, given one row per key with its number of ``rows``.
+
+    As many are taken as a shuffle has pieces, so no key beyond them holds more than one piece.
+    """
     heaviest = (
         counts.select(_key_hash(on).alias("key_hash"), rows.alias("key_rows"))
         .where(F.col("key_rows") >= HOT_KEY_ROWS.get(counts.sparkSession))
         .orderBy(F.desc("key_rows"))
-        .limit(_MAX_SALTED_KEYS)
+        .limit(_pieces(counts))
     )
     return dict(heaviest.collect())
 
@@ -139,6 +140,17 @@ def balanced_inner_join(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     return balanced_join(left, right, [*on, salt], "inner").drop(salt)
 
 
+def matching_rows(stored: DataFrame, delivery: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Stage the rows of a large table whose keys occur in a ``delivery``. Null matches null.
+
+    If the delivery's distinct keys are measured to be small, they are broadcast and pick the rows
+    during the scan, so the large table is never shuffled.
+    """
+    keys = delivery.select(*map(column, on))
+    keys = keys if _is_small(keys) else stage(keys.distinct())
+    return stage(balanced_join(stored, keys, on, "left_semi"))
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -160,6 +172,10 @@ def _is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def _pieces(df: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.get(df.sparkSession)
+
+
 def _key_hash(on: Sequence[str]) -> Column:
     return F.xxhash64(*[column(name) for name in on])
 
@@ -172,8 +188,7 @@ def _salted(
     The salt comes from a row's input partition. Unlike a random or a positional salt, that sends a
     row to the same place when its task is run again and gets its rows in another order.
     """
-    pieces = _PIECES_PER_PARTITION * SHUFFLE_PARTITIONS.get(dealt.sparkSession)
-    salts = _salt_count(on, hot, pieces)
+    salts = _salt_count(on, hot, _pieces(dealt))
     return (
         dealt.withColumn(salt, F.spark_partition_id() % salts),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))),

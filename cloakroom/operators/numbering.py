@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cloakroom.functions.names import ROW_ID, column, helper_names, quoted, unused_name
 from cloakroom.functions.values import sort_keys
-from cloakroom.operators.joins import Spread, balanced_join, even_out, null_safe_join
-from cloakroom.settings import SHUFFLE_PARTITIONS
+from cloakroom.operators.joins import Spread, balanced_join, even_out
+from cloakroom.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
 from cloakroom.sources.tables import literal_table
 from cloakroom.staging import stage
 
@@ -24,9 +24,12 @@ _PLACE_BITS = 33
 # A small table is not cut into ranges smaller than this, since each range becomes a file.
 _MIN_RANGE_ROWS = 10_000
 
-# Up to this many ranges, their offsets stand in the plan. More are broadcast as a table.
+# Up to this many ranges, their offsets stand in the plan. More are joined as a table.
 _MAX_INLINE_RANGES = 1_000
 
+# What one run takes in a broadcast hash table.
+_RUN_BYTES = 64
+
 
 class Run(NamedTuple):
     """Rows of one range at consecutive addresses."""
@@ -63,7 +66,10 @@ def range_of(address: Column) -> Column:
 
 
 def to_positions(df: DataFrame, address: str, runs: Iterable[Run]) -> DataFrame:
-    """Replace each address by its position, from 1, when the ``runs`` are laid end to end."""
+    """Replace each address by its position, from 1, when the ``runs`` are laid end to end.
+
+    Rows that were in the order of their positions stay so.
+    """
     spans, position = [], 1
     for first_address, size in runs:
         spans.append((first_address, first_address + size - 1, position - first_address))
@@ -78,14 +84,15 @@ def to_positions(df: DataFrame, address: str, runs: Iterable[Run]) -> DataFrame:
         return df.withColumn(address, own + F.get(F.expr(f"array({listed})"), range_of(own)))
 
     first, last, offset = (unused_name(stem, df.columns) for stem in ("first", "last", "offset"))
-    # There is one run per file split at most: some tens of megabytes for 100 TB.
     table = literal_table(df.sparkSession, spans, f"{first} long, {last} long, {offset} long")
     in_run = (range_of(own) == range_of(F.col(first))) & own.between(F.col(first), F.col(last))
-    return (
-        df.join(F.broadcast(table), in_run, "left")
+    fits = len(spans) * _RUN_BYTES <= BROADCAST_BYTES.get(df.sparkSession)
+    positioned = (
+        df.join(F.broadcast(table) if fits else table, in_run, "left")
         .withColumn(address, own + F.col(offset))
         .drop(first, last, offset)
     )
+    return positioned if fits else positioned.sort(address)
 
 
 def add_row_id(
@@ -164,7 +171,7 @@ def add_running_totals(
         for name, amount in totals.items()
     }
     # Only the first group of a range can continue an earlier one: at most one row per range.
-    with_carries = null_safe_join(staged, F.broadcast(carried), [group, part])
+    with_carries = balanced_join(staged, stage(carried), [group, part], find_hot=dict)
     return with_carries.withColumns(sums).drop(group, address, part, *carries.values())
 
 

@@ -1,6 +1,6 @@
 """The whole job: check a config, de-identify the table it names and write the results."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,30 +10,35 @@ from cloakroom.functions.draws import Seed
 from cloakroom.functions.names import column
 from cloakroom.plans.config import JobConfig, read_config
 from cloakroom.plans.published import PublishedRelease
-from cloakroom.plans.release import deidentify
+from cloakroom.plans.release import Release, deidentify, is_numbered_as_read
 from cloakroom.sources import tables
 from cloakroom.staging import staging_scope
 
+Guard = Callable[[Release], Release]
+
 
 def deidentify_table(
     spark: SparkSession,
     config_table: str,
     order_by: Sequence[str] | None = None,
     seed: Seed | None = None,
+    rows_per_part: int | None = None,
+    guard: Guard | None = None,
 ) -> PublishedRelease:
     """Run the job that a stored one-row config table describes.
 
     It creates or replaces the output table and, if a column is masked, the mapping table. A faulty
-    config raises ``DeidConfigError`` before any input row is read or any table is touched.
-    ``order_by`` and ``seed`` make the run repeatable; see ``deidentify``.
+    config raises ``DeidConfigError`` before any input row is read or any table is touched, and a
+    failure while writing leaves an earlier release as it was. ``order_by`` and ``seed`` are those
+    of ``deidentify``, and the other options those of ``prepare_job``.
     """
-    return run_job(spark, load_job(spark, config_table), order_by, seed)
+    return run_job(spark, load_job(spark, config_table), order_by, seed, (), rows_per_part, guard)
 
 
 def load_job(spark: SparkSession, config_table: str) -> JobConfig:
     """Read a stored config and make sure that it is none of the tables it names."""
     job = read_config(spark, config_table)
-    _require_different(spark, [config_table, job.input_name, job.output_name, job.mapping_name])
+    _require_different(spark, [config_table, *_tables_of(spark, job)])
     return job
 
 
@@ -43,22 +48,46 @@ def run_job(
     order_by: Sequence[str] | None = None,
     seed: Seed | None = None,
     within: Sequence[str] = (),
+    rows_per_part: int | None = None,
+    guard: Guard | None = None,
 ) -> PublishedRelease:
-    """Run one job. With ``within``, both tables get a folder for each separate release.
+    """Run one job: ``prepare_job``, and then the switch from the old tables to the new ones."""
+    published = prepare_job(spark, job, order_by, seed, within, rows_per_part, guard)
+    published.switch()
+    return published
 
-    All ranking and joining is finished and staged before the first table is replaced, and the
-    staged originals are removed whether the job succeeds or fails.
+
+def prepare_job(
+    spark: SparkSession,
+    job: JobConfig,
+    order_by: Sequence[str] | None = None,
+    seed: Seed | None = None,
+    within: Sequence[str] = (),
+    rows_per_part: int | None = None,
+    guard: Guard | None = None,
+) -> PublishedRelease:
+    """Write a job's two tables as drafts, without touching the published ones.
+
+    The staged originals are gone when it returns or fails. A job that is killed while it switches
+    tables therefore leaves no working copy of them.
+
+    Args:
+        within: Gives both tables a folder for each separate release; see ``deidentify``.
+        rows_per_part: Stores both tables in ranges of row ids, for a release that will be changed.
+        guard: May add assertions to the rows of both tables, which are tested as they are written.
     """
     source = _as_in_folders(checked_input(spark, job), within)
     published = PublishedRelease(spark, job.output_name, job.mapping_name, within)
     with staging_scope():
-        published.write(deidentify(source, job.spec, order_by, seed, within))
+        release = deidentify(source, job.spec, order_by, seed, within)
+        in_order = guard is None and is_numbered_as_read(order_by, seed, within)
+        published.write_drafts(guard(release) if guard else release, rows_per_part, in_order)
     return published
 
 
 def checked_input(spark: SparkSession, job: JobConfig) -> DataFrame:
     """Check a job against the catalog and return its input. No row is read."""
-    _require_different(spark, [job.input_name, job.output_name, job.mapping_name])
+    _require_different(spark, _tables_of(spark, job))
     if not tables.table_exists(spark, job.input_name):
         raise DeidConfigError(Fault.INPUT_NOT_FOUND, f"there is no table {job.input_name!r}")
     source = tables.read_table(spark, job.input_name)
@@ -69,6 +98,11 @@ def checked_input(spark: SparkSession, job: JobConfig) -> DataFrame:
     return source
 
 
+def _tables_of(spark: SparkSession, job: JobConfig) -> list[str]:
+    ledger = PublishedRelease(spark, job.output_name, job.mapping_name).ledger_name
+    return [job.input_name, job.output_name, job.mapping_name, ledger]
+
+
 def _as_in_folders(df: DataFrame, within: Sequence[str]) -> DataFrame:
     """Spark files empty text under null, so the two have to be one release to keep ids unique."""
     texts = [name for name, data_type in df.dtypes if name in within and data_type == "string"]

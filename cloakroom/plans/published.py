@@ -1,41 +1,36 @@
 """The two stored tables of a release, and how they are kept together."""
 
-import json
 import logging
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cloakroom.errors import IncompleteReleaseError
-from cloakroom.functions.names import ROW_ID, column
+from cloakroom.functions.names import ROW_ID
 from cloakroom.plans.release import Release
-from cloakroom.sources import tables
-from cloakroom.staging import ScratchFolder
+from cloakroom.sources import parts, tables
 
 logger = logging.getLogger(__name__)
 
 _RELEASE_ID = "cloakroom.release_id"
-_ISSUED = "cloakroom.issued"
-_TARGET = "cloakroom.target"
-
-
-@dataclass(frozen=True)
-class Issued:
-    """The highest row id, and each masked column's highest code, that a release ever gave out."""
-
-    row_id: int
-    codes: Mapping[str, int]
+_ROWS_PER_PART = "cloakroom.rows_per_part"
+_DRAFT = "__draft_"
+_LEDGER = "__ledger"
 
 
 @dataclass(frozen=True)
 class PublishedRelease:
     """An output table and its mapping table.
 
-    Two tables cannot be replaced in one step, and a new mapping beside an old output would lead to
-    the wrong people. So both are stamped with the same release id, and ``read`` insists on it.
+    Both are written as drafts and take the published names only once both are whole, so a failed
+    write leaves the old release as it was. Two names cannot change in one step, and a new mapping
+    beside an old output would lead to the wrong people. So both tables carry a release id, and
+    ``read`` insists that it is the same.
+
     ``within`` names the columns, if any, that part the tables into one folder per release.
     """
 
@@ -44,87 +39,106 @@ class PublishedRelease:
     mapping_name: str
     within: Sequence[str] = ()
 
+    @property
+    def ledger_name(self) -> str:
+        """The restricted table in which a release that is kept up to date remembers its past."""
+        return self.mapping_name + _LEDGER
+
     def output(self) -> DataFrame:
         """Read the output alone, as its recipients do."""
-        return tables.read_table(self.spark, self.output_name)
+        return tables.read_table(self.spark, self.output_name).drop(*parts.PARTITIONING)
 
     def read(self) -> Release:
-        """Read both tables, or raise ``IncompleteReleaseError`` if they are not of one run."""
+        """Read both tables, or raise ``IncompleteReleaseError`` if they do not belong together."""
         names = (self.output_name, self.mapping_name)
         for name in names:
             if not tables.table_exists(self.spark, name):
                 raise IncompleteReleaseError(f"{name} has not been written")
-        if len({tables.table_properties(self.spark, name).get(_RELEASE_ID) for name in names}) > 1:
+        if self._id_of(self.mapping_name) != self.release_id():
             raise IncompleteReleaseError(f"{' and '.join(names)} come from different runs")
-        return Release(self.output(), tables.read_table(self.spark, self.mapping_name))
-
-    def write(self, release: Release, issued: Issued | None = None) -> None:
-        """Create or replace both tables. After a stop, writing again makes them whole."""
-        for name in self.write_steps(release, issued):
-            logger.info("wrote %s", name)
-
-    def write_steps(self, release: Release, issued: Issued | None = None) -> Iterator[str]:
-        """Write one table per step and yield its name.
-
-        The mapping goes first, so that no code is published before it can be traced back.
+        if parts.switch_is_pending(self.spark, self.mapping_name):
+            raise IncompleteReleaseError(f"a change to {self.output_name} stopped; call recover")
+        mapping = tables.read_table(self.spark, self.mapping_name).drop(*parts.PARTITIONING)
+        return Release(self.output(), mapping)
+
+    def release_id(self) -> str | None:
+        return self._id_of(self.output_name)
+
+    def part_of_row(self) -> Column | None:
+        """Return the part that a row belongs to, or None if the tables are not stored in parts."""
+        size = tables.table_properties(self.spark, self.output_name).get(_ROWS_PER_PART)
+        return _part_of_row(int(size)) if size else None
+
+    def write(self, release: Release, rows_per_part: int | None = None) -> None:
+        """Create or replace both tables. The new contents may be derived from the old ones."""
+        self.write_drafts(release, rows_per_part)
+        self.switch()
+
+    def write_drafts(
+        self, release: Release, rows_per_part: int | None = None, in_order: bool = False
+    ) -> None:
+        """Write both tables under names of their own, or drop both again if either write fails.
+
+        With ``rows_per_part`` they are stored in ranges of row ids, so that a later change rewrites
+        only the ranges it touches. ``in_order`` vouches that the output needs no sort.
         """
-        stamp = {_RELEASE_ID: uuid.uuid4().hex}
-        if issued:
-            stamp[_ISSUED] = json.dumps(asdict(issued))
+        self.recover()
+        release_id = uuid.uuid4().hex
+        stamp, folders = {_RELEASE_ID: release_id}, list(self.within)
+        contents = {self.output_name: release.output}
         if release.mapping is not None:
-            tables.write_mapping(release.mapping, self.mapping_name, self.within)
-            tables.set_table_properties(self.spark, self.mapping_name, stamp)
-            yield self.mapping_name
+            contents = {self.mapping_name: release.mapping, **contents}
         elif tables.table_exists(self.spark, self.mapping_name):
             logger.warning("nothing is masked; the older %s is left as it is", self.mapping_name)
-        tables.write_output(release.output, self.output_name, self.within)
-        tables.set_table_properties(self.spark, self.output_name, stamp)
-        yield self.output_name
-
-    def rewrite(self, release: Release, issued: Issued) -> None:
-        """Replace both tables by contents that are derived from the tables themselves.
+        if rows_per_part:
+            stamp[_ROWS_PER_PART] = str(rows_per_part)
+            folders += parts.PARTITIONING
+
+        with ExitStack() as undo:
+            for name, rows in contents.items():
+                if rows_per_part:
+                    rows = rows.withColumn(parts.PART, _part_of_row(rows_per_part))
+                    rows = parts.first_edition(rows)
+                if name == self.output_name:
+                    rows = tables.sort_by_row_id(rows, folders, in_order)
+                draft = name + _DRAFT + release_id
+                tables.ensure_table(self.spark, draft, rows.schema, folders)
+                undo.callback(tables.drop_table, self.spark, draft)
+                tables.insert_rows(rows, draft)
+            # The output's stamp comes last, and marks both drafts as whole.
+            for name in contents:
+                tables.set_table_properties(self.spark, name + _DRAFT + release_id, stamp)
+            undo.pop_all()
+
+    def switch(self) -> None:
+        """Give whole drafts the published names."""
+        for name in self.switch_steps():
+            logger.info("published %s", name)
+
+    def switch_steps(self) -> Iterator[str]:
+        """Publish one draft per step and yield its new name.
 
-        No input could rebuild them after a failed write, so the new contents are copied aside
-        first. Unless both writes succeed, the copy is kept for ``finish_rewrite``.
+        The mapping goes first, so that no code is published before it can be traced back.
         """
-        copy = ScratchFolder(self.spark, "rewrite", keep_at_exit=True)
-        note = {_TARGET: self.output_name, _ISSUED: json.dumps(asdict(issued))}
-        try:
-            mapping = copy.stage(release.mapping, "mapping")
-            output = copy.stage(release.output.withMetadata(ROW_ID, note), "output")
-        except BaseException:
-            copy.remove()
-            raise
-        logger.info("rewriting %s from %s", self.output_name, copy.path)
-        try:
-            self._write_copy(Release(output, mapping))
-        except BaseException as error:
-            error.add_note(f"the new output and mapping are kept in {copy.path}")
-            raise
-        copy.remove()
-
-    def finish_rewrite(self, folder: str) -> None:
-        """Write both tables from the copy that a stopped ``rewrite`` kept. The copy stays."""
-        copies = (self.spark.read.parquet(f"{folder}/{name}") for name in Release._fields)
-        self._write_copy(Release(*copies))
-
-    def _write_copy(self, copy: Release) -> None:
-        note = copy.output.schema[ROW_ID].metadata
-        if note.get(_TARGET) != self.output_name:
-            raise ValueError(f"the copy is of {note.get(_TARGET)}, not of {self.output_name}")
-        issued = Issued(**json.loads(note[_ISSUED]))
-        self.write(copy._replace(output=copy.output.withMetadata(ROW_ID, {})), issued)
-
-    def issued(self, masked: Sequence[str]) -> Issued:
-        """Return what was given out so far, deleted rows included, so that none of it is reused."""
-        recorded = tables.table_properties(self.spark, self.output_name).get(_ISSUED)
-        earlier = Issued(**json.loads(recorded)) if recorded else Issued(0, {})
-        highest = [F.coalesce(F.max(column(name)), F.lit(0)) for name in (ROW_ID, *masked)]
-        row_id, *codes = self.output().agg(*highest).first()
-        return Issued(
-            row_id=max(row_id, earlier.row_id),
-            codes={
-                name: max(code, earlier.codes.get(name, 0))
-                for name, code in zip(masked, codes, strict=True)
-            },
-        )
+        for output_draft in tables.tables_starting(self.spark, self.output_name + _DRAFT):
+            if (release_id := self._id_of(output_draft)) is None:
+                logger.warning("%s is unfinished; drop it unless a job is writing it", output_draft)
+                continue
+            for name in (self.mapping_name, self.output_name):
+                if tables.table_exists(self.spark, draft := name + _DRAFT + release_id):
+                    tables.drop_table(self.spark, name)
+                    tables.rename_table(self.spark, draft, name)
+                    yield name
+
+    def recover(self) -> None:
+        """Finish a switch that a stopped call began. Every call that writes does this first."""
+        self.switch()
+        if tables.table_exists(self.spark, self.mapping_name):
+            parts.finish_switch(self.spark, self.mapping_name)
+
+    def _id_of(self, table: str) -> str | None:
+        return tables.table_properties(self.spark, table).get(_RELEASE_ID)
+
+
+def _part_of_row(rows_per_part: int) -> Column:
+    return F.expr(f"({ROW_ID} - 1) div {rows_per_part:d}")

@@ -4,17 +4,20 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cloakroom.errors import DeidConfigError, Fault
-from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID
+from cloakroom.functions.draws import Seed, keyed_digest
+from cloakroom.functions.names import ROW_ID, column, unused_name
+from cloakroom.functions.values import to_text
 from cloakroom.operators.dictionaries import build_dictionaries
 from cloakroom.operators.joins import Spread, even_out
 from cloakroom.operators.masking import CELL_COLUMNS, CodedRows, attach_codes
 from cloakroom.operators.numbering import number_rows, restart_within, sort_rows
 from cloakroom.operators.rules import bucket_columns, remove_columns, shift_dates
 from cloakroom.plans.spec import DeidSpec, Rule
+from cloakroom.staging import is_plain_scan, stage
 
 logger = logging.getLogger(__name__)
 
@@ -44,24 +47,30 @@ def deidentify(
     unlisted column may give a protected one away. ``cloakroom.risk`` measures both.
 
     Args:
-        df: The input. It is counted, read for its masked columns, and then read once in full.
+        df: The input. Files are counted, read for their masked columns, and then read in full.
+            Anything else, such as a view, is read only once, into a snapshot.
         spec: The rules. They are checked against the schema before any row is read.
-        order_by: Columns by which row ids ascend. With ``seed``, it makes the run repeatable.
-        seed: The secret behind the date offsets. Whoever has it can undo the shift.
+        order_by: Columns by which row ids ascend. Only identical rows should tie.
+        seed: The secret behind the date offsets. Whoever has it can undo the shift. It makes the
+            run repeatable: without ``order_by``, row ids follow a keyed digest of each row.
         within: Unlisted columns that split the input into separate releases, each with its own
             row ids and codes. The mapping then carries these columns too.
     """
     order_by = list(order_by or ())
     _check_arguments(df, spec, order_by, within)
 
-    # Blanking early keeps removed columns out of the scan and the shuffles.
+    # Blanking early keeps removed columns out of the scan, the snapshot and the shuffles.
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
+    rows = rows if is_plain_scan(df) else stage(rows)
     spread = Spread.of(rows)
     coded = attach_codes(even_out(rows, spread), build_dictionaries(rows, spec.masked, within))
-    rows = sort_rows(coded.rows, [*within, *order_by], spread.rows)
+    rows, digest = coded.rows, unused_name("digest", coded.rows.columns)
+    if seed is not None and not order_by:
+        rows, order_by = rows.withColumn(digest, _row_digest(rows, df.columns, seed)), [digest]
+    rows = sort_rows(rows, [*within, *order_by], spread.rows).drop(digest)
     # Numbering stages the rows. What is blanked or rounded before that is never copied.
     rows = bucket_columns(remove_columns(rows, spec.removed), spec.bucketed)
-    rows = number_rows(rows, keep_order=bool(within or order_by))
+    rows = number_rows(rows, keep_order=not is_numbered_as_read(order_by, seed, within))
     rows = shift_dates(rows, spec.shifted, *spec.shift_range, seed)
     if within:
         # Only after the shift, or equal row ids in two releases would share their offset.
@@ -69,6 +78,13 @@ def deidentify(
     return release_of(CodedRows(rows, coded.codes), within)
 
 
+def is_numbered_as_read(
+    order_by: Sequence[str] | None, seed: Seed | None, within: Sequence[str]
+) -> bool:
+    """Say whether ``deidentify`` is free to number rows so that its output needs no sort."""
+    return not order_by and not within and seed is None
+
+
 def release_of(coded: CodedRows, within: Sequence[str] = ()) -> Release:
     """Project rows that have their ids and codes into an output and its mapping."""
     return Release(coded.masked(), coded.mapping(within) if coded.codes else None)
@@ -82,6 +98,11 @@ def apply_row_rules(
     return bucket_columns(remove_columns(shifted, spec.removed), spec.bucketed)
 
 
+def _row_digest(rows: DataFrame, names: Sequence[str], seed: Seed) -> Column:
+    texts = [to_text(column(name), rows.schema[name].dataType) for name in names]
+    return F.unhex(keyed_digest(seed, F.to_json(F.array(*texts))))
+
+
 def _check_arguments(
     df: DataFrame, spec: DeidSpec, order_by: Sequence[str], within: Sequence[str]
 ) -> None:

@@ -3,19 +3,16 @@
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import types as T
 
 from cloakroom.errors import DeidConfigError, Fault
-from cloakroom.functions.dates import TEMPORAL_TYPES
+from cloakroom.functions.dates import TEMPORAL_TYPES, longest_shift
 from cloakroom.functions.names import ROW_ID
 
 UNRANKED_TYPES = (T.ArrayType, T.StructType, T.MapType, T.VariantType, T.CalendarIntervalType)
 
-_CALENDAR_DAYS = (date.max - date.min).days
-
 
 class Rule(StrEnum):
     MASK = "mask"
@@ -66,8 +63,6 @@ class DeidSpec:
         for name, times in Counter(name for name, _ in self.assignments()).items():
             if times > 1:
                 raise DeidConfigError(Fault.DUPLICATE_COLUMN, f"{name!r} is named {times} times")
-        if self.shifted and max(map(abs, self.shift_range)) > _CALENDAR_DAYS:
-            raise DeidConfigError(Fault.RANGE_SIZE, "a bound would move dates off the calendar")
 
     def assignments(self) -> list[tuple[str, Rule]]:
         """Return each listed column with its rule."""
@@ -91,7 +86,7 @@ class DeidSpec:
         """Raise ``DeidConfigError`` unless the rules can be applied to a table of this schema."""
         if ROW_ID in map(str.lower, schema.names):
             raise DeidConfigError(Fault.RESERVED_COLUMN, f"the input has its own {ROW_ID} column")
-        errors = []
+        errors, reach = [], max(map(abs, self.shift_range))
         for name, rule in self.assignments():
             if name not in schema.names:
                 detail = f"cannot {rule} {name!r}: the input has no such column"
@@ -99,5 +94,8 @@ class DeidSpec:
             elif fault := type_fault(rule, schema[name].dataType):
                 detail = f"cannot {rule} {name!r}: it is {schema[name].dataType.simpleString()}"
                 errors.append(DeidConfigError(fault, detail))
+            elif rule is Rule.SHIFT and reach > longest_shift(schema[name].dataType):
+                detail = f"a shift by {reach} days would overflow the type of {name!r}"
+                errors.append(DeidConfigError(Fault.RANGE_SIZE, detail))
         if errors:
             raise min(errors, key=lambda error: list(Fault).index(error.code))

@@ -1,4 +1,4 @@
-"""What the columns without a rule give away about the protected ones."""
+"""What other columns, and other releases, give away about the protected values."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cloakroom.functions.values import to_text
-from cloakroom.operators.joins import balanced_join
+from cloakroom.operators.joins import balanced_join, union_all
 from cloakroom.sources.tables import literal_table
 from cloakroom.staging import stage
 
@@ -15,6 +15,38 @@ TOKEN = "[A-Za-z0-9]+"
 BETWEEN_TOKENS = "[^A-Za-z0-9]+"
 
 
+def narrow_dates(releases: Sequence[DataFrame], code: str, shifted: str, reach: int) -> DataFrame:
+    """Bound the one true date behind each ``code``, from its dates in the first k ``releases``.
+
+    It takes only what recipients have: the rows, and that no date moved more than ``reach`` days.
+    Each code and ``release_count`` gets its ``sighting_count``, the ``earliest_date`` and
+    ``latest_date`` that are possible, and the ``candidate_days`` between them, 0 if they cross.
+    """
+    seen = union_all(
+        rows.select(code, shifted, F.lit(number).alias("release_no")).dropna()
+        for number, rows in enumerate(releases, start=1)
+    )
+    bounds = []
+    for count in range(1, len(releases) + 1):
+        day = F.when(F.col("release_no") <= count, F.col(shifted))
+        bounds.append(
+            F.struct(
+                F.lit(count).alias("release_count"),
+                F.count(day).alias("sighting_count"),
+                F.date_sub(F.max(day), reach).alias("earliest_date"),
+                F.date_add(F.min(day), reach).alias("latest_date"),
+            )
+        )
+    days = F.greatest(F.datediff("latest_date", "earliest_date") + 1, F.lit(0))
+    return (
+        seen.groupBy(code)
+        .agg(F.array(*bounds).alias("bounds"))
+        .select(code, F.inline("bounds"))
+        .where("sighting_count > 0")
+        .withColumn("candidate_days", days)
+    )
+
+
 def guess_from_unshifted_date(
     df: DataFrame, group: str, shifted: str, unshifted: str, offset: str, reach: int
 ) -> DataFrame:

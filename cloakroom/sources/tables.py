@@ -1,12 +1,12 @@
 """Catalog tables, named ``database.table`` or ``catalog.database.table``."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
-from itertools import pairwise
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -57,15 +57,55 @@ def append_table(df: DataFrame, name: str) -> None:
     df.write.mode("append").saveAsTable(identifier(name))
 
 
-def write_output(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a de-identified table, sorted by ``row_id`` within and across its files.
+def ensure_table(
+    spark: SparkSession, name: str, schema: T.StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Create an empty table unless it exists."""
+    folders = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    columns = schema.toNullable().toDDL()
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {identifier(name)} ({columns}) {folders}")
 
-    With ``partition_by``, the files of each folder are sorted and their ids do not overlap. Rows
-    are not shuffled if they lie that way already, as those of a fresh release do.
+
+def insert_rows(df: DataFrame, name: str, overwrite: bool = False) -> None:
+    """Insert rows into an existing table, however it is partitioned, matching columns by name."""
+    in_table_order = df.select(*map(quoted, read_table(df.sparkSession, name).columns))
+    in_table_order.write.insertInto(identifier(name), overwrite)
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {identifier(name)}")
+
+
+def rename_table(spark: SparkSession, name: str, new_name: str) -> None:
+    """Rename a table within its database."""
+    without_catalog = ".".join(new_name.split(".")[-2:])
+    spark.sql(f"ALTER TABLE {identifier(name)} RENAME TO {identifier(without_catalog)}")
+
+
+def tables_starting(spark: SparkSession, prefix: str) -> list[str]:
+    """Return the full names of the tables whose full name starts with ``prefix``."""
+    database, _, start = prefix.rpartition(".")
+    listed = spark.sql(f"SHOW TABLES IN {identifier(database)}").collect()
+    return [f"{database}.{name}" for _, name, _ in listed if name.lower().startswith(start.lower())]
+
+
+def sort_by_row_id(
+    df: DataFrame, partition_by: Sequence[str] = (), in_order: bool = False
+) -> DataFrame:
+    """Order rows so that each folder's files are sorted by ``row_id``, within and across them.
+
+    With ``in_order`` the caller vouches that the ids already ascend from partition to partition, as
+    they do for rows that were numbered as read. Nothing is shuffled then.
     """
     order = [*map(quoted, partition_by), ROW_ID]
-    in_place = _ids_are_unbroken(df, partition_by) if partition_by else _partitions_ascend(df)
-    write_table(df.sortWithinPartitions(order) if in_place else df.sort(order), name, partition_by)
+    return df.sortWithinPartitions(order) if in_order else df.sort(order)
+
+
+def write_output(
+    df: DataFrame, name: str, partition_by: Sequence[str] = (), in_order: bool = False
+) -> None:
+    """Create or replace a de-identified table, sorted as ``sort_by_row_id`` says."""
+    write_table(sort_by_row_id(df, partition_by, in_order), name, partition_by)
 
 
 def write_mapping(df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -85,6 +125,44 @@ def set_table_properties(spark: SparkSession, name: str, properties: Mapping[str
     spark.sql(f"ALTER TABLE {identifier(name)} SET TBLPROPERTIES ({pairs})")
 
 
+def write_notes(spark: SparkSession, name: str, notes: Mapping[str, object]) -> None:
+    """Store small JSON values with a table, all in one step.
+
+    They are written in hex, since Spark hides any property that contains a word such as "token".
+    """
+    encoded = {key: json.dumps(value).encode().hex() for key, value in notes.items()}
+    set_table_properties(spark, name, encoded)
+
+
+def read_note(spark: SparkSession, name: str, key: str) -> object | None:
+    encoded = table_properties(spark, name).get(key)
+    return json.loads(bytes.fromhex(encoded)) if encoded else None
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    [description] = spark.sql(f"DESCRIBE EXTENDED {identifier(name)} AS JSON").first()
+    return unquote(json.loads(description)["location"])
+
+
+def partitions_of(spark: SparkSession, name: str) -> list[dict[str, str]]:
+    """Return the values of each partition of a table, as text. No file is read."""
+    paths = spark.sql(f"SHOW PARTITIONS {identifier(name)}").collect()
+    return [dict(map(unquote, step.split("=")) for step in path.split("/")) for (path,) in paths]
+
+
+def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, Mapping[str, str]]) -> None:
+    """Make each of some written ``folders`` the partition with the given values, unless it is."""
+    clauses = [f"{_partition_clause(folders[path])} LOCATION {sql_text(path)}" for path in folders]
+    if clauses:
+        spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
+def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
+    if partitions:
+        clauses = ", ".join(map(_partition_clause, partitions))
+        spark.sql(f"ALTER TABLE {identifier(name)} DROP IF EXISTS {clauses}")
+
+
 def literal_table(
     spark: SparkSession, rows: Iterable[Sequence], schema: T.StructType | str
 ) -> DataFrame:
@@ -100,16 +178,6 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partitions_ascend(df: DataFrame) -> bool:
-    spans = df.groupBy(F.spark_partition_id()).agg(
-        F.min(ROW_ID).alias("lowest"), F.max(ROW_ID).alias("highest")
-    )
-    return all(one.highest <= later.lowest for one, later in pairwise(sorted(spans.collect())))
-
-
-def _ids_are_unbroken(df: DataFrame, groups: Sequence[str]) -> bool:
-    """Say whether each partition holds consecutive row ids of each group."""
-    spans = df.groupBy(F.spark_partition_id(), *map(quoted, groups)).agg(
-        (F.max(ROW_ID) - F.min(ROW_ID) >= F.count("*")).alias("_has_gap")
-    )
-    return spans.where("_has_gap").isEmpty()
+def _partition_clause(partition: Mapping[str, str]) -> str:
+    values = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in partition.items())
+    return f"PARTITION ({values})"

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The steps of a plan that may do no more than pick columns.
+_PICKING_STEPS = ("SubqueryAlias", "Project")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach. Only local mode may do without one."""
@@ -30,14 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class ScratchFolder:
-    """A new, uniquely named folder inside the shared one. The library removes nothing else.
+    """A new, uniquely named folder inside the shared one. The library removes no other folder.
 
     Unless ``keep_at_exit`` is set, it goes at the latest when the application ends.
     """
 
-    def __init__(self, spark: SparkSession, purpose: str = "staging", keep_at_exit: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        purpose: str = "staging",
+        keep_at_exit: bool = False,
+        parent: str | None = None,
+    ):
         name = f"cloakroom-{purpose}-{uuid.uuid4().hex}"
-        location = spark._jvm.org.apache.hadoop.fs.Path(shared_folder(spark), name)
+        location = spark._jvm.org.apache.hadoop.fs.Path(parent or shared_folder(spark), name)
         self._file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._file_system.makeQualified(location)
         self.path: str = self._location.toString()
@@ -61,6 +70,13 @@ class ScratchFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Return the names of the files and folders in a folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 _scope: ContextVar[ExitStack | None] = ContextVar("staging_scope", default=None)
 
 
@@ -93,6 +109,27 @@ def stage(df: DataFrame) -> DataFrame:
     return scoped_folder(df.sparkSession).stage(df)
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """Return ``df`` in a form that gives the same rows each time it is read.
+
+    Columns of files are that already, since Spark lists the files only once. Anything else is
+    staged: a view, a join, a database table, or a table whose partitions are looked up at each read.
+    """
+    return df if is_plain_scan(df) else stage(df)
+
+
+def is_plain_scan(df: DataFrame) -> bool:
+    """Say whether ``df`` only picks columns from files, or from rows that stand in its plan."""
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() in _PICKING_STEPS and plan.outputSet().subsetOf(plan.inputSet()):
+        plan = plan.child()
+    if plan.nodeName() == "LogicalRelation":
+        return plan.relation().getClass().getSimpleName() == "HadoopFsRelation" and (
+            plan.relation().location().getClass().getSimpleName() != "CatalogFileIndex"
+        )
+    return plan.nodeName() == "LocalRelation"
+
+
 class RollingStage:
     """Stages the successive states of a loop and keeps only the latest one."""
 

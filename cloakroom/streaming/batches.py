@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cloakroom.functions.names import quoted
 from cloakroom.sources.tables import (
+    drop_partitions,
+    ensure_table,
     identifier,
+    insert_rows,
     literal_table,
+    partitions_of,
     read_table,
     set_table_properties,
     table_exists,
@@ -74,24 +77,13 @@ class StreamRun:
         return writer.trigger(availableNow=True)
 
 
-def ensure_table(
-    spark: SparkSession, table: str, schema: T.StructType, partition_by: Sequence[str]
-) -> None:
-    """Create an empty, partitioned table unless it exists."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier(table)} ({schema.toNullable().toDDL()})"
-        f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-    )
-
-
 def replace_partitions(df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions for which ``df`` has rows, creating the table if need be."""
     spark = df.sparkSession
     ensure_table(spark, table, df.schema, partition_by)
     _claim(spark, table)
-    in_table_order = df.select(*map(quoted, read_table(spark, table).columns))
     with _setting(spark, _OVERWRITE_MODE, "dynamic"):
-        in_table_order.write.insertInto(identifier(table), overwrite=True)
+        insert_rows(df, table, overwrite=True)
 
 
 def put_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -102,12 +94,25 @@ def put_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[s
 
 
 def earlier_batches(
-    spark: SparkSession, table: str, batch_id: int, schema: T.StructType | str
+    spark: SparkSession, table: str, batch_id: int, schema: T.StructType | str, since: int = 0
 ) -> DataFrame:
     """Return what the batches before this one put in a table, which may not exist yet."""
     if not table_exists(spark, table):
         return literal_table(spark, [], schema)
-    return read_table(spark, table).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+    is_wanted = F.col(BATCH_ID).between(since, batch_id - 1)
+    return read_table(spark, table).where(is_wanted).drop(BATCH_ID)
+
+
+def stored_batches(spark: SparkSession, table: str) -> list[dict[str, int]]:
+    """Return the partitions of a table that is partitioned by numbers, and may not exist yet."""
+    listed = partitions_of(spark, table) if table_exists(spark, table) else []
+    return [{name: int(value) for name, value in partition.items()} for partition in listed]
+
+
+def drop_batches(spark: SparkSession, table: str, partitions: Sequence[dict[str, int]]) -> None:
+    """Drop partitions that not even a repeat of the running batch would read."""
+    listed = [{name: str(value) for name, value in partition.items()} for partition in partitions]
+    drop_partitions(spark, table, listed)
 
 
 def _claim(spark: SparkSession, table: str) -> None:

@@ -13,9 +13,11 @@ from cloakroom.staging import stage
 from cloakroom.streaming.batches import (
     BATCH_ID,
     StreamRun,
+    drop_batches,
     earlier_batches,
     put_batch,
     replace_partitions,
+    stored_batches,
 )
 
 
@@ -24,11 +26,12 @@ class ClassGate:
     """Holds rows back until their class has ``k`` people, then lets them and all later ones pass.
 
     A class may gather any number of rows from fewer than ``k`` people, so waiting rows are kept in
-    a table and not in the state of one task. All three tables are only ever added to.
+    a table and not in the state of one task.
 
     Attributes:
         output: The published rows, without the ``person`` column.
-        held: The rows that had to wait when they arrived. Restricted: they keep their person.
+        held: The rows that still wait after the last batch and, in case that is repeated, after
+            the one before it. Restricted: they keep their person.
         opened: The classes that have reached ``k`` people.
     """
 
@@ -44,29 +47,33 @@ class ClassGate:
 
     def waiting(self, spark: SparkSession) -> DataFrame:
         """Return the rows that are still held back."""
-        held, opened = (read_table(spark, name).drop(BATCH_ID) for name in (self.held, self.opened))
+        last = max((stored[BATCH_ID] for stored in stored_batches(spark, self.held)), default=0)
+        held = read_table(spark, self.held).where(F.col(BATCH_ID) == last).drop(BATCH_ID)
+        # A batch that frees every row stores none, so the last that were stored may all be free.
+        opened = read_table(spark, self.opened).where(F.col(BATCH_ID) > last).drop(BATCH_ID)
         return balanced_join(held, opened, self.telling, "left_anti")
 
     def _admit(self, batch: DataFrame, batch_id: int) -> None:
         spark, telling = batch.sparkSession, list(self.telling)
         arrivals = stage(batch)
-        held = earlier_batches(spark, self.held, batch_id, arrivals.schema)
+        held = earlier_batches(spark, self.held, batch_id, arrivals.schema, since=batch_id - 1)
         was_open = earlier_batches(spark, self.opened, batch_id, arrivals.select(telling).schema)
 
+        rows = arrivals.unionByName(held)
         full = (
-            arrivals.unionByName(held)
-            .groupBy(telling)
+            rows.groupBy(telling)
             .agg(F.count_distinct(self.person).alias("people"))
             .where(F.col("people") >= self.k)
         )
         opening = stage(null_safe_join(full.select(telling), was_open, telling, "left_anti"))
         is_open = was_open.unionByName(opening)
-        passing = balanced_join(arrivals, is_open, telling, "left_semi")
-        freed = balanced_join(held, opening, telling, "left_semi")
+        passing = balanced_join(rows, is_open, telling, "left_semi")
 
-        put_batch(passing.unionByName(freed).drop(self.person), self.output, batch_id)
-        put_batch(balanced_join(arrivals, is_open, telling, "left_anti"), self.held, batch_id)
+        put_batch(passing.drop(self.person), self.output, batch_id)
+        put_batch(balanced_join(rows, is_open, telling, "left_anti"), self.held, batch_id)
         put_batch(opening, self.opened, batch_id)
+        stored = stored_batches(spark, self.held)
+        drop_batches(spark, self.held, [old for old in stored if old[BATCH_ID] < batch_id - 1])
 
 
 def report_exposure(

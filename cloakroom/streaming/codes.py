@@ -1,24 +1,41 @@
-"""Mask a feed. A dense rank depends on the whole table, so codes come from a stored dictionary."""
+"""Mask a feed. A dense rank depends on the whole table, so codes come from a stored dictionary.
+
+The dictionary lies in buckets by a hash of the value. A micro-batch reads only the buckets of its
+own values, and picks its entries during that scan.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cloakroom.functions.names import column, helper_names, unused_name
+from cloakroom.functions.values import exact_type, from_text, to_text
 from cloakroom.operators.dictionaries import CODE, as_text, extend_dictionaries, highest_codes
-from cloakroom.operators.joins import union_all
+from cloakroom.operators.joins import balanced_join, matching_rows, union_all
 from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec
-from cloakroom.sources.tables import read_table
+from cloakroom.sources import tables
 from cloakroom.staging import stage
 from cloakroom.streaming.batches import StreamRun, earlier_batches, put_batch
 from cloakroom.streaming.copies import drop_copies
 
 DICTIONARY_SCHEMA = "column_name string, code long, original_value string"
+BUCKET = "bucket"
+
+# This number is part of a stored dictionary's layout, and so must not change.
+_BUCKETS = 16
+
+_LAST_CODES = "cloakroom.last_codes"
+
+
+def store_dictionary(entries: DataFrame, name: str) -> None:
+    """Store entries such as those of ``compact_mapping`` as the dictionary of a stream."""
+    tables.write_table(_in_buckets(entries), name, [BUCKET])
 
 
 def mask_with_known_codes(
@@ -31,22 +48,22 @@ def mask_with_known_codes(
     held: str,
     run: StreamRun,
 ) -> StreamingQuery:
-    """Publish each ``key`` once, with the codes that a table of ``compact_mapping`` holds.
+    """Publish each ``key`` once, with the codes of a table that ``store_dictionary`` wrote.
 
     A row with a value that has no code goes unchanged to the restricted table ``held``. The
     dictionary must not change while the query runs.
     """
     check_unshifted(spec, stream)
-    last_codes = highest_codes(read_table(stream.sparkSession, dictionary), spec.masked)
+    codes = helper_names("code", spec.masked, stream.columns)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = stage(batch)
-        known = read_table(batch.sparkSession, dictionary)
-        coded = attach_codes(batch, extend_dictionaries(batch, known, last_codes))
-        # Unknown values were numbered on from the last code. Those numbers are never published.
-        is_unknown = reduce(or_, [F.col(coded.codes[name]) > n for name, n in last_codes.items()])
-        released = CodedRows(coded.rows.where(~is_unknown), coded.codes).masked()
-        put_batch(coded.rows.where(is_unknown).drop(*coded.codes.values()), held, batch_id)
+        rows = stage(batch)
+        known = entries_for(rows, spec.masked, tables.read_table(batch.sparkSession, dictionary))
+        for name, code in codes.items():
+            rows = _look_up(rows, name, known, code)
+        is_unknown = reduce(or_, [F.col(code).isNull() for code in codes.values()])
+        released = CodedRows(rows.where(~is_unknown), codes).masked()
+        put_batch(rows.where(is_unknown).drop(*codes.values()), held, batch_id)
         put_batch(apply_row_rules(released, spec), output, batch_id)
 
     return run.for_each_batch(drop_copies(stream, key), publish)
@@ -70,19 +87,33 @@ def mask_batch(
 ) -> DataFrame:
     """Mask a micro-batch, after adding its new values to the restricted table ``dictionary``.
 
-    Only entries of earlier batches count as known, so a repeated batch gets the same codes.
+    Only entries of earlier batches count as known, so a repeated batch gets the same codes. The
+    highest codes before and after a batch are noted with the table, and never searched for.
     """
-    known = earlier_batches(batch.sparkSession, dictionary, batch_id, DICTIONARY_SCHEMA)
-    last_codes = highest_codes(known, columns)
-    dictionaries = extend_dictionaries(batch, known, last_codes)
+    spark = batch.sparkSession
+    stored = earlier_batches(spark, dictionary, batch_id, f"{DICTIONARY_SCHEMA}, {BUCKET} long")
+    before = dict.fromkeys(columns, 0) | _last_codes(spark, dictionary, batch_id)
+    dictionaries = extend_dictionaries(batch, entries_for(batch, columns, stored), before)
     new_entries = union_all(
-        as_text(name, dictionaries[name]).where(F.col(CODE) > last_code)
-        for name, last_code in last_codes.items()
+        as_text(name, dictionaries[name]).where(F.col(CODE) > before[name]) for name in columns
     )
-    put_batch(new_entries, dictionary, batch_id)
+    put_batch(_in_buckets(new_entries), dictionary, batch_id, [BUCKET])
+    after = {name: code or before[name] for name, code in highest_codes(new_entries, columns).items()}
+    note = {"batch_id": batch_id, "before": before, "after": after}
+    tables.write_notes(spark, dictionary, {_LAST_CODES: note})
     return attach_codes(batch, dictionaries).masked()
 
 
+def entries_for(batch: DataFrame, columns: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Return the entries of a stored dictionary whose hash is that of a value of the batch."""
+    hashes = [_hash(to_text(column(name), batch.schema[name].dataType)) for name in columns]
+    wanted = batch.select(F.explode(F.array(*hashes)).alias("hash"))
+    buckets = wanted.select(F.pmod("hash", F.lit(_BUCKETS))).distinct().collect()
+    touched = stored.where(F.col(BUCKET).isin([bucket for (bucket,) in buckets]))
+    hashed = touched.withColumn("hash", _hash(F.col("original_value")))
+    return matching_rows(hashed, wanted, ["hash"]).drop("hash", BUCKET)
+
+
 def check_unshifted(spec: DeidSpec, stream: DataFrame) -> None:
     """Check the rules of a job that has no seed, and so could not repeat a shift on a retry."""
     spec.check(stream.schema)
@@ -90,3 +121,31 @@ def check_unshifted(spec: DeidSpec, stream: DataFrame) -> None:
         raise ValueError("shift the stream beforehand, by shift_dates with a seed and a key")
     if not spec.masked:
         raise ValueError("nothing is masked; see cloakroom.streaming.row_rules")
+
+
+def _look_up(rows: DataFrame, name: str, known: DataFrame, code: str) -> DataFrame:
+    """Add the ``code`` of a column's value, or null, by one null-safe left join."""
+    value, data_type = unused_name("value", rows.columns), exact_type(rows.schema[name].dataType)
+    entries = known.where(F.col("column_name") == name).select(
+        from_text(F.col("original_value"), data_type).alias(value), F.col(CODE).alias(code)
+    )
+    keyed = rows.withColumn(value, column(name).cast(data_type))
+    return balanced_join(keyed, entries.distinct(), [value]).drop(value)
+
+
+def _last_codes(spark: SparkSession, dictionary: str, batch_id: int) -> dict[str, int]:
+    """Return the highest codes that the batches before this one gave out."""
+    note = tables.table_exists(spark, dictionary) and tables.read_note(spark, dictionary, _LAST_CODES)
+    if not note:
+        return {}
+    return note["before"] if note["batch_id"] == batch_id else note["after"]
+
+
+def _in_buckets(entries: DataFrame) -> DataFrame:
+    bucket = F.pmod(_hash(F.col("original_value")), F.lit(_BUCKETS))
+    return entries.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+
+
+def _hash(text: Column) -> Column:
+    """Hash the text of a value without its sign, since 0.0 and -0.0 are one value."""
+    return F.xxhash64(F.ltrim(text, F.lit("-")))

@@ -8,8 +8,8 @@ from cloakroom.functions.draws import Seed
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.csv_files import load_exports
-from cloakroom.sources.tables import literal_table
-from cloakroom.streaming.batches import BATCH_ID, StreamRun, ensure_table, put_batch
+from cloakroom.sources.tables import ensure_table, literal_table
+from cloakroom.streaming.batches import BATCH_ID, StreamRun, put_batch
 from cloakroom.streaming.copies import drop_copies
 
 

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cloakroom.custody.increments import ChangeFeed
+from cloakroom.custody.feed import ChangeFeed
 from cloakroom.functions.names import column
 from cloakroom.plans.release import apply_row_rules
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.sources.tables import identifier, read_table
 from cloakroom.staging import stage
-from cloakroom.streaming.batches import BATCH_ID, StreamRun, put_batch, replace_partitions
+from cloakroom.streaming.batches import (
+    BATCH_ID,
+    StreamRun,
+    drop_batches,
+    put_batch,
+    replace_partitions,
+    stored_batches,
+)
 from cloakroom.streaming.codes import check_unshifted, mask_batch
 
 SHARD = "shard"
@@ -22,14 +29,14 @@ def maintain_current_rows(
     feed: ChangeFeed,
     *,
     dictionary: str,
-    history: str,
+    state: str,
     output: str,
     run: StreamRun,
     codes_per_shard: int = 10_000_000,
 ) -> StreamingQuery:
     """Merge each micro-batch into ``output``, which holds the latest state of every live record.
 
-    The restricted table ``history`` keeps each batch's latest change per record, cancellations
+    The restricted table ``state`` keeps just the last change to each record, cancellations
     included, so an older version that arrives late never undoes a newer one.
 
     Both tables are partitioned by ranges of the key's code, and a batch rebuilds only the ranges it
@@ -44,12 +51,10 @@ def maintain_current_rows(
         masked = mask_batch(stage(feed.winners(batch)), spec.masked, dictionary, batch_id)
         shard = F.floor(column(feed.key) / codes_per_shard)
         changes = apply_row_rules(masked, spec).withColumn(SHARD, shard)
-        put_batch(changes.hint("rebalance", SHARD), history, batch_id, [SHARD])
+        touched = _shards(changes)
+        latest = _advance_state(changes, touched, feed, state, batch_id)
 
-        stored = read_table(batch.sparkSession, history)
-        touched = _shards(stored.where(F.col(BATCH_ID) == batch_id))
-        latest = feed.winners(stored.where(F.col(SHARD).isin(*touched)))
-        live = stage(latest.where(~column(feed.deleted)).drop(feed.version, feed.deleted, BATCH_ID))
+        live = latest.where(~column(feed.deleted)).drop(feed.version, feed.deleted)
         replace_partitions(live.hint("rebalance", SHARD), output, [SHARD])
         # A partition is replaced only if it gets rows, so those left without any are emptied.
         for emptied in touched - _shards(live):
@@ -62,5 +67,24 @@ def maintain_current_rows(
     return run.for_each_batch(stream, merge)
 
 
+def _advance_state(
+    changes: DataFrame, touched: set[int], feed: ChangeFeed, state: str, batch_id: int
+) -> DataFrame:
+    """Merge changes with the last state of their shards, and store and return the new state.
+
+    A shard's state before this batch is kept, in case the batch is repeated. All older ones go.
+    """
+    spark = changes.sparkSession
+    earlier = [stored for stored in stored_batches(spark, state) if stored[BATCH_ID] < batch_id]
+    last_batch = dict(sorted((stored[SHARD], stored[BATCH_ID]) for stored in earlier))
+    if needed := [f"{shard}/{last_batch[shard]}" for shard in touched & last_batch.keys()]:
+        before = read_table(spark, state).where(F.concat_ws("/", SHARD, BATCH_ID).isin(needed))
+        changes = changes.unionByName(before.drop(BATCH_ID))
+    put_batch(feed.winners(changes).hint("rebalance", SHARD), state, batch_id, [SHARD])
+    superseded = [stored for stored in earlier if stored[BATCH_ID] < last_batch[stored[SHARD]]]
+    drop_batches(spark, state, superseded)
+    return read_table(spark, state).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+
+
 def _shards(df: DataFrame) -> set[int]:
     return {row[SHARD] for row in df.select(SHARD).distinct().collect()}

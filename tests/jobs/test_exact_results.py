@@ -77,6 +77,8 @@ STATEMENTS = {
     risk.outside_linkage_risk: risk_sql.LINKAGE_CANDIDATES,
     risk.mask_order_leak: risk_sql.BOUNDS_ON_CODES,
     risk.patient_history_uniqueness: risk_sql.EQUAL_HISTORIES,
+    risk.find_identifier_copies: risk_sql.IDENTIFIER_COPIES,
+    risk.narrow_dates_across_releases: risk_sql.NARROWED_ORDER_DATES,
     utility.describe_release: utility_sql.RELEASE_SHEET,
     utility.bucket_width_tradeoff: utility_sql.WIDTH_TRADEOFFS,
     utility.shift_range_tradeoff: utility_sql.RANGE_TRADEOFFS,

@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cloakroom.jobs import (
     custody,
@@ -99,6 +100,20 @@ def test_maintained_release_has_the_right_rows_and_unique_ids(tables, result, jo
     assert all(number > 0 for number in numbers)
 
 
+@runs(custody.maintain_release_over_time)
+def test_first_codes_last_and_later_values_get_their_own(tables, result):
+    rows, first_codes = result.collect(), {}
+    assert len({row.row_id for row in rows}) == len(rows)
+    for kind in ("patient", "encounter"):
+        code, original = f"{kind}_code", f"{kind}_original"
+        pairs = {(row[code], row[original]) for row in rows}
+        assert all(len(set(side)) == len(pairs) for side in zip(*pairs, strict=True))
+        highest = len(tables.rows(f"SELECT DISTINCT {kind}_id FROM encounters"))
+        first_codes[code] = F.when(F.col(code) <= highest, F.col(code))
+    expected = tables.arrow(custody_sql.MAINTAINED_ENCOUNTERS)
+    assert_same_table(result.drop("row_id").withColumns(first_codes), expected)
+
+
 @runs(feeds.stream_assign_stable_codes)
 def test_streamed_patients_get_gap_free_codes(tables, result):
     assert_same_table(result.drop("patient_code"), tables.arrow(feeds_sql.RESULTS_PER_PATIENT))

@@ -59,10 +59,10 @@ def failing_once(module, name, call=1, after=False):
 
     def unreliable(*arguments):
         is_fatal = next(calls) == call
-        if after or not is_fatal:
-            real(*arguments)
+        result = real(*arguments) if after or not is_fatal else None
         if is_fatal:
             raise OSError("made-up failure")
+        return result
 
     return mock.patch.object(module, name, unreliable)
 
@@ -104,13 +104,17 @@ def folders_of(df):
     return {path.split("/")[-2] for path in df.inputFiles()}
 
 
+def tables_in(sandbox):
+    return {row.tableName for row in sandbox.spark.sql(f"SHOW TABLES IN {sandbox.database}").collect()}
+
+
 def local_path(uri):
     return Path(urlparse(uri).path)
 
 
 def staged_folders(spark):
     root = local_path(shared_folder(spark))
-    return {*root.glob("cloakroom-staging-*"), *root.glob("cloakroom-rewrite-*")}
+    return set(root.glob("cloakroom-staging-*"))
 
 
 def assert_same_rows(actual, expected):

@@ -1,21 +1,20 @@
 """Auditing, extending and erasing from a published release, with stops in between."""
 
-from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cloakroom import DeidSpec, IncompleteReleaseError, JobConfig, Release, run_job
-from cloakroom.custody import increments
 from cloakroom.custody.audit import audit_release
 from cloakroom.custody.codes import compact_mapping, crosswalk
 from cloakroom.custody.erasure import erase_people
-from cloakroom.custody.increments import ChangeFeed, append_rows, merge_changes
+from cloakroom.custody.feed import ChangeFeed
+from cloakroom.custody.increments import append_rows, merge_changes
 from cloakroom.custody.tracing import restore
-from cloakroom.plans.published import Issued
 from cloakroom.sources import tables
-from tests.support import assert_same_rows, failing_once, folders_of, rows_of, staged_folders, table
+from tests.support import assert_same_rows, failing_once, folders_of, local_path, rows_of, table
 
 VISITS = "change int, visit string, person int, version int"
 MAPPING = "row_id long, column_name string, original_value string, de_id_value string"
@@ -32,7 +31,7 @@ def publish(sandbox, df, spec=SPEC, **options):
 
 @pytest.fixture
 def published(spark, sandbox):
-    return publish(sandbox, table(spark, VISITS, FIRST))
+    return publish(sandbox, table(spark, VISITS, FIRST), rows_per_part=3)
 
 
 def restored(published):
@@ -77,19 +76,28 @@ def test_a_repeated_delivery_adds_nothing(spark, published):
     assert len(restored(published)) == 6
 
 
-def test_a_stopped_append_must_be_repeated_before_anything_else(spark, published):
+def test_a_change_stopped_while_it_switches_is_finished_by_the_next_call(spark, published):
     delivery = table(spark, VISITS, [(5, "a", 40, 1)])
-    with failing_once(increments, "append_table", call=2), pytest.raises(OSError, match="made-up"):
+    with failing_once(tables, "add_partitions", call=3), pytest.raises(OSError, match="made-up"):
         append_rows(published, delivery, SPEC, "change")
     with pytest.raises(IncompleteReleaseError):
-        append_rows(published, table(spark, VISITS, [(6, "z", 50, 1)]), SPEC, "change")
-    with pytest.raises(IncompleteReleaseError):
-        merge_changes(published, delivery.withColumn("deleted", F.lit(False)), SPEC, FEED)
+        published.read()
 
-    assert append_rows(published, delivery, SPEC, "change") == 1
+    assert append_rows(published, delivery, SPEC, "change") == 0
     assert_same_rows(restored(published), [(row[0], *row) for row in [*FIRST, (5, "a", 40, 1)]])
 
 
+def test_an_erased_person_never_returns_and_leaves_no_id_behind(spark, sandbox, published):
+    delivery = table(spark, VISITS, [(5, "their visit", 987654321, 1)])
+    append_rows(published, delivery, SPEC, "change")
+    assert erase_people(published, people(spark, 987654321), SPEC.masked) == 1
+    later = table(spark, VISITS, [(6, "another", 987654321, 1)])
+    assert append_rows(published, delivery.union(later), SPEC, "change") == 0
+    for path in local_path(sandbox.folder("tables")).rglob("*.parquet"):
+        stored = str(pq.ParquetFile(path).read().to_pylist())
+        assert "987654321" not in stored and "their visit" not in stored
+
+
 def test_erased_codes_and_row_ids_are_never_given_out_again(spark, published):
     erased = [erase_people(published, people(spark, 30, 99, None), SPEC.masked) for _ in range(2)]
     assert erased == [1, 0]
@@ -107,16 +115,27 @@ def test_erasure_from_separate_releases_spares_equal_row_ids_elsewhere(spark, sa
         compact_mapping(published.read().mapping)
 
 
-def test_a_failed_rewrite_keeps_the_new_contents(spark, published):
-    before = staged_folders(spark)
-    with failing_once(tables, "write_output"), pytest.raises(OSError, match="are kept in"):
+def test_a_failed_change_leaves_the_release_as_it_was(spark, sandbox, published):
+    with failing_once(tables, "table_location", call=3), pytest.raises(OSError):
         erase_people(published, people(spark, 20, 30), SPEC.masked)
-    (kept,) = staged_folders(spark) - before
-    with pytest.raises(ValueError, match="the copy is of"):
-        replace(published, output_name="other.output").finish_rewrite(str(kept))
-    published.finish_rewrite(str(kept))
-    assert_same_rows(restored(published), [(row[0], *row) for row in FIRST[2:3]])
-    assert published.issued(SPEC.masked) == Issued(row_id=4, codes={"visit": 3, "person": 3})
+    assert_same_rows(restored(published), [(row[0], *row) for row in FIRST])
+    assert not list(local_path(sandbox.folder("tables")).rglob("cloakroom-edition-*"))
+
+
+def test_a_cancellation_and_its_codes_outlast_their_rows_and_spare_other_files(spark, sandbox):
+    def merge(*changes):
+        merge_changes(published, table(spark, f"{VISITS}, deleted boolean", changes), SPEC, FEED)
+        return set(local_path(sandbox.folder("tables")).rglob("*.parquet"))
+
+    published = publish(sandbox, table(spark, VISITS, FIRST), rows_per_part=2)
+    first_part = set(local_path(sandbox.folder("tables")).rglob("release_part=0/*/*.parquet"))
+    cancelled = merge((10, "f", 30, 6, True))
+    assert first_part and first_part < cancelled
+    assert merge((10, "f", 30, 6, True)) == merge((11, "f", 30, 2, False)) == cancelled
+    assert len(restored(published)) == 3
+
+    merge((12, "f", 30, 7, False))
+    assert_same_rows(published.output().where("row_id > 3"), [(5, 12, 3, 3, 7)])
 
 
 def test_merging_applies_only_current_changes_and_can_be_repeated(spark, published, any_limits):

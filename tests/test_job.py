@@ -13,6 +13,7 @@ from cloakroom import (
     DeidSpec,
     IncompleteReleaseError,
     JobConfig,
+    Release,
     deidentify,
     deidentify_table,
     read_table,
@@ -21,16 +22,21 @@ from cloakroom import (
 from cloakroom.custody.audit import audit_release
 from cloakroom.jobs.hospital import IDENTIFIERS, STANDARD_RULES, store_config
 from cloakroom.plans import config
+from cloakroom.plans.job import load_job, prepare_job
 from cloakroom.sources import tables
+from cloakroom.staging import stage
 from tests import sample
 from tests.support import (
+    SMALL_LIMITS,
     assert_numbered,
     assert_same_rows,
-    failing_once,
     folders_of,
     plan_of,
+    rows_of,
+    settings,
     staged_folders,
     table,
+    tables_in,
 )
 
 
@@ -113,18 +119,69 @@ def test_without_masks_an_older_mapping_is_left_with_a_warning(spark, sandbox, c
         published.read()
 
 
-def test_a_stop_between_the_writes_is_noticed_and_mended_by_calling_again(spark, sandbox):
+def test_a_job_killed_between_its_tables_leaves_no_originals_and_is_mended(spark, sandbox):
     config_table = sample.stored_job(sandbox)
     published = deidentify_table(spark, config_table)
-    before = staged_folders(spark)
-    with failing_once(tables, "write_output"), pytest.raises(OSError, match="made-up"):
-        deidentify_table(spark, config_table)
+    of_another_job = stage(spark.range(3))
+    folders, names = staged_folders(spark), tables_in(sandbox)
+
+    abandoned = prepare_job(spark, load_job(spark, config_table)).switch_steps()
+    assert next(abandoned) == published.mapping_name
+    assert staged_folders(spark) == folders
+    assert [name.split("__")[0] for name in tables_in(sandbox) - names] == ["output"]
     with pytest.raises(IncompleteReleaseError):
         published.read()
 
     deidentify_table(spark, config_table)
     assert audit_release(published.read(), IDENTIFIERS).isEmpty()
-    assert staged_folders(spark) == before
+    assert (staged_folders(spark), tables_in(sandbox)) == (folders, names)
+    assert of_another_job.count() == 3
+
+
+@pytest.mark.parametrize("failing", Release._fields)
+def test_a_failed_write_leaves_the_old_release_and_nothing_else(spark, sandbox, failing):
+    def guard(release):
+        is_sound = F.assert_true(F.col("row_id") < 2, "made-up failure").isNull()
+        return release._replace(**{failing: getattr(release, failing).where(is_sound)})
+
+    published = deidentify_table(spark, sample.stored_job(sandbox))
+    before = [rows_of(stored) for stored in published.read()]
+    folders, names = staged_folders(spark), tables_in(sandbox)
+    with pytest.raises(Exception, match="made-up"):
+        deidentify_table(spark, sample.stored_job(sandbox, rows=sample.ROWS[:3]), guard=guard)
+    for stored, rows in zip(published.read(), before, strict=True):
+        assert_same_rows(stored, rows)
+    assert (staged_folders(spark), tables_in(sandbox)) == (folders, names)
+
+
+def test_a_view_that_changes_at_every_read_gets_gap_free_codes(spark, sandbox):
+    view = sandbox.name("changing")
+    fresh_id = "reflect('java.util.UUID', 'randomUUID')"
+    spark.sql(f"CREATE VIEW {view} AS SELECT {fresh_id} AS person FROM range(50)")
+    release = deidentify_table(spark, store_config(sandbox, view, DeidSpec(["person"]))).read()
+    cells = release.mapping.orderBy("original_value").collect()
+    assert [int(cell.de_id_value) for cell in cells] == list(range(1, 51))
+    assert audit_release(release, ["person"]).isEmpty()
+
+
+def test_a_seed_alone_fixes_the_dates_under_any_limits(spark):
+    stays = sample.stays(spark, sample.ROWS * 4)
+    expected = rows_of(deidentify(stays, STANDARD_RULES, seed=7).output)
+    with settings(spark, SMALL_LIMITS):
+        assert_same_rows(deidentify(stays.repartition(5), STANDARD_RULES, seed=7).output, expected)
+
+
+def test_a_range_is_refused_only_if_it_overflows_the_type(spark, sandbox):
+    dates = table(spark, "day date", [[date(2024, 1, 1)]] * 20)
+    name = sandbox.store("input", dates.withColumn("seen", F.col("day").cast("timestamp")))
+    spec = DeidSpec(shifted=["day", "seen"], shift_range=(0, 4_000_000))
+    output = deidentify_table(spark, store_config(sandbox, name, spec)).output()
+    assert output.where("datediff(day, DATE '2024-01-01') BETWEEN 0 AND 4000000").count() == 20
+
+    schema = read_table(spark, name).schema
+    DeidSpec(shifted=["day"], shift_range=(0, 10**9)).check(schema)
+    with pytest.raises(DeidConfigError, match="RANGE_SIZE"):
+        DeidSpec(shifted=["seen"], shift_range=(0, 10**9)).check(schema)
 
 
 def test_unusual_names_and_nested_columns(spark, sandbox, any_limits):

@@ -9,9 +9,23 @@ from pyspark.sql import functions as F
 
 from cloakroom import add_row_id
 from cloakroom.operators.components import find_roots
-from cloakroom.operators.joins import balanced_inner_join, balanced_join, hot_keys, null_safe_join
+from cloakroom.operators.joins import (
+    balanced_inner_join,
+    balanced_join,
+    hot_keys,
+    hot_keys_of_counts,
+    null_safe_join,
+)
 from cloakroom.operators.nearby import summarize_nearby
-from tests.support import NAN, assert_same_rows, largest_share, one_column, plan_of, table
+from tests.support import (
+    NAN,
+    assert_same_rows,
+    largest_share,
+    one_column,
+    plan_of,
+    settings,
+    table,
+)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -56,6 +70,12 @@ def test_hot_keys_are_looked_for_only_if_rows_are_shuffled(spark):
     find_hot.assert_called_once()
 
 
+def test_the_number_of_salted_keys_grows_with_the_shuffle(spark, small_limits):
+    counts = spark.range(5000).withColumn("rows", F.col("id") + 100)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert len(hot_keys_of_counts(counts, ["id"], F.col("rows"))) == 4000
+
+
 def test_a_full_join_is_refused(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")

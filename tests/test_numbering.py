@@ -1,6 +1,7 @@
 """Row ids and running totals."""
 
 import random
+from collections import defaultdict
 from itertools import accumulate
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cloakroom import DeidSpec, add_row_id, deidentify, write_output
 from cloakroom.custody.audit import audit_release
-from cloakroom.operators.numbering import add_running_totals, sort_into_ranges
+from cloakroom.operators.numbering import Run, add_running_totals, sort_into_ranges, to_positions
+from cloakroom.settings import BROADCAST_BYTES
 from tests.support import (
     INF,
     NAN,
@@ -19,6 +21,7 @@ from tests.support import (
     largest_share,
     local_path,
     one_column,
+    plan_of,
     settings,
     table,
     values_of,
@@ -47,7 +50,7 @@ def test_an_existing_row_id_is_not_overwritten(spark):
 @pytest.mark.parametrize("split_bytes", [2_000, 20_000, 200_000])
 @pytest.mark.parametrize("order_by", [None, ["id"]])
 def test_output_is_sorted_across_files_however_the_staged_files_are_split(
-    spark, sandbox, small_limits, split_bytes, order_by
+    spark, sandbox, any_limits, split_bytes, order_by
 ):
     layout = {
         "parquet.block.size": "2048",
@@ -56,13 +59,36 @@ def test_output_is_sorted_across_files_however_the_staged_files_are_split(
     }
     with settings(spark, layout):
         numbered = add_row_id(spark.range(0, 20_000, 1, 3).where("id > 1500"), order_by)
-        write_output(numbered, sandbox.name("output"))
+        write_output(numbered, sandbox.name("output"), in_order=not order_by)
     files = sorted(sandbox.read("output").inputFiles())
     written = [row for path in files for row in pq.read_table(local_path(path)).to_pylist()]
     assert [row["row_id"] for row in written] == list(range(1, 18_500))
     assert numbered.orderBy("row_id").toArrow().to_pylist() == written
 
 
+@pytest.mark.parametrize("rows", [2_000, 60_000, 1_000_000])
+@pytest.mark.parametrize("partition_by", [[], ["site"]])
+def test_shuffled_wide_rows_are_sorted_across_files_at_any_size(spark, sandbox, rows, partition_by):
+    wide = spark.range(1, rows + 1).selectExpr(
+        "id AS row_id", "repeat(hex(xxhash64(id)), 8) AS filler", "id % 2 AS site"
+    )
+    write_output(wide.repartition("row_id"), sandbox.name("output"), partition_by)
+    folders = defaultdict(list)
+    for path in map(local_path, sorted(sandbox.read("output").inputFiles())):
+        folders[path.parent] += pq.read_table(path, columns=["row_id"])["row_id"].to_pylist()
+    assert sum(map(len, folders.values())) == rows
+    assert all(ids == sorted(ids) for ids in folders.values())
+
+
+def test_offsets_and_carries_are_broadcast_only_within_the_limits(spark, any_limits):
+    may_broadcast = BROADCAST_BYTES.get(spark) > 0
+    positioned = to_positions(spark.range(4), "id", [Run(2, 2), Run(0, 2)])
+    assert ("Broadcast" in plan_of(positioned)) == may_broadcast
+    assert_numbered([row.id for row in positioned.collect()])
+    summed = add_running_totals(spark.range(40), ["id"], {"total": F.col("id")})
+    assert ("Broadcast" in plan_of(summed)) == may_broadcast
+
+
 def test_output_and_mapping_agree_although_tasks_fail_and_rows_come_in_any_order(spark, any_limits):
     def unreliable(batches):
         for batch in batches:

@@ -1,5 +1,6 @@
 """Checking a release against its input. The rows are made up, and damaged on purpose."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 import pytest
@@ -22,6 +23,9 @@ ROWS = [
 ]
 SPEC = DeidSpec(["person"], ["day", "seen", "noted"], (1, 200), ["name"], {"v": 10})
 
+VISITS = [(n, 100 * (1 + n % 4), date(2024, 1, 1 + n % 9)) for n in range(40)]
+VISIT_SPEC = DeidSpec(["person"], ["day"], (-15, 15))
+
 
 @pytest.fixture(scope="module")
 def source(spark):
@@ -68,9 +72,45 @@ def test_values_that_changed_rows_and_a_wrong_original_are_noticed(source, relea
     assert failures(source, Release(swapped, mapping)) == {
         (None, "rows_together"),
         ("person", "originals_mapped"),
+        ("person", "ranked"),
     }
 
 
 def test_a_repeated_row_id_is_noticed(source, release):
     repeated = Release._make(df.withColumn("row_id", F.expr("least(row_id, 4)")) for df in release)
     assert failures(source, repeated) == {("row_id", "numbered")}
+
+
+@pytest.fixture(scope="module")
+def visits(spark):
+    return table(spark, "n int, person long, day date", VISITS)
+
+
+@pytest.mark.parametrize("code", ["person * 100", "1L"], ids=["the original id", "always 1"])
+def test_wrong_codes_fail_although_both_tables_agree_on_them(visits, code):
+    output, mapping = deidentify(visits, VISIT_SPEC)
+    output = output.withColumn("person", F.expr(code))
+    mapping = mapping.withColumn("person", F.col("de_id_value").cast("long"))
+    mapping = mapping.withColumn("de_id_value", F.expr(code).cast("string")).drop("person")
+    found = failures(visits, Release(output, mapping), VISIT_SPEC)
+    assert found == {("person", "ranked"), (None, "rows_together")}
+
+
+def test_a_mapping_that_leads_to_the_wrong_people_fails(visits):
+    output, mapping = deidentify(visits, VISIT_SPEC)
+    swapped = mapping.replace({"100": "200", "200": "100"}, subset="original_value")
+    assert failures(visits, Release(output, swapped), VISIT_SPEC) == {("person", "ranked")}
+
+
+@pytest.mark.parametrize(
+    ("used_range", "failing"),
+    [
+        ((-15, 15), []),
+        ((0, 0), ["offsets_vary"]),
+        ((5000, 5000), ["offsets_vary", "offsets_in_range"]),
+        ((-90, 15), ["offsets_in_range"]),
+    ],
+)
+def test_offsets_must_vary_within_the_range(visits, used_range, failing):
+    release = deidentify(visits, replace(VISIT_SPEC, shift_range=used_range))
+    assert failures(visits, release, VISIT_SPEC) == {(None, check) for check in failing}

@@ -9,6 +9,7 @@ from cloakroom.staging import (
     CHECKPOINT_DIR,
     RollingStage,
     shared_folder,
+    snapshot,
     stage,
     staging_scope,
 )
@@ -41,6 +42,14 @@ def test_a_sandbox_ends_with_its_scope_and_leaves_attached_files(spark, tmp_path
     assert spark.read.parquet(files).count() == 3
 
 
+def test_only_plain_columns_of_files_are_spared_a_snapshot(spark, sandbox):
+    sandbox.store("numbers", spark.range(3).selectExpr("id", "id AS copy"))
+    files = sandbox.read("numbers").select("id")
+    assert snapshot(files) is files
+    for derived in (files.where("rand() < 0.5"), files.selectExpr("now() AS id"), files.limit(1)):
+        assert snapshot(derived) is not derived
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     before = staged_folders(spark)
     state, rows = RollingStage(), spark.range(5)

@@ -7,33 +7,39 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import types as T
 
 from cloakroom import DeidSpec
-from cloakroom.custody.increments import ChangeFeed
+from cloakroom.custody.feed import ChangeFeed
 from cloakroom.sources.csv_files import read_lines
 from cloakroom.streaming import batches
 from cloakroom.streaming.batches import StreamRun
 from cloakroom.streaming.classes import ClassGate, report_exposure
 from cloakroom.streaming.codes import (
     DICTIONARY_SCHEMA,
+    entries_for,
     mask_with_growing_codes,
     mask_with_known_codes,
+    store_dictionary,
 )
 from cloakroom.streaming.row_rules import publish_each_once, publish_exports
 from cloakroom.streaming.upserts import maintain_current_rows
-from tests.support import assert_same_rows, failing_once, staged_folders, table
+from tests.support import assert_same_rows, failing_once, local_path, staged_folders, table
 
 
 class Feed:
     def __init__(self, sandbox, schema):
         self.sandbox, self.spark, self.schema = sandbox, sandbox.spark, schema
         self.run = StreamRun(sandbox.folder("checkpoint"))
-        self.stream = self.spark.readStream.schema(schema).parquet(sandbox.folder("landing"))
+        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+        self.stream = reader.parquet(sandbox.folder("landing"))
 
     def names(self, *tables):
         return {name: self.sandbox.name(name) for name in tables}
 
-    def deliver(self, rows, start, stop_after_write=None):
+    def land(self, rows):
         landing = self.sandbox.folder("landing")
         table(self.spark, self.schema, rows).coalesce(1).write.mode("append").parquet(landing)
+
+    def deliver(self, rows, start, stop_after_write=None):
+        self.land(rows)
         catch_up(self.spark, start, stop_after_write)
 
 
@@ -83,7 +89,7 @@ def test_each_export_is_taken_once(spark, sandbox, tmp_path):
 def test_rows_without_a_known_code_are_held_with_their_originals(spark, sandbox):
     feed = Feed(sandbox, "id int, person int")
     entries = [("person", 1, "50"), ("x", 2, "60")]
-    sandbox.store("dictionary", table(spark, DICTIONARY_SCHEMA, entries))
+    store_dictionary(table(spark, DICTIONARY_SCHEMA, entries), sandbox.name("dictionary"))
     names = feed.names("dictionary", "output", "held")
 
     def start():
@@ -116,7 +122,7 @@ def test_codes_survive_a_stop_after_the_dictionary_was_extended(sandbox):
 def test_a_late_version_undoes_neither_a_correction_nor_a_cancellation(sandbox):
     feed = Feed(sandbox, "change int, visit string, version int, deleted boolean")
     changes = ChangeFeed(key="visit", version="version", sequence="change", deleted="deleted")
-    names = feed.names("dictionary", "history", "output")
+    names = feed.names("dictionary", "state", "output")
 
     def start():
         return maintain_current_rows(
@@ -151,6 +157,41 @@ def test_rows_wait_until_their_class_has_enough_people(spark, sandbox):
     assert "person" not in sandbox.read("output").columns
 
 
+def test_ten_batches_keep_no_superseded_changes(sandbox):
+    feed = Feed(sandbox, "change int, visit string, version int, deleted boolean")
+    changes = ChangeFeed(key="visit", version="version", sequence="change", deleted="deleted")
+    for version in range(10):
+        feed.land([(version, "a", version, False)])
+    names = feed.names("dictionary", "state", "output")
+    spec = DeidSpec(["visit"])
+    maintain_current_rows(feed.stream, spec, changes, **names, run=feed.run).awaitTermination()
+    assert_same_rows(sandbox.read("state").select("batch_id", "change"), [(8, 8), (9, 9)])
+    assert_same_rows(sandbox.read("output").drop("shard"), [(9, 1)])
+
+
+def test_ten_batches_keep_no_released_rows(spark, sandbox):
+    feed = Feed(sandbox, "ward int, person int")
+    for ward in range(10):
+        feed.land([(ward, 7), (ward - 1, 8)] if ward else [(ward, 7)])
+    gate = ClassGate(["ward"], "person", k=2, **feed.names("output", "held", "opened"))
+    gate.start(feed.stream, feed.run).awaitTermination()
+    assert_same_rows(sandbox.read("held"), [(8, 7, 8), (9, 7, 9)])
+
+    feed.deliver([(9, 8)], lambda: gate.start(feed.stream, feed.run))
+    assert (sandbox.read("output").count(), gate.waiting(spark).count()) == (20, 0)
+
+
+def test_a_batch_reads_only_the_buckets_of_its_values(spark, sandbox):
+    entries = [("v", code, str(-float(code - 1))) for code in range(1, 200)]
+    store_dictionary(table(spark, DICTIONARY_SCHEMA, entries), sandbox.name("dictionary"))
+    stored = sandbox.read("dictionary")
+    [needed] = stored.where("code = 1").select("_metadata.file_path").first()
+    for path in set(map(local_path, stored.inputFiles())) - {local_path(needed)}:
+        path.write_text("made unreadable for the test")
+    batch = table(spark, "v double", [[0.0]])
+    assert_same_rows(entries_for(batch, ["v"], stored), [("v", 1, "-0.0")])
+
+
 def test_a_late_row_updates_the_report_of_its_own_week(sandbox):
     feed = Feed(sandbox, "week int, site int, age int, person int")
     roles = {"period": "week", "group": "site", "telling": ["age"], "person": "person"}
@@ -177,4 +218,4 @@ def test_a_new_checkpoint_cannot_overwrite_the_batches_of_an_old_one(sandbox):
     feed.deliver([(1, 70)], start)
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         feed.deliver([(2, 50)], lambda: start(StreamRun(sandbox.folder("fresh"))))
-    assert_same_rows(sandbox.read("dictionary"), [("person", 1, "70", 0)])
+    assert_same_rows(sandbox.read("dictionary").drop("bucket"), [("person", 1, "70", 0)])
