@@ -91,7 +91,8 @@ def _compare_in_leaves(
     )
     return (
         vectors.join(places, "node")
-        .select("node", "copies", "vector", F.col("places.leaf").alias("leaves"), F.inline("places"))
+        .withColumn("leaves", F.col("places.leaf"))
+        .select("node", "copies", "vector", "leaves", F.inline("places"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
         .drop("parts", "facing")

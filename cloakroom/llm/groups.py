@@ -12,7 +12,7 @@ from cloakroom.staging import stage
 
 
 def split_groups(rows: DataFrame, group: str, member: str, limit: int) -> DataFrame:
-    """Deal each ``group`` into ``parts`` of about ``limit`` rows, and give each row its ``part``."""
+    """Deal each ``group`` into ``parts`` of about ``limit`` rows, and add each row's ``part``."""
     sizes = rows.groupBy(group).agg(F.ceil(F.count("*") / limit).alias("parts"))
     return (
         balanced_join(rows, stage(sizes.where("parts > 1")), [group])

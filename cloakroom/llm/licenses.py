@@ -1,7 +1,7 @@
 """Find license wordings in texts by diagonal voting, with built-in functions only.
 
 Every run of k words in a text is hashed and joined to the runs of the templates. A match votes for
-its *diagonal*: its place in the text minus its place in the template. A quotation puts all its votes
+its *diagonal*: its place in the text minus its place in the template. A quotation puts its votes
 on one diagonal, and an added or missing word moves the rest of them to a neighbouring one. So
 neighbouring diagonals are merged into a span, which is then verified.
 """

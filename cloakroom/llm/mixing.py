@@ -69,7 +69,8 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sources = docs.select("source").distinct().withColumn("is_null", F.isnull("source"))
     turn = (F.col(ROW_ID) - 1) % len(cycle)
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn.cast("int"))
-    return add_row_id(stage(sources), ["is_null", "source"]).select("source", weight.alias("weight"))
+    numbered = add_row_id(stage(sources), ["is_null", "source"])
+    return numbered.select("source", weight.alias("weight"))
 
 
 def count_copies(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -135,7 +136,8 @@ def _with_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         .agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     )
     limit, weight = F.col("source_size") * recipe.max_epochs, F.col("weight")
-    sources = stage(null_safe_join(sizes, weights, ["source"]).withColumn("full_at", limit / weight))
+    weighted = null_safe_join(sizes, weights, ["source"])
+    sources = stage(weighted.withColumn("full_at", limit / weight))
     total_size, total_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
     level = 0.0
     if total_weight:

@@ -42,7 +42,13 @@ class ForestShape:
 
     @classmethod
     def reaching(
-        cls, recall: float, threshold: float, vectors: int, leaf_size: int, task_rows: int, seed: int
+        cls,
+        recall: float,
+        threshold: float,
+        vectors: int,
+        leaf_size: int,
+        task_rows: int,
+        seed: int,
     ) -> "ForestShape":
         """Choose so many trees that a pair just at the threshold shares a leaf with this chance.
 
@@ -92,7 +98,7 @@ def assign_leaves(vectors: DataFrame, shape: ForestShape) -> DataFrame:
 
 
 def _cuts_of_large_cells(rows: DataFrame, shape: ForestShape) -> DataFrame:
-    """Return each cell that is too large for a task with its ``cut``, which is null if none pays."""
+    """Return each cell that is too large for a task with its ``cut``, or null if none pays."""
     quantiles = F.percentile_approx(F.col("projections")[0], list(_QUANTILES), 1000)
     low, median, high = (F.col("quantiles")[place] for place in range(len(_QUANTILES)))
     pays = (median - low > shape.margin) & (high - median > shape.margin)

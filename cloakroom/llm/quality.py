@@ -96,7 +96,7 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def _sample(texts: DataFrame, rows: int, different: int) -> DataFrame:
-    """Return about ``rows`` of the ``different`` texts, each once, with the ``draw`` that chose it."""
+    """Return about ``rows`` of the ``different`` texts, each once, with its ``draw``."""
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 1))
     return drawn.where(F.col("draw") / 2.0**63 <= rows / max(different, 1)).distinct()
 

@@ -70,7 +70,9 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), MIN_COSINE)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and return where each piece lies."""
     return packing_layout(read_documents(spark, data_dir), tokenizer_dir)
 

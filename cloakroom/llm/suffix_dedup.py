@@ -77,7 +77,7 @@ def remove_repeated_bytes(
 
 
 def bucket_suffixes(width: int, anchor_bytes: int, texts: pa.Array) -> Stretches:
-    """Anchor each window at the one of its strings of ``anchor_bytes`` whose start hashes lowest."""
+    """Anchor each window at its string of ``anchor_bytes`` whose start hashes lowest."""
     data, offsets = raw_bytes(texts)
     places = np.zeros(max(0, len(data) - width + 1), np.uint32)
     for low in range(0, len(places), _SLICE_BYTES):

@@ -79,7 +79,7 @@ class Signals:
 
 
 class Labeller(NamedTuple):
-    """A rule of thumb. Where it fires it votes that a text is good or junk; elsewhere it abstains."""
+    """A rule of thumb. It votes good or junk where it fires, and abstains elsewhere."""
 
     name: str
     votes_good: bool

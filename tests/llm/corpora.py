@@ -63,7 +63,7 @@ ODD_ROWS = [
 
 
 def documents(spark, rows, partitions=3):
-    """Return the rows over several partitions, with extra columns whose names are likely to clash."""
+    """Return the rows over several partitions, with extra columns whose names may clash."""
     extras = [F.lit("extra").alias(name) for name in CLASHING]
     return table(spark, SCHEMA, rows).repartition(partitions).select("*", *extras)
 

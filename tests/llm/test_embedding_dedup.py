@@ -55,7 +55,8 @@ def test_a_cluster_too_large_for_a_task_stays_one_leaf(spark):
     vectors = 1 + 0.001 * np.random.default_rng(3).standard_normal((60, 8))
     rows = table(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
     shape = ForestShape(trees=2, levels=2, margin=0.1, leaf_size=5, task_rows=20, seed=0)
-    assert list(Counter(leaf for _, leaf in rows_of(assign_leaves(rows, shape))).values()) == [60, 60]
+    sizes = Counter(leaf for _, leaf in rows_of(assign_leaves(rows, shape)))
+    assert list(sizes.values()) == [60, 60]
 
 
 def test_odd_rows(spark, small_limits):

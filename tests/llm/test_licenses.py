@@ -10,7 +10,11 @@ from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, Doc, assert_extras_survive, documents, prose, stored_docs
 from tests.support import plan_of
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 
 
 def base_report(doc):

@@ -37,9 +37,11 @@ def expected_signature(text, slots):
 
 
 def likeness_to_first(spark, texts, **options):
-    signed = stage(order_minhash(documents(spark, [Doc(*row) for row in enumerate(texts)]), **options))
+    docs = documents(spark, [Doc(*row) for row in enumerate(texts)])
+    signed = stage(order_minhash(docs, **options))
     first = F.lit(signed.where("doc_id = 0").first().signature)
-    return [row[0] for row in signed.orderBy("doc_id").select(likeness("signature", first)).collect()]
+    compared = signed.orderBy("doc_id").select(likeness("signature", first))
+    return [share for (share,) in compared.collect()]
 
 
 def test_odd_rows(odd_docs):

@@ -107,10 +107,10 @@ def test_empty_table(no_docs):
 
 
 def test_query(spark, data_dir, tokenizer_file):
-    rows = queries.packed_pieces(spark, data_dir).collect()
+    docs, rows = stored_docs(data_dir), queries.packed_pieces(spark, data_dir).collect()
     expected = [
         (doc_id, start, len(ids) // 4, zlib.crc32(ids), total)
-        for doc_id, start, ids, total in expected_pieces(stored_docs(data_dir), tokenizer_file, 4096)
+        for doc_id, start, ids, total in expected_pieces(docs, tokenizer_file, 4096)
     ]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     filled = sequence_lengths([(row.sequence_id, row.offset, row.length) for row in rows], 4096)

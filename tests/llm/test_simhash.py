@@ -31,8 +31,8 @@ def chains(count):
 
 def expected_groups(docs):
     prints = [brute_force.simhash(doc.text) for doc in docs]
-    reached = brute_force.components(len(docs), lambda a, b: (prints[a] ^ prints[b]).bit_count() < 4)
     ids = [doc.doc_id for doc in docs]
+    reached = brute_force.components(len(ids), lambda a, b: (prints[a] ^ prints[b]).bit_count() < 4)
     leaders = [brute_force.smallest_id(ids, members) for members in reached]
     return list(zip(ids, prints, leaders, strict=True))
 
@@ -83,7 +83,8 @@ def test_odd_rows(odd_docs, small_limits):
 
 def test_exactly_one_row_of_each_group_stays(odd_docs):
     kept = drop_near_duplicates(odd_docs)
-    leaders = {(doc_id, bits) for doc_id, bits, first in expected_groups(ODD_ROWS) if doc_id == first}
+    groups = expected_groups(ODD_ROWS)
+    leaders = {(doc_id, bits) for doc_id, bits, first in groups if doc_id == first}
     found = [(row.doc_id, brute_force.simhash(row.text)) for row in kept.collect()]
     assert Counter(found) == Counter(leaders)
     assert kept.columns == odd_docs.columns

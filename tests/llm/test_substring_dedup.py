@@ -18,7 +18,8 @@ from tests.support import assert_same_table, staged_folders
 def tangled_texts(seed, count):
     """Return texts spliced from a few shared stretches of runs, periods and random letters."""
     draw = random.Random(seed)
-    parts = [draw.choices("abc"[: 1 + n % 3], k=draw.randint(1, 9)) * (1 + n % 5) for n in range(12)]
+    periods = [draw.choices("abc"[: 1 + n % 3], k=draw.randint(1, 9)) for n in range(12)]
+    parts = [period * (1 + n % 5) for n, period in enumerate(periods)]
     parts += [draw.choices("abcdefgh", k=30) for _ in range(4)]
     return [" ".join(sum(draw.choices(parts, k=draw.randint(0, 7)), [])) for _ in range(count)]
 
@@ -30,7 +31,8 @@ def assert_cut_like_brute_force(cleaned, docs, window):
     for doc_id, original, text, spans in rows:
         is_removed = marks[doc_id, original]
         assert spans == brute_force.marked_spans(is_removed)
-        assert brute_force.words(text) == brute_force.unmarked(brute_force.words(original), is_removed)
+        kept = brute_force.unmarked(brute_force.words(original), is_removed)
+        assert brute_force.words(text) == kept
         assert spans or text == original
 
 
@@ -39,7 +41,7 @@ def test_a_context_gives_the_same_symbols_wherever_it_stands():
     text, words = "".join(letters), scramble(np.array(list(map(ord, letters)), np.uint64))
     sizes = []
     for level in levels(words, 12):
-        symbols = {symbol for symbol in zip(*level, strict=True) if 150 < symbol[1] < len(text) - 400}
+        symbols = {one for one in zip(*level, strict=True) if 150 < one[1] < len(text) - 400}
         for name, start, stop in sorted(symbols)[::5]:
             again = text.find(text[start:stop], start + 1, len(text) - 400)
             assert again < 0 or (name, again, again + stop - start) in symbols
@@ -51,8 +53,8 @@ def test_a_context_gives_the_same_symbols_wherever_it_stands():
 def test_every_window_has_one_anchor_and_equal_windows_the_same(window):
     texts, anchors = tangled_texts(window, 150), defaultdict(set)
     for batch in (texts, *[[text] for text in texts]):
-        covered = 0
-        for row, first, count, anchor in zip(*interior_symbols(window, pa.array(batch)), strict=True):
+        covered, stretches = 0, interior_symbols(window, pa.array(batch))
+        for row, first, count, anchor in zip(*stretches, strict=True):
             for start in range(first, first + count):
                 anchors[tuple(batch[row].split()[start : start + window])].add(anchor)
             covered += count
@@ -83,14 +85,16 @@ def test_odd_rows(spark, odd_docs):
 
 def test_what_is_left_keeps_its_white_space(spark):
     docs = documents(spark, [Doc(1, PASSAGE), Doc(2, f" Title\n\n{PASSAGE}\nLast  line\n")])
-    assert remove_repeated_passages(docs).where("doc_id = 2").first().text == " Title\n\nLast  line\n"
+    cleaned = remove_repeated_passages(docs)
+    assert cleaned.where("doc_id = 2").first().text == " Title\n\nLast  line\n"
 
 
 def test_empty_table(no_docs):
     assert remove_repeated_passages(no_docs).collect() == []
 
 
-def test_query(spark, data_dir):
+def test_query_on_a_table_of_several_chunks(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
     database = duckdb.connect()
     database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
     expected = pa.table(database.sql(queries_sql.WORDS_LEFT_AFTER_REPEATS))

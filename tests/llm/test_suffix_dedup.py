@@ -73,7 +73,8 @@ def test_empty_table(no_docs):
     assert remove_repeated_bytes(no_docs).collect() == []
 
 
-def test_query(spark, data_dir):
+def test_query_on_a_table_of_several_chunks(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
     docs = stored_docs(data_dir)
     marks, expected = brute_force.repeated_bytes(docs, 400), []
     for doc in docs:

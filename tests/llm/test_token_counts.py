@@ -65,7 +65,7 @@ def test_odd_rows_are_counted_whole_without_a_shuffle(spark, odd_docs, ranks, re
 
 def test_stored_trees_are_updated_by_encoding_only_what_an_edit_touches(spark, ranks, recount):
     cases = [
-        (LONG_TEXT, [(9000, 4, " new words ")], LONG_TEXT[:9000] + " new words " + LONG_TEXT[9004:]),
+        (LONG_TEXT, [(9000, 4, " new words ")], f"{LONG_TEXT[:9000]} new words {LONG_TEXT[9004:]}"),
         ("a b c", [(-2, 3, "x"), (99, 99, " end"), (2, -5, "-")], "x -b c end"),
         ("a b c", [None, (None, 1, "x"), (0, None, "y"), (1, 2, None)], "yb c"),
         ("a b c", [(0, 5, ""), (0, 0, "anew")], "anew"),
