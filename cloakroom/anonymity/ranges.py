@@ -5,7 +5,7 @@ depth d it tries the axes d, d + 1, ... in turn. Large groups are cut by one dis
 depth. As soon as a group is measured to fit one task, that task makes all of its remaining cuts.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -14,13 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cloakroom.operators.joins import (
-    HotKeys,
-    balanced_join,
-    even_out,
-    hot_keys_of_counts,
-    union_all,
-)
+from cloakroom.operators.joins import balanced_join, even_out, hot_keys_of_counts, union_all
 from cloakroom.operators.numbering import add_running_totals
 from cloakroom.settings import GROUP_ROWS_PER_TASK
 from cloakroom.staging import RollingStage, stage
@@ -84,7 +78,7 @@ def _value_on(axis: Column, axes: Sequence[str]) -> Column:
 
 
 def _choose_cuts(points: DataFrame, group: Sequence[str], axes: Sequence[str], k: int) -> DataFrame:
-    """Try all axes in one pass. Return per group if it ``is_cut``, on which ``axis`` and ``median``."""
+    """Try all axes in one pass. Return each group's ``is_cut``, ``axis`` and ``median``."""
     axis, below, total = F.col("axis"), F.col("rows_up_to"), F.col("group_rows")
     values = (
         points.withColumn("axis", F.explode(F.lit(list(range(len(axes))))))

@@ -25,7 +25,7 @@ class ChangeFeed:
     deleted: str
 
     def winners(self, changes: DataFrame) -> DataFrame:
-        """Return the last change to each record. A task sends one row per key, however hot it is."""
+        """Return the last change to each record. A task sends only one row per key."""
         order = F.struct(quoted(self.version), quoted(self.sequence))
         latest = F.max_by(F.struct(*map(quoted, changes.columns)), order)
         keyed = changes.where(column(self.key).isNotNull())

@@ -104,7 +104,8 @@ def _unseen(rows: DataFrame, key: str, ledger: Ledger) -> DataFrame:
     flagged = ledger.flag(delivery, Entry.APPENDED_KEY, [key], seen)
     flagged = ledger.flag(flagged, Entry.ERASED_PERSON, ledger.state.erased_by, erased)
     fresh = flagged.where(~F.col(seen) & ~F.col(erased)).drop(seen, erased)
-    published = matching_rows(ledger.published.output().select(column(key)).dropna(), delivery, [key])
+    keys = ledger.published.output().select(column(key)).dropna()
+    published = matching_rows(keys, delivery, [key])
     return balanced_join(fresh, published, [key], "left_anti", find_hot=dict)
 
 

@@ -106,7 +106,7 @@ class Ledger:
         return rows.select(F.lit(name).alias("column_name"), digest).distinct()
 
     def flag(self, rows: DataFrame, kind: Entry, names: Sequence[str], into: str) -> DataFrame:
-        """Add the column ``into``: whether any of the columns ``names`` has an entry of this kind."""
+        """Add ``into``: whether any of the columns ``names`` has an entry of this kind."""
         digest, found = (unused_name(stem, rows.columns) for stem in ("digest", "found"))
         flagged = rows.withColumn(into, F.lit(False))
         for name in names:

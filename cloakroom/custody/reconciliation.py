@@ -119,7 +119,8 @@ def _offset_checks(unshifted: DataFrame, output: DataFrame, spec: DeidSpec) -> D
     schema, (lo, hi) = unshifted.schema, sorted(spec.shift_range)
     kept = [_kept(name, schema, spec) for name in schema.names]
     first = F.coalesce(*_times(schema, spec).values())
-    day = F.call_function("div", first - F.pmod(first, F.lit(MICROS_PER_DAY)), F.lit(MICROS_PER_DAY))
+    midnight = first - F.pmod(first, F.lit(MICROS_PER_DAY))
+    day = F.call_function("div", midnight, F.lit(MICROS_PER_DAY))
     days = union_all(
         rows.select(_digest(kept).alias("likeness"), day.alias(side))
         for side, rows in (("before", unshifted), ("after", output))

@@ -12,7 +12,7 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def longest_shift(data_type: T.DataType) -> int:
-    """Return how many days any date of the years 1 to 9999 can move without overflowing its type."""
+    """Return how many days any date of the years 1 to 9999 can move and still fit its type."""
     capacity = 2**31 if isinstance(data_type, T.DateType) else 2**63 // MICROS_PER_DAY
     return capacity - (date.max - date.min).days
 

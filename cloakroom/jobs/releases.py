@@ -229,7 +229,7 @@ def restart_release_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse recovery: abandon a job once its mapping is published, then simply call it again.
 
     Nothing is tidied up after the stop. The result sets each written output row beside the
-    originals that the written mapping holds for its row id, which shows that the two belong together.
+    originals that the written mapping holds for its row id, which shows that the two agree.
     """
     sandbox = Sandbox(spark)
     encounters = sandbox.attach("encounters", table_path(data_dir, "encounters"))

@@ -185,7 +185,8 @@ FROM histories WHERE patient_id IS NOT NULL
 def _comparable_cells(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, name AS column_name,
-       translate(trim(cell, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS cell
+       translate(trim(cell, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS cell
 FROM (UNPIVOT (SELECT if(typeof(COLUMNS(*)) IN ('VARCHAR', 'INTEGER', 'BIGINT'),
                          COLUMNS(*)::VARCHAR, NULL) FROM {table})
       ON COLUMNS(*) INTO NAME name VALUE cell)

@@ -11,7 +11,9 @@ from cloakroom.functions.names import column
 from cloakroom.operators.joins import union_all
 
 
-def find_copies(tables: Mapping[str, DataFrame], identifiers: Sequence[tuple[str, str]]) -> DataFrame:
+def find_copies(
+    tables: Mapping[str, DataFrame], identifiers: Sequence[tuple[str, str]]
+) -> DataFrame:
     """Compare each identifier, a table and a column, with all other text and integer columns.
 
     Values compare as text, without outer spaces and ignoring the case of A to Z. Null and empty
@@ -39,6 +41,7 @@ def find_copies(tables: Mapping[str, DataFrame], identifiers: Sequence[tuple[str
     # A column is also paired with itself, which counts all of its values.
     own_count = F.max(F.when(identifier == number, F.col("shared_values")))
     table_names, column_names = (F.lit(list(names)) for names in zip(*searched, strict=True))
+    full_names = F.lit([".".join(name) for name in searched])
     return (
         cells.where(F.col("value") != "")
         .groupBy("value", "column_no")
@@ -50,7 +53,7 @@ def find_copies(tables: Mapping[str, DataFrame], identifiers: Sequence[tuple[str
         .withColumn("distinct_values", own_count.over(Window.partitionBy(number)))
         .where(identifier != number)
         .select(
-            F.get(F.lit([".".join(name) for name in searched]), identifier).alias("identifier_name"),
+            F.get(full_names, identifier).alias("identifier_name"),
             F.get(table_names, number).alias("table_name"),
             F.get(column_names, number).alias("column_name"),
             "distinct_values",

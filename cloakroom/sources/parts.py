@@ -37,7 +37,7 @@ def first_edition(rows: DataFrame) -> DataFrame:
 def replace_parts(
     replacements: Sequence[Replacement], journal: str, notes: Mapping[str, object]
 ) -> None:
-    """Make all ``replacements`` or none. The table ``journal`` gets the ``notes`` along with them."""
+    """Make all ``replacements`` or none. The table ``journal`` gets the ``notes`` with them."""
     spark, planned = replacements[0].rows.sparkSession, []
     with ExitStack() as undo:
         for table, rows, replaced in replacements:

@@ -150,14 +150,18 @@ def partitions_of(spark: SparkSession, name: str) -> list[dict[str, str]]:
     return [dict(map(unquote, step.split("=")) for step in path.split("/")) for (path,) in paths]
 
 
-def add_partitions(spark: SparkSession, name: str, folders: Mapping[str, Mapping[str, str]]) -> None:
+def add_partitions(
+    spark: SparkSession, name: str, folders: Mapping[str, Mapping[str, str]]
+) -> None:
     """Make each of some written ``folders`` the partition with the given values, unless it is."""
     clauses = [f"{_partition_clause(folders[path])} LOCATION {sql_text(path)}" for path in folders]
     if clauses:
         spark.sql(f"ALTER TABLE {identifier(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
 
-def drop_partitions(spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]) -> None:
+def drop_partitions(
+    spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str]]
+) -> None:
     if partitions:
         clauses = ", ".join(map(_partition_clause, partitions))
         spark.sql(f"ALTER TABLE {identifier(name)} DROP IF EXISTS {clauses}")

@@ -113,7 +113,7 @@ def snapshot(df: DataFrame) -> DataFrame:
     """Return ``df`` in a form that gives the same rows each time it is read.
 
     Columns of files are that already, since Spark lists the files only once. Anything else is
-    staged: a view, a join, a database table, or a table whose partitions are looked up at each read.
+    staged: a view, a join, a database table, or a table whose partitions are listed at each read.
     """
     return df if is_plain_scan(df) else stage(df)
 

@@ -98,7 +98,8 @@ def mask_batch(
         as_text(name, dictionaries[name]).where(F.col(CODE) > before[name]) for name in columns
     )
     put_batch(_in_buckets(new_entries), dictionary, batch_id, [BUCKET])
-    after = {name: code or before[name] for name, code in highest_codes(new_entries, columns).items()}
+    newest = highest_codes(new_entries, columns)
+    after = {name: max(before[name], newest[name]) for name in columns}
     note = {"batch_id": batch_id, "before": before, "after": after}
     tables.write_notes(spark, dictionary, {_LAST_CODES: note})
     return attach_codes(batch, dictionaries).masked()
@@ -135,8 +136,8 @@ def _look_up(rows: DataFrame, name: str, known: DataFrame, code: str) -> DataFra
 
 def _last_codes(spark: SparkSession, dictionary: str, batch_id: int) -> dict[str, int]:
     """Return the highest codes that the batches before this one gave out."""
-    note = tables.table_exists(spark, dictionary) and tables.read_note(spark, dictionary, _LAST_CODES)
-    if not note:
+    exists = tables.table_exists(spark, dictionary)
+    if not (note := exists and tables.read_note(spark, dictionary, _LAST_CODES)):
         return {}
     return note["before"] if note["batch_id"] == batch_id else note["after"]
 

@@ -105,7 +105,8 @@ def folders_of(df):
 
 
 def tables_in(sandbox):
-    return {row.tableName for row in sandbox.spark.sql(f"SHOW TABLES IN {sandbox.database}").collect()}
+    listed = sandbox.spark.sql(f"SHOW TABLES IN {sandbox.database}")
+    return {row.tableName for row in listed.collect()}
 
 
 def local_path(uri):

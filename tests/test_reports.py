@@ -84,7 +84,8 @@ def test_histories_differ_by_their_rows_per_place_but_not_by_order(spark):
 
 def test_sketches_are_made_at_the_full_width_of_the_scan(spark):
     wide = spark.range(0, 1000, 1, 20).selectExpr("greatest(id, 299) AS v")
-    edges, frequent = estimate_percentiles(wide, ["v"], [50]), find_frequent_values(wide, ["v"], 0.1)
+    edges = estimate_percentiles(wide, ["v"], [50])
+    frequent = find_frequent_values(wide, ["v"], 0.1)
     assert "Coalesce" not in plan_of(edges) + plan_of(frequent)
     assert_same_rows(edges, [("v", 50, 1000, 499.0)])
     [(_, value, rows)] = frequent.collect()
