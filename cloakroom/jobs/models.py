@@ -18,16 +18,21 @@ from cloakroom.jobs.hospital import (
 from cloakroom.learning import advice
 from cloakroom.learning.classifier import Classifier
 from cloakroom.learning.matching import Matcher
+from cloakroom.learning.precedents import Precedents, approved_rules
 from cloakroom.learning.regression import GroupedRegression
 from cloakroom.operators.dictionaries import CODE, VALUE, build_dictionaries
 from cloakroom.operators.joins import balanced_join
 from cloakroom.operators.masking import attach_codes
 from cloakroom.operators.rules import bucket_columns, shift_dates
 from cloakroom.plans.config import MAPPING_SUFFIX, OUTPUT_SUFFIX, JobConfig
+from cloakroom.plans.spec import Rule
 from cloakroom.staging import stage
 
 FIRST_TEST_DAY = date(2024, 1, 1)
 
+# An approved config is questioned only where the model is at least this sure.
+SURE_ENOUGH_TO_OBJECT = 0.9
+
 # A released admission is up to 15 days off, and an outsider's date up to three more.
 LINKAGE_DAYS = 18
 
@@ -142,6 +147,38 @@ def suggest_column_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def draft_catalog_configs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the rules of a config for every table of the data catalog that has none approved.
+
+    The approved configs show what is done to columns of a similar name, type and profile. Each
+    ``table_id`` gets the five rule fields, and the ``doubtful_columns`` to check first.
+    """
+    catalog, approved = _catalog_and_approvals(spark, data_dir)
+    waiting = catalog.join(approved, "table_id", "left_anti")
+    return Precedents.learn(catalog, approved).draft(waiting)
+
+
+def find_unprotected_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns that an approved config publishes unchanged, against clear precedent.
+
+    A column that a config forgets goes out as it is. Each finding has the ``rule_name`` that
+    columns like it are given elsewhere, and the model's ``confidence`` in it.
+    """
+    catalog, approved = _catalog_and_approvals(spark, data_dir)
+    unchanged = approved_rules(catalog, approved).where(F.col("approved_rule") == Rule.NONE.value)
+    return (
+        Precedents.learn(catalog, approved)
+        .suggest(stage(unchanged))
+        .where(F.col("rule_name") != Rule.NONE.value)
+        .where(F.col("confidence") >= SURE_ENOUGH_TO_OBJECT)
+        .select("table_id", "column_name", "data_type", "rule_name", "confidence")
+    )
+
+
+def _catalog_and_approvals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return load(spark, data_dir, "catalog_columns"), load(spark, data_dir, "approved_configs")
+
+
 def _suggest_for_intake_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     known = load_raw_tables(spark, data_dir)
     columns = advice.describe_columns({**known, NEW_TABLE: load(spark, data_dir, "intake_forms")})

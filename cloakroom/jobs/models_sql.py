@@ -44,3 +44,24 @@ SELECT record_id, true_code, list(DISTINCT code) AS candidate_codes,
        coalesce(avg((code = true_code)::INTEGER) FILTER (age_rank = 1), 0) AS chance_of_guess
 FROM candidates GROUP BY record_id, true_code
 """
+
+APPROVED_RULES = """
+SELECT table_id, column_name, data_type, approved_on,
+       CASE WHEN list_contains(columns_masked_but_relative, column_name) THEN 'mask'
+            WHEN list_contains(columns_dates_moved_in_tandem, column_name) THEN 'shift'
+            WHEN list_contains(columns_removed, column_name) THEN 'remove'
+            WHEN list_contains(list_filter(columns_bucketed, lambda name, n: n % 2 = 1),
+                               column_name) THEN 'bucket'
+            ELSE 'none' END AS approved_rule
+FROM catalog_columns JOIN approved_configs USING (table_id)
+"""
+
+LATER_RULES_WITH_NAME_GUESS = f"""
+WITH decided AS ({APPROVED_RULES}),
+early AS (FROM decided WHERE approved_on < DATE '2024-01-01'),
+by_name AS (SELECT lower(column_name) AS name, mode(approved_rule) AS guess FROM early GROUP BY 1),
+by_type AS (SELECT data_type, mode(approved_rule) AS guess FROM early GROUP BY 1)
+SELECT table_id, column_name, approved_rule, coalesce(by_name.guess, by_type.guess) AS guess
+FROM decided LEFT JOIN by_name ON name = lower(column_name) LEFT JOIN by_type USING (data_type)
+WHERE approved_on >= DATE '2024-01-01'
+"""

@@ -103,7 +103,7 @@ def suggest_rules(
         rule_name,
         F.round(F.coalesce("confidence", F.lit(0.0)), 4).alias("confidence"),
         F.when(rule_name == Rule.BUCKET.value, width).alias("bucket_width"),
-        F.when(rule_name == Rule.SHIFT.value, _usual_range(resolved)).alias("shift_range"),
+        F.when(rule_name == Rule.SHIFT.value, usual_range(resolved)).alias("shift_range"),
     )
 
 
@@ -210,7 +210,7 @@ def _rounded_width(width: Column) -> Column:
     return (digit * power).cast("long")
 
 
-def _usual_range(resolved: DataFrame) -> Column:
+def usual_range(resolved: DataFrame) -> Column:
     """Return the commonest range that really moved dates, the widest on a tie."""
     low, high = F.array_min("bounds"), F.array_max("bounds")
     ranges = resolved.where((F.size("shifted") > 0) & (low < high)).groupBy(

@@ -5,7 +5,9 @@ import math
 from statistics import fmean
 
 import pytest
+from pyspark.sql import types as T
 
+from cloakroom import DeidSpec
 from cloakroom.jobs import models, models_sql
 from cloakroom.jobs.hospital import load
 from cloakroom.plans.config import CONFIG_SCHEMA, JobConfig, resolve_configs
@@ -78,3 +80,28 @@ def test_drafted_config_is_sound_and_matches_the_suggestions(spark, tables, resu
     assert set(spec.bucketed) == {name for name in forms.columns if name.startswith("measure_")}
     assert set(spec.shifted) == {name for name in forms.columns if name.startswith("date_")}
     assert spec.shift_range[0] < spec.shift_range[1]
+
+
+@runs(models.draft_catalog_configs)
+def test_every_table_without_a_config_gets_a_draft_that_would_run(tables, result):
+    waiting = tables.rows(
+        """SELECT table_id, string_agg('`' || column_name || '` ' || data_type, ', ')
+           FROM catalog_columns ANTI JOIN approved_configs USING (table_id) GROUP BY 1 ORDER BY 1"""
+    )
+    drafts = sorted(result.collect())
+    assert [draft.table_id for draft in drafts] == [table_id for table_id, _ in waiting]
+    for draft, (_, columns) in zip(drafts, waiting, strict=True):
+        _, masked, shifted, bounds, removed, buckets, _ = draft
+        widths = dict(zip(buckets[::2], map(int, buckets[1::2]), strict=True))
+        spec = DeidSpec(masked, shifted, tuple(bounds or (0, 0)), removed, widths)
+        spec.check(T.StructType.fromDDL(columns))
+        assert bool(shifted) == (spec.shift_range[0] < spec.shift_range[1])
+
+
+@runs(models.find_unprotected_columns)
+def test_only_a_few_of_the_unchanged_columns_are_questioned(tables, result):
+    unchanged = {row[:3] for row in tables.rows(models_sql.APPROVED_RULES) if row[4] == "none"}
+    findings = rows_of(result)
+    assert 0 < len(findings) < len(unchanged) / 3
+    assert len({row[:3] for row in findings} & unchanged) == len(findings)
+    assert all(rule != "none" and 0.9 <= confidence <= 1 for *_, rule, confidence in findings)

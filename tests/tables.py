@@ -15,6 +15,8 @@ NAMES = (
     "outside_records",
     "facilities",
     "deid_configs",
+    "catalog_columns",
+    "approved_configs",
     "orders",
 )
 
@@ -91,6 +93,11 @@ _AWKWARD_ROWS = {
                   41 AS age, 7 AS confirmed_patient_id
            FROM range(30)""",
     ],
+    "catalog_columns": [
+        """SELECT -1 AS table_id, unnest(['42', '😀', 'visit_date', 'patient_id']) AS column_name,
+                  unnest(['int', 'void', 'string', 'map<int,int>']) AS data_type""",
+    ],
+    "approved_configs": ["SELECT -2 AS table_id"],
     "deid_configs": [
         "SELECT 'all null' AS config_name",
         """SELECT 'shouted' AS config_name, 'Spark_Catalog.RAW.Facilities' AS table_name_input,
