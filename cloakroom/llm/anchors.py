@@ -22,6 +22,38 @@ from cloakroom.tasks import task_function
 SPANS_SCHEMA = "array<struct<start: long, length: long>>"
 
 
+class RepeatedNames:
+    """The names that a task has seen twice in one chunk, so that it need not send them again.
+
+    Beyond ``limit`` names it keeps only those of the latest chunk, among which a hot one always is.
+    Forgetting costs one more shuffled row and never changes a result.
+    """
+
+    def __init__(self, limit: int = 1 << 18):
+        self._limit = limit
+        self._names, self._tags = np.empty(0, np.uint64), np.empty(0, np.int32)
+
+    def meet(
+        self, names: np.ndarray, is_repeated: np.ndarray, tags: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Mark the known among a chunk's different ``names``, which ascend, and note the repeated.
+
+        ``tags`` are 32 more bits of each name.
+        """
+        tags = np.zeros(len(names), np.int32) if tags is None else tags
+        place = np.searchsorted(self._names, names)
+        is_known = place < len(self._names)
+        for known, given in ((self._names, names), (self._tags, tags)):
+            is_known[is_known.copy()] = known[place[is_known]] == given[is_known]
+        is_new = is_repeated & ~is_known
+        if len(self._names) + is_new.sum() > self._limit:
+            self._names, self._tags = names[is_new | is_known], tags[is_new | is_known]
+        else:
+            self._names = np.insert(self._names, place[is_new], names[is_new])
+            self._tags = np.insert(self._tags, place[is_new], tags[is_new])
+        return is_known
+
+
 class Stretches(NamedTuple):
     """For each stretch: its text, its first window there, its number of windows, and its anchor."""
 
@@ -46,7 +78,7 @@ class Stretches(NamedTuple):
     @classmethod
     def from_lists(cls, lists: pa.ListArray) -> "Stretches":
         """Read the column ``stretches`` of ``with_shared_stretches``."""
-        fields = [field.to_numpy() for field in lists.flatten().flatten()]
+        fields = [lists.flatten().field(name).to_numpy() for name in ("first", "windows", "anchor")]
         return cls(pc.list_parent_indices(lists).to_numpy(), *fields)
 
     def merged(self) -> tuple["Stretches", np.ndarray]:
@@ -120,16 +152,18 @@ def _list_stretches(
 ) -> Iterator[pa.RecordBatch]:
     """List all stretches. Those whose anchor repeats within a chunk are settled on the spot.
 
-    Only the first of them goes on to meet other chunks and the rest are salted, so that the most
-    common anchor sends one row per chunk to its task.
+    Only the first of them goes on to meet other tasks. The rest, in later chunks too, are salted,
+    so that the most common anchor sends one row per task to its place.
     """
+    repeated = RepeatedNames()
     for chunk in chunks(batches):
         found, is_periodic = find(chunk["text"]).merged()
-        _, firsts, which, counts = np.unique(
+        anchors, firsts, which, counts = np.unique(
             found.anchor, return_index=True, return_inverse=True, return_counts=True
         )
+        is_known = repeated.meet(anchors, counts > 1)
         salt = unique_keys(chunk, found.row).astype(np.int32)
-        salt[firsts] = 0
+        salt[firsts[~is_known]] = 0
         yield entries_of(
             chunk,
             found.row,
@@ -137,5 +171,5 @@ def _list_stretches(
             windows=found.windows.astype(np.int32),
             anchor=found.anchor.astype(np.int64),
             salt=salt,
-            shared=is_periodic | (counts[which] > 1),
+            shared=is_periodic | (is_known | (counts > 1))[which],
         )

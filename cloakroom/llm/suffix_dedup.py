@@ -47,6 +47,9 @@ _RUN_COLUMNS = ["doc_key", "text_hash", "first", "windows"]
 # Periodic text has one anchor throughout. It is cut into fragments of this many suffixes.
 _FRAGMENT_SUFFIXES = 1024
 
+# A task remembers up to this many copied fragments, so as to send their bytes only once.
+_REMEMBERED_FRAGMENTS = 1 << 14
+
 # Anchors are chosen in slices of text whose arrays fit a processor's cache.
 _SLICE_BYTES = 1 << 15
 
@@ -130,19 +133,21 @@ def _oversize_buckets(fragments: DataFrame, limit: int) -> DataFrame:
 
 
 def _cut_texts(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sent: set[bytes] = set()
     for chunk in chunks(batches):
         origin, copied = np.zeros(len(chunk), np.int32), np.zeros(len(chunk), bool)
         rows = np.arange(len(chunk))
         whole = entries_of(chunk, rows, first=origin, copied=copied, bytes=chunk["text"])
-        yield _fragments(whole, Stretches.from_lists(chunk["stretches"]), width)
+        yield _fold_sent(_fragments(whole, Stretches.from_lists(chunk["stretches"]), width), sent)
 
 
 def _divide_fragments(
     width: int, anchor_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    sent: set[bytes] = set()
     for chunk in chunks(batches, "bytes"):
         found, _ = bucket_suffixes(width, anchor_bytes, chunk["bytes"]).merged()
-        yield _fragments(chunk, found, width)
+        yield _fold_sent(_fragments(chunk, found, width), sent)
 
 
 def _fragments(sources: pa.RecordBatch, found: Stretches, width: int) -> pa.RecordBatch:
@@ -169,10 +174,23 @@ def _fold_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
     """Mark equal fragments as ``copied``, and leave the bytes only with the first of them."""
     codes = fragments["bytes"].dictionary_encode().indices.to_numpy()
     _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-    is_first = firsts[codes] == np.arange(len(codes))
+    return _fold(fragments, counts[codes] > 1, firsts[codes] == np.arange(len(codes)))
+
+
+def _fold_sent(fragments: pa.RecordBatch, sent: set[bytes]) -> pa.RecordBatch:
+    """Fold the fragments that earlier chunks ``sent`` as copied, and add those of this chunk."""
+    is_sent = np.array([data in sent for data in fragments["bytes"].to_pylist()], bool)
+    folded = _fold(fragments, is_sent, ~is_sent)
+    if len(sent) > _REMEMBERED_FRAGMENTS:
+        sent.clear()
+    sent.update(fragments["bytes"].filter(folded["copied"]).drop_null().to_pylist())
+    return folded
+
+
+def _fold(fragments: pa.RecordBatch, has_twin: np.ndarray, is_first: np.ndarray) -> pa.RecordBatch:
     return (
         fragments.drop_columns(["copied", "bytes"])
-        .append_column("copied", pc.or_(fragments["copied"], pa.array(counts[codes] > 1)))
+        .append_column("copied", pc.or_(fragments["copied"], pa.array(has_twin)))
         .append_column("bytes", pc.if_else(pa.array(is_first), fragments["bytes"], None))
     )
 

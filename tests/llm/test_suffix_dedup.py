@@ -3,6 +3,7 @@ import random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cloakroom.llm import queries, suffix_dedup
@@ -18,7 +19,7 @@ from tests.llm.corpora import (
     prose,
     stored_docs,
 )
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 NOISE = bytes(random.Random(0).choices(b"\x00a\xff", k=400))
 
@@ -69,6 +70,23 @@ def test_crowded_buckets_are_divided_without_changing_the_result(spark, small_li
     assert_cut_like_brute_force(cleaned, rows, width)
 
 
+def test_copies_across_the_batches_of_a_task(spark):
+    rows = [Doc(n, prose(n // 3 % 4, 120)) for n in range(48)]
+    rows += [Doc(100 + n, f"{prose(-1 - n, 30)} {prose(n, 120)[9:450]}") for n in range(6)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        cleaned = remove_repeated_bytes(documents(spark, rows, partitions=2))
+        assert_cut_like_brute_force(cleaned, rows, 400)
+
+
+def test_the_bytes_of_a_hot_fragment_leave_a_task_once():
+    text, stretches = prose(0, 120), [{"first": 0, "windows": 9, "anchor": 1}]
+    rows = [{"doc_key": n, "text_hash": 0, "text": text, "stretches": stretches} for n in range(31)]
+    batches = pa.Table.from_pylist(rows).to_batches(3)
+    fragments = pa.Table.from_batches(suffix_dedup._cut_texts(400, batches))
+    assert fragments["copied"].to_pylist() == [True] * 31
+    assert fragments["bytes"].drop_null().to_pylist() == [text.encode()[:408]]
+
+
 def test_empty_table(no_docs):
     assert remove_repeated_bytes(no_docs).collect() == []
 
