@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cloakroom.functions.names import unused_name
 from cloakroom.llm.anchors import (
     SPANS_SCHEMA,
+    RepeatedNames,
     Stretches,
     collect_windows,
     covered_spans,
@@ -128,11 +129,11 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
 def _name_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Name the candidate windows of documents that arrive in order.
 
-    A window that stood earlier in the same chunk is a repeat whatever other chunks hold. Such
-    windows go on as runs, ``settled`` under keys of their own, so no name can flood a task.
+    A window that this task has met before is a repeat whatever other tasks hold. Such windows go
+    on as runs, ``settled`` under keys of their own, so a hot name leaves each task once.
     """
-    for chunk in chunks(batches):
-        chunk = chunk.filter(run_heads(*(chunk[name].to_numpy() for name in IDENTITY)))
+    repeated = RepeatedNames()
+    for chunk in chunks(_each_document_once(batches)):
         words, found = Words.of(chunk["text"]), Stretches.from_lists(chunk["stretches"])
         stretch, first = expand_ranges(found.first, found.windows)
         row, anchor = found.row[stretch], found.anchor[stretch].astype(np.int32)
@@ -141,6 +142,8 @@ def _name_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
         order = np.lexsort((anchor, name))
         is_first = run_heads(name[order], anchor[order])
+        head, tail = run_bounds(is_first)
+        is_first[head] = ~repeated.meet(name[order[head]], tail > head, anchor[order[head]])
         earliest, later = order[is_first], np.sort(order[~is_first])
         head, tail = run_bounds(run_heads(row[later], first[later] - np.arange(len(later))))
         name[later[head]] = unique_keys(chunk, row[later[head]])
@@ -155,6 +158,17 @@ def _name_windows(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         )
 
 
+def _each_document_once(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop each row that has the ``IDENTITY`` of the one before it, in whichever batch that is."""
+    latest = None
+    for batch in filter(len, batches):
+        keys = [batch[name].to_numpy() for name in IDENTITY]
+        is_new = run_heads(*keys)
+        is_new[0] = [key[0] for key in keys] != latest
+        latest = [key[-1] for key in keys]
+        yield batch.filter(is_new)
+
+
 def _cut_words(window: int, batch: pa.RecordBatch) -> pa.StructArray:
     spans = covered_spans(batch["runs"], window)
     texts = map(_without_words, batch["text"].to_pylist(), spans.to_pylist())

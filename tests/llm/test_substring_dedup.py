@@ -1,18 +1,19 @@
 import random
 from collections import defaultdict
+from functools import partial
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cloakroom.llm import queries, queries_sql
+from cloakroom.llm import anchors, queries, queries_sql, substring_dedup
 from cloakroom.llm.arrays import scramble
 from cloakroom.llm.recompression import levels
 from cloakroom.llm.substring_dedup import interior_symbols, remove_repeated_passages
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, PASSAGE, Doc, assert_extras_survive, documents, prose
-from tests.support import assert_same_table, staged_folders
+from tests.support import assert_same_table, settings, staged_folders
 
 
 def tangled_texts(seed, count):
@@ -51,15 +52,15 @@ def test_a_context_gives_the_same_symbols_wherever_it_stands():
 
 @pytest.mark.parametrize("window", [1, 2, 5, 20, 50])
 def test_every_window_has_one_anchor_and_equal_windows_the_same(window):
-    texts, anchors = tangled_texts(window, 150), defaultdict(set)
+    texts, picked = tangled_texts(window, 150), defaultdict(set)
     for batch in (texts, *[[text] for text in texts]):
         covered, stretches = 0, interior_symbols(window, pa.array(batch))
         for row, first, count, anchor in zip(*stretches, strict=True):
             for start in range(first, first + count):
-                anchors[tuple(batch[row].split()[start : start + window])].add(anchor)
+                picked[tuple(batch[row].split()[start : start + window])].add(anchor)
             covered += count
         assert covered == sum(max(len(text.split()) - window + 1, 0) for text in batch)
-    assert {len(found) for found in anchors.values()} == {1}
+    assert {len(found) for found in picked.values()} == {1}
 
 
 def test_few_symbols_are_shuffled_and_hardly_any_repeat_by_chance():
@@ -75,6 +76,43 @@ def test_tangled_repeats_across_partitions(spark, small_limits, window):
     assert_cut_like_brute_force(cleaned, rows, window)
 
 
+def test_copies_and_repeated_rows_across_the_batches_of_a_task(spark):
+    texts = tangled_texts(9, 12)
+    rows = [Doc(n, texts[n // 2 % 12] if n % 7 else prose(n, 30)) for n in range(90)]
+    rows += [Doc(-1, f"{PASSAGE} {PASSAGE}")] * 11
+    docs = documents(spark, rows, partitions=2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        cleaned = remove_repeated_passages(docs.withColumn("original", docs["text"]))
+        assert_cut_like_brute_force(cleaned, rows, 20)
+
+
+def test_a_hot_passage_leaves_a_task_once_however_many_chunks_it_reads():
+    text = prose(0, 60)
+    found = interior_symbols(20, pa.array([text]))
+    fields = [found.first, found.windows, found.anchor.astype(np.int64)]
+    stretches = pa.StructArray.from_arrays(fields, ["first", "windows", "anchor"]).to_pylist()
+    rows = [{"doc_key": n, "text_hash": 0, "text": text, "stretches": stretches} for n in range(30)]
+    batches = pa.Table.from_pylist(rows).to_batches(3)
+
+    listed = pa.Table.from_batches(anchors._list_stretches(partial(interior_symbols, 20), batches))
+    assert listed["salt"].to_pylist().count(0) == len(stretches)
+    named = pa.Table.from_batches(substring_dedup._name_windows(20, batches))
+    assert named["settled"].to_pylist().count(0) == found.windows.sum()
+
+
+def test_a_full_memory_keeps_the_hot_name_and_tags_tell_names_apart():
+    repeated = anchors.RepeatedNames(limit=3)
+
+    def meet(*names, tag=0):
+        tags = np.full(len(names), tag, np.int32)
+        return repeated.meet(np.array(names, np.uint64), np.ones(len(names), bool), tags).tolist()
+
+    assert meet(1, 5, 9) == [False, False, False]
+    assert meet(2, 5) == [False, True]
+    assert meet(1, 2, 5) == [False, True, True]
+    assert meet(5, tag=1) == [False]
+
+
 def test_odd_rows(spark, odd_docs):
     before = staged_folders(spark)
     cleaned = remove_repeated_passages(odd_docs.withColumn("original", odd_docs["text"]))
