@@ -3,9 +3,14 @@
 Equal vectors enter the forest once, with their number. Pairs never leave the task that finds them.
 It returns a count and one link per vector, and a pair that shares several leaves counts only in
 the first of them. A leaf that is too large for one task is compared in tiles.
+
+The leaves of a small subtree are compared by one task, so a vector that spills into several of them
+is shuffled once. Trees are grown and searched in passes: on a large table, one tree at a time.
 """
 
 import math
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cloakroom.llm.arrays import expand_ranges, offsets_of, run_heads
 from cloakroom.llm.groups import split_groups, with_leaders
 from cloakroom.llm.projection_forest import ForestShape, assign_leaves, unit_vectors
 from cloakroom.llm.steps import durable
 from cloakroom.operators.components import merge_roots
-from cloakroom.operators.joins import balanced_join
+from cloakroom.operators.joins import balanced_join, union_all
 from cloakroom.operators.numbering import stage_with_address
-from cloakroom.staging import stage
+from cloakroom.staging import RollingStage, stage
 from cloakroom.tasks import task_function
 
 # One side of a tile holds this many times the vectors of an ordinary leaf.
@@ -34,14 +40,16 @@ def group_near_vectors(
     leaf_size: int = 256,
     task_rows: int = 16_384,
     seed: int = 0,
+    pass_rows: int = 1 << 20,
 ) -> DataFrame:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each ``embedding``.
 
     Pairs found with a cosine of at least ``threshold``, in double precision, are linked. The number
     of trees grows with the table so that a pair just at the threshold is found with the chance
     ``recall``, and closer pairs more surely. ``n_links`` counts the rows linked directly, a
-    component is named by its smallest id, and the row with that id is ``kept``. A task grows the
-    subtree of at most ``task_rows`` vectors.
+    component is named by its smallest id, and the row with that id is ``kept``. A task grows and
+    searches a subtree of at most ``task_rows`` vectors. A pass takes as many trees as hold
+    ``pass_rows`` vectors, and at least one. That bounds the disk used and never changes the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Nor do vectors of different lengths. Repeated rows link with each other. A row without an id
@@ -56,9 +64,9 @@ def group_near_vectors(
         F.count("*").alias("copies"), F.min("vec_id").alias("candidate")
     )
     vectors = stage_with_address(distinct, "node")
-    shape = ForestShape.reaching(recall, threshold, vectors.count(), leaf_size, task_rows, seed)
-    leaves = stage(assign_leaves(vectors, shape))
-    found = stage(_compare_in_leaves(vectors, leaves, threshold, _LEAVES_PER_TILE * leaf_size))
+    count = max(vectors.count(), 1)
+    shape = ForestShape.reaching(recall, threshold, count, leaf_size, task_rows, seed)
+    found = _find_links(vectors, shape, threshold, trees_per_pass=max(pass_rows // count, 1))
 
     groups = (
         with_leaders(vectors.select("node", "candidate"), found.select("node", "root"))
@@ -80,53 +88,91 @@ def _has_direction(vector: Column) -> Column:
     return F.coalesce(is_finite & F.exists(vector, lambda value: value != 0), F.lit(False))
 
 
-def _compare_in_leaves(
-    vectors: DataFrame, leaves: DataFrame, threshold: float, tile_side: int
+def _find_links(
+    vectors: DataFrame, shape: ForestShape, threshold: float, trees_per_pass: int
 ) -> DataFrame:
     """Return, per tile and vector that has links there, their number and a node they lead to."""
-    places = (
-        split_groups(leaves, "leaf", "node", tile_side)
+    no_leaves = F.array().cast("array<long>")
+    placed = vectors.select("node", "copies", "vector", no_leaves.alias("earlier"))
+    latest, found = RollingStage(), []
+    for trees in batched(range(shape.trees), trees_per_pass):
+        placed = latest.advance(placed.join(_places(vectors, shape, trees), "node"))
+        found.append(stage(_compare_in_leaves(placed, threshold)))
+        placed = placed.withColumn("earlier", F.concat("earlier", "places.leaf")).drop("places")
+    return union_all(found)
+
+
+@durable
+def _places(vectors: DataFrame, shape: ForestShape, trees: Sequence[int]) -> DataFrame:
+    """List the leaves of each node in order, each with the ``bundle`` in which it is compared.
+
+    The ordinary leaves of a cell are one bundle. A leaf in several parts is a bundle of its own.
+    """
+    leaves = stage(assign_leaves(vectors, shape, trees))
+    bundle = F.when(F.col("parts") > 1, F.col("leaf")).otherwise(F.col("cell"))
+    place = F.struct("leaf", bundle.alias("bundle"), "part", "parts")
+    return (
+        split_groups(leaves, "leaf", "node", _LEAVES_PER_TILE * shape.leaf_size)
         .groupBy("node")
-        .agg(F.collect_list(F.struct("leaf", "part", "parts")).alias("places"))
+        .agg(F.sort_array(F.collect_list(place)).alias("places"))
     )
+
+
+def _compare_in_leaves(placed: DataFrame, threshold: float) -> DataFrame:
+    """Send each vector once to each of its tiles, with its ``leaves`` up to the ``own`` there."""
+    bundles = F.array_distinct(F.transform("places", lambda place: place.dropFields("leaf")))
+    lower = F.filter("places", lambda place: place["bundle"] < F.col("bundle"))["leaf"]
+    own = F.filter("places", lambda place: place["bundle"] == F.col("bundle"))["leaf"]
     return (
-        vectors.join(places, "node")
-        .withColumn("leaves", F.col("places.leaf"))
-        .select("node", "copies", "vector", "leaves", F.inline("places"))
+        placed.select("*", F.inline(bundles))
+        .withColumns({"leaves": F.concat("earlier", lower, own), "own": F.size(own)})
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumns({"low": F.least("part", "facing"), "high": F.greatest("part", "facing")})
-        .drop("parts", "facing")
-        .groupBy("leaf", "low", "high")
+        .drop("earlier", "places", "parts", "facing")
+        .groupBy("bundle", "low", "high")
         .applyInArrow(task_function(_compare_tile, threshold), "node long, links long, root long")
     )
 
 
 def _compare_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    leaf, low, high = (tile[name][0].as_py() for name in ("leaf", "low", "high"))
-    nodes, copies, part = (tile[name].to_numpy() for name in ("node", "copies", "part"))
-    units = unit_vectors(tile["vector"].combine_chunks())
-    left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
-    is_near = units[left] @ units[right].T >= threshold
-    one, other = np.nonzero(np.triu(is_near, 1) if low == high else is_near)
-    one, other = left[one], right[other]
-    is_new = ~_met_before(tile["leaves"].combine_chunks(), leaf, one, other)
-    one, other = one[is_new], other[is_new]
-
-    links = np.zeros(len(nodes), np.int64)
-    np.add.at(links, one, copies[other])
-    np.add.at(links, other, copies[one])
-    root = merge_roots(np.arange(len(nodes)), one, other)
+    nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
+    links, root = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for one, other in _new_links(threshold, tile):
+        np.add.at(links, one, copies[other])
+        np.add.at(links, other, copies[one])
+        root = merge_roots(root, one, other)
     return pa.table({"node": nodes, "links": links, "root": nodes[root]}).filter(links > 0)
 
 
-def _met_before(leaves: pa.Array, leaf: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Mark the pairs of rows that also share a leaf with a lower name than this one."""
-    is_paired = np.zeros(len(leaves), bool)
+def _new_links(threshold: float, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield, leaf by leaf, the near pairs of rows that have shared no leaf before that one."""
+    low, high = (tile[name][0].as_py() for name in ("low", "high"))
+    part, own = (tile[name].to_numpy() for name in ("part", "own"))
+    units = unit_vectors(tile["vector"].combine_chunks())
+    names = pc.list_flatten(tile["leaves"]).to_numpy()
+    offsets = offsets_of(pc.list_value_length(tile["leaves"]).to_numpy())
+    row, place = expand_ranges(offsets[1:] - own, own)
+    order = np.argsort(names[place])
+    for leaf in np.split(order, np.flatnonzero(run_heads(names[place[order]]))[1:]):
+        members = row[leaf]
+        left, right = np.flatnonzero(part[members] == low), np.flatnonzero(part[members] == high)
+        is_near = units[members[left]] @ units[members[right]].T >= threshold
+        one, other = np.nonzero(np.triu(is_near, 1) if low == high else is_near)
+        if len(one):
+            one, other = left[one], right[other]
+            member, earlier = expand_ranges(offsets[members], place[leaf] - offsets[members])
+            is_new = ~_share_a_leaf(member, names[earlier], one, other)
+            yield members[one[is_new]], members[other[is_new]]
+
+
+def _share_a_leaf(
+    member: np.ndarray, leaf: np.ndarray, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
+    """Mark the pairs that share a leaf, given entries of a ``member`` and a ``leaf`` it lies in."""
+    is_paired = np.zeros(1 + max(member.max(initial=0), one.max(), other.max()), bool)
     is_paired[one] = is_paired[other] = True
-    number = np.cumsum(is_paired) - 1
-    row, names = pc.list_parent_indices(leaves).to_numpy(), leaves.flatten().to_numpy()
-    matters = is_paired[row] & (names < leaf)
-    earlier, which = np.unique(names[matters], return_inverse=True)
-    lies_in = np.zeros((is_paired.sum(), len(earlier)), np.float32)
-    lies_in[number[row[matters]], which] = 1
+    number, matters = np.cumsum(is_paired) - 1, is_paired[member]
+    leaves, which = np.unique(leaf[matters], return_inverse=True)
+    lies_in = np.zeros((is_paired.sum(), len(leaves)), np.float32)
+    lies_in[number[member[matters]], which] = 1
     return (lies_in @ lies_in.T)[number[one], number[other]] > 0

@@ -9,7 +9,7 @@ tries the next direction. Such a cluster ends as one leaf, however large it is.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
 
@@ -73,9 +73,12 @@ def unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def assign_leaves(vectors: DataFrame, shape: ForestShape) -> DataFrame:
-    """Return a row of ``node`` and ``leaf`` for each leaf that holds a node's ``vector``."""
-    project = task_function(_project, shape)
+def assign_leaves(vectors: DataFrame, shape: ForestShape, trees: Sequence[int]) -> DataFrame:
+    """Grow some ``trees``, and return ``node`` and ``leaf`` for each leaf that holds a ``vector``.
+
+    ``cell`` names the subtree that the leaf belongs to. It fits a task unless it is a single leaf.
+    """
+    project = task_function(_project, shape, trees)
     growing = RollingStage()
     rows = growing.advance(
         vectors.select("node", "vector").mapInArrow(
@@ -93,8 +96,9 @@ def assign_leaves(vectors: DataFrame, shape: ForestShape) -> DataFrame:
         rows = growing.advance(_descend(balanced_join(rows, cuts, ["cell"], "inner"), shape.margin))
 
     finish = task_function(_finish_cell, shape)
-    leaves = union_all(small).groupBy("cell").applyInArrow(finish, "node long, leaf long")
-    return leaves.union(rows.select("node", "cell"))
+    schema = "node long, leaf long, cell long"
+    leaves = union_all(small).groupBy("cell").applyInArrow(finish, schema)
+    return leaves.union(rows.select("node", F.col("cell").alias("leaf"), "cell"))
 
 
 def _cuts_of_large_cells(rows: DataFrame, shape: ForestShape) -> DataFrame:
@@ -124,7 +128,9 @@ def _descend(rows: DataFrame, margin: float) -> DataFrame:
     )
 
 
-def _project(shape: ForestShape, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _project(
+    shape: ForestShape, trees: Sequence[int], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Put each vector into the root of each tree. Vectors of another length have other roots."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
@@ -132,7 +138,7 @@ def _project(shape: ForestShape, batches: Iterable[pa.RecordBatch]) -> Iterator[
             alike = batch.filter(lengths == length)
             units = unit_vectors(alike["vector"])
             offsets = np.arange(len(alike) + 1, dtype=np.int32) * shape.levels
-            for tree in range(shape.trees):
+            for tree in trees:
                 random = np.random.default_rng([shape.seed, tree, length])
                 values = (units @ random.standard_normal((length, shape.levels))).astype(np.float32)
                 yield pa.record_batch(
@@ -151,7 +157,8 @@ def _finish_cell(shape: ForestShape, rows: pa.Table) -> pa.Table:
         leaves = [child for members in leaves for child in _children(members, values, shape)]
     numbers = np.repeat(np.arange(len(leaves)), [len(members) for members in leaves])
     names = hash_pairs(rows["cell"][:1].to_numpy(), numbers).astype(np.int64)
-    return pa.table({"node": rows["node"].take(np.concatenate(leaves)), "leaf": names})
+    placed = rows.select(["node", "cell"]).take(np.concatenate(leaves))
+    return placed.add_column(1, "leaf", pa.array(names))
 
 
 def _children(members: np.ndarray, values: np.ndarray, shape: ForestShape) -> list[np.ndarray]:

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from cloakroom.llm import queries
 from cloakroom.llm.embedding_dedup import group_near_vectors
@@ -39,7 +40,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert links.max() == 1 and links[:1200].mean() >= 0.99 and not links[1200:].any()
 
 
-def test_dense_clusters_copies_and_chains_are_counted_exactly(spark):
+@pytest.mark.parametrize("pass_rows", [1200, 100_000])
+def test_dense_clusters_copies_and_chains_are_counted_exactly(spark, pass_rows):
     random = np.random.default_rng(2)
     cluster = random.standard_normal(32) + 0.03 * random.standard_normal((150, 32))
     chain = [unit(random.standard_normal((1, 32)))]
@@ -47,7 +49,7 @@ def test_dense_clusters_copies_and_chains_are_counted_exactly(spark):
         chain.append(partners(random, chain[-1], 0.93))
     vectors = np.vstack([random.standard_normal((200, 32)), cluster, cluster[[0] * 40], *chain])
     rows = table(spark, SCHEMA, enumerate(vectors.tolist()))
-    found = group_near_vectors(rows, recall=0.99999, leaf_size=24)
+    found = group_near_vectors(rows, recall=0.99999, leaf_size=24, pass_rows=pass_rows)
     assert sorted(rows_of(found)) == expected_groups(vectors)
 
 
@@ -55,7 +57,7 @@ def test_a_cluster_too_large_for_a_task_stays_one_leaf(spark):
     vectors = 1 + 0.001 * np.random.default_rng(3).standard_normal((60, 8))
     rows = table(spark, "node long, vector array<double>", enumerate(vectors.tolist()))
     shape = ForestShape(trees=2, levels=2, margin=0.1, leaf_size=5, task_rows=20, seed=0)
-    sizes = Counter(leaf for _, leaf in rows_of(assign_leaves(rows, shape)))
+    sizes = Counter(leaf for _, leaf, _ in rows_of(assign_leaves(rows, shape, [0, 1])))
     assert list(sizes.values()) == [60, 60]
 
 
