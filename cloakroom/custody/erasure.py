@@ -9,8 +9,9 @@ from cloakroom.custody.feed import ChangeFeed
 from cloakroom.custody.ledger import Entry, Ledger
 from cloakroom.functions.names import ROW_ID, column, quoted, unused_name
 from cloakroom.functions.values import to_text
+from cloakroom.operators.bitmaps import RowIdSet
 from cloakroom.operators.dictionaries import CODE
-from cloakroom.operators.joins import balanced_join, null_safe_join
+from cloakroom.operators.joins import balanced_join, narrowed, null_safe_join
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release
 from cloakroom.staging import stage, staging_scope
@@ -61,7 +62,7 @@ def erase_people(
         flagged = ledger.flag(people, Entry.ERASED_PERSON, [field.name], known)
         entries = {Entry.ERASED_PERSON: ledger.digests(flagged.where(~F.col(known)), field.name)}
         if feed:
-            theirs = balanced_join(release.output, rows, [ROW_ID], "left_semi", find_hot=dict)
+            theirs = RowIdSet.of(rows).pick(release.output)
             version = to_text(F.max(column(feed.version)), theirs.schema[feed.version].dataType)
             records = theirs.groupBy(column(feed.key).alias(CODE))
             entries[Entry.ERASED_VERSION] = records.agg(version.alias("version"))
@@ -85,5 +86,6 @@ def _rows_of(people: DataFrame, release: Release) -> DataFrame:
     (field,) = people.schema
     originals = people.select(to_text(column(field.name), field.dataType).alias("original_value"))
     cells = release.mapping.where(F.col("column_name") == field.name)
+    cells = narrowed(cells, originals, ["original_value"])
     theirs = balanced_join(cells, originals, ["original_value"], "left_semi")
     return stage(theirs.select(*map(quoted, release.row_key)))

@@ -2,7 +2,8 @@
 
 The output and the mapping forget whatever loses its last row. The ledger, a restricted table beside
 the mapping, is only ever added to. It holds no original in clear text, but a salted digest by which
-a value is recognised when it is delivered again. A fresh release starts a fresh ledger.
+a value is recognised when it is delivered again. A value of the first publication gets its digest
+only when it loses a row; until then the mapping knows it. A fresh release starts a fresh ledger.
 """
 
 import secrets
@@ -18,8 +19,15 @@ from cloakroom.custody.codes import code_entries
 from cloakroom.functions.draws import keyed_digest
 from cloakroom.functions.names import ROW_ID, column, quoted, unused_name
 from cloakroom.functions.values import to_text
+from cloakroom.operators.bitmaps import RowIdSet, sift
 from cloakroom.operators.dictionaries import CODE, Dictionary, as_text, extend_dictionaries
-from cloakroom.operators.joins import balanced_join, matching_rows, union_all
+from cloakroom.operators.joins import (
+    balanced_join,
+    matching_rows,
+    narrowed,
+    null_safe_join,
+    union_all,
+)
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release
 from cloakroom.sources import parts, tables
@@ -61,7 +69,7 @@ class Ledger:
 
     @classmethod
     def open(cls, published: PublishedRelease, masked: Sequence[str]) -> "Ledger":
-        """Return the ledger of a release. The first call derives it from the mapping."""
+        """Return the ledger of a release. The first call starts it from the output."""
         spark, name = published.spark, published.ledger_name
         published.recover()
         release = published.read()
@@ -86,11 +94,15 @@ class Ledger:
             for name in self.state.codes
             for text in _spellings(rows.schema[name])
         ]
-        values = rows.select(F.inline(F.array(*cells))).distinct()
-        values = stage(values.withColumn("digest", self._digest_of_entry()))
-        codes = self.entries(Entry.CODE).select("digest", CODE)
-        known = balanced_join(codes, values, ["digest"], "inner", find_hot=dict)
-        return extend_dictionaries(rows, known, self.state.codes)
+        values = stage(rows.select(F.inline(F.array(*cells))).distinct())
+        # Repeats go before the join, so a frequent value weighs no more in it than a rare one.
+        mapped = sift(code_entries(self.published.read().mapping), values, values.columns)
+        mapped = null_safe_join(mapped.distinct(), values, values.columns, "left_semi")
+
+        digests = values.withColumn("digest", self._digest_of_entry())
+        noted = narrowed(self.entries(Entry.CODE).select("digest", CODE), digests, ["digest"])
+        noted = noted.join(digests, "digest").drop("digest")
+        return extend_dictionaries(rows, mapped.unionByName(noted), self.state.codes)
 
     def new_codes(self, dictionaries: Mapping[str, Dictionary]) -> DataFrame:
         """Return the entries for the codes of ``dictionaries`` that were not given out before."""
@@ -98,7 +110,7 @@ class Ledger:
             as_text(name, dictionaries[name]).where(F.col(CODE) > highest)
             for name, highest in self.state.codes.items()
         )
-        return fresh.withColumn("digest", self._digest_of_entry()).drop("original_value")
+        return self._without_originals(fresh)
 
     def digests(self, rows: DataFrame, name: str) -> DataFrame:
         """Return an entry for each distinct value of a column."""
@@ -129,57 +141,68 @@ class Ledger:
     ) -> None:
         """Store ``entries``, delete the row ids ``gone`` and add rows, all together or not at all.
 
-        Only the ranges that lose a row are rewritten. Each real change has an entry or deletes a
-        row, and without either nothing is written.
+        Only the ranges that lose a row are rewritten, and their rows are not shuffled: each new
+        file of the output is sorted by row id on its own. Each real change has an entry or deletes
+        a row, and without either nothing is written.
         """
-        published = self.published
-        noted = stage(self._stored_form(entries))
-        highest = noted.groupBy(PART, "column_name").agg(F.max(CODE)).collect()
+        published, noted = self.published, self._stored_form(entries)
         part, touched = published.part_of_row(), []
         if gone is not None:
             touched = [number for (number,) in gone.select(part).distinct().collect()]
+        if touched:
+            leaving = RowIdSet.of(gone)
+            lost = code_entries(leaving.pick(self._rows_in(published.mapping_name, touched)))
+            lost = self._without_originals(lost.distinct())
+            noted = noted.unionByName(self._stored_form({Entry.CODE: lost}))
+        noted = stage(noted)
+        highest = noted.groupBy(PART, "column_name").agg(F.max(CODE)).collect()
         if not highest and not touched:
             return
 
         replacements = [Replacement(published.ledger_name, noted)]
         names = (published.output_name, published.mapping_name)
         for name, new in zip(names, added or (None, None), strict=True):
-            stored = tables.read_table(published.spark, name)
-            rows = stored.where(F.col(PART).isin(touched)).drop(*parts.PARTITIONING)
+            stored, rows = tables.read_table(published.spark, name), self._rows_in(name, touched)
             if touched:
-                rows = balanced_join(rows, gone, [ROW_ID], "left_anti", find_hot=dict)
+                rows = leaving.drop(rows)
             if new is not None:
                 rows = rows.unionByName(new.select(*map(quoted, rows.columns)))
             rows = rows.withColumn(PART, part).to(stored.drop(parts.EDITION).schema)
             if name == published.output_name:
-                rows = tables.sort_by_row_id(rows, [PART])
+                rows = rows.sortWithinPartitions(PART, ROW_ID)
             replacements.append(Replacement(name, rows, touched))
 
         codes = {name: code for kind, name, code in highest if kind == Entry.CODE}
         erased_by = {name for kind, name, _ in highest if kind == Entry.ERASED_PERSON}
         state = State(
             self.state.row_id + new_row_ids,
-            {**self.state.codes, **codes},
+            {name: max(last, codes.get(name, 0)) for name, last in self.state.codes.items()},
             sorted({*self.state.erased_by, *erased_by}),
         )
         parts.replace_parts(replacements, published.mapping_name, {_STATE: asdict(state)})
 
     @classmethod
     def _derive(cls, published: PublishedRelease, masked: Sequence[str]) -> "Ledger":
-        spark, (output, mapping) = published.spark, published.read()
+        spark, output = published.spark, published.output()
         highest = [F.zeroifnull(F.max(column(name))) for name in (ROW_ID, *masked)]
         row_id, *codes = output.agg(*highest).first()
         state = State(row_id, dict(zip(masked, codes, strict=True)))
         ledger = cls(published, secrets.token_hex(16), state)
 
-        known = code_entries(mapping).distinct().withColumn("digest", ledger._digest_of_entry())
-        rows = parts.first_edition(ledger._stored_form({Entry.CODE: known.drop("original_value")}))
+        rows = parts.first_edition(ledger._stored_form({}))
         tables.write_table(rows, published.ledger_name, parts.PARTITIONING)
         tables.write_notes(spark, published.mapping_name, {_STATE: asdict(state)})
         origin = {"release_id": published.release_id(), "salt": ledger.salt}
         tables.write_notes(spark, published.ledger_name, {_ORIGIN: origin})
         return ledger
 
+    def _rows_in(self, table: str, numbers: Sequence[int]) -> DataFrame:
+        stored = tables.read_table(self.published.spark, table)
+        return stored.where(F.col(PART).isin(numbers)).drop(*parts.PARTITIONING)
+
+    def _without_originals(self, codes: DataFrame) -> DataFrame:
+        return codes.withColumn("digest", self._digest_of_entry()).drop("original_value")
+
     def _stored_form(self, entries: Mapping[Entry, DataFrame]) -> DataFrame:
         all_columns = tables.literal_table(self.published.spark, [], f"{_SCHEMA}, {PART} long")
         kinds = [rows.withColumn(PART, F.lit(kind.value)) for kind, rows in entries.items()]

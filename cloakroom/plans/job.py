@@ -11,6 +11,7 @@ from cloakroom.functions.names import column
 from cloakroom.plans.config import JobConfig, read_config
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import Release, deidentify, is_numbered_as_read
+from cloakroom.settings import sortable_splits
 from cloakroom.sources import tables
 from cloakroom.staging import staging_scope
 
@@ -78,7 +79,7 @@ def prepare_job(
     """
     source = _as_in_folders(checked_input(spark, job), within)
     published = PublishedRelease(spark, job.output_name, job.mapping_name, within)
-    with staging_scope():
+    with staging_scope(), sortable_splits(spark):
         release = deidentify(source, job.spec, order_by, seed, within)
         in_order = guard is None and is_numbered_as_read(order_by, seed, within)
         published.write_drafts(guard(release) if guard else release, rows_per_part, in_order)

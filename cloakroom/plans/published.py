@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cloakroom.errors import IncompleteReleaseError
 from cloakroom.functions.names import ROW_ID
 from cloakroom.plans.release import Release
+from cloakroom.settings import COMPRESSION
 from cloakroom.sources import parts, tables
 
 logger = logging.getLogger(__name__)
@@ -102,7 +103,7 @@ class PublishedRelease:
                 if name == self.output_name:
                     rows = tables.sort_by_row_id(rows, folders, in_order)
                 draft = name + _DRAFT + release_id
-                tables.ensure_table(self.spark, draft, rows.schema, folders)
+                tables.ensure_table(self.spark, draft, rows.schema, folders, COMPRESSION)
                 undo.callback(tables.drop_table, self.spark, draft)
                 tables.insert_rows(rows, draft)
             # The output's stamp comes last, and marks both drafts as whole.

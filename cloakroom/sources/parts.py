@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cloakroom.settings import COMPRESSION, sortable_splits
 from cloakroom.sources import tables
 from cloakroom.staging import ScratchFolder, list_folder
 
@@ -39,12 +40,12 @@ def replace_parts(
 ) -> None:
     """Make all ``replacements`` or none. The table ``journal`` gets the ``notes`` with them."""
     spark, planned = replacements[0].rows.sparkSession, []
-    with ExitStack() as undo:
+    with ExitStack() as undo, sortable_splits(spark):
         for table, rows, replaced in replacements:
             home = tables.table_location(spark, table)
             folder = ScratchFolder(spark, "edition", keep_at_exit=True, parent=home)
             undo.callback(folder.remove)
-            rows.write.mode("append").partitionBy(PART).save(folder.path)
+            rows.write.mode("append").partitionBy(PART).save(folder.path, compression=COMPRESSION)
             planned.append((table, folder.path, list(replaced)))
         undo.pop_all()
     pending = {"edition": uuid.uuid4().hex, "tables": planned, "notes": notes}

@@ -2,10 +2,12 @@
 
 import datetime as dt
 import math
+import uuid
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from unittest import mock
 from urllib.parse import urlparse
 
@@ -94,6 +96,26 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(spark, action):
+    """Call ``action``, and return the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, and they wrote nothing.
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages = [store.lastStageAttempt(number) for number in numbers]
+    return SimpleNamespace(
+        rows=sum(stage.shuffleWriteRecords() for stage in stages),
+        bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+    )
+
+
 def largest_share(df):
     """Return the share of the rows that the fullest partition holds."""
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
