@@ -30,7 +30,7 @@ VALUE = "value"
 CODE = "code"
 
 # What an entry takes in a broadcast hash table, before the bytes of a text or binary value.
-_ENTRY_BYTES = 64
+ENTRY_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -158,7 +158,7 @@ def _rank(
         .agg(
             F.min("address").alias("first_address"),
             F.count("*").alias("entries"),
-            F.sum(_entry_bytes(staged.schema)).alias("size_bytes"),
+            F.sum(entry_bytes(staged.schema)).alias("size_bytes"),
             (F.max(USES) >= HOT_KEY_ROWS.get(counts.sparkSession)).alias("has_hot_value"),
         )
         .collect()
@@ -182,11 +182,11 @@ def _rank(
     return dictionaries
 
 
-def _entry_bytes(schema: T.StructType) -> Column:
+def entry_bytes(schema: T.StructType) -> Column:
     """Estimate an entry's size in a hash table, which holds a value both as key and in the row."""
     lengths = [
-        2 * F.coalesce(F.octet_length(field.name).cast("long"), F.lit(0))
+        2 * F.coalesce(F.octet_length(column(field.name)).cast("long"), F.lit(0))
         for field in schema
         if isinstance(field.dataType, T.StringType | T.BinaryType)
     ]
-    return sum(lengths, F.lit(_ENTRY_BYTES))
+    return sum(lengths, F.lit(ENTRY_BYTES))

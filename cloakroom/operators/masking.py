@@ -88,7 +88,8 @@ def attach_codes(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> Coded
     The others are joined through a shuffle in which frequent values are salted.
     """
     codes = helper_names("code", dictionaries, df.columns)
-    small = _fitting(dictionaries, BROADCAST_BYTES.get(df.sparkSession))
+    sizes = {name: dictionary.size_bytes for name, dictionary in dictionaries.items()}
+    small = fitting(sizes, BROADCAST_BYTES.get(df.sparkSession))
     large = [name for name in dictionaries if name not in small]
 
     if len(large) > _MAX_WHOLE_ROW_SHUFFLES:
@@ -112,10 +113,11 @@ def _code_source(df: DataFrame, dictionaries: Mapping[str, Dictionary]) -> Coded
     return attach_codes(even_out(df) if has_hot_value else df, dictionaries)
 
 
-def _fitting(dictionaries: Mapping[str, Dictionary], budget: int) -> list[str]:
+def fitting(sizes: Mapping[str, float], budget: int) -> list[str]:
+    """Return the names with the smallest ``sizes``, as many as fit the budget together."""
     names = []
-    for name in sorted(dictionaries, key=lambda name: dictionaries[name].size_bytes):
-        budget -= dictionaries[name].size_bytes
+    for name in sorted(sizes, key=sizes.get):
+        budget -= sizes[name]
         if budget < 0:
             break
         names.append(name)

@@ -11,12 +11,13 @@ from cloakroom.errors import DeidConfigError, Fault
 from cloakroom.functions.draws import Seed, keyed_digest
 from cloakroom.functions.names import ROW_ID, column, unused_name
 from cloakroom.functions.values import to_text
-from cloakroom.operators.dictionaries import build_dictionaries
-from cloakroom.operators.joins import Spread, even_out
-from cloakroom.operators.masking import CELL_COLUMNS, CodedRows, attach_codes
+from cloakroom.operators.joins import Spread
+from cloakroom.operators.masking import CELL_COLUMNS, CodedRows
 from cloakroom.operators.numbering import number_rows, restart_within, sort_rows
+from cloakroom.operators.ranking import code_rows
 from cloakroom.operators.rules import bucket_columns, remove_columns, shift_dates
 from cloakroom.plans.spec import DeidSpec, Rule
+from cloakroom.settings import COMPRESSION
 from cloakroom.staging import is_plain_scan, stage
 
 logger = logging.getLogger(__name__)
@@ -63,14 +64,15 @@ def deidentify(
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
     rows = rows if is_plain_scan(df) else stage(rows)
     spread = Spread.of(rows)
-    coded = attach_codes(even_out(rows, spread), build_dictionaries(rows, spec.masked, within))
+    coded = code_rows(rows, spec.masked, spread, within)
     rows, digest = coded.rows, unused_name("digest", coded.rows.columns)
     if seed is not None and not order_by:
         rows, order_by = rows.withColumn(digest, _row_digest(rows, df.columns, seed)), [digest]
     rows = sort_rows(rows, [*within, *order_by], spread.rows).drop(digest)
-    # Numbering stages the rows. What is blanked or rounded before that is never copied.
+    # Numbering stages the rows. What is blanked or rounded before that is not copied by it.
     rows = bucket_columns(remove_columns(rows, spec.removed), spec.bucketed)
-    rows = number_rows(rows, keep_order=not is_numbered_as_read(order_by, seed, within))
+    keep_order = not is_numbered_as_read(order_by, seed, within)
+    rows = number_rows(rows, keep_order, COMPRESSION)
     rows = shift_dates(rows, spec.shifted, *spec.shift_range, seed)
     if within:
         # Only after the shift, or equal row ids in two releases would share their offset.

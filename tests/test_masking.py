@@ -68,6 +68,18 @@ def test_every_type_comes_back_exactly_from_the_mapping(every_type):
     )
 
 
+def test_columns_beyond_a_broadcast_get_the_same_codes_in_a_release(every_type, small_limits):
+    df, codes = every_type
+    assert_same_rows(deidentify(df, DeidSpec(masked=df.columns)).output.drop("row_id"), codes)
+
+
+@pytest.mark.parametrize("copies", [1, 10])
+def test_zeros_nans_and_nulls_share_codes_beyond_a_broadcast(spark, small_limits, copies):
+    df = one_column(spark, "double", [0.0, -0.0, NAN, -NAN, None] * copies + [-1.0, 1.0])
+    output = deidentify(df.toDF("n", "a.b"), DeidSpec(masked=["a.b"])).output
+    assert values_of(output, "a.b") == [4, 4, 2, 2, 1] * copies + [3, 5]
+
+
 def test_both_zeros_share_a_code(spark, any_limits):
     assert values_of(mask_columns(one_column(spark, "double", [0.0, -0.0] * 10), ["v"])) == [1] * 20
 

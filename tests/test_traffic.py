@@ -5,8 +5,9 @@ import pytest
 from cloakroom import DeidSpec, JobConfig, run_job
 from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.feed import ChangeFeed
+from cloakroom.settings import BROADCAST_BYTES
 from cloakroom.sources import tables
-from tests.support import settings, shuffled_by
+from tests.support import settings, shuffled_by, staged_folders
 
 ROWS = 20_000
 SPEC = DeidSpec(masked=["visit", "person"])
@@ -45,3 +46,24 @@ def test_an_erasure_moves_and_notes_only_the_erased_rows(spark, published):
     assert published.output().count() == ROWS - 10
     codes, erased, versions = 10 + 5, 5, 10
     assert tables.read_table(spark, published.ledger_name).count() == codes + erased + versions
+
+
+@pytest.fixture
+def many_values(spark):
+    with settings(spark, {BROADCAST_BYTES.key: "10000"}):
+        yield
+
+
+def test_a_failed_write_shuffles_no_whole_row_and_leaves_no_copy(spark, job, many_values):
+    def guard(release):
+        is_sound = F.assert_true(F.col("row_id") != 7, "made-up failure").isNull()
+        return release._replace(mapping=release.mapping.where(is_sound))
+
+    def fail():
+        with pytest.raises(Exception, match="made-up failure"):
+            run_job(spark, job, guard=guard)
+
+    before = staged_folders(spark)
+    assert 0 < shuffled_by(spark, fail).bytes < NOTE_BYTES
+    assert staged_folders(spark) == before
+    assert spark.sql("SHOW TABLES LIKE 'cloakroom*'").isEmpty()
