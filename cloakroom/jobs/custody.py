@@ -26,6 +26,7 @@ from cloakroom.jobs.hospital import (
 from cloakroom.plans.published import PublishedRelease
 from cloakroom.plans.release import deidentify
 from cloakroom.plans.spec import DeidSpec
+from cloakroom.settings import sortable_splits
 from cloakroom.sources.sandbox import Sandbox
 from cloakroom.staging import staging_scope
 
@@ -147,8 +148,9 @@ def append_with_stable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sandbox = Sandbox(spark)
     published = PublishedRelease(spark, sandbox.name("output"), sandbox.name("mapping"))
-    with staging_scope():
-        published.write(deidentify(export, MASKS_ONLY), ROWS_PER_PART)
+    with staging_scope(), sortable_splits(spark):
+        published.write_drafts(deidentify(export, MASKS_ONLY), ROWS_PER_PART, in_order=True)
+    published.switch()
 
     for delivery in _by_month(deliveries, F.col("delivery_month")):
         append_rows(published, delivery, MASKS_ONLY, key="update_id")

@@ -5,9 +5,10 @@ import pytest
 from cloakroom import DeidSpec, JobConfig, run_job
 from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.feed import ChangeFeed
+from cloakroom.custody.increments import append_rows
 from cloakroom.settings import BROADCAST_BYTES
 from cloakroom.sources import tables
-from tests.support import settings, shuffled_by, staged_folders
+from tests.support import assert_same_rows, settings, shuffled_by, staged_folders
 
 ROWS = 20_000
 SPEC = DeidSpec(masked=["visit", "person"])
@@ -67,3 +68,14 @@ def test_a_failed_write_shuffles_no_whole_row_and_leaves_no_copy(spark, job, man
     assert 0 < shuffled_by(spark, fail).bytes < NOTE_BYTES
     assert staged_folders(spark) == before
     assert spark.sql("SHOW TABLES LIKE 'cloakroom*'").isEmpty()
+
+
+def test_a_delivery_finds_its_known_codes_without_shuffling_the_others(spark, published):
+    delivery = visits(spark, 0, 10).withColumn("change", F.col("change") + ROWS)
+    moved = shuffled_by(spark, lambda: append_rows(published, delivery, SPEC, "change"))
+    assert 0 < moved.rows < ROWS / 10
+    output = published.output()
+    assert_same_rows(
+        output.where(f"change >= {ROWS}").select(SPEC.masked),
+        output.where("change < 10").select(SPEC.masked),
+    )
