@@ -6,6 +6,7 @@ from cloakroom import DeidSpec, JobConfig, run_job
 from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.feed import ChangeFeed
 from cloakroom.custody.increments import append_rows
+from cloakroom.plans.job import prepare_job
 from cloakroom.settings import BROADCAST_BYTES
 from cloakroom.sources import tables
 from tests.support import assert_same_rows, settings, shuffled_by, staged_folders
@@ -79,3 +80,13 @@ def test_a_delivery_finds_its_known_codes_without_shuffling_the_others(spark, pu
         output.where(f"change >= {ROWS}").select(SPEC.masked),
         output.where("change < 10").select(SPEC.masked),
     )
+
+
+def test_a_restart_shuffles_no_whole_row(spark, job, many_values):
+    stopped = prepare_job(spark, job)
+    next(stopped.switch_steps())
+    assert 0 < shuffled_by(spark, lambda: run_job(spark, job)).bytes < NOTE_BYTES
+    output, mapping = stopped.read()
+    cells = output.join(mapping.where("column_name = 'visit'"), "row_id")
+    agreeing = cells.where("original_value = concat('v', change) AND de_id_value = string(visit)")
+    assert agreeing.count() == ROWS
