@@ -90,3 +90,10 @@ def test_a_restart_shuffles_no_whole_row(spark, job, many_values):
     cells = output.join(mapping.where("column_name = 'visit'"), "row_id")
     agreeing = cells.where("original_value = concat('v', change) AND de_id_value = string(visit)")
     assert agreeing.count() == ROWS
+
+
+def test_a_replacement_shuffles_each_masked_cell_once(spark, job, published, many_values):
+    tables.append_table(visits(spark, -2, 0), job.input_name)
+    cells = len(SPEC.masked) * (ROWS + 2)
+    assert cells <= shuffled_by(spark, lambda: run_job(spark, job)).rows < 1.05 * cells
+    assert published.output().where("person = (change + 2) div 2 + 1").count() == ROWS + 2
