@@ -1,11 +1,12 @@
 """How much of a release is shuffled when it is published and changed. All visits are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cloakroom import DeidSpec, JobConfig, run_job
 from cloakroom.custody.erasure import erase_people
 from cloakroom.custody.feed import ChangeFeed
-from cloakroom.custody.increments import append_rows
+from cloakroom.custody.increments import append_rows, merge_changes
 from cloakroom.plans.job import prepare_job
 from cloakroom.settings import BROADCAST_BYTES
 from cloakroom.sources import tables
@@ -97,3 +98,11 @@ def test_a_replacement_shuffles_each_masked_cell_once(spark, job, published, man
     cells = len(SPEC.masked) * (ROWS + 2)
     assert cells <= shuffled_by(spark, lambda: run_job(spark, job)).rows < 1.05 * cells
     assert published.output().where("person = (change + 2) div 2 + 1").count() == ROWS + 2
+
+
+def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, published):
+    changes = visits(spark, ROWS - 10, ROWS + 10).withColumn("deleted", F.col("change") % 2 == 0)
+    moved = shuffled_by(spark, lambda: merge_changes(published, changes, SPEC, FEED))
+    assert 0 < moved.rows < ROWS / 10
+    expected = [*range(ROWS - 10), *range(ROWS - 9, ROWS + 10, 2)]
+    assert_same_rows(published.output().select("change"), [(change,) for change in expected])
