@@ -80,7 +80,7 @@ def prepare_job(
     source = _as_in_folders(checked_input(spark, job), within)
     published = PublishedRelease(spark, job.output_name, job.mapping_name, within)
     with staging_scope(), sortable_splits(spark):
-        release = deidentify(source, job.spec, order_by, seed, within)
+        release = deidentify(source, job.spec, order_by, seed, within, read_once=True)
         in_order = guard is None and is_numbered_as_read(order_by, seed, within)
         published.write_drafts(guard(release) if guard else release, rows_per_part, in_order)
     return published

@@ -41,6 +41,7 @@ def deidentify(
     order_by: Sequence[str] | None = None,
     seed: Seed | None = None,
     within: Sequence[str] = (),
+    read_once: bool = False,
 ) -> Release:
     """De-identify ``df``: one output row per input row, ``row_id`` first, columns in their order.
 
@@ -56,6 +57,8 @@ def deidentify(
             run repeatable: without ``order_by``, row ids follow a keyed digest of each row.
         within: Unlisted columns that split the input into separate releases, each with its own
             row ids and codes. The mapping then carries these columns too.
+        read_once: Says that each table will be read only once, as when it is written. That may
+            spare a staged copy of the rows, at the price of joining them to their codes per read.
     """
     order_by = list(order_by or ())
     _check_arguments(df, spec, order_by, within)
@@ -64,15 +67,17 @@ def deidentify(
     rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
     rows = rows if is_plain_scan(df) else stage(rows)
     spread = Spread.of(rows)
-    coded = code_rows(rows, spec.masked, spread, within)
+    as_read = is_numbered_as_read(order_by, seed, within)
+    numbered = as_read and read_once
+    coded = code_rows(rows, spec.masked, spread, within, numbered)
     rows, digest = coded.rows, unused_name("digest", coded.rows.columns)
     if seed is not None and not order_by:
         rows, order_by = rows.withColumn(digest, _row_digest(rows, df.columns, seed)), [digest]
     rows = sort_rows(rows, [*within, *order_by], spread.rows).drop(digest)
     # Numbering stages the rows. What is blanked or rounded before that is not copied by it.
     rows = bucket_columns(remove_columns(rows, spec.removed), spec.bucketed)
-    keep_order = not is_numbered_as_read(order_by, seed, within)
-    rows = number_rows(rows, keep_order, COMPRESSION)
+    if not numbered:
+        rows = number_rows(rows, keep_order=not as_read, compression=COMPRESSION)
     rows = shift_dates(rows, spec.shifted, *spec.shift_range, seed)
     if within:
         # Only after the shift, or equal row ids in two releases would share their offset.

@@ -97,7 +97,10 @@ def plan_of(df):
 
 
 def shuffled_by(spark, action):
-    """Call ``action``, and return the ``rows`` and ``bytes`` that its jobs wrote to shuffles."""
+    """Call ``action``, and return the ``rows`` and ``bytes`` that its jobs wrote to shuffles.
+
+    ``stored_bytes`` is what they wrote to files.
+    """
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -113,6 +116,7 @@ def shuffled_by(spark, action):
     return SimpleNamespace(
         rows=sum(stage.shuffleWriteRecords() for stage in stages),
         bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        stored_bytes=sum(stage.outputBytes() for stage in stages),
     )
 
 

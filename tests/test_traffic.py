@@ -106,3 +106,12 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, published):
     assert 0 < moved.rows < ROWS / 10
     expected = [*range(ROWS - 10), *range(ROWS - 9, ROWS + 10, 2)]
     assert_same_rows(published.output().select("change"), [(change,) for change in expected])
+
+
+def test_a_restart_stages_its_rows_once_and_writes_them_in_order(spark, job, many_values):
+    stopped = prepare_job(spark, job)
+    next(stopped.switch_steps())
+    stored = shuffled_by(spark, lambda: run_job(spark, job)).stored_bytes
+    assert 2 * NOTE_BYTES < stored < 3 * NOTE_BYTES
+    files = stopped.output().groupBy(F.input_file_name()).agg(F.collect_list("row_id")).collect()
+    assert [row_id for _, row_ids in sorted(files) for row_id in row_ids] == [*range(1, ROWS + 1)]
