@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,19 +64,19 @@ def deidentify(
     order_by = list(order_by or ())
     _check_arguments(df, spec, order_by, within)
 
-    # Blanking early keeps removed columns out of the scan, the snapshot and the shuffles.
-    rows = remove_columns(df, [name for name in spec.removed if name not in order_by])
+    by_digest = seed is not None and not order_by
+    rows, rest = coarsen(df, spec, exact=list(spec.bucketed) if by_digest else order_by)
     rows = rows if is_plain_scan(df) else stage(rows)
     spread = Spread.of(rows)
     as_read = is_numbered_as_read(order_by, seed, within)
     numbered = as_read and read_once
     coded = code_rows(rows, spec.masked, spread, within, numbered)
     rows, digest = coded.rows, unused_name("digest", coded.rows.columns)
-    if seed is not None and not order_by:
+    if by_digest:
         rows, order_by = rows.withColumn(digest, _row_digest(rows, df.columns, seed)), [digest]
     rows = sort_rows(rows, [*within, *order_by], spread.rows).drop(digest)
     # Numbering stages the rows. What is blanked or rounded before that is not copied by it.
-    rows = bucket_columns(remove_columns(rows, spec.removed), spec.bucketed)
+    rows = bucket_columns(remove_columns(rows, rest.removed), rest.bucketed)
     if not numbered:
         rows = number_rows(rows, keep_order=not as_read, compression=COMPRESSION)
     rows = shift_dates(rows, spec.shifted, *spec.shift_range, seed)
@@ -92,6 +93,21 @@ def is_numbered_as_read(
     return not order_by and not within and seed is None
 
 
+def coarsen(df: DataFrame, spec: DeidSpec, exact: Sequence[str]) -> tuple[DataFrame, DeidSpec]:
+    """Blank and round all but the ``exact`` columns; return the rows and the rules that are left.
+
+    Doing so first keeps detail that is never published out of all staged copies and shuffles.
+    """
+    removed = [name for name in spec.removed if name not in exact]
+    bucketed = {name: width for name, width in spec.bucketed.items() if name not in exact}
+    rest = replace(
+        spec,
+        removed=[name for name in spec.removed if name in exact],
+        bucketed={name: width for name, width in spec.bucketed.items() if name in exact},
+    )
+    return bucket_columns(remove_columns(df, removed), bucketed), rest
+
+
 def release_of(coded: CodedRows, within: Sequence[str] = ()) -> Release:
     """Project rows that have their ids and codes into an output and its mapping."""
     return Release(coded.masked(), coded.mapping(within) if coded.codes else None)

@@ -1,5 +1,7 @@
 """How much of a release is shuffled when it is published and changed. All visits are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ FEED = ChangeFeed(key="visit", version="version", sequence="change", deleted="de
 # No codec can make the notes of all visits smaller than this.
 NOTE_BYTES = 64 * ROWS
 
+# Costs between 0 and 1 that no codec can make smaller than six bytes each, until they are rounded.
+COSTS = [f"cost{number}" for number in range(10)]
+COST_BYTES = 6 * len(COSTS) * ROWS
+ROUNDED = replace(SPEC, removed=["note"], bucketed=dict.fromkeys(COSTS, 5))
+
 
 def visits(spark, first, end):
     return spark.range(first, end).selectExpr(
@@ -30,6 +37,10 @@ def visits(spark, first, end):
     )
 
 
+def with_costs(rows):
+    return rows.withColumns({name: F.rand(1000 * number) for number, name in enumerate(COSTS)})
+
+
 @pytest.fixture
 def job(spark, sandbox):
     source = sandbox.store("input", visits(spark, 0, ROWS))
@@ -115,3 +126,10 @@ def test_a_restart_stages_its_rows_once_and_writes_them_in_order(spark, job, man
     assert 2 * NOTE_BYTES < stored < 3 * NOTE_BYTES
     files = stopped.output().groupBy(F.input_file_name()).agg(F.collect_list("row_id")).collect()
     assert [row_id for _, row_ids in sorted(files) for row_id in row_ids] == [*range(1, ROWS + 1)]
+
+
+def test_a_replacement_stores_no_unrounded_value(spark, job, published, many_values):
+    tables.write_table(with_costs(visits(spark, 0, ROWS)), job.input_name)
+    moved = shuffled_by(spark, lambda: run_job(spark, replace(job, spec=ROUNDED)))
+    assert 0 < moved.stored_bytes < COST_BYTES
+    assert published.output().where(F.greatest(*COSTS) == 0).count() == ROWS
