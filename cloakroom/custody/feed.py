@@ -24,6 +24,10 @@ class ChangeFeed:
     sequence: str
     deleted: str
 
+    @property
+    def columns(self) -> list[str]:
+        return [self.key, self.version, self.sequence, self.deleted]
+
     def winners(self, changes: DataFrame) -> DataFrame:
         """Return the last change to each record. A task sends only one row per key."""
         order = F.struct(quoted(self.version), quoted(self.sequence))

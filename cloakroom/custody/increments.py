@@ -5,20 +5,22 @@ order. Both operations consult the release's ledger: they can be repeated withou
 bring an erased person back, and give a value the code it had even after it lost all its rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cloakroom.custody.feed import ChangeFeed
 from cloakroom.custody.ledger import Entry, Ledger
 from cloakroom.functions.draws import Seed
-from cloakroom.functions.names import ROW_ID, column, unused_name
+from cloakroom.functions.names import ROW_ID, column, quoted, unused_name
 from cloakroom.functions.values import from_text, to_text
 from cloakroom.operators.dictionaries import CODE
 from cloakroom.operators.joins import balanced_join, matching_rows, union_all
 from cloakroom.operators.masking import CodedRows, attach_codes
 from cloakroom.operators.numbering import number_rows, sort_rows
 from cloakroom.plans.published import PublishedRelease
-from cloakroom.plans.release import apply_row_rules, release_of
+from cloakroom.plans.release import apply_row_rules, coarsen, release_of
 from cloakroom.plans.spec import DeidSpec, Rule
 from cloakroom.staging import snapshot, stage, staging_scope
 
@@ -75,6 +77,8 @@ def merge_changes(
     with staging_scope():
         ledger, changes = Ledger.open(published, spec.masked), snapshot(changes)
         dictionaries = ledger.dictionaries(changes)
+        changes, rest = coarsen(changes, spec, exact=feed.columns)
+        changes = _only(changes, [*published.output().columns, *feed.columns, *spec.shifted])
         coded = attach_codes(feed.winners(changes), dictionaries)
         key_code, is_erased = coded.codes[feed.key], unused_name("is_erased", changes.columns)
         current, replaced = _compare_versions(stage(coded.rows), key_code, ledger, feed)
@@ -86,7 +90,7 @@ def merge_changes(
         numbered = upserts.where(F.col(ROW_ID).isNotNull()).unionByName(
             inserts.withColumn(ROW_ID, F.col(ROW_ID) + ledger.state.row_id)
         )
-        addition = release_of(CodedRows(apply_row_rules(numbered, spec, seed), coded.codes))
+        addition = release_of(CodedRows(apply_row_rules(numbered, rest, seed), coded.codes))
         applied = current.select(
             F.col(key_code).alias(CODE),
             _text_of(current, feed.version).alias("version"),
@@ -96,6 +100,12 @@ def merge_changes(
         ledger.commit(entries, replaced, addition, inserts.count())
 
 
+def _only(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Drop the columns that are not among ``names``, in upper or lower case."""
+    wanted = {name.lower() for name in names}
+    return df.select([quoted(name) for name in df.columns if name.lower() in wanted])
+
+
 def _unseen(rows: DataFrame, key: str, ledger: Ledger) -> DataFrame:
     """Return one row per key that is not published, was not appended, and is of nobody erased."""
     keyed = rows.where(F.assert_true(column(key).isNotNull(), f"{key} is null").isNull())

@@ -133,3 +133,20 @@ def test_a_replacement_stores_no_unrounded_value(spark, job, published, many_val
     moved = shuffled_by(spark, lambda: run_job(spark, replace(job, spec=ROUNDED)))
     assert 0 < moved.stored_bytes < COST_BYTES
     assert published.output().where(F.greatest(*COSTS) == 0).count() == ROWS
+
+
+def test_a_merge_moves_no_detail_that_it_does_not_publish(spark, sandbox, job):
+    spec = replace(ROUNDED, removed=["note", "change"])
+    tables.write_table(with_costs(visits(spark, 0, 10)), job.input_name)
+    published = run_job(spark, replace(job, spec=spec), rows_per_part=ROWS)
+    count, digests = 200, 100
+    text = F.expr(f"transform(sequence(1, {digests}), n -> sha2(concat(change, ':', n), 512))")
+    bulky = {"note": F.array_join(text, ""), "sender": F.array_join(text, "-")}
+    # Each visit is changed and then, at the same version, cancelled or changed again.
+    twice = {"visit": F.expr("concat('v', person)"), "deleted": F.col("change") % 4 == 1}
+    sandbox.store("feed", with_costs(visits(spark, 0, count)).withColumns(bulky | twice))
+    moved = shuffled_by(spark, lambda: merge_changes(published, sandbox.read("feed"), spec, FEED))
+    assert 0 < moved.bytes + moved.stored_bytes < 64 * digests * count
+    kept = published.read().mapping.where("column_name = 'visit'").select("original_value")
+    assert_same_rows(kept, [(f"v{number}",) for number in range(1, count // 2, 2)])
+    assert published.output().where("change IS NULL AND cost0 = 0").count() == count // 4
